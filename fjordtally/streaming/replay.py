@@ -1,0 +1,29 @@
+"""Backfilling a streaming job from a stored table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fjordtally.sources import folders
+
+
+def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], waves: int = 3) -> None:
+    """Feed every row of a table, unchanged, through the job that ``start`` begins on a stream.
+
+    The rows arrive in random waves of like size. The job runs until it has caught up with a wave,
+    stops, and resumes from its saved progress for the next, as a scheduled job would.
+    """
+    spark = table.sparkSession
+    root = folders.work_path(spark, "replay")
+    waiting, inbox = f"{root}/waiting", f"{root}/inbox"
+    table.withColumn("wave", F.floor(F.rand(0) * waves)).write.partitionBy("wave").parquet(waiting)
+    if not folders.children(spark, waiting, "wave=*"):
+        # An empty table arrives as one empty file, so that the job still creates its output.
+        table.write.parquet(f"{waiting}/wave=0")
+    folders.make_folder(spark, inbox)
+    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    for wave in folders.children(spark, waiting, "wave=*"):
+        folders.move(spark, f"{waiting}/{wave}", f"{inbox}/{wave.replace('=', '-')}")
+        start(stream).awaitTermination()
