@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from fjordtally.functions.measures import KG_PER_TONNE
 from fjordtally.functions.quoting import quoted_name, quoted_text
-from fjordtally.jobs.export import export_variables, read_variable
+from fjordtally.jobs.export import export_variables, name_settings, read_variable
 from fjordtally.operators.variables import PluginVariable, SumVariable
 from fjordtally.schema import FactColumns, struct_of
-from fjordtally.session import small_table
+from fjordtally.session import checkpoint, session_settings, small_table
 
 log = logging.getLogger(__name__)
 
@@ -80,21 +80,27 @@ def read_custom_variables(
     spark: SparkSession, output: str, variables: Sequence[SumVariable], fact_columns: T.StructType
 ) -> DataFrame:
     """Tables with unlike keys in one frame, each row's keys as the texts ``key_values``."""
-    frames = [small_table(spark, [], _STACKED_SCHEMA)]
-    for variable in variables:
-        value = T.StructField(variable.value_name(), T.DoubleType())
-        schema = T.StructType([*(fact_columns[key] for key in variable.keys), value])
-        key_values = ", ".join(f"CAST({quoted_name(key)} AS STRING)" for key in variable.keys)
-        frames.append(
-            read_variable(spark, output, variable, schema).selectExpr(
-                quoted_text(variable.name),
-                f"array({key_values})",
-                quoted_text(variable.sheet_name),
-                quoted_text(value.name),
-                quoted_name(value.name),
-            )
-        )
-    return reduce(DataFrame.union, frames)
+    settings = name_settings(variables)
+    with session_settings(spark, settings):
+        tables = (_with_key_texts(spark, output, variable, fact_columns) for variable in variables)
+        stacked = reduce(DataFrame.union, tables, small_table(spark, [], _STACKED_SCHEMA))
+        # What needs settings of its own must be read while they hold.
+        return checkpoint(stacked) if settings else stacked
+
+
+def _with_key_texts(
+    spark: SparkSession, output: str, variable: SumVariable, fact_columns: T.StructType
+) -> DataFrame:
+    value = T.StructField(variable.value_name(), T.DoubleType())
+    schema = T.StructType([*(fact_columns[key] for key in variable.keys), value])
+    key_values = ", ".join(f"CAST({quoted_name(key)} AS STRING)" for key in variable.keys)
+    return read_variable(spark, output, variable, schema).selectExpr(
+        quoted_text(variable.name),
+        f"array({key_values})",
+        quoted_text(variable.sheet_name),
+        quoted_text(value.name),
+        quoted_name(value.name),
+    )
 
 
 def co2e_per_distance(

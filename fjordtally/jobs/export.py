@@ -21,7 +21,7 @@ from fjordtally.operators.variables import (
     keys_of,
 )
 from fjordtally.schema import Release, fact_schema, struct_of
-from fjordtally.session import small_table, started
+from fjordtally.session import session_settings, small_table, started
 from fjordtally.sources import folders
 from fjordtally.sources.tables import read_table
 
@@ -45,6 +45,16 @@ def _folder_name(variable: Variable) -> str:
     return "variable=" + re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", variable.name)
 
 
+def name_settings(variables: Sequence[Variable], value_column: str | None = None) -> dict[str, str]:
+    """What Spark must be told to store a value column that differs from a key by case alone."""
+    clashes = (
+        variable.value_name(value_column).lower() in map(str.lower, variable.keys)
+        for variable in variables
+        if isinstance(variable, SumVariable)
+    )
+    return {"spark.sql.caseSensitive": "true"} if any(clashes) else {}
+
+
 def finished_variables(
     spark: SparkSession, output: str, variables: Sequence[Variable] = STANDARD_VARIABLES
 ) -> dict[str, int]:
@@ -94,6 +104,7 @@ def export_variables(
         return draft
 
     with (
+        session_settings(spark, name_settings(pending, value_column)),
         folders.staging_folder(spark, output) as staging,
         started(spark, (partial(write, variable, staging) for variable in pending)) as drafts,
     ):

@@ -5,6 +5,7 @@ Like Structured Streaming's checkpoints, this counts on the file system renaming
 Nothing here removes a path that it was given; only its own, uniquely named work folders.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from fjordtally.session import shared_folder
 
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -54,6 +57,27 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files at any depth below a folder, hidden and empty ones included."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def overlooked_files(spark: SparkSession, folder: str, hidden: bool = False) -> Iterator[tuple]:
+    """Path and size of each file below a folder that Spark's readers pass over without a word.
+
+    Those are the empty files, and all with ``_`` or ``.`` at the start of their own or a folder's name.
+    """
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        path = status.getPath().toString()
+        is_hidden = hidden or bool(_HIDDEN_NAME.fullmatch(path.rpartition("/")[2]))
+        if status.isDirectory():
+            yield from overlooked_files(spark, path, is_hidden)
+        elif is_hidden or status.getLen() == 0:
+            yield path, status.getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -54,9 +54,20 @@ def as_files(binary_files: DataFrame, search_dir: str, release: str) -> DataFram
 
 
 def scan_folder(spark: SparkSession, search_dir: str, release: str = Release.CURRENT) -> DataFrame:
-    """The files at any depth below a folder. Their bytes are read only if a later step uses them."""
+    """The files at any depth below a folder. Their bytes are read only if a later step uses them.
+
+    Files that Spark will not open are listed without bytes. A workbook among them then counts as
+    unreadable, instead of going missing from a delivery unnoticed.
+    """
     folders.require_folder(spark, search_dir)
     found = spark.read.load(str(search_dir), format="binaryFile", recursiveFileLookup=True)
+    if found.count() != folders.count_files(spark, search_dir):
+        overlooked = small_table(
+            spark,
+            folders.overlooked_files(spark, search_dir),
+            struct_of(path=T.StringType(), length=T.LongType()),
+        )
+        found = found.unionByName(overlooked, allowMissingColumns=True)
     return as_files(found, search_dir, release)
 
 
@@ -92,7 +103,7 @@ def sheet_cells(
         for batch in batches:
             about = batch.drop_columns("file_bytes")
             for index, content in enumerate(batch["file_bytes"]):
-                for cells in _decode_file(content.as_py() or b"", columns, all_sheets):
+                for cells in _decode_file(content.as_py(), columns, all_sheets):
                     repeated = about.take(pa.repeat(index, cells.num_rows))
                     names = repeated.schema.names + cells.schema.names
                     yield pa.RecordBatch.from_arrays(repeated.columns + cells.columns, names)
@@ -100,9 +111,11 @@ def sheet_cells(
     return spread(files).mapInArrow(decode, T.StructType([*carried, *_CELL_SCHEMA]))
 
 
-def _decode_file(content: bytes, columns, all_sheets: bool) -> list[pa.RecordBatch]:
+def _decode_file(content: bytes | None, columns, all_sheets: bool) -> list[pa.RecordBatch]:
     """A file's records, held back until its end since damage may show only there."""
     try:
+        if not content:
+            raise ValueError("The file is empty, or hidden by a name that starts with _ or a dot.")
         sheets = read_sheets(content)[: None if all_sheets else 1]
         records = chain.from_iterable(
             _sheet_records(sheet, number, columns) for number, sheet in enumerate(sheets, 1)
