@@ -15,6 +15,9 @@ from fjordtally.schema import CLIMATE_MEASURES, ELECTRIC_MEASURES, PLAN_AREA, ZO
 
 AIR_POLLUTANTS = ("nox", "sox", "pm10", "pm2_5", "bc", "co", "nmvoc")
 
+# Hundred-year warming potentials of methane and nitrous oxide in the IPCC's assessment reports.
+WARMING_POTENTIALS = {"AR4": (25.0, 298.0), "AR5": (28.0, 265.0), "AR6": (29.8, 273.0)}
+
 
 def area_rollup(facts: DataFrame) -> DataFrame:
     """Yearly totals per municipality, county and nation, told apart by ``area_level``."""
@@ -58,6 +61,27 @@ def air_pollutants(facts: DataFrame) -> DataFrame:
     )
 
 
+def restated_co2e(facts: DataFrame) -> DataFrame:
+    """Each municipality's yearly CO2e as reported, and from its gases by each IPCC assessment.
+
+    Model versions weigh the gases differently, so only restated years can be compared.
+    """
+    restated = ", ".join(
+        f"'{assessment}', sum_co2 + {ch4}D * sum_ch4 + {n2o}D * sum_n2o"
+        for assessment, (ch4, n2o) in WARMING_POTENTIALS.items()
+    )
+    return (
+        facts.groupBy("municipality_name", "year")
+        .agg(*totals(["sum_co2", "sum_ch4", "sum_n2o", "sum_co2e"]))
+        .selectExpr(
+            "municipality_name",
+            "year",
+            f"stack({len(WARMING_POTENTIALS)}, {restated}) AS (assessment, restated_co2e)",
+            "sum_co2e AS reported_co2e",
+        )
+    )
+
+
 def electrification(facts: DataFrame) -> DataFrame:
     """The shares of energy from batteries and from shore.
 

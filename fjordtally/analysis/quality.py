@@ -91,24 +91,21 @@ def month_coverage(facts: DataFrame) -> DataFrame:
 
 
 def profile_measures(facts: DataFrame) -> DataFrame:
-    """Nulls, zeros, negatives, extremes and total of every measure, by model version and year.
-
-    The facts are aggregated in their wide form; only the few result rows are turned into long form.
-    """
-    profiles = ", ".join(
-        f"""struct('{name}' AS measure,
-                   count(*) AS n_rows,
-                   count(*) - count({name}) AS n_null,
-                   count_if({name} = 0) AS n_zero,
-                   count_if({name} < 0) AS n_negative,
-                   min({name}) AS min_value,
-                   max({name}) AS max_value,
-                   coalesce(sum({name}), 0) AS total)"""
-        for name, kind in facts.dtypes
-        if kind == "double"
+    """Nulls, zeros, negatives, extremes and total of every measure, by model version and year."""
+    measures = [name for name, kind in facts.dtypes if kind == "double"]
+    amount = F.col("amount")
+    # Grouping by a measure's place in the list is cheaper than by its name.
+    amounts = facts.select("version", "year", F.posexplode(F.array(*measures)).alias("at", "amount"))
+    profiles = amounts.groupBy("version", "year", "at").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(amount.isNull()).alias("n_null"),
+        F.count_if(amount == 0).alias("n_zero"),
+        F.count_if(amount < 0).alias("n_negative"),
+        F.min(amount).alias("min_value"),
+        F.max(amount).alias("max_value"),
+        total(amount).alias("total"),
     )
-    wide = facts.groupBy("version", "year").agg(F.expr(f"array({profiles})").alias("profiles"))
-    return wide.select("version", "year", F.inline("profiles"))
+    return profiles.withColumn("at", F.get(F.lit(measures), "at")).withColumnRenamed("at", "measure")
 
 
 def repeated_files(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.operators.lookup import join_lookup
-from fjordtally.operators.variables import STANDARD_VARIABLES, SumVariable, keys_of, variables_long
+from fjordtally.operators.variables import STANDARD_VARIABLES, SumVariable, keys_of, variable_sizes
 from fjordtally.schema import Release
 
 
@@ -19,10 +19,10 @@ def request_outcomes(
     The queue need not be walked: the first request that gets past the release and data checks
     claims its output path, whether it then succeeds or fails, and all later ones find it taken.
     """
-    sizes = variables_long(facts, variables).groupBy("municipality_name").count()
+    sizes = variable_sizes(facts, "municipality_name", variables)
     refusal = f"""
         CASE WHEN release_id NOT IN ({quoted_texts(Release)}) THEN 'bad_release'
-             WHEN count IS NULL THEN 'no_data' END"""
+             WHEN n_rows IS NULL THEN 'no_data' END"""
     screened = join_lookup(requests, sizes, ["municipality_name"], "left").withColumn(
         "refusal", F.expr(refusal)
     )
@@ -40,5 +40,5 @@ def request_outcomes(
     return (
         screened.join(claims, "request_id", "left")
         .withColumn("status", F.expr(status))
-        .selectExpr("request_id", "status", "IF(status = 'written', count, NULL) AS n_rows")
+        .selectExpr("request_id", "status", "IF(status = 'written', n_rows, NULL) AS n_rows")
     )

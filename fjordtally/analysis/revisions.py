@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.cells import cell_keys, newest
-from fjordtally.functions.measures import total
+from fjordtally.functions.measures import total, totals
+from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.releases import stack_releases
-from fjordtally.schema import REPORT_CELL, Release
+from fjordtally.schema import FACT_CELL, GENERATED_AT, REPORT_CELL, Release
 
 MODEL_VERSIONS = ("v1.5.0", "v1.6.0", "v1.7.0")
 
@@ -50,10 +51,8 @@ def version_changes(rows: DataFrame, versions: Sequence[str] = MODEL_VERSIONS) -
         .agg(F.array(*readings).alias("history"))
         .select("vessel_type", F.array_compact("history").alias("history"))
     )
-    steps = histories.selectExpr(
-        "vessel_type",
-        "inline(transform(history, (one, place) -> struct(one AS old, get(history, place + 1) AS new)))",
-    ).where("new IS NOT NULL")
+    pairs = "transform(history, (one, at) -> struct(one AS old, get(history, at + 1) AS new))"
+    steps = histories.selectExpr("vessel_type", f"inline({pairs})").where("new IS NOT NULL")
     before, after = F.col("old.sum_co2e"), F.col("new.sum_co2e")
     return steps.groupBy(
         F.col("old.version").alias("from_version"),
@@ -66,3 +65,27 @@ def version_changes(rows: DataFrame, versions: Sequence[str] = MODEL_VERSIONS) -
         total(F.when(after.isNotNull(), before)).alias("co2e_before"),
         total(F.when(before.isNotNull(), after)).alias("co2e_after"),
     )
+
+
+def double_counting(facts: DataFrame) -> DataFrame:
+    """Per municipality and year: the CO2e that the variables report, split by what it rests on.
+
+    ``superseded_co2e`` comes from runs older than their cell's newest, ``repeated_co2e`` from
+    further copies of a newest row, and ``net_co2e`` is what remains.
+    """
+
+    def shares_of_distinct_rows(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*rows.columns).count()
+        is_latest = f"{GENERATED_AT} <=> latest_run"
+        return distinct.selectExpr(
+            "municipality_name",
+            "year",
+            "count * sum_co2e AS reported_co2e",
+            f"IF({is_latest}, 0, count) * sum_co2e AS superseded_co2e",
+            f"IF({is_latest}, count - 1, 0) * sum_co2e AS repeated_co2e",
+            f"IF({is_latest}, sum_co2e, 0) AS net_co2e",
+        )
+
+    about_cell = {"latest_run": F.max(GENERATED_AT)}
+    shares = with_group_aggregates(facts, FACT_CELL, about_cell, then=shares_of_distinct_rows)
+    return shares.groupBy("municipality_name", "year").agg(*totals(shares.columns[2:]))

@@ -15,7 +15,7 @@ from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.releases import stack_releases
 from fjordtally.operators.validation import accepted, check_rows, failed_columns, rejected
 from fjordtally.sources import folders
-from fjordtally.sources.csv_reports import parse_lines
+from fjordtally.sources.csv_reports import parse_error, parse_lines
 from fjordtally.sources.tables import clustered, read_table, write_parts
 
 log = logging.getLogger(__name__)
@@ -60,11 +60,10 @@ def consolidate_csv(
 ) -> Consolidation:
     """Load CSV records from ``line_text``. Rejected lines are kept unchanged, with a ``reason``."""
     checked = check_rows(parse_lines(lines, release), domains, release)
-    facts = accepted(checked.where("parse_error IS NULL").drop("line_text", "parse_error"))
+    facts = accepted(checked.where("parsed").drop("line_text", "parsed"))
     bad_values = F.concat(F.lit("invalid value: "), F.array_join(failed_columns(), ", "))
-    quarantine = checked.where("parse_error IS NOT NULL OR faults != 0").select(
-        *lines.columns, F.coalesce("parse_error", bad_values).alias("reason")
-    )
+    reason = F.when(F.col("parsed"), bad_values).otherwise(parse_error(release)).alias("reason")
+    quarantine = checked.where("NOT parsed OR faults != 0").select(*lines.columns, reason)
     return _publish(facts, quarantine, output)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.functions.measures import KG_PER_TONNE
-from fjordtally.functions.quoting import quoted_name, quoted_text
+from fjordtally.functions.quoting import quoted_name
 from fjordtally.jobs.export import export_variables, name_settings, read_variable
 from fjordtally.operators.variables import PluginVariable, SumVariable
 from fjordtally.schema import FactColumns, struct_of
@@ -93,12 +93,11 @@ def _with_key_texts(
 ) -> DataFrame:
     value = T.StructField(variable.value_name(), T.DoubleType())
     schema = T.StructType([*(fact_columns[key] for key in variable.keys), value])
-    key_values = ", ".join(f"CAST({quoted_name(key)} AS STRING)" for key in variable.keys)
-    return read_variable(spark, output, variable, schema).selectExpr(
-        quoted_text(variable.name),
-        f"array({key_values})",
-        quoted_text(variable.sheet_name),
-        quoted_text(value.name),
+    return read_variable(spark, output, variable, schema).select(
+        F.lit(variable.name),
+        F.array(*(F.col(quoted_name(key)).cast("string") for key in variable.keys)),
+        F.lit(variable.sheet_name),
+        F.lit(value.name),
         quoted_name(value.name),
     )
 

@@ -53,6 +53,30 @@ def file_verdicts(rows: DataFrame, domains: LabelDomains, release: str) -> DataF
     return verdicts.select("file_id", "n_rows", F.when(F.col("faults") != 0, error).alias("error"))
 
 
+def _judged_files(
+    rows: DataFrame, files: DataFrame, domains: LabelDomains, release: str
+) -> DataFrame:
+    """The verdicts on the listed files that have rows, or that were sent for this release."""
+    listed = files.join(file_verdicts(rows, domains, release), "file_id", "left")
+    return listed.where(f"n_rows > 0 OR release_id = '{Release(release)}'")
+
+
+def _by_delivery(judged_files: DataFrame) -> DataFrame:
+    return judged_files.groupBy("search_dir").agg(
+        F.count("*").alias("n_files"),
+        F.count("error").alias("n_faulty_files"),
+        F.expr("coalesce(sum(n_rows), 0)").alias("n_rows"),
+        F.expr("min(file_path || ': ' || error)").alias("error"),
+    )
+
+
+def delivery_verdicts(
+    rows: DataFrame, files: DataFrame, domains: LabelDomains, release: str
+) -> DataFrame:
+    """The ``runs`` that :func:`consolidate_deliveries` would report, without loading anything."""
+    return _by_delivery(_judged_files(rows, files, domains, release))
+
+
 def consolidate_deliveries(
     rows: DataFrame, files: DataFrame, domains: LabelDomains, release: str, output: str
 ) -> Deliveries:
@@ -60,20 +84,9 @@ def consolidate_deliveries(
 
     Rows of files that are not listed are left out.
     """
-    release = Release(release)
     folders.refuse_existing(rows.sparkSession, output)
-    judged = checkpoint(
-        files.join(file_verdicts(rows, domains, release), "file_id", "left").where(
-            f"n_rows > 0 OR release_id = '{release}'"
-        )
-    )
-    runs = Lookup(
-        judged.groupBy("search_dir").agg(
-            F.count("*").alias("n_files"),
-            F.expr("coalesce(sum(n_rows), 0)").alias("n_rows"),
-            F.expr("min(file_path || ': ' || error)").alias("error"),
-        )
-    )
+    judged = checkpoint(_judged_files(rows, files, domains, release))
+    runs = Lookup(_by_delivery(judged))
     passing_files = _of_passing_runs(judged.select("file_id", "search_dir"), runs, ["search_dir"])
     passing_rows = join_lookup(rows, passing_files, ["file_id"]).select("search_dir", *rows.columns)
     return _publish(passing_rows, runs, output)

@@ -3,22 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fjordtally.functions.cells import cell_keys, newest
+from fjordtally.functions.cells import newest
 from fjordtally.functions.measures import total
+from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.lookup import join_lookup
 from fjordtally.operators.validation import accepted, check_rows, rejected
 from fjordtally.schema import FACT_CELL, GENERATED_AT, Release, fact_schema, require_schema
-from fjordtally.session import checkpoint_measured
 from fjordtally.sources import folders
 from fjordtally.sources.periods import PERIOD, PeriodTable
 from fjordtally.sources.tables import clustered, read_table, write_parts
 
 log = logging.getLogger(__name__)
 
+_CANDIDATE_OUTCOMES = ("inserted", "replaced", "ignored")
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -43,49 +44,51 @@ def upsert_reports(
     new, replaces all the cell's stored rows if it is strictly newer than each, and is otherwise
     ignored. ``origin`` tells which rows of ``facts`` are which; invalid rows go to ``quarantine``.
     """
-    spark, columns = stored.sparkSession, fact_schema(release).names
     require_schema(stored, fact_schema(release))
+    columns = [name for name in fact_schema().names if name in stored.columns]
+    spark, stored = stored.sparkSession, stored.select(*columns)
     folders.refuse_existing(spark, output)
     checked = check_rows(rows, domains, release)
-    decided, counts = checkpoint_measured(
-        _decide(stored, accepted(checked), columns),
-        n_inserted=F.expr("count_if(origin = 'inserted')"),
-        n_replaced=F.expr("count_if(origin = 'replaced')"),
-        n_ignored=F.expr("count_if(origin IS NULL)"),
+    # Stored years that the reports do not mention are copied without a shuffle.
+    years = [row.year for row in rows.select("year").dropna().distinct().collect()]
+    untouched = F.col("year").isNotNull() & ~F.col("year").isin(years)
+    outcomes = Observation()
+    judged = _with_origin(stored.where(~untouched), accepted(checked)).observe(
+        outcomes,
+        *(F.count_if(F.col("origin") == kind).alias(f"n_{kind}") for kind in _CANDIDATE_OUTCOMES),
     )
-    replaced = decided.where("origin = 'replaced'").select(*FACT_CELL)
-    kept = join_lookup(stored, replaced, FACT_CELL, "left_anti")
-    merged = kept.selectExpr(*columns, "'stored' AS origin").unionByName(
-        decided.where("origin IS NOT NULL")
+    merged = (
+        judged.where("origin != 'ignored'")
+        .select(*columns, "origin")
+        .unionByName(stored.where(untouched).selectExpr(*columns, "'stored' AS origin"))
     )
     with folders.publishing(spark, output) as draft:
         write_parts(draft, facts=clustered(merged), quarantine=rejected(checked))
-    log.info("%s: %d cells inserted, %d replaced, %d ignored", output, *counts.values())
-    return Upsert(read_table(spark, f"{output}/facts", merged.schema), **counts)
-
+    upsert = Upsert(read_table(spark, f"{output}/facts", merged.schema), **outcomes.get)
+    log.info("%s: %d cells inserted, %d replaced, %d ignored", output, *outcomes.get.values())
+    return upsert
 
-def _decide(stored: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
-    """Each incoming cell's newest row, with an ``origin`` that is null if the row is too old.
 
-    Both sides go through one aggregation, so that a hot cell shrinks before the only shuffle.
-    """
-    values = [column for column in columns if column not in FACT_CELL]
-    stored_times = stored.selectExpr(*FACT_CELL, f"{GENERATED_AT} AS stored_at", "1 AS is_stored")
-    cells = (
-        incoming.unionByName(stored_times, allowMissingColumns=True)
-        .groupBy(*cell_keys(FACT_CELL))
-        .agg(
-            newest(*values, among=F.isnull("is_stored")).alias("candidate"),
-            F.count("is_stored").alias("n_stored"),
-            F.max("stored_at").alias("stored_at"),
-        )
+def _with_origin(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of both sides with their ``origin``, which is null for a row that is superseded."""
+    is_stored = F.col("is_stored")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
+    about_cell = {
+        "candidate": newest(among=~is_stored),
+        "cell_is_stored": F.max(is_stored),
+        "stored_at": F.max(F.when(is_stored, F.col(GENERATED_AT))),
+    }
+    offered_at = f"candidate.{GENERATED_AT}"
+    is_newer = f"coalesce({offered_at} > stored_at, {offered_at} IS NOT NULL)"
     origin = f"""
-        CASE WHEN n_stored = 0 THEN 'inserted'
-             WHEN coalesce({GENERATED_AT} > stored_at, {GENERATED_AT} IS NOT NULL) THEN 'replaced'
-        END"""
-    candidates = cells.where("candidate IS NOT NULL").select("*", "candidate.*")
-    return candidates.selectExpr(*columns, f"{origin} AS origin")
+        CASE WHEN is_stored THEN IF({is_newer}, NULL, 'stored')
+             WHEN file_id != candidate.file_id OR row_no != candidate.row_no THEN NULL
+             WHEN NOT cell_is_stored THEN 'inserted'
+             WHEN {is_newer} THEN 'replaced'
+             ELSE 'ignored' END"""
+    return with_group_aggregates(both, FACT_CELL, about_cell).withColumn("origin", F.expr(origin))
 
 
 def republish_version(
@@ -115,23 +118,11 @@ def republish_version(
 
 
 def latest_runs(facts: DataFrame) -> DataFrame:
-    """Only the rows of each cell's newest model run; equal rows come once, with ``n_copies``.
+    """Only the rows of each cell's newest model run; equal rows come once, with ``n_copies``."""
 
-    Only cells that were in fact revised are looked up, and copies are merged before their shuffle.
-    """
-    revised = (
-        facts.groupBy(*FACT_CELL)
-        .agg(
-            F.max(GENERATED_AT).alias("latest"),
-            F.min(GENERATED_AT).alias("earliest"),
-            F.bool_or(F.isnull(GENERATED_AT)).alias("has_undated"),
-        )
-        .where("earliest < latest OR (has_undated AND latest IS NOT NULL)")
-        .drop("earliest", "has_undated")
-    )
-    return (
-        join_lookup(facts, revised, FACT_CELL, "left")
-        .where(f"latest IS NULL OR {GENERATED_AT} = latest")
-        .groupBy(*facts.columns)
-        .agg(F.count("*").alias("n_copies"))
-    )
+    def distinct_latest(rows: DataFrame) -> DataFrame:
+        latest = rows.where(F.col(GENERATED_AT).eqNullSafe(F.col("latest_run")))
+        return latest.groupBy(*facts.columns).agg(F.count("*").alias("n_copies"))
+
+    about_cell = {"latest_run": F.max(GENERATED_AT)}
+    return with_group_aggregates(facts, FACT_CELL, about_cell, then=distinct_latest)

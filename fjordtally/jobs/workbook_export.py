@@ -18,7 +18,7 @@ from fjordtally.sources.workbook_sink import (
     publish_workbook,
     publish_workbooks,
 )
-from fjordtally.sources.workbooks import HEADER_ROW, scan_folder, sheet_cells
+from fjordtally.sources.workbooks import HEADER_ROW, sheet_cells
 
 
 def export_workbook(
@@ -71,19 +71,37 @@ def _sheets(facts, variables, domains, release, value_column) -> Sheets:
     return sheets
 
 
+def _exported_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all sheets of an exported file or folder; an unreadable file fails the query."""
+    folders.require_input(spark, path)
+    files = spark.read.load(str(path), format="binaryFile")
+    cells = sheet_cells(files.selectExpr("path AS file_path", "content AS file_bytes"), all_sheets=True)
+    opened = F.assert_true(F.isnull("read_error"), F.concat_ws(": ", "file_path", "read_error"))
+    return cells.where(opened.isNull())
+
+
+def read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """Every data row of an exported workbook: its place, its keys as text, and its value."""
+    as_text = "zip_with(texts, numbers, (text, number) -> coalesce(text, string(bigint(number))))"
+    keys_only = {name: F.slice(name, 1, F.size(name) - 1) for name in ("texts", "numbers")}
+    return (
+        _exported_cells(spark, path)
+        .where(F.col("row_no") > HEADER_ROW)
+        .withColumns({"value": F.element_at("numbers", -1), **keys_only})
+        .selectExpr("sheet_no", "sheet_name", "row_no", f"{as_text} AS key_values", "value")
+    )
+
+
 def describe_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Open exported workbooks again and give each sheet's header, row count and total.
 
     The municipality is taken from a sheet's first column and the values from its last.
     """
-    files = scan_folder(spark, folder).select("file_path", "file_bytes")
-    cells = sheet_cells(files, all_sheets=True)
-    opened = F.assert_true(F.isnull("read_error"), F.concat_ws(": ", "file_path", "read_error"))
     sheet = ["file_path", "sheet_no", "sheet_name"]
     # Data rows are first reduced by their texts, which a hash aggregation can do without sorting.
     texts = F.expr(f"IF(row_no = {HEADER_ROW}, texts, slice(texts, 1, 1))")
     parts = (
-        cells.where(opened.isNull())
+        _exported_cells(spark, folder)
         .groupBy(*sheet, (F.col("row_no") == HEADER_ROW).alias("is_header"), texts.alias("texts"))
         .agg(F.count("*").alias("n"), F.sum(F.try_element_at("numbers", F.lit(-1))).alias("sum"))
     )

@@ -2,33 +2,41 @@
 
 A row's size says little, but its ratios are stable: power, speed, fuel rate and emission factors.
 From the facts, the model learns where each ratio's logarithm usually lies among comparable rows,
-and how often the ratio is zero or endless. A row's score is its worst ratio's deviation, on the scale
-of standard deviations. Where comparable rows are few or unknown, a wider class stands in.
+and how often the ratio is zero or endless. A row's score is its worst ratio's deviation, on the
+scale of standard deviations. Where comparable rows are few or unknown, all facts stand in.
 """
 
-from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fjordtally.functions.cells import row_hash
 from fjordtally.functions.measures import GRAMS_PER_TONNE, KG_PER_TONNE, SECONDS_PER_HOUR
 from fjordtally.operators.lookup import Lookup
 from fjordtally.operators.ranking import number_rows
-from fjordtally.session import checkpoint
-
-_EMITTED = ("co2", "co2e", "ch4", "n2o", "nox", "sox", "pm10", "pm2_5", "bc", "co", "nmvoc")
-
-# By the columns that make rows comparable: each relation's numerator, denominator and unit factor.
-RELATIONS = {
-    ("phase", "gt_group"): {
-        "power_kw": ("sum_kwh", "sum_seconds", SECONDS_PER_HOUR),
-        "speed_kmh": ("distance_kilometers", "sum_seconds", SECONDS_PER_HOUR),
-        "fuel_grams_per_kwh": ("sum_fuel", "sum_kwh", GRAMS_PER_TONNE),
-    },
-    ("vessel_type",): {
-        f"{name}_kg_per_tonne_fuel": (f"sum_{name}", "sum_fuel", KG_PER_TONNE) for name in _EMITTED
-    },
-}
+
+
+class Relation(NamedTuple):
+    """The ratio ``factor * above / below``, compared among rows of the same ``peers`` class."""
+
+    name: str
+    factor: float
+    above: str
+    below: str
+    peers: str
+
+
+PEER_CLASSES = {"operation": ("phase", "gt_group"), "fleet": ("vessel_type",)}
+RELATIONS = (
+    Relation("power_kw", SECONDS_PER_HOUR, "sum_kwh", "sum_seconds", "operation"),
+    Relation("speed_kmh", SECONDS_PER_HOUR, "distance_kilometers", "sum_seconds", "operation"),
+    Relation("fuel_grams_per_kwh", GRAMS_PER_TONNE, "sum_fuel", "sum_kwh", "operation"),
+    *(
+        Relation(f"{name}_kg_per_tonne_fuel", KG_PER_TONNE, f"sum_{name}", "sum_fuel", "fleet")
+        for name in ("co2", "co2e", "ch4", "n2o", "nox", "sox", "pm10", "pm2_5", "bc", "co", "nmvoc")
+    ),
+)
 MIN_CLASS_ROWS = 100
 NEGATIVE_SCORE = 100.0
 
@@ -37,98 +45,86 @@ _MIN_LOG_SPREAD = 0.1
 # The spread is read off the 1% tails, which lie 2.33 standard deviations out in a normal sample.
 # That is wide enough to take in minorities such as gas-fuelled ships, yet ignores rare slips.
 _TAIL, _TAIL_SIGMAS = 0.01, 2.33
-
-# SQL over one relation's `seen` ratio and its `norm`.
-_OFFSET = "(ln(seen.value) - norm.logs[1])"
-_SPREAD = f"""greatest(
-    abs(norm.logs[IF({_OFFSET} < 0, 0, 2)] - norm.logs[1]) / {_TAIL_SIGMAS}D, {_MIN_LOG_SPREAD}D)"""
-_RARITY_OF_KIND = """sqrt(-2 * ln(
-    (CASE seen.kind WHEN 'zero' THEN norm.n_zero
-                    WHEN 'endless' THEN norm.n_endless
-                    WHEN 'regular' THEN norm.n_regular END + 0.5D)
-    / (norm.n_zero + norm.n_endless + norm.n_regular + 1)))"""
-_FINDING = f"""struct(
-    IF(seen.kind = 'negative', {NEGATIVE_SCORE}D,
-       greatest({_RARITY_OF_KIND}, abs({_OFFSET}) / {_SPREAD})) AS score,
-    seen.relation,
-    seen.value AS observed,
-    exp(norm.logs[1]) AS usual)"""
+_REGULAR, _ZERO, _ENDLESS, _NEGATIVE = range(4)
 
 
 def rank_implausible(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every row's ``place``, least plausible first, its ``score`` and the relation behind that."""
-    scored = rows.withColumn("findings", F.array())
-    for context, relations in RELATIONS.items():
-        ratios = _ratios(relations)
-        judged = f"concat(findings, zip_with({ratios}, norms, (seen, norm) -> {_FINDING}))"
-        scored = _with_norms(scored, Lookup(_learn(facts, context, ratios)), context)
-        scored = scored.withColumn("findings", F.expr(judged)).drop("norms")
-    worst = scored.selectExpr("file_id", "row_no", "inline(array(array_max(findings)))").selectExpr(
-        "file_id",
-        "row_no",
-        "coalesce(score, 0) AS score",
-        "IF(score IS NULL, NULL, relation) AS relation",
-        "observed",
-        "IF(score IS NULL, NULL, usual) AS usual",
+    """Every row's ``place``, least plausible first, its ``score`` and the relation behind that.
+
+    ``observed`` and ``usual`` are that relation's value in the row and among its peers.
+    """
+    norms = Lookup(_learn_norms(facts))
+    of_class = norms.select("relation", "peers", F.col("norm").alias("own"))
+    of_all = norms.where("peers IS NULL").select("relation", F.col("norm").alias("overall"))
+    ratios = of_class.join(_ratios(rows, "file_id", "row_no"), ["relation", "peers"], "left")
+    worst = (
+        of_all.join(ratios, ["relation"], "left")
+        .withColumn("norm", F.coalesce("own", "overall"))
+        .withColumns({"score": _score(), "usual": F.exp("norm.centre")})
+        .groupBy("file_id", "row_no")
+        .agg(
+            F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
+            *(F.max_by(name, "score").alias(name) for name in ("relation", "observed", "usual")),
+        )
     )
-    # Saved first, since sorting samples its input and would otherwise score every row twice.
-    return number_rows(checkpoint(worst).orderBy(F.desc("score"), "file_id", "row_no"), "place")
-
-
-def _ratios(relations: Mapping[str, tuple[str, str, float]]) -> str:
-    """SQL for a row's ratios in name order. One with a part missing, or 0 over 0, has no kind."""
-    ratios = (
-        f"""struct(
-            '{name}' AS relation,
-            CASE WHEN {above} < 0 OR {below} < 0 THEN 'negative'
-                 WHEN {above} > 0 AND {below} > 0 THEN 'regular'
-                 WHEN {above} = 0 AND {below} > 0 THEN 'zero'
-                 WHEN {above} > 0 AND {below} = 0 THEN 'endless' END AS kind,
-            try_divide({factor}D * {above}, {below}) AS value)"""
-        for name, (above, below, factor) in sorted(relations.items())
+    ranked = number_rows(worst.orderBy(F.desc("score"), "file_id", "row_no"), "place")
+    return ranked.withColumn("relation", F.get(F.lit([each.name for each in RELATIONS]), "relation"))
+
+
+def _ratios(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row for each relation of each row. With a part missing, or 0 over 0, it has no ``kind``."""
+    parts = ", ".join(
+        f"{number}, {each.peers}, {each.factor}D * {each.above}, {each.below}"
+        for number, each in enumerate(RELATIONS)
+    )
+    kind = f"""
+        CASE WHEN above < 0 OR below < 0 THEN {_NEGATIVE}
+             WHEN above > 0 AND below > 0 THEN {_REGULAR}
+             WHEN above = 0 AND below > 0 THEN {_ZERO}
+             WHEN above > 0 AND below = 0 THEN {_ENDLESS} END"""
+    return (
+        rows.withColumns({name: row_hash(columns) for name, columns in PEER_CLASSES.items()})
+        .selectExpr(*kept, f"stack({len(RELATIONS)}, {parts}) AS (relation, peers, above, below)")
+        .withColumns({"kind": F.expr(kind), "observed": F.try_divide("above", "below")})
     )
-    return f"array({', '.join(ratios)})"
 
 
-def _learn(facts: DataFrame, context: Sequence[str], ratios: str) -> DataFrame:
-    """The ``norms`` of each class, by ``depth``: how many of the context columns define it.
+def _learn_norms(facts: DataFrame) -> DataFrame:
+    """Each relation's ``norm`` per class of ``peers``, and with null ``peers`` over all facts.
 
-    The facts are only counted into histograms; the wider classes and all quantiles come from those.
+    The facts are only counted into histograms; the quantiles of every class come from those.
     """
-    histograms = (
-        facts.selectExpr(*context, f"inline({ratios})")
-        .groupBy(*context, "relation", "kind", F.expr(f"rint(ln(value) * {_BINS_PER_E_FOLD}) AS bin"))
-        .agg(F.count("*").alias("n"))
+    log_bin = F.rint(F.ln("observed") * _BINS_PER_E_FOLD).alias("bin")
+    histograms = _ratios(facts).groupBy("relation", "peers", "kind", log_bin).count()
+    logs = F.percentile(F.col("bin") / _BINS_PER_E_FOLD, [_TAIL, 0.5, 1 - _TAIL], F.col("count"))
+
+    def spread(tail: Column) -> Column:
+        return F.greatest(F.abs(tail - logs[1]) / _TAIL_SIGMAS, F.lit(_MIN_LOG_SPREAD))
+
+    def rarity(kind: int) -> Column:
+        """The deviation at which a normal density has fallen to this kind's share of the rows."""
+        n_rows = F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0))
+        return F.sqrt(-2 * F.ln((n_rows + 0.5) / (F.sum("count") + 1)))
+
+    norm = F.struct(
+        logs[1].alias("centre"),
+        spread(logs[0]).alias("spread_below"),
+        spread(logs[2]).alias("spread_above"),
+        F.array(*map(rarity, (_REGULAR, _ZERO, _ENDLESS))).alias("rarities"),
     )
-    norm = f"""struct(
-        relation,
-        percentile(bin / {_BINS_PER_E_FOLD}, array({_TAIL}, 0.5, {1 - _TAIL}), n) AS logs,
-        sum(IF(kind = 'zero', n, 0)) AS n_zero,
-        sum(IF(kind = 'endless', n, 0)) AS n_endless,
-        sum(IF(kind = 'regular', n, 0)) AS n_regular)"""
     return (
-        histograms.groupingSets(
-            [["relation", *context[:depth]] for depth in range(len(context) + 1)],
-            "relation",
-            *context,
-        )
-        .agg(
-            F.expr(f"{len(context)} - bit_count(grouping_id())").alias("depth"),
-            F.sum("n").alias("n_rows"),
-            F.expr(norm).alias("norm"),
-        )
-        .where(f"n_rows >= {MIN_CLASS_ROWS} OR depth = 0")
-        .groupBy("depth", *context)
-        .agg(F.sort_array(F.collect_list("norm")).alias("norms"))
+        histograms.where(F.col("kind") != _NEGATIVE)
+        .groupingSets([["relation", "peers"], ["relation"]], "relation", "peers")
+        .agg(F.sum("count").alias("n_rows"), norm.alias("norm"))
+        .where(f"n_rows >= {MIN_CLASS_ROWS} OR peers IS NULL")
     )
 
 
-def _with_norms(rows: DataFrame, norms: Lookup, context: Sequence[str]) -> DataFrame:
-    """Add the ``norms`` of the narrowest class that has some."""
-    found = []
-    for depth in range(len(context), 0, -1):
-        classes = norms.where(f"depth = {depth}").select(*context[:depth], "norms")
-        found.append(f"norms_{depth}")
-        rows = classes.join(rows, context[:depth], "left").withColumnRenamed("norms", found[-1])
-    overall = norms.frame.where("depth = 0").select("norms").scalar()
-    return rows.withColumn("norms", F.coalesce(*found, overall)).drop(*found)
+def _score() -> Column:
+    offset = F.ln("observed") - F.col("norm.centre")
+    deviation = F.greatest(
+        offset / F.col("norm.spread_above"),
+        -offset / F.col("norm.spread_below"),
+        F.get("norm.rarities", "kind"),
+    )
+    return F.when(F.col("kind") == _NEGATIVE, NEGATIVE_SCORE).otherwise(deviation)

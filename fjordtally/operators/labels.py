@@ -11,12 +11,10 @@ from fjordtally.functions.municipalities import municipality_name
 from fjordtally.functions.quoting import quoted_name, quoted_texts
 from fjordtally.schema import LABELS, Release
 from fjordtally.session import small_table
+from fjordtally.settings import INLINE_LABELS
 from fjordtally.sources.tables import TABLE_SCHEMAS, load
 from fjordtally.vocabulary import standard_labels
 
-INLINE_LABELS_SETTING = "spark.fjordtally.inlineLabels"
-DEFAULT_INLINE_LABELS = 5000
-
 _AFTER_ALL_RANKS = 1 << 32
 
 
@@ -57,8 +55,7 @@ class LabelDomains:
     @cached_property
     def _inlined(self) -> dict[tuple[str, str], list] | None:
         """The entries by release and column, in sort order; None if there are too many."""
-        settings = self.frame.sparkSession.conf
-        limit = int(settings.get(INLINE_LABELS_SETTING, str(DEFAULT_INLINE_LABELS)))
+        limit = INLINE_LABELS.of(self.frame.sparkSession)
         entries = self._entries.take(limit + 1)
         if len(entries) > limit:
             return None
@@ -116,23 +113,25 @@ class LabelDomains:
         ranked, order = rows, []
         for key in keys:
             if key in LABELS:
-                ranked, rank = self._rank(ranked, key, Release(release))
-                order.append(
-                    F.expr(f"IF({key} IS NULL, NULL, coalesce({rank}, {_AFTER_ALL_RANKS}))")
-                )
+                # As a column, a rank is looked up once per row instead of once per comparison.
+                rank = f"_rank_{key}"
+                last_if_unlisted = f"IF({key} IS NULL, NULL, coalesce({rank}, {_AFTER_ALL_RANKS}))"
+                ranked = self._with_rank(ranked, key, Release(release), rank)
+                ranked = ranked.withColumn(rank, F.expr(last_if_unlisted))
+                order.append(rank)
             order.append(quoted_name(key))
         return ranked.orderBy(*order).select(*map(quoted_name, rows.columns))
 
-    def _rank(self, rows: DataFrame, column: str, release: Release) -> tuple[DataFrame, str]:
-        """The rows, and SQL over them for the rank of a column's label; null if unlisted."""
+    def _with_rank(self, rows: DataFrame, column: str, release: Release, name: str) -> DataFrame:
+        """Add the rank of a column's label in its domain; null if it is not listed."""
         if self._inlined is not None:
             entries = self._inlined.get((release, column), ())
             listed = quoted_texts(entry.fact_label for entry in entries)
             place = f"array_position(CAST(array({listed}) AS ARRAY<STRING>), {column})"
-            return rows, f"nullif({place}, 0)"
+            return rows.withColumn(name, F.expr(f"nullif({place}, 0)"))
         ranks = (
             self._entries.where(f"release_id = '{release}' AND column_name = '{column}'")
             .groupBy(F.col("fact_label").alias(column))
-            .agg(F.min("label_rank").alias(f"_rank_{column}"))
+            .agg(F.min("label_rank").alias(name))
         )
-        return rows.join(ranks, column, "left"), f"_rank_{column}"
+        return rows.join(ranks, column, "left")

@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjordtally.functions.cells import row_hash
+from fjordtally.operators.skew import hot_key_test
 from fjordtally.session import checkpoint_measured
+from fjordtally.settings import BROADCAST_BYTES
 
-BROADCAST_BYTES_SETTING = "spark.fjordtally.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-HOT_KEY_SHARE = 0.001
-SALT_BUCKETS = 256
-
+_SALTS_PER_CORE = 4
 _ROW_OVERHEAD_BYTES = 32
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -41,14 +38,13 @@ class Lookup:
             frame, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(frame.schema))
         )
         self.n_rows = size["n_rows"]
-        limit = frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.fits_broadcast = (size["n_bytes"] or 0) <= int(limit)
+        self.fits_broadcast = (size["n_bytes"] or 0) <= BROADCAST_BYTES.of(frame.sparkSession)
 
     def where(self, condition: Column | str) -> "Lookup":
         """Some of the rows, which need no new measuring."""
         return self._narrowed(self.frame.where(condition))
 
-    def select(self, *columns: str) -> "Lookup":
+    def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, which need no new measuring."""
         return self._narrowed(self.frame.select(*columns))
 
@@ -61,10 +57,13 @@ class Lookup:
         """Join ``rows`` to this table on columns that both have. Null keys match each other."""
         if self.fits_broadcast:
             return _join_null_safe(rows, F.broadcast(self.frame), keys, how)
-        is_hot = row_hash(keys).isin(_hot_key_hashes(rows, keys))
+        is_hot = hot_key_test(rows, keys)
+        if is_hot is None:
+            return _join_null_safe(rows, self.frame.hint("merge"), keys, how)
+        n_salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         # Salting by input split also separates exact copies, which no hash of the row would.
-        salt = F.when(is_hot, F.spark_partition_id() % SALT_BUCKETS).otherwise(0)
-        last_salt = F.when(is_hot, SALT_BUCKETS - 1).otherwise(0)
+        salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+        last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
         copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         salted = rows.withColumn("_salt", salt)
         return _join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -77,11 +76,6 @@ def join_lookup(
     return Lookup(lookup).join(rows, keys, how)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Every key above ``HOT_KEY_SHARE`` of the rows, among at most 1 / ``HOT_KEY_SHARE`` keys."""
-    return rows.select(row_hash(keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-
-
 def _join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))

@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never bring a whole group into one task.
+"""Row numbers and running totals that never bring a large group into one task.
 
 The rows are range-partitioned in the wanted order. Each partition counts for itself, and is then
 told how much of its first group lies in the partitions before it: one number per partition.
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.schema import struct_of
-from fjordtally.session import checkpoint, small_table
+from fjordtally.session import checkpoint, checkpoint_measured, small_table
+from fjordtally.settings import GROUP_ROWS
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -36,18 +37,20 @@ def running_total(
 
     ``order`` must be unique within a group. A weight of 1 gives row numbers.
     """
+
+    def total_within(*keys: str) -> Column:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    rows, size = checkpoint_measured(rows, n_rows=F.count("*"))
+    if size["n_rows"] <= GROUP_ROWS.of(rows.sparkSession):
+        return rows.withColumn(name, total_within(*groups))
     placed = checkpoint(
         rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id())
     )
-    so_far = (
-        Window.partitionBy("_block", *groups)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     carried = _with_carry(placed, groups, weight)
-    return carried.withColumn(name, F.col("_carry") + F.sum(weight).over(so_far)).drop(
-        "_block", "_carry"
-    )
+    so_far = F.col("_carry") + total_within("_block", *groups)
+    return carried.withColumn(name, so_far).drop("_block", "_carry")
 
 
 def _with_carry(placed: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:

@@ -18,10 +18,12 @@ from fjordtally.functions.measures import total
 from fjordtally.functions.quoting import quoted_name, quoted_text
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.schema import TOTAL_KEYS, FactColumns, Release
-from fjordtally.session import checkpoint
+from fjordtally.session import checkpoint_measured
 
 MAX_SHEET_NAME = 31
 
+_TOTALS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class Variable:
@@ -175,9 +177,7 @@ def _shared_totals(facts: DataFrame, variables: Sequence[SumVariable]) -> DataFr
     return grouped.agg(F.grouping_id().alias("key_set"), *sums)
 
 
-def variables_long(
-    facts: DataFrame, variables: Sequence[SumVariable] = STANDARD_VARIABLES
-) -> DataFrame:
+def long_form(facts: DataFrame, variables: Sequence[SumVariable] = STANDARD_VARIABLES) -> DataFrame:
     """All variables in one lazy frame: ``variable``, every key (null if unused) and ``value``."""
     keys = keys_of(variables)
     entries = ", ".join(
@@ -192,6 +192,16 @@ def variables_long(
     )
 
 
+def variable_sizes(
+    facts: DataFrame, key: str, variables: Sequence[SumVariable] = STANDARD_VARIABLES
+) -> DataFrame:
+    """Per value of a key that all the variables have: ``n_rows``, their rows taken together."""
+    uses = Counter(_key_set_id(variable, keys_of(variables)) for variable in variables)
+    cases = " ".join(f"WHEN {key_set} THEN {n_variables}" for key_set, n_variables in uses.items())
+    n_rows = F.expr(f"sum(CASE key_set {cases} END)").alias("n_rows")
+    return _shared_totals(facts, variables).groupBy(key).agg(n_rows)
+
+
 class VariableTables:
     """The tables of several variables, with all sums taken in a single pass over the facts.
 
@@ -217,7 +227,11 @@ class VariableTables:
         self._keys = keys_of(sums)
         if sums:
             totals = _shared_totals(facts, sums)
-            self._totals = checkpoint(self._sorted(totals, ["key_set", *self._keys]))
+            saved, size = checkpoint_measured(
+                self._sorted(totals, ["key_set", *self._keys]), n_rows=F.count("*")
+            )
+            # The totals are far fewer than the facts, so each table needs far fewer files.
+            self._totals = saved.coalesce(size["n_rows"] // _TOTALS_PER_TASK + 1)
 
     def _sorted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return self._domains.sort(rows, keys, self._release) if self._domains else rows

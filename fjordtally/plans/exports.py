@@ -7,7 +7,7 @@ from fjordtally.jobs import custom, export, extracts, workbook_export
 from fjordtally.jobs.consolidate import consolidate_rows
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.ranking import number_rows
-from fjordtally.operators.variables import STANDARD_VARIABLES, standard_variable
+from fjordtally.operators.variables import STANDARD_VARIABLES, long_form, standard_variable
 from fjordtally.plans import sql
 from fjordtally.schema import GENERATED_AT, MEASURES, Release, fact_schema
 from fjordtally.sources.folders import work_path
@@ -51,6 +51,36 @@ MUNICIPALITY_VARIABLES_SQL = f"""
     FROM ({standard_variables_sql()}) t WHERE municipality_name = '{DEFAULT_MUNICIPALITY}'"""
 
 
+def municipality_workbook(
+    spark: SparkSession, data_dir: str, municipality: str = DEFAULT_MUNICIPALITY
+) -> DataFrame:
+    """Every row of one municipality's workbook of standard variables, as found in the file."""
+    output = work_path(spark, "variables.xlsx")
+    facts, domains = load(spark, data_dir, "emission_facts"), LabelDomains.load(spark, data_dir)
+    workbook_export.export_workbook(facts, output, municipality, domains)
+    return workbook_export.read_workbook(spark, output)
+
+
+MUNICIPALITY_WORKBOOK_SQL = " UNION ALL ".join(
+    f"""SELECT {number} AS sheet_no, '{each.sheet_name}' AS sheet_name,
+               1 + (row_number() OVER (ORDER BY {sql.domain_order(", ".join(each.keys))}))::INT
+                   AS row_no,
+               [{", ".join(f"{key}::VARCHAR" for key in each.keys)}] AS key_values, value
+        FROM (SELECT {", ".join(each.keys)}, coalesce(sum({each.measure}), 0) AS value
+              FROM emission_facts WHERE municipality_name = '{DEFAULT_MUNICIPALITY}'
+              GROUP BY ALL) t"""
+    for number, each in enumerate(STANDARD_VARIABLES, 1)
+)
+
+
+def variables_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard variables of all municipalities from one scan and one shuffle, unpublished."""
+    return long_form(load(spark, data_dir, "emission_facts"))
+
+
+VARIABLES_LONG_SQL = f"SELECT variable, {_ALL_KEYS}, value FROM ({standard_variables_sql()})"
+
+
 def all_municipality_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard variables of all municipalities, published as one table each."""
     output = work_path(spark, "variables")
@@ -58,8 +88,7 @@ def all_municipality_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_export(spark, output)
 
 
-ALL_MUNICIPALITY_VARIABLES_SQL = f"""
-    SELECT variable, {_ALL_KEYS}, value FROM ({standard_variables_sql()})"""
+ALL_MUNICIPALITY_VARIABLES_SQL = VARIABLES_LONG_SQL
 
 
 def export_variable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

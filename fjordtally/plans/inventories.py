@@ -54,6 +54,21 @@ AIR_POLLUTANT_INVENTORY_SQL = " UNION ALL ".join(
 )
 
 
+def harmonised_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly CO2e per municipality on one set of warming potentials, whatever the model version."""
+    return inventories.restated_co2e(load(spark, data_dir, "emission_facts"))
+
+
+HARMONISED_CO2E_SQL = " UNION ALL ".join(
+    f"""SELECT municipality_name, year, '{assessment}' AS assessment,
+               sum(coalesce(sum_co2, 0) + {ch4} * coalesce(sum_ch4, 0)
+                   + {n2o} * coalesce(sum_n2o, 0)) AS restated_co2e,
+               coalesce(sum(sum_co2e), 0) AS reported_co2e
+        FROM emission_facts GROUP BY ALL"""
+    for assessment, ch4, n2o in [("AR4", 25, 298), ("AR5", 28, 265), ("AR6", 29.8, 273)]
+)
+
+
 def shore_power_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of ships' energy demand batteries and shore power meet in each municipality."""
     return inventories.electrification(load(spark, data_dir, "emission_facts"))

@@ -6,7 +6,7 @@ from fjordtally.jobs import consolidate, deliveries, revisions
 from fjordtally.jobs.incremental import StoredTotals
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.plans import sql
-from fjordtally.schema import MEASURES, Release, report_schema
+from fjordtally.schema import LABELS, MEASURES, Release, report_schema
 from fjordtally.sources.folders import work_path
 from fjordtally.sources.periods import PeriodTable
 from fjordtally.sources.tables import ROW_TABLES, load, load_releases, publish_table
@@ -46,6 +46,31 @@ def consolidate_legacy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSOLIDATE_LEGACY_REPORTS_SQL = _passing_deliveries_sql(Release.LEGACY)
 
 
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of all current-release deliveries: their sizes, and what would stop each."""
+    return deliveries.delivery_verdicts(
+        load(spark, data_dir, "report_rows"),
+        load(spark, data_dir, "report_files"),
+        LabelDomains.load(spark, data_dir),
+        Release.CURRENT,
+    )
+
+
+_COLUMN_CHECKS = {**{name: sql.label_passes(name) for name in LABELS}, "year_month": sql.PERIOD_PASSES}
+_FAILED_COLUMNS = ", ".join(f"IF({check}, NULL, '{name}')" for name, check in _COLUMN_CHECKS.items())
+DELIVERY_OUTCOMES_SQL = f"""
+    WITH verdicts AS (
+        SELECT file_id, count(*) AS n,
+               'invalid ' || array_to_string(list_sort(list_distinct(flatten(list(failed)))), ', ')
+               || ', first in row ' || min(row_no) FILTER (list_count(failed) > 0) AS fault
+        FROM (SELECT file_id, row_no, [{_FAILED_COLUMNS}] AS failed FROM report_rows)
+        GROUP BY file_id)
+    SELECT search_dir, count(*) AS n_files, count(fault) AS n_faulty_files,
+           coalesce(sum(n), 0)::BIGINT AS n_rows, min(file_path || ': ' || fault) AS error
+    FROM report_files LEFT JOIN verdicts USING (file_id)
+    WHERE n > 0 OR release_id = '{Release.CURRENT}' GROUP BY search_dir"""
+
+
 def consolidate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all valid report rows; a bad row is set aside and stops nothing."""
     return consolidate.consolidate_rows(

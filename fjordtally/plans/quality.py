@@ -174,3 +174,20 @@ MODEL_VERSION_REVISIONS_SQL = f"""
            coalesce(sum(earlier) FILTER (later IS NOT NULL), 0) AS co2e_before,
            coalesce(sum(later) FILTER (earlier IS NOT NULL), 0) AS co2e_after
     FROM pairs WHERE to_version IS NOT NULL GROUP BY ALL"""
+
+
+def double_counted_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each municipality's yearly CO2e rests on superseded or repeated rows."""
+    return revisions.double_counting(load(spark, data_dir, "emission_facts"))
+
+
+DOUBLE_COUNTED_EMISSIONS_SQL = f"""
+    SELECT municipality_name, year, coalesce(sum(sum_co2e), 0) AS reported_co2e,
+           coalesce(sum(sum_co2e) FILTER (age > 1), 0) AS superseded_co2e,
+           coalesce(sum(sum_co2e) FILTER (age = 1 AND copy > 1), 0) AS repeated_co2e,
+           coalesce(sum(sum_co2e) FILTER (age = 1 AND copy = 1), 0) AS net_co2e
+    FROM (SELECT *, row_number() OVER (PARTITION BY {sql.FACT_COLUMNS}) AS copy,
+                 rank() OVER (PARTITION BY {sql.FACT_CELL}
+                              ORDER BY timestamp_utc_generated DESC NULLS LAST) AS age
+          FROM emission_facts)
+    GROUP BY municipality_name, year"""

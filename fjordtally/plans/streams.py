@@ -1,12 +1,17 @@
-"""Queries that replay a stored table through a streaming job and return the job's final table."""
+"""Queries that feed a stored table through a streaming job and return the job's final table."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fjordtally.operators.labels import LabelDomains
+from fjordtally.operators.validation import CHECKED_COLUMNS
 from fjordtally.plans import sql
+from fjordtally.schema import GENERATED_AT
 from fjordtally.sources.folders import work_path
-from fjordtally.sources.tables import load
-from fjordtally.streaming.replay import replay
+from fjordtally.sources.tables import TABLE_SCHEMAS, load, table_path
+from fjordtally.streaming.backfill import backfill
 from fjordtally.streaming.reports import (
     IntakeMonitor,
     LabelAlerts,
@@ -17,11 +22,20 @@ from fjordtally.streaming.reports import (
 from fjordtally.streaming.workbooks import WorkbookIntake
 
 
+def _feed(
+    spark: SparkSession, data_dir: str, name: str, start: Callable, columns: Sequence[str] = ()
+) -> None:
+    """Backfill a job from a named table, reading only ``columns`` if the job needs no others."""
+    declared = TABLE_SCHEMAS[name]
+    schema = StructType([declared[column] for column in columns or declared.names])
+    backfill(spark, table_path(data_dir, name), schema, start)
+
+
 def stream_consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated table that grows from a stream of report rows."""
     table = LiveFacts(spark, work_path(spark, "live-facts"))
     domains = LabelDomains.load(spark, data_dir)
-    replay(load(spark, data_dir, "report_rows"), lambda rows: table.start(rows, domains))
+    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, domains))
     return table.read()
 
 
@@ -32,7 +46,7 @@ def stream_municipality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of all municipalities once every report row has arrived."""
     table = LiveTotals(spark, work_path(spark, "live-totals"))
     domains = LabelDomains.load(spark, data_dir)
-    replay(load(spark, data_dir, "report_rows"), lambda rows: table.start(rows, domains))
+    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, domains))
     return table.read()
 
 
@@ -44,7 +58,7 @@ STREAM_MUNICIPALITY_TOTALS_SQL = f"""
 def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest figures of every cell after its reports have arrived out of order."""
     table = LiveCells(spark, work_path(spark, "live-cells"))
-    replay(load(spark, data_dir, "report_rows"), table.start)
+    _feed(spark, data_dir, "report_rows", table.start)
     return table.read()
 
 
@@ -58,7 +72,8 @@ def stream_label_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlisted labels that a stream of report rows raised an alert for."""
     table = LabelAlerts(spark, work_path(spark, "label-alerts"))
     files, domains = load(spark, data_dir, "report_files"), LabelDomains.load(spark, data_dir)
-    replay(load(spark, data_dir, "report_rows"), lambda rows: table.start(rows, files, domains))
+    needed = ["file_id", *CHECKED_COLUMNS]
+    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files, domains), needed)
     return table.read()
 
 
@@ -72,7 +87,8 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows that arrived per day and model version, and their longest delay."""
     table = IntakeMonitor(spark, work_path(spark, "daily-intake"))
     files = load(spark, data_dir, "report_files")
-    replay(load(spark, data_dir, "report_rows"), lambda rows: table.start(rows, files))
+    needed = ["file_id", "version", GENERATED_AT]
+    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files), needed)
     return table.read()
 
 
@@ -86,5 +102,5 @@ STREAM_DAILY_INTAKE_SQL = """
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct workbooks in a stream of files, each loaded once however often it was sent."""
     table = WorkbookIntake(spark, work_path(spark, "workbook-intake"))
-    replay(load(spark, data_dir, "workbooks"), table.start)
+    _feed(spark, data_dir, "workbooks", table.start)
     return table.read()

@@ -1,30 +1,25 @@
 """Reports delivered as CSV text.
 
-Spark's CSV parser splits the fields, but its own typing is too forgiving for a load: it takes
-``NaN``, padded numbers and partial dates. So every field is read as text and must match its
-type's written form before it is cast.
+Spark's CSV parser splits and converts the fields, but it is too forgiving for a load: it takes
+``NaN``, padded numbers and partial dates. So the line must also match its types' written forms.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjordtally.schema import Release, report_schema
+from fjordtally.schema import GENERATED_AT, Release, measures_of, report_schema, struct_of
 from fjordtally.sources import folders
 
-_DIALECT = {"escape": '"', "emptyValue": "", "columnNameOfCorruptRecord": "malformed"}
-
-# Per type: how a value must be written, and SQL that converts a text written so.
-_FORMS = {
-    T.ShortType(): (r"[+-]?\d+", "try_cast({} AS SMALLINT)"),
-    T.DoubleType(): (
-        r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?",
-        "nullif(nullif(try_cast({} AS DOUBLE), double('inf')), double('-inf'))",
-    ),
-    T.TimestampType(): (
-        r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}",
-        "try_cast(concat({}, 'Z') AS TIMESTAMP)",
-    ),
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "unconverted"}
+
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WRITTEN_FORMS = {
+    T.ShortType(): r"[+-]?\d++",
+    T.DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    T.TimestampType(): r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}",
 }
 
 
@@ -43,29 +38,43 @@ def scan_csv_folder(spark: SparkSession, folder: str, release: str = Release.CUR
 
 
 def parse_lines(lines: DataFrame, release: str = Release.CURRENT) -> DataFrame:
-    """Add the release's typed columns to rows with a ``line_text``, and any ``parse_error``."""
+    """Add the release's typed columns to rows with a ``line_text``, and whether it ``parsed``."""
     schema = report_schema(release)
-    as_text = ", ".join(f"{name} STRING" for name in [*schema.names, "end_mark", "malformed"])
-    # With one field appended, a blank line or an unclosed quote shows as a wrong field count.
-    marked = F.concat("line_text", F.lit(",."))
-    # Exploding a one-element array keeps Catalyst from copying the parse into later filters.
-    fields = F.explode(F.array(F.from_csv(marked, as_text, _DIALECT)))
-    values, misfits = [], []
-    for field in schema:
-        text = f"nullif(fields.{field.name}, '')"
-        if field.dataType in _FORMS:
-            form, convert = _FORMS[field.dataType]
-            values.append(rf"IF({text} RLIKE r'\A{form}\z', {convert.format(text)}, NULL)")
-            misfits.append(f"IF({text} IS NOT NULL AND {field.name} IS NULL, '{field.name}', NULL)")
-        else:
-            values.append(text)
-    record = ", ".join(f"{value} AS {name}" for value, name in zip(values, schema.names))
-    parse_error = f"""
-        IF(fields IS NULL OR fields.malformed IS NOT NULL, 'wrong number of fields',
-           'wrong type: ' || nullif(concat_ws(', ', {", ".join(misfits)}), ''))"""
-    return (
-        lines.withColumn("fields", fields)
-        .selectExpr("*", f"inline(array(struct({record})))")
-        .withColumn("parse_error", F.expr(parse_error))
-        .drop("fields")
+    types = {field.name: field.dataType for field in schema}
+    # Times are cast from text, since the parser's own reading depends on session settings.
+    read_as = struct_of(**{**types, GENERATED_AT: T.StringType(), "unconverted": T.StringType()})
+    # Inlining a one-element array keeps Catalyst from copying the parse into later filters.
+    records = lines.select(
+        "*", F.inline(F.array(F.from_csv("line_text", read_as.toDDL(), _DIALECT)))
+    )
+    time = F.concat(GENERATED_AT, F.lit("Z")).try_cast("timestamp")
+    magnitudes = ", ".join(f"abs({measure})" for measure in measures_of(release))
+    parsed = (
+        F.isnull("unconverted")
+        & _line_consists_of(_field_form(field.dataType) for field in schema)
+        & F.expr(f"greatest(0, {magnitudes}) < double('inf')")
+        & (F.isnull(GENERATED_AT) | time.isNotNull())
     )
+    return records.withColumns({"parsed": parsed, GENERATED_AT: time}).drop("unconverted")
+
+
+def parse_error(release: str = Release.CURRENT) -> Column:
+    """What is wrong with a ``line_text`` that was not ``parsed``."""
+    schema = report_schema(release)
+    any_fields = [_ANY_FIELD] * len(schema)
+    error = F.when(~_line_consists_of(any_fields), "wrong number of fields")
+    for place, field in enumerate(schema):
+        if field.dataType in _WRITTEN_FORMS:
+            fits = rf"\A(?:{_ANY_FIELD},){{{place}}}{_field_form(field.dataType)}(?:,|\z)"
+            error = error.when(~F.col("line_text").rlike(fits), f"wrong type: {field.name}")
+    return error.otherwise("impossible year, number or time")
+
+
+def _field_form(kind: T.DataType) -> str:
+    """The pattern of a field of some type, which may be empty and may be quoted."""
+    form = _WRITTEN_FORMS.get(kind)
+    return f'(?:{form}|"(?:{form})?")?' if form else _ANY_FIELD
+
+
+def _line_consists_of(fields: Iterable[str]) -> Column:
+    return F.coalesce("line_text", F.lit("")).rlike(rf"\A{','.join(fields)}\z")

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 from urllib.parse import quote
 
 import pandas as pd
@@ -21,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.functions.municipalities import file_stem
-from fjordtally.functions.quoting import quoted_name
 from fjordtally.sources import folders
 from fjordtally.sources.workbooks import WORKBOOK_SUFFIX
-from fjordtally.sources.xlsx import table_markup, write_workbook
+from fjordtally.sources.xlsx import Layout, write_workbook
 
 _VALID_SHEET_NAME = re.compile(r"(?!')[^\[\]:*?/\\\x00-\x1f]{1,31}(?<!')")
 _TASKS_PER_CORE = 3
@@ -32,12 +30,6 @@ _TASKS_PER_CORE = 3
 Sheets = Sequence[tuple[str, DataFrame]]
 
 
-class _Layout(NamedTuple):
-    name: str
-    headings: list[str]
-    numeric: list[bool]
-
-
 def check_sheet_names(names: Sequence[str]) -> None:
     """Refuse names that a spreadsheet program would not open."""
     for name in names:
@@ -53,7 +45,7 @@ def publish_workbook(sheets: Sheets, output: str) -> None:
     # A row past the last sheet makes sure that the file is written even if all tables are empty.
     end_mark = spark.range(1).selectExpr("NULL", str(len(sheets)), "id", "NULL")
     with folders.publishing(spark, output) as draft:
-        _write(_sheet_rows(sheets, "NULL").union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
+        _write(_sheet_rows(sheets).union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
 
 
 def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
@@ -63,17 +55,19 @@ def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
     n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     with folders.publishing(spark, output) as draft:
         folders.make_folder(spark, draft)
-        _write(_sheet_rows(sheets, quoted_name(split_by)), sheets, draft, file_name, n_tasks)
+        _write(_sheet_rows(sheets, split_by), sheets, draft, file_name, n_tasks)
 
 
-def _sheet_rows(sheets: Sheets, workbook: str) -> DataFrame:
+def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
     """All tables in one frame of ``workbook, sheet, place, cells``."""
     check_sheet_names([name for name, _ in sheets])
     frames = []
     for number, (_, table) in enumerate(sheets):
-        cells = ", ".join(f"CAST({quoted_name(column)} AS STRING)" for column in table.columns)
+        plain = [f"cell_{place}" for place in range(len(table.columns))]
+        workbook = plain[table.columns.index(split_by)] if split_by else "NULL"
+        cells = ", ".join(f"CAST({column} AS STRING)" for column in plain)
         frames.append(
-            table.selectExpr(
+            table.toDF(*plain).selectExpr(
                 f"CAST({workbook} AS STRING) AS workbook",
                 f"{number} AS sheet",
                 "monotonically_increasing_id() AS place",
@@ -85,7 +79,7 @@ def _sheet_rows(sheets: Sheets, workbook: str) -> DataFrame:
 
 def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tasks: int) -> None:
     layouts = [
-        _Layout(name, table.columns, [isinstance(f.dataType, T.NumericType) for f in table.schema])
+        Layout(name, table.columns, [isinstance(f.dataType, T.NumericType) for f in table.schema])
         for name, table in sheets
     ]
     # Tasks reach the files through Arrow, which knows Hadoop's s3a scheme as s3.
@@ -102,17 +96,22 @@ def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tas
             system.move(attempt, root + name)
             yield pd.DataFrame({"file_name": [name]})
 
-    ordered = rows.repartition(n_tasks, "workbook").sortWithinPartitions("workbook", "sheet", "place")
-    written = ordered.select(file_name.alias("file_name"), "sheet", "cells").mapInPandas(write_files, "file_name string")
-    written.write.save(format="noop", mode="append")
+    (
+        rows.repartition(n_tasks, "workbook")
+        .sortWithinPartitions("workbook", "sheet", "place")
+        .select(file_name.alias("file_name"), "sheet", "cells")
+        .mapInPandas(write_files, "file_name string")
+        .write.save(format="noop", mode="append")
+    )
 
 
-def _filled_sheets(layouts: Sequence[_Layout], records: Iterable[tuple]) -> Iterator[tuple]:
+def _filled_sheets(layouts: Sequence[Layout], records: Iterable[tuple]) -> Iterator[tuple]:
     """Pair every sheet with its run of the sorted records; a sheet without any keeps its header."""
     runs = groupby(records, itemgetter(1))
     upcoming, run = next(runs, (None, ()))
     for number, layout in enumerate(layouts):
-        rows = map(itemgetter(2), run) if number == upcoming else ()
-        yield layout.name, table_markup(layout.headings, layout.numeric, rows)
         if number == upcoming:
+            yield layout, map(itemgetter(2), run)
             upcoming, run = next(runs, (None, ()))
+        else:
+            yield layout, ()

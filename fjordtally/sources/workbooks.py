@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.schema import Release, report_schema, struct_of
-from fjordtally.session import spread
+from fjordtally.session import small_table, spread
 from fjordtally.sources import folders
 from fjordtally.sources.tables import load
 from fjordtally.sources.xlsx import DAMAGE, Sheet, read_sheets
@@ -102,15 +102,32 @@ def sheet_cells(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             about = batch.drop_columns("file_bytes")
-            for index, content in enumerate(batch["file_bytes"]):
-                for cells in _decode_file(content.as_py(), columns, all_sheets):
-                    repeated = about.take(pa.repeat(index, cells.num_rows))
-                    names = repeated.schema.names + cells.schema.names
-                    yield pa.RecordBatch.from_arrays(repeated.columns + cells.columns, names)
+            decoded = (
+                (index, cells)
+                for index, content in enumerate(batch["file_bytes"])
+                for cells in _decode_file(content.as_py(), columns, all_sheets)
+            )
+            for indexes, cells in _merge_small(decoded):
+                repeated = about.take(indexes)
+                names = repeated.schema.names + cells.schema.names
+                yield pa.RecordBatch.from_arrays(repeated.columns + cells.columns, names)
 
     return spread(files).mapInArrow(decode, T.StructType([*carried, *_CELL_SCHEMA]))
 
 
+def _merge_small(decoded: Iterator[tuple[int, pa.RecordBatch]]) -> Iterator[tuple]:
+    """Join the batches of small files, each of which would cost more to hand over than to read."""
+    indexes, batches = [], []
+    for index, batch in decoded:
+        indexes += [index] * batch.num_rows
+        batches.append(batch)
+        if len(indexes) >= _ROWS_PER_BATCH:
+            yield indexes, pa.concat_batches(batches)
+            indexes, batches = [], []
+    if batches:
+        yield indexes, pa.concat_batches(batches)
+
+
 def _decode_file(content: bytes | None, columns, all_sheets: bool) -> list[pa.RecordBatch]:
     """A file's records, held back until its end since damage may show only there."""
     try:
@@ -127,22 +144,27 @@ def _decode_file(content: bytes | None, columns, all_sheets: bool) -> list[pa.Re
 
 
 def _sheet_records(sheet: Sheet, sheet_no: int, columns) -> Iterator[tuple]:
-    first = next(sheet.rows, (HEADER_ROW, {}))
-    top, rows = (first[1], sheet.rows) if first[0] == HEADER_ROW else ({}, chain([first], sheet.rows))
+    first_no, *top = first = next(sheet.rows, (HEADER_ROW, [], []))
+    rows = sheet.rows
+    if first_no != HEADER_ROW:
+        top, rows = [], chain([first], rows)
     headings = {
-        place: cell if isinstance(cell, str) else f"{cell:.15g}"
-        for place, cell in sorted(top.items())
-        if cell != ""
+        place: text or f"{number:.15g}"
+        for place, (text, number) in enumerate(zip(*top))
+        if text or number is not None
     }
     leftmost = {heading: place for place, heading in reversed(headings.items())}
-    places = list(headings) if columns is None else [leftmost.get(name) for name in columns]
+    # Rows are padded past the last heading, so that place -1 is always an empty cell.
+    places = list(headings) if columns is None else [leftmost.get(name, -1) for name in columns]
+    padding = [None] * (max(headings, default=0) + 1)
+
+    def chosen(cells: list) -> list:
+        return list(map((cells + padding).__getitem__, places))
+
     about = sheet_no, sheet.name, sheet.counts_from_1904
     yield *about, HEADER_ROW, list(headings.values()), None, None
-    for row_no, cells in rows:
-        chosen = list(map(cells.get, places))
-        texts = [cell if type(cell) is str else None for cell in chosen]
-        numbers = [cell if type(cell) is float else None for cell in chosen]
-        yield *about, row_no, texts, numbers, None
+    for row_no, texts, numbers in rows:
+        yield *about, row_no, chosen(texts), chosen(numbers), None
 
 
 def _to_arrow(records: Sequence[tuple]) -> pa.RecordBatch:

@@ -10,12 +10,13 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from itertools import batched
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
 
 # What zipfile, zlib, the XML parser and our own lookups raise on bytes that are no workbook.
 DAMAGE = (
@@ -29,7 +30,7 @@ DAMAGE = (
     ValueError,
 )
 
-_CACHED_TEXTS = 4096
+_BYTES_PER_READ = 1 << 20
 _FORMATS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_FORMATS}/spreadsheetml/2006/main"
 _LINKS = f"{_FORMATS}/officeDocument/2006/relationships"
@@ -38,24 +39,50 @@ _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 # The format spells a character that XML cannot carry as _xHHHH_.
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x)")
+# A cell as nearly every program writes it. Captured: a shared text's index, a text, or a number.
+_PLAIN_CELL = (
+    r'(?:<c r="{letters}\d++"(?: s="\d++"|)(?: t="s"><v>(\d++)</v></c>'
+    r'| t="inlineStr"><is><t(?: xml:space="preserve"|)>([^<&_\x00-\x1f]++)</t></is></c>'
+    r'|(?: t="n"|)><v>([-+.\deE]++)</v></c>|/>)|)'
+)
+_MAX_PLAIN_COLUMNS = 64
 
-Cells = dict[int, str | float]
+# A row's number, and its texts and its numbers by column; an empty cell is None in both.
+Row = tuple[int, list[str | None], list[float | None]]
+TextRows = Iterable[Sequence[str | None]]
 
 
 class Sheet(NamedTuple):
     name: str
     counts_from_1904: bool
-    rows: Iterator[tuple[int, Cells]]
+    rows: Iterator[Row]
+
+
+class Layout(NamedTuple):
+    """A sheet to be written: its name, its headings, and which of its columns hold numbers."""
+
+    name: str
+    headings: Sequence[str]
+    numeric: Sequence[bool]
 
 
-def column_letters(place: int) -> str:
+def _column_letters(place: int) -> str:
     """The letters of a column counted from 0: A, B, ... Z, AA, ..."""
     before, last = divmod(place, 26)
-    return (column_letters(before - 1) if before else "") + chr(ord("A") + last)
+    return (_column_letters(before - 1) if before else "") + chr(ord("A") + last)
+
+
+def _column_place(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    if not 0 < number <= MAX_COLUMNS:
+        raise ValueError(f"Column {letters} lies outside the sheet.")
+    return number - 1
 
 
 def read_sheets(content: bytes) -> list[Sheet]:
-    """The sheets in tab order. Each lazily yields its non-blank rows: number and cells by column."""
+    """The sheets in tab order. Each lazily yields its non-blank rows."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     space = book.tag.removesuffix("workbook")
@@ -64,8 +91,10 @@ def read_sheets(content: bytes) -> list[Sheet]:
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_text(item, space) for item in _elements(archive, part, f"{space}si")]
-    late_epoch = any(tag.get("date1904") in ("1", "true") for tag in book.iter(f"{space}workbookPr"))
+            items = ElementTree.fromstring(archive.read(part)).findall(f"{space}si")
+            shared = [_text(item, space) for item in items]
+    options = book.find(f"{space}workbookPr")
+    late_epoch = options is not None and options.get("date1904") in ("1", "true")
     sheets = [
         Sheet(tab.attrib["name"], late_epoch, _rows(archive, parts[link_id], space, shared))
         for tab in book.iter(f"{space}sheet")
@@ -77,14 +106,6 @@ def read_sheets(content: bytes) -> list[Sheet]:
     return sheets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
 def _text(item: ElementTree.Element, space: str) -> str:
     """A string item's plain text or formatted runs, without phonetic hints."""
     text = item.findtext(f"{space}t")
@@ -93,76 +114,126 @@ def _text(item: ElementTree.Element, space: str) -> str:
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _rows(archive, part: str, space: str, shared: list[str]) -> Iterator[tuple[int, Cells]]:
-    value_tag, inline_tag = f"{space}v", f"{space}is"
-    places, row_no = {}, 0
-    for row in _elements(archive, part, f"{space}row"):
-        row_no = int(row.get("r", row_no + 1))
-        if not 0 < row_no <= MAX_ROWS:
-            raise ValueError(f"Row {row_no} lies outside the sheet.")
-        cells, place = {}, -1
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            if letters not in places:
-                places[letters] = sum((ord(c) - 64) * 26**n for n, c in enumerate(letters[::-1]))
-            place = places[letters] - 1 if letters else place + 1
-            kind = cell.get("t", "n")
-            if kind == "inlineStr":
-                if (item := cell.find(inline_tag)) is not None:
-                    cells[place] = _text(item, space)
-            elif raw := cell.findtext(value_tag):
-                cells[place] = float(raw) if kind == "n" else shared[int(raw)] if kind == "s" else raw
-        if cells:
-            yield row_no, cells
-
-
-def _text_cell(text: str) -> str:
-    safe = escape(_TO_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text))
-    keep = "" if text == text.strip() else ' xml:space="preserve"'
-    return f' t="inlineStr"><is><t{keep}>{safe}</t></is>'
-
-
-def _number_cell(digits: str) -> str:
+def _rows(archive: zipfile.ZipFile, part: str, space: str, shared: list[str]) -> Iterator[Row]:
+    """Rows of plain cells are cut out by one pattern, which is several times faster than parsing.
+
+    All the markup between them is left to the XML parser, which also notices any damage.
+    """
+    parser, row_no = ElementTree.XMLPullParser(), 0
+    with archive.open(part) as stream:
+        piece = stream.read(_BYTES_PER_READ)
+        plain_row = _plain_row_pattern(n_columns=piece.partition(b"</row>")[0].count(b"<c "))
+        while piece:
+            for between, *found in batched(plain_row.split(piece), plain_row.groups + 1):
+                if between:
+                    parser.feed(between)
+                    parser.flush()
+                    for _, element in parser.read_events():
+                        if element.tag == f"{space}row":
+                            row_no = _row_number(element.get("r", row_no + 1))
+                            if cells := _parsed_cells(element, space, shared):
+                                yield row_no, *cells
+                            element.clear()
+                if found:
+                    row_no = _row_number(found.pop(0))
+                    if any(found):
+                        yield row_no, *_matched_cells(found, shared)
+            piece = stream.read(_BYTES_PER_READ)
+    parser.close()
+
+
+def _row_number(digits: bytes | str | int) -> int:
+    if not 0 < (row_no := int(digits)) <= MAX_ROWS:
+        raise ValueError(f"Row {row_no} lies outside the sheet.")
+    return row_no
+
+
+def _plain_row_pattern(n_columns: int) -> re.Pattern:
+    places = range(min(n_columns, _MAX_PLAIN_COLUMNS))
+    cells = "".join(_PLAIN_CELL.format(letters=_column_letters(place)) for place in places)
+    return re.compile(rf'<row r="(\d++)"[^<>/]*+>{cells}</row>'.encode())
+
+
+def _matched_cells(found: list[bytes | None], shared: list[str]) -> tuple[list, list]:
+    texts = [
+        shared[int(index)] if index else text and text.decode()
+        for index, text in zip(found[::3], found[1::3])
+    ]
+    return texts, [digits and float(digits) for digits in found[2::3]]
+
+
+def _parsed_cells(row: ElementTree.Element, space: str, shared: list[str]) -> tuple | None:
+    """The texts and the numbers of a row in any markup; None if it is blank."""
+    texts, numbers, place = {}, {}, -1
+    for cell in row:
+        letters = cell.get("r", "").rstrip("0123456789")
+        place = _column_place(letters) if letters else place + 1
+        kind = cell.get("t", "n")
+        if raw := cell.findtext(f"{space}v"):
+            if kind == "n":
+                numbers[place] = float(raw)
+            else:
+                texts[place] = shared[int(raw)] if kind == "s" else raw
+        elif (item := cell.find(f"{space}is")) is not None:
+            texts[place] = _text(item, space)
+    places = range(max([*texts, *numbers], default=-1) + 1)
+    return (list(map(texts.get, places)), list(map(numbers.get, places))) if places else None
+
+
+class _SharedTexts(dict):
+    """The cell content for each text, which refers to the workbook's one list of them."""
+
+    def __missing__(self, text: str) -> str:
+        content = self[text] = f' t="s"><v>{len(self)}</v>'
+        return content
+
+    def markup(self) -> str:
+        safe = (_TO_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text) for text in self)
+        items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in safe)
+        return f'<sst xmlns="{_MAIN}">{items}</sst>'
+
+
+def _number_content(digits: str) -> str:
     return f"><v>{digits}</v>" if digits[-1].isdigit() else ' t="e"><v>#NUM!</v>'
 
 
-def table_markup(
-    headings: Sequence[str], numeric: Sequence[bool], rows: Iterable[Sequence[str | None]]
-) -> Iterator[str]:
-    """The ``<row>`` elements of a table whose cells are given as text; None is an empty cell."""
-    letters = [column_letters(place) for place in range(len(headings))]
-    text_cell = lru_cache(_CACHED_TEXTS)(_text_cell)
-    kinds = [_number_cell if is_number else text_cell for is_number in numeric]
+def _sheet_markup(layout: Layout, rows: TextRows, texts: _SharedTexts) -> Iterator[str]:
+    letters = [_column_letters(place) for place in range(len(layout.headings))]
 
-    def markup(row_no, cells, kinds):
+    def row_markup(row_no, cells, contents):
         filled = [
-            f'<c r="{letter}{row_no}"{kind(cell)}</c>'
-            for letter, kind, cell in zip(letters, kinds, cells)
+            f'<c r="{letter}{row_no}"{content(cell)}</c>'
+            for letter, content, cell in zip(letters, contents, cells)
             if cell is not None
         ]
         return f'<row r="{row_no}">{"".join(filled)}</row>'
 
-    yield markup(1, headings, [text_cell] * len(headings))
+    yield f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'
+    yield row_markup(1, layout.headings, [texts.__getitem__] * len(letters))
+    contents = [_number_content if numeric else texts.__getitem__ for numeric in layout.numeric]
+    row_no = 1
     for row_no, cells in enumerate(rows, 2):
         if row_no > MAX_ROWS:
             raise ValueError(f"A sheet holds at most {MAX_ROWS} rows; export tables instead.")
-        yield markup(row_no, cells, kinds)
+        yield row_markup(str(row_no), cells, contents)
+    yield f'</sheetData><autoFilter ref="A1:{letters[-1]}{row_no}"/></worksheet>'
 
 
-def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]) -> None:
-    """Write sheets, each a name and its ``<row>`` elements, without holding one in memory."""
-    tabs, links, types = [], [], []
+def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[Layout, TextRows]]) -> None:
+    """Write sheets without holding one in memory. Cells come as text; None is an empty cell."""
+    texts, tabs, links = _SharedTexts(), [], []
+    types = [_part_type("sharedStrings.xml", "sharedStrings")]
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for number, (name, rows) in enumerate(sheets, 1):
-            part = f"worksheets/sheet{number}.xml"
+        for number, (layout, rows) in enumerate(sheets, 1):
+            part, name = f"worksheets/sheet{number}.xml", quoteattr(layout.name)
             with io.TextIOWrapper(archive.open(f"xl/{part}", "w"), "utf-8", newline="") as sheet:
-                sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-                sheet.writelines(rows)
-                sheet.write("</sheetData></worksheet>")
-            tabs.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>')
+                sheet.writelines(_sheet_markup(layout, rows, texts))
+            tabs.append(f'<sheet name={name} sheetId="{number}" r:id="rId{number}"/>')
             links.append(("worksheet", part))
             types.append(_part_type(part, "worksheet"))
+        links.append(("sharedStrings", "sharedStrings.xml"))
         parts = {
+            "xl/sharedStrings.xml": texts.markup(),
             "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
             f"<sheets>{''.join(tabs)}</sheets></workbook>",
             "xl/_rels/workbook.xml.rels": _link_list(links),

@@ -15,9 +15,9 @@ from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.validation import accepted, check_rows, rejected, unlisted_labels
 from fjordtally.schema import CLIMATE_MEASURES, GENERATED_AT, REPORT_CELL, TOTAL_KEYS, Release
 from fjordtally.session import checkpoint
-from fjordtally.sources.batches import BatchTable, MergedPart, UpsertedPart
+from fjordtally.sources.batches import BatchTable, MergedPart
 from fjordtally.sources.tables import clustered
-from fjordtally.streaming.sink import LARGE_STATE, start_stream
+from fjordtally.streaming.sink import start_stream
 
 _LABEL = ["column_name", "label"]
 _SECONDS_PER_DAY = 86_400
@@ -48,28 +48,23 @@ class LiveFacts:
         return self._table.read("quarantine")
 
 
-class _LiveAggregate:
-    """A streaming aggregation whose changed groups are upserted into a table after each batch."""
+class LiveTotals:
+    """Running energy, fuel and greenhouse-gas totals of the valid rows.
 
-    keys: tuple[str, ...]
+    The totals are Spark's streaming state, which the closed label domains keep small. After each
+    batch, those that changed are written to the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._groups = UpsertedPart(BatchTable(spark, path), "groups", self.keys)
-
-    def _start(self, aggregated: DataFrame, every: str | None, defaults=None) -> StreamingQuery:
-        def parts(changed: DataFrame, number: int) -> dict[str, DataFrame]:
-            return {self._groups.name: self._groups.content(changed, number)}
-
-        return start_stream(aggregated, self._groups.table, parts, every, defaults)
-
-    def read(self) -> DataFrame:
-        return self._groups.read()
-
+        self._totals = MergedPart(BatchTable(spark, path), "totals", self._merge)
 
-class LiveTotals(_LiveAggregate):
-    """Running energy, fuel and greenhouse-gas totals of the valid rows."""
-
-    keys = TOTAL_KEYS
+    @staticmethod
+    def _merge(updates: DataFrame) -> DataFrame:
+        """A total only ever gains rows, so the update with the most rows is the latest."""
+        return updates.groupBy(*TOTAL_KEYS).agg(
+            F.max("n_rows").alias("n_rows"),
+            *(F.max_by(measure, "n_rows").alias(measure) for measure in CLIMATE_MEASURES),
+        )
 
     def start(
         self,
@@ -78,23 +73,46 @@ class LiveTotals(_LiveAggregate):
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
-        facts = accepted(check_rows(rows, domains, release))
-        sums = facts.groupBy(*self.keys).agg(F.count("*").alias("n_rows"), *totals(CLIMATE_MEASURES))
-        return self._start(sums, every)
+        def parts(changed: DataFrame, number: int) -> dict[str, DataFrame]:
+            return {"totals": self._totals.content(changed, number)}
+
+        running = (
+            accepted(check_rows(rows, domains, release))
+            .groupBy(*TOTAL_KEYS)
+            .agg(F.count("*").alias("n_rows"), *totals(CLIMATE_MEASURES))
+        )
+        return start_stream(running, self._totals.table, parts, every)
 
+    def read(self) -> DataFrame:
+        return self._totals.read()
 
-class LiveCells(_LiveAggregate):
-    """The newest row of every cell, and ``n_seen``, the number of rows that reported it."""
 
-    keys = REPORT_CELL
+class LiveCells:
+    """The newest row of every cell, and ``n_seen``, the number of rows that reported it.
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        values = [column for column in rows.columns if column not in self.keys]
-        cells = rows.groupBy(*cell_keys(self.keys)).agg(
-            newest(*values).alias("row"), F.count("*").alias("n_seen")
+    Each batch upserts its own newest row per cell. No cell ever expires and there are nearly as
+    many cells as rows, so the table itself is the state; a state store would hold it all again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._cells = MergedPart(BatchTable(spark, path), "cells", self._merge)
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in (*REPORT_CELL, "n_seen")]
+        cells = rows.groupBy(*cell_keys(REPORT_CELL)).agg(
+            newest(*values).alias("row"), F.sum("n_seen").alias("n_seen")
         )
-        latest = cells.select("*", "row.*").select(*rows.columns, "n_seen")
-        return self._start(latest, every, LARGE_STATE)
+        return cells.select("*", "row.*").selectExpr(*rows.columns)
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        def parts(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+            return {"cells": self._cells.content(self._merge(batch), number)}
+
+        return start_stream(rows.withColumn("n_seen", F.lit(1)), self._cells.table, parts, every)
+
+    def read(self) -> DataFrame:
+        return self._cells.read()
 
 
 class LabelAlerts:

@@ -8,15 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fjordtally.session import session_settings
 from fjordtally.sources.batches import BatchTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# For state that grows with the data: kept on disk instead of the heap, and saved as changes only.
-LARGE_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_stream(
@@ -24,15 +16,14 @@ def start_stream(
     table: BatchTable,
     parts_of: Callable[[DataFrame, int], Mapping[str, DataFrame]],
     every: str | None = None,
-    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Publish ``parts_of(rows, number)`` for each micro-batch; aggregations hand over changed rows.
 
-    Progress is saved inside the table's folder, so starting again with the same table resumes. After
-    a crash Spark offers its last batch again, which is skipped if it had been published.
+    Progress is saved inside the table's folder, so starting again with the same table resumes.
+    After a crash Spark offers its last batch again, which is skipped if it had been published.
 
-    The query stops when it has taken all available input, unless ``every`` names an interval such as
-    ``"5 minutes"``. ``defaults`` are settings that apply unless the session has its own.
+    The query stops when it has taken all available input, unless ``every`` names an interval such
+    as ``"5 minutes"``.
     """
     spark = stream.sparkSession
 
@@ -44,14 +35,9 @@ def start_stream(
             table.publish(number, **parts_of(rows, number))
 
     # Adaptive execution cannot resize state partitions, so fit them to the cluster from the start.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {
-        key: value
-        for key, value in {**partitions, **(defaults or {})}.items()
-        if spark.conf.get(key, None) is None
-    }
+    partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, unset):
+    with session_settings(spark, {_PARTITIONS: partitions}):
         return (
             stream.writeStream.foreachBatch(publish)
             .outputMode("update")

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from fjordtally.operators.labels import INLINE_LABELS_SETTING, LabelDomains
-from fjordtally.operators.lookup import BROADCAST_BYTES_SETTING
+from fjordtally.operators.labels import LabelDomains
 from fjordtally.session import build_session, session_settings
+from fjordtally.settings import BROADCAST_BYTES, GROUP_ROWS, INLINE_LABELS
 from fjordtally.sources.tables import TABLE_SCHEMAS
 from tests import awkward
 from tests.builders import domain_rows, table, write_tables
@@ -69,8 +69,9 @@ def output(tmp_path) -> str:
 def nothing_is_small(spark):
     """Take the paths meant for large data: no broadcast, no inlined labels, no merged partitions."""
     settings = {
-        BROADCAST_BYTES_SETTING: "-1",
-        INLINE_LABELS_SETTING: "0",
+        BROADCAST_BYTES.key: "-1",
+        GROUP_ROWS.key: "1",
+        INLINE_LABELS.key: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
