@@ -1,4 +1,4 @@
-"""Sketches and samples: quick views of a table whose cost per group does not grow with the group."""
+"""Sketches and samples: quick views whose cost per group does not grow with the group."""
 
 from collections.abc import Sequence
 
@@ -60,21 +60,13 @@ def stratified_sample(
     """Up to ``size`` random rows of each stratum, with the number of rows that each stands for.
 
     Every row draws a lot from the seed and its own file and row number, and the lowest lots win, so
-    neither input order nor a retried task changes the sample.
+    neither input order nor a retried task changes the sample. Up to a ``size`` of 1000, Spark picks
+    each task's own winners first and shuffles only those.
     """
+    lot = F.xxhash64(F.lit(seed), "file_id", "row_no")
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy(lot, "file_id", "row_no"))
+    drawn = rows.withColumn("place", place).where(F.col("place") <= size)
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    lot = F.xxhash64(F.lit(seed), "file_id", "row_no") / 2.0**64 + 0.5
-    # Only about this many lowest lots per stratum are shuffled. The chance that fewer than `size`
-    # rows make the cut is below 1e-40.
-    contenders = 10 * size + 100
-    draw = Window.partitionBy(*strata).orderBy("lot", "file_id", "row_no")
-    return (
-        join_lookup(rows, sizes, strata)
-        .withColumn("lot", lot)
-        .where(f"lot * stratum_rows <= {contenders}")
-        .withColumn("place", F.row_number().over(draw))
-        .where(f"place <= {size}")
-        .selectExpr(
-            *rows.columns, "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
-        )
+    return join_lookup(drawn, sizes, strata).selectExpr(
+        *rows.columns, "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
     )

@@ -19,7 +19,7 @@ from fjordtally.jobs.workbook_export import export_workbook, export_workbooks
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.variables import Gas, Variable, register, standard_variables
 from fjordtally.plans.catalogue import named_queries
-from fjordtally.schema import Release, fact_schema, require_schema
+from fjordtally.schema import Release, require_schema
 from fjordtally.session import build_session
 from fjordtally.sources.csv_reports import scan_csv_folder
 from fjordtally.sources.tables import TABLE_SCHEMAS, publish_table, read_table
@@ -93,7 +93,7 @@ def _chosen_variables(facts: DataFrame, options: argparse.Namespace) -> list[Var
 
 def _variables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the output variables of one municipality, or of all."""
-    facts = _checked_table(spark, options.input, fact_schema(options.release))
+    facts = read_table(spark, options.input)
     choices = {
         "variables": _chosen_variables(facts, options),
         "domains": _domains(spark, options),

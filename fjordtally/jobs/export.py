@@ -99,7 +99,7 @@ def export_variables(
 
     def write(variable: Variable, staging: str) -> str:
         draft = f"{staging}/{_folder_name(variable)}"
-        tables.table(variable).write.save(draft, file_format, **_FORMAT_OPTIONS[file_format])
+        tables.for_storage(variable).write.save(draft, file_format, **_FORMAT_OPTIONS[file_format])
         folders.touch(spark, f"{draft}/{_RUN_MARKER}{run_no}")
         return draft
 

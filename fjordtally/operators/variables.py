@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fjordtally.errors import SchemaMismatch
 from fjordtally.functions.measures import total
 from fjordtally.functions.quoting import quoted_name, quoted_text
 from fjordtally.operators.labels import LabelDomains
@@ -22,7 +23,7 @@ from fjordtally.session import checkpoint_measured
 
 MAX_SHEET_NAME = 31
 
-_TOTALS_PER_TASK = 250_000
+_TOTALS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -225,13 +226,15 @@ class VariableTables:
         self._domains = domains
         sums = [variable for variable in variables if isinstance(variable, SumVariable)]
         self._keys = keys_of(sums)
+        for variable in sums:
+            if missing := sorted({*variable.keys, variable.measure}.difference(facts.columns)):
+                raise SchemaMismatch(f"Variable {variable.name!r} lacks {', '.join(missing)}.")
         if sums:
             totals = _shared_totals(facts, sums)
-            saved, size = checkpoint_measured(
+            self._totals, size = checkpoint_measured(
                 self._sorted(totals, ["key_set", *self._keys]), n_rows=F.count("*")
             )
-            # The totals are far fewer than the facts, so each table needs far fewer files.
-            self._totals = saved.coalesce(size["n_rows"] // _TOTALS_PER_TASK + 1)
+            self._files_per_table = size["n_rows"] // _TOTALS_PER_FILE + 1
 
     def _sorted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return self._domains.sort(rows, keys, self._release) if self._domains else rows
@@ -249,3 +252,8 @@ class VariableTables:
             rows = self._sorted(rows, variable.keys)
         columns = map(quoted_name, [*variable.keys, variable.measure])
         return rows.selectExpr(*columns).toDF(*variable.keys, value_name)
+
+    def for_storage(self, variable: Variable) -> DataFrame:
+        """The same table; that of a sum in no more partitions than its measured size calls for."""
+        table = self.table(variable)
+        return table.coalesce(self._files_per_table) if isinstance(variable, SumVariable) else table

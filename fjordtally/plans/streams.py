@@ -71,7 +71,7 @@ STREAM_LATEST_CELLS_SQL = f"""
 def stream_label_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlisted labels that a stream of report rows raised an alert for."""
     table = LabelAlerts(spark, work_path(spark, "label-alerts"))
-    files, domains = load(spark, data_dir, "report_files"), LabelDomains.load(spark, data_dir)
+    files, domains = table_path(data_dir, "report_files"), LabelDomains.load(spark, data_dir)
     needed = ["file_id", *CHECKED_COLUMNS]
     _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files, domains), needed)
     return table.read()
@@ -86,7 +86,7 @@ STREAM_LABEL_ALERTS_SQL = f"""
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows that arrived per day and model version, and their longest delay."""
     table = IntakeMonitor(spark, work_path(spark, "daily-intake"))
-    files = load(spark, data_dir, "report_files")
+    files = table_path(data_dir, "report_files")
     needed = ["file_id", "version", GENERATED_AT]
     _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files), needed)
     return table.read()

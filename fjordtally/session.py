@@ -1,5 +1,6 @@
 """Session set-up, reliable checkpoints and concurrent Spark actions."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
+AMPLE_SPLITS_PER_CORE = 4
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,9 +67,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core work for a CPU-heavy step; an input with enough splits is not shuffled."""
+    """Give every core work for a CPU-heavy step; an input with ample splits is not shuffled.
+
+    A few splits promise nothing, since all but one of them may fall inside a single row group.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    splits_per_core = math.ceil(frame.rdd.getNumPartitions() / cores)
+    if 0 < splits_per_core < AMPLE_SPLITS_PER_CORE:
+        return frame.repartition(cores * splits_per_core)
+    return frame
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """Tables that follow a stream of report rows.
 
-Each class is a table at a path: ``start`` begins or resumes the job that maintains it, and the other
-methods read it at any time. Reports can be years late, so no job has a watermark; every update is
-commutative instead, and batch boundaries and arrival order cannot change a result.
+Each class is a table at a path: ``start`` begins or resumes the job that maintains it, and the
+other methods read it at any time. Reports can be years late, so no job has a watermark; every
+update is commutative instead, and batch boundaries and arrival order cannot change a result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,18 @@ from fjordtally.operators.validation import accepted, check_rows, rejected, unli
 from fjordtally.schema import CLIMATE_MEASURES, GENERATED_AT, REPORT_CELL, TOTAL_KEYS, Release
 from fjordtally.session import checkpoint
 from fjordtally.sources.batches import BatchTable, MergedPart
-from fjordtally.sources.tables import clustered
+from fjordtally.sources.tables import TABLE_SCHEMAS, clustered, read_table
 from fjordtally.streaming.sink import start_stream
 
 _LABEL = ["column_name", "label"]
 _SECONDS_PER_DAY = 86_400
 
 
+def _listed_files(spark: SparkSession, listing: str) -> DataFrame:
+    """Read anew for each batch, so that a running job sees the files listed since it began."""
+    return read_table(spark, listing, TABLE_SCHEMAS["report_files"])
+
+
 class LiveFacts:
     """The consolidated table and its quarantine; each row is appended to one of them, once."""
 
@@ -133,30 +138,27 @@ class LabelAlerts:
     def start(
         self,
         rows: DataFrame,
-        files: DataFrame,
+        listing: str,
         domains: LabelDomains,
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Follow ``rows``; the listing ``files`` gives their arrival times and paths."""
+        """Follow ``rows``; the table at ``listing`` gives their files' arrival times and paths."""
 
         def parts(uses: DataFrame, number: int) -> dict[str, DataFrame]:
             # Counting per file first leaves the join one row per label, however large a file is.
-            by_file = uses.groupBy(*_LABEL, "file_id").count().join(files, "file_id")
-            seen = checkpoint(
-                self._merge(
-                    by_file.selectExpr(
-                        *_LABEL,
-                        "struct(received_at, file_id, file_path) AS first_file",
-                        "received_at AS last_seen_at",
-                        "count AS n_rows",
-                    )
-                )
+            by_file = uses.groupBy(*_LABEL, "file_id").count()
+            listed = by_file.join(_listed_files(uses.sparkSession, listing), "file_id").selectExpr(
+                *_LABEL,
+                "struct(received_at, file_id, file_path) AS first_file",
+                "received_at AS last_seen_at",
+                "count AS n_rows",
             )
-            alerts = seen.select(*_LABEL, "first_file.*")
+            seen = checkpoint(self._merge(listed))
+            unseen = seen.join(self._sightings.unmerged(seen.schema), _LABEL, "left_anti")
             return {
                 "sightings": self._sightings.content(seen, number),
-                "alerts": alerts.join(self._table.read("alerts", alerts.schema), _LABEL, "left_anti"),
+                "alerts": unseen.select(*_LABEL, "first_file.*"),
             }
 
         uses = unlisted_labels(rows, domains, release, "file_id")
@@ -192,15 +194,15 @@ class IntakeMonitor:
             F.sum("n_rows").alias("n_rows"), F.min("oldest_run").alias("oldest_run")
         )
 
-    def start(self, rows: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``rows``; the listing ``files`` gives their arrival times."""
+    def start(self, rows: DataFrame, listing: str, every: str | None = None) -> StreamingQuery:
+        """Follow ``rows``; the table at ``listing`` gives their files' arrival times."""
 
         def parts(batch: DataFrame, number: int) -> dict[str, DataFrame]:
             by_file = batch.groupBy("file_id", "version").agg(
                 F.count("*").alias("n_rows"), F.min(GENERATED_AT).alias("oldest_run")
             )
-            arrived = by_file.join(files.select("file_id", "received_at"), "file_id")
-            return {"files": self._files.content(arrived, number)}
+            arrivals = _listed_files(batch.sparkSession, listing).select("file_id", "received_at")
+            return {"files": self._files.content(by_file.join(arrivals, "file_id"), number)}
 
         needed = rows.select("file_id", "version", GENERATED_AT)
         return start_stream(needed, self._files.table, parts, every)

@@ -3,11 +3,13 @@
 import io
 import zipfile
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fjordtally.schema import MEASURES, PLAN_AREA, ZONE, Release, report_schema
@@ -112,6 +114,18 @@ def facts(spark, *rows: dict) -> DataFrame:
     return table(spark, "emission_facts", rows)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, with a made-up outage for whichever task first reads their ``sum_co2e``."""
+    return rows.withColumn("sum_co2e", F.raise_error("outage").cast("double"))
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def write_tables(folder, **tables) -> str:
     for name, rows in tables.items():
         pq.write_table(_arrow(name, rows), table_path(folder, name))

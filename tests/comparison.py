@@ -1,9 +1,12 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in plain Python."""
 
 import math
+from collections import defaultdict
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fjordtally.sources.tables import TABLE_SCHEMAS, table_path
@@ -13,6 +16,22 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+@lru_cache(maxsize=4)
+def stored_rows(data_dir, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def positive(rows: list[dict], *measures: str) -> list[dict]:
+    return [row for row in rows if all((row[measure] or 0) > 0 for measure in measures)]
+
+
+def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
 def duck_records(data_dir, query: str) -> list[dict]:
     """Run SQL over views of whichever named tables the folder has."""
     with duckdb.connect() as connection:

@@ -13,15 +13,19 @@ from fjordtally.sources.tables import TABLE_SCHEMAS
 from tests import awkward
 from tests.builders import domain_rows, table, write_tables
 
+# Test queries are too short for the optimising compiler to pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Started outside the repository, so that Python workers cannot import the package, as on a cluster.
+    # Started elsewhere, so that Python workers cannot import the package, as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("session")):
         session = build_session(
             {
                 "spark.master": "local[4]",
                 "spark.driver.memory": "4g",
+                "spark.driver.extraJavaOptions": QUICK_JVM,
                 "spark.sql.shuffle.partitions": "4",
                 "spark.ui.showConsoleProgress": "false",
             }
@@ -55,6 +59,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["large_sample", "awkward"])
+def model_dir(request) -> str:
+    """Data on which sketches and fits are no longer trivially exact, and data with odd rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def domains(spark) -> LabelDomains:
     return LabelDomains(table(spark, "label_domains", domain_rows()))
@@ -67,7 +77,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Take the paths meant for large data: no broadcast, no inlined labels, no merged partitions."""
+    """Take the plans meant for large data: nothing is broadcast, inlined or left to one task."""
     settings = {
         BROADCAST_BYTES.key: "-1",
         GROUP_ROWS.key: "1",
