@@ -11,9 +11,7 @@ from fjordtally.functions.measures import (
     totals,
 )
 from fjordtally.operators.chains import chain_ends
-from fjordtally.schema import CLIMATE_MEASURES, ELECTRIC_MEASURES, PLAN_AREA, ZONE
-
-AIR_POLLUTANTS = ("nox", "sox", "pm10", "pm2_5", "bc", "co", "nmvoc")
+from fjordtally.schema import AIR_POLLUTANTS, CLIMATE_MEASURES, ELECTRIC_MEASURES, PLAN_AREA, ZONE
 
 # Hundred-year warming potentials of methane and nitrous oxide in the IPCC's assessment reports.
 WARMING_POTENTIALS = {"AR4": (25.0, 298.0), "AR5": (28.0, 265.0), "AR6": (29.8, 273.0)}

@@ -38,7 +38,7 @@ def detect_release(rows: DataFrame, domains: LabelDomains) -> DataFrame:
     """Per file: the rows that do not fit each release, and the oldest release that all rows fit."""
     checked = check_labels(rows, domains, Release.LEGACY, "old_faults")
     checked = check_labels(checked, domains, Release.CURRENT, "new_faults")
-    electric = [f"{measure} IS NOT NULL" for measure in ELECTRIC_MEASURES if measure in rows.columns]
+    electric = [f"{name} IS NOT NULL" for name in ELECTRIC_MEASURES if name in rows.columns]
     files = checked.groupBy("file_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.expr(" OR ".join(["old_faults != 0", *electric]))).alias("n_misfits_old"),
@@ -52,13 +52,9 @@ def detect_release(rows: DataFrame, domains: LabelDomains) -> DataFrame:
 
 def period_spellings(rows: DataFrame) -> DataFrame:
     """Every spelling of the period: the month it gives, and whether a load accepts it."""
-    return (
-        rows.groupBy("year_month")
-        .agg(F.count("*").alias("n_rows"))
-        .select(
-            "year_month", month_of().alias("month"), period_is_readable().alias("accepted"), "n_rows"
-        )
-    )
+    verdict = month_of().alias("month"), period_is_readable().alias("accepted")
+    spellings = rows.groupBy("year_month").agg(F.count("*").alias("n_rows"))
+    return spellings.select("year_month", *verdict, "n_rows")
 
 
 def doubtful_periods(rows: DataFrame) -> DataFrame:
@@ -95,8 +91,8 @@ def profile_measures(facts: DataFrame) -> DataFrame:
     measures = [name for name, kind in facts.dtypes if kind == "double"]
     amount = F.col("amount")
     # Grouping by a measure's place in the list is cheaper than by its name.
-    amounts = facts.select("version", "year", F.posexplode(F.array(*measures)).alias("at", "amount"))
-    profiles = amounts.groupBy("version", "year", "at").agg(
+    amounts = facts.select("*", F.posexplode(F.array(*measures)).alias("measure", "amount"))
+    profiles = amounts.groupBy("version", "year", "measure").agg(
         F.count("*").alias("n_rows"),
         F.count_if(amount.isNull()).alias("n_null"),
         F.count_if(amount == 0).alias("n_zero"),
@@ -105,15 +101,15 @@ def profile_measures(facts: DataFrame) -> DataFrame:
         F.max(amount).alias("max_value"),
         total(amount).alias("total"),
     )
-    return profiles.withColumn("at", F.get(F.lit(measures), "at")).withColumnRenamed("at", "measure")
+    return profiles.withColumn("measure", F.get(F.lit(measures), "measure"))
 
 
 def repeated_files(rows: DataFrame) -> DataFrame:
     """Files that hold the same rows, in any order, as a file with a smaller id.
 
     A file is known by its row count and the exact sums of three differently seeded 64-bit hashes
-    of its rows. Sums ignore order but not repeats and are formed before the shuffle, so no two files
-    are ever compared row by row, and a chance match is far rarer than a hardware fault.
+    of its rows. Sums ignore order but not repeats and are formed before the shuffle, so no two
+    files are ever compared row by row, and a chance match is far rarer than a hardware fault.
     """
     columns = [name for name in report_schema().names if name in rows.columns]
     hashes = {f"hash_{seed}": row_hash(columns, seed) for seed in _FINGERPRINT_SEEDS}

@@ -17,7 +17,7 @@ from fjordtally.sources.workbooks import (
 
 
 def summarise_folders(files: DataFrame) -> DataFrame:
-    """Per search folder: the workbooks that a load would take, and how many files it would ignore."""
+    """Per search folder: the workbooks that a load would take, and how many files it ignores."""
     taken = is_workbook()
     return files.groupBy("search_dir").agg(
         F.when(F.bool_or(taken), "ready").otherwise("no_files").alias("status"),

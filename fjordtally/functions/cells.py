@@ -12,7 +12,8 @@ PRECEDENCE = (GENERATED_AT, "file_id", "row_no")
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of some columns that, unlike a bare ``xxhash64``, notices where nulls are."""
-    parts = ", ".join(f"isnull({column}), {column}" for column in columns)
+    # Nulls are skipped, so each column is closed by a mark that no label, measure or time equals.
+    parts = ", ".join(f"{column}, -1L" for column in columns)
     return F.expr(f"xxhash64({int(seed)}, {parts})")
 
 

@@ -17,3 +17,15 @@ def quoted_text(text: str) -> str:
 def quoted_texts(texts: Iterable[str]) -> str:
     """Comma-separated literals; far cheaper to hand to the JVM than one ``lit`` per value."""
     return ", ".join(map(quoted_text, texts))
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for an array of texts, which keeps its type even if it is empty."""
+    return f"CAST(array({quoted_texts(texts)}) AS ARRAY<STRING>)"
+
+
+def double_literal(value: float | list) -> str:
+    """SQL for a double, exact to the last bit, or for an array of them at any depth."""
+    if isinstance(value, list):
+        return f"array({', '.join(map(double_literal, value))})"
+    return f"({float(value)!r}D)"

@@ -105,7 +105,7 @@ def _with_key_texts(
 def co2e_per_distance(
     facts: DataFrame, *, columns: FactColumns, variable_name: str, value_column: str | None
 ) -> DataFrame:
-    """Kilograms of CO2 equivalents per kilometre sailed: a ratio of totals, not a mean of ratios."""
+    """Kilograms of CO2e per kilometre sailed: a ratio of totals, not a mean of ratios."""
     sailed = facts.where(F.isnotnull(columns.co2e) & (F.col(columns.distance_km) > 0))
     ratio = KG_PER_TONNE * F.sum(columns.co2e) / F.sum(columns.distance_km)
     keys = columns.municipality_name, columns.year, columns.phase

@@ -166,7 +166,8 @@ def read_export(
     )
     columns = ["variable", *keys, F.coalesce(*map(quoted_name, value_names)).alias("value")]
     if numbered:
-        stored = Window.partitionBy("variable").orderBy("_metadata.file_name", "_metadata.row_index")
+        position = "_metadata.file_name", "_metadata.row_index"
+        stored = Window.partitionBy("variable").orderBy(*position)
         columns.append(F.row_number().over(stored).cast("long").alias("row_no"))
     return read_table(spark, output, schema).select(*columns)
 
@@ -174,7 +175,7 @@ def read_export(
 def describe_export(
     spark: SparkSession, output: str, variables: Sequence[SumVariable] = STANDARD_VARIABLES
 ) -> DataFrame:
-    """Per finished table: its place in the export, the run that wrote it, its rows and its total."""
+    """Per finished table: its place in the export, the run that wrote it, rows and total."""
     finished = finished_variables(spark, output, variables)
     tables = small_table(
         spark,

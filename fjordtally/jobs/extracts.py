@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from fjordtally.functions.measures import total
 from fjordtally.functions.municipalities import file_stem
+from fjordtally.operators.skew import gather_by
 from fjordtally.sources import folders
-from fjordtally.sources.tables import read_table
+from fjordtally.sources.tables import read_table, writer_of
 
 
 def municipality_facts(facts: DataFrame, municipality: str) -> DataFrame:
@@ -24,12 +25,12 @@ def write_extracts(facts: DataFrame, output: str) -> DataFrame:
     Folders are named by :func:`file_stem` while the name itself stays in the files, because a
     partition value would confuse empty text with null and cannot hold every name.
     """
-    # Rebalancing gathers each municipality into few files, yet splits a large one over many tasks.
-    by_municipality = facts.hint("rebalance", "municipality_name").withColumn(
+    folders.refuse_existing(facts.sparkSession, output)
+    by_municipality = gather_by(facts, ["municipality_name"]).withColumn(
         "extract", file_stem(F.col("municipality_name"))
     )
     with folders.publishing(facts.sparkSession, output) as draft:
-        by_municipality.write.partitionBy("extract").parquet(draft)
+        writer_of(by_municipality).partitionBy("extract").parquet(draft)
     return read_table(facts.sparkSession, output, by_municipality.schema)
 
 

@@ -40,7 +40,7 @@ class ResumableLoad(BatchTable):
         return self.read("facts")
 
     def settled_files(self) -> DataFrame:
-        """Every file dealt with: whether it was ``loaded`` or ``refused``, in which run, and why."""
+        """Every file dealt with: whether ``loaded`` or ``refused``, in which run, and why."""
         return self.read("files", _SETTLED_FILES)
 
     def run(
@@ -116,7 +116,9 @@ class StoredTotals:
     def applied_files(self) -> DataFrame:
         return self._batches.read("files", _FILE_IDS)
 
-    def refresh(self, rows: DataFrame, domains: LabelDomains, release: str = Release.CURRENT) -> int:
+    def refresh(
+        self, rows: DataFrame, domains: LabelDomains, release: str = Release.CURRENT
+    ) -> int:
         """Add the valid rows of files not applied before; returns the number of those files."""
         new_files = Lookup(
             rows.groupBy("file_id").count().join(self.applied_files(), "file_id", "left_anti")

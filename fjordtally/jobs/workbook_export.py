@@ -74,10 +74,10 @@ def _sheets(facts, variables, domains, release, value_column) -> Sheets:
 def _exported_cells(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all sheets of an exported file or folder; an unreadable file fails the query."""
     folders.require_input(spark, path)
-    files = spark.read.load(str(path), format="binaryFile")
-    cells = sheet_cells(files.selectExpr("path AS file_path", "content AS file_bytes"), all_sheets=True)
+    found = spark.read.load(str(path), format="binaryFile")
+    files = found.selectExpr("path AS file_path", "content AS file_bytes")
     opened = F.assert_true(F.isnull("read_error"), F.concat_ws(": ", "file_path", "read_error"))
-    return cells.where(opened.isNull())
+    return sheet_cells(files, all_sheets=True).where(opened.isNull())
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:

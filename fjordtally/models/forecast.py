@@ -24,7 +24,7 @@ _MIN_TREND_YEARS = 3
 
 
 def forecast_energy(facts: DataFrame, year: int) -> DataFrame:
-    """Twelve rows of ``actual_kwh`` and ``forecast_kwh`` for ``year``, learned from earlier years."""
+    """Monthly ``actual_kwh`` and ``forecast_kwh`` for ``year``, learned from earlier years."""
     monthly = checkpoint(
         facts.where(in_calendar() & F.isnotnull("municipality_name") & (F.col("year") <= year))
         .groupBy("municipality_name", F.expr(f"(year - {year}) * 12 + month - 1").alias("period"))

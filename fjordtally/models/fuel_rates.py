@@ -35,7 +35,7 @@ def fit_fuel_rates(facts: DataFrame) -> DataFrame:
     )
     guesses = rates.groupBy(*SHIP_CLASS).agg(F.percentile_approx("x", 0.5, 100).alias("guess"))
     settled = []
-    # A second pass is needed only if a fit ends among rows that lie in wide bins, far from the guess.
+    # A second pass is needed only if a fit ends among rows in wide bins, far from the guess.
     for _ in range(_MAX_PASSES):
         bins = _bin_moments(join_lookup(rates, guesses, SHIP_CLASS), SHIP_CLASS)
         fits, progress = checkpoint_measured(

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjordtally.functions.quoting import quoted_texts
+from fjordtally.functions.quoting import double_literal, text_array
 from fjordtally.session import checkpoint_measured
 
 MAX_SHARES_PER_TASK = 200_000
@@ -28,7 +28,7 @@ _MAX_STEPS = 300
 
 @dataclass(frozen=True)
 class PeerGroups:
-    """Each municipality's group and distance to its centre, and each centre's share by vessel type."""
+    """Each municipality's group and distance to its centre, and each centre's mix of vessels."""
 
     members: DataFrame
     centres: DataFrame
@@ -44,8 +44,7 @@ def group_municipalities(
     else:
         centres = _search_with_mllib(profiles, n_groups)
 
-    rows = ", ".join(f"array({', '.join(f'{share!r}D' for share in one)})" for one in sorted(centres))
-    centre_list = f"CAST(array({rows}) AS ARRAY<ARRAY<DOUBLE>>)"
+    centre_list = f"CAST({double_literal(sorted(centres))} AS ARRAY<ARRAY<DOUBLE>>)"
     nearest = f"""
         array_min(transform({centre_list}, (centre, number) -> struct(
             sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))
@@ -56,16 +55,12 @@ def group_municipalities(
     )
     centre_shares = (
         facts.sparkSession.sql(f"SELECT posexplode({centre_list}) AS (peer_group, share)")
-        .withColumn("vessel_type", F.expr(_text_array(vessel_types)))
+        .withColumn("vessel_type", F.expr(text_array(vessel_types)))
         .select("peer_group", F.inline(F.arrays_zip("vessel_type", "share")))
     )
     return PeerGroups(members, centre_shares)
 
 
-def _text_array(texts: list[str]) -> str:
-    return f"CAST(array({quoted_texts(texts)}) AS ARRAY<STRING>)"
-
-
 def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str], int]:
     """Per municipality its ``sum_kwh`` and ``profile``; the vessel types in it; their number."""
     mixes, seen = checkpoint_measured(
@@ -81,7 +76,7 @@ def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str], int]:
     )
     distinct_types = mixes.select(F.explode(F.map_keys("mix"))).distinct()
     vessel_types = sorted(row[0] for row in distinct_types.collect())
-    shares = f"transform({_text_array(vessel_types)}, kind -> coalesce(mix[kind], 0) / sum_kwh)"
+    shares = f"transform({text_array(vessel_types)}, kind -> coalesce(mix[kind], 0) / sum_kwh)"
     return mixes.withColumn("profile", F.expr(shares)), vessel_types, seen["n_profiles"]
 
 
@@ -114,7 +109,7 @@ def _search_with_mllib(profiles: DataFrame, n_groups: int) -> list[list[float]]:
 
 
 def _spread_starts(points: np.ndarray, count: int, random) -> Iterator[np.ndarray]:
-    """k-means++ (Arthur and Vassilvitskii 2007); fewer starts if there are fewer distinct points."""
+    """k-means++ (Arthur and Vassilvitskii 2007); at most one start per distinct point."""
     gaps = np.full(len(points), np.inf)
     chances = np.ones(len(points))
     for _ in range(count):

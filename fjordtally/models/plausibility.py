@@ -15,6 +15,7 @@ from fjordtally.functions.cells import row_hash
 from fjordtally.functions.measures import GRAMS_PER_TONNE, KG_PER_TONNE, SECONDS_PER_HOUR
 from fjordtally.operators.lookup import Lookup
 from fjordtally.operators.ranking import number_rows
+from fjordtally.schema import AIR_POLLUTANTS
 
 
 class Relation(NamedTuple):
@@ -34,7 +35,7 @@ RELATIONS = (
     Relation("fuel_grams_per_kwh", GRAMS_PER_TONNE, "sum_fuel", "sum_kwh", "operation"),
     *(
         Relation(f"{name}_kg_per_tonne_fuel", KG_PER_TONNE, f"sum_{name}", "sum_fuel", "fleet")
-        for name in ("co2", "co2e", "ch4", "n2o", "nox", "sox", "pm10", "pm2_5", "bc", "co", "nmvoc")
+        for name in ("co2", "co2e", "ch4", "n2o", *AIR_POLLUTANTS)
     ),
 )
 MIN_CLASS_ROWS = 100
@@ -68,7 +69,8 @@ def rank_implausible(rows: DataFrame, facts: DataFrame) -> DataFrame:
         )
     )
     ranked = number_rows(worst.orderBy(F.desc("score"), "file_id", "row_no"), "place")
-    return ranked.withColumn("relation", F.get(F.lit([each.name for each in RELATIONS]), "relation"))
+    names = F.lit([relation.name for relation in RELATIONS])
+    return ranked.withColumn("relation", F.get(names, "relation"))
 
 
 def _ratios(rows: DataFrame, *kept: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.measures import all_positive, mean_power
-from fjordtally.functions.quoting import quoted_text
+from fjordtally.functions.quoting import double_literal, quoted_text
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.schema import Release
 
@@ -47,28 +47,26 @@ class TonnageModel:
         shifts = " - ".join(
             _lookup(column, self.effects[column], 0.0) for column in ("phase", "vessel_type")
         )
+        priors = _lookup("vessel_type", self.priors_by_vessel, list(self.priors.values()))
         scores = ", ".join(
-            f"struct(_priors[{place}] - coalesce(pow((_size - {_literal(self._size_of(group))})"
-            f" / {_literal(self.noise)}, 2) / 2, 0) AS score, {quoted_text(group)} AS name)"
+            f"struct(_priors[{place}] - {self._misfit(group)}, {quoted_text(group)} AS name)"
             for place, group in enumerate(self.priors)
         )
         return (
             rows.withColumn("_log_power", _log_power())
-            .selectExpr(
-                "*",
-                f"_log_power - {shifts} AS _size",
-                f"{_lookup('vessel_type', self.priors_by_vessel, [*self.priors.values()])} AS _priors",
-            )
-            .selectExpr(*rows.columns, f"array_max(array({scores})).name AS predicted_group")
+            .selectExpr("*", f"_log_power - {shifts} AS _size", f"{priors} AS _priors")
+            .selectExpr(*rows.columns, f"greatest({scores}, NULL).name AS predicted_group")
         )
 
-    def _size_of(self, group: str) -> float:
-        return self.baseline + self.effects["gt_group"].get(group, 0.0)
+    def _misfit(self, group: str) -> str:
+        """SQL for the negative log-likelihood of a row's ``_size`` in a group; 0 if it has none."""
+        expected = double_literal(self.baseline + self.effects["gt_group"].get(group, 0.0))
+        return f"coalesce(pow((_size - {expected}) / {double_literal(self.noise)}, 2) / 2, 0)"
 
 
 @dataclass(frozen=True)
 class TonnagePredictions:
-    """The rows not trained on with their ``predicted_group``, and the accuracy where it is known."""
+    """The rows not trained on with their ``predicted_group``, and the accuracy where known."""
 
     rows: DataFrame
     accuracy: float | None
@@ -146,13 +144,10 @@ def _fit_power(cells: pd.DataFrame) -> tuple[float, dict, float]:
     return baseline, effects, max(noise, _MIN_NOISE)
 
 
-def _literal(value: float | list[float]) -> str:
-    if isinstance(value, list):
-        return f"array({', '.join(map(_literal, value))})"
-    return f"({float(value)!r}D)"
-
-
 def _lookup(column: str, values: dict, default: float | list[float]) -> str:
     """SQL for the value of a column's label, or the default for any other label."""
-    cases = "".join(f" WHEN {quoted_text(key)} THEN {_literal(one)}" for key, one in values.items())
-    return f"CASE {column}{cases} ELSE {_literal(default)} END" if cases else _literal(default)
+    cases = " ".join(
+        f"WHEN {quoted_text(label)} THEN {double_literal(value)}" for label, value in values.items()
+    )
+    otherwise = double_literal(default)
+    return f"CASE {column} {cases} ELSE {otherwise} END" if cases else otherwise

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordtally.functions.municipalities import municipality_name
-from fjordtally.functions.quoting import quoted_name, quoted_texts
+from fjordtally.functions.quoting import quoted_name, quoted_texts, text_array
 from fjordtally.schema import LABELS, Release
 from fjordtally.session import small_table
 from fjordtally.settings import INLINE_LABELS
@@ -16,6 +16,18 @@ from fjordtally.sources.tables import TABLE_SCHEMAS, load
 from fjordtally.vocabulary import standard_labels
 
 _AFTER_ALL_RANKS = 1 << 32
+_LONGEST_UNHASHED_LIST = 10
+
+
+def _is_among(column: str, labels: Sequence[str]) -> str:
+    """SQL for membership in a list.
+
+    Spark hashes a long IN list but spells a short one out. Ten of those make the generated method
+    almost too long for the JVM to compile, which would slow a whole load down many times over.
+    """
+    if len(labels) > _LONGEST_UNHASHED_LIST:
+        return f"{column} IN ({quoted_texts(labels)})"
+    return f"array_contains({text_array(labels)}, {column})"
 
 
 class LabelDomains:
@@ -85,9 +97,8 @@ class LabelDomains:
     def _flags(self, release: str | None, bits: Mapping[str, int]) -> Column:
         terms = ["0"]
         for column, bit in bits.items():
-            listed = quoted_texts(entry.label for entry in self._inlined.get((release, column), ()))
-            unlisted = f"{column} NOT IN ({listed})" if listed else f"{column} IS NOT NULL"
-            terms.append(f"IF({unlisted}, {bit}, 0)")
+            labels = [entry.label for entry in self._inlined.get((release, column), ())]
+            terms.append(f"IF({column} IS NULL OR {_is_among(column, labels)}, 0, {bit})")
         return F.expr(" | ".join(terms))
 
     def _flag_by_joins(
@@ -126,9 +137,8 @@ class LabelDomains:
         """Add the rank of a column's label in its domain; null if it is not listed."""
         if self._inlined is not None:
             entries = self._inlined.get((release, column), ())
-            listed = quoted_texts(entry.fact_label for entry in entries)
-            place = f"array_position(CAST(array({listed}) AS ARRAY<STRING>), {column})"
-            return rows.withColumn(name, F.expr(f"nullif({place}, 0)"))
+            listed = text_array(entry.fact_label for entry in entries)
+            return rows.withColumn(name, F.expr(f"nullif(array_position({listed}, {column}), 0)"))
         ranks = (
             self._entries.where(f"release_id = '{release}' AND column_name = '{column}'")
             .groupBy(F.col("fact_label").alias(column))

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjordtally.operators.skew import hot_key_test
+from fjordtally.operators.skew import hot_key_test, slice_count
 from fjordtally.session import checkpoint_measured
 from fjordtally.settings import BROADCAST_BYTES
 
-_SALTS_PER_CORE = 4
 _ROW_OVERHEAD_BYTES = 32
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -60,7 +59,7 @@ class Lookup:
         is_hot = hot_key_test(rows, keys)
         if is_hot is None:
             return _join_null_safe(rows, self.frame.hint("merge"), keys, how)
-        n_salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        n_salts = slice_count(rows)
         # Salting by input split also separates exact copies, which no hash of the row would.
         salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
         last_salt = F.when(is_hot, n_salts - 1).otherwise(0)

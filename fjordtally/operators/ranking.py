@@ -56,7 +56,7 @@ def running_total(
 def _with_carry(placed: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
     """Add ``_carry``: the weight of the row's group in earlier blocks.
 
-    Only a block's last group can go on in the next, so one row per block is collected and broadcast.
+    Only a block's last group can go on in the next, so one row per block says it all.
     """
     group = F.to_json(F.struct(*groups)) if groups else F.lit("")
     tails = (

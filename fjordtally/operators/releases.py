@@ -19,7 +19,7 @@ def stack_releases(frames: Mapping[str, DataFrame]) -> DataFrame:
     for frame in frames.values():
         for name, kind in frame.dtypes:
             if types.setdefault(name, kind) != kind:
-                raise SchemaMismatch(f"{name} is {types[name]} in one release and {kind} in another")
+                raise SchemaMismatch(f"Releases disagree on {name}: {types[name]} or {kind}")
     labelled = [
         frames[release].select(F.lit(Release(release).value).alias("release_id"), "*")
         for release in sorted(frames, reverse=True)

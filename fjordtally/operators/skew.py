@@ -1,5 +1,10 @@
-"""Telling which keys hold too many rows to be left to one task."""
+"""Finding the keys that hold too many rows to be left to one task.
 
+The keys are found in a sample and then fixed in the plan as hashes. They only choose between exact
+ways of treating a row, so a wrong guess can cost time but never changes a result.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +15,43 @@ from fjordtally.settings import GROUP_ROWS
 
 # Beyond the largest 2000 keys, none can hold more than 0.05% of the rows.
 _LARGEST_KEYS = 2000
-_SAMPLED_ROWS_AT_LIMIT = 50
+# A key at the limit is expected twice this often in the sample, so it is all but sure to be found.
+_SAMPLED_IF_HOT = 25
+_SLICES_PER_CORE = 4
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows of keys that near ``spark.fjordtally.groupRows``; None if no key does.
+    """A test for the rows of keys that near ``spark.fjordtally.groupRows``; None if no key does."""
+    hot = [key for key, size in _sampled_sizes(rows, keys).items() if size >= _SAMPLED_IF_HOT]
+    return row_hash(keys).isin(hot) if hot else None
+
+
+def slice_count(rows: DataFrame, share: float = 1.0) -> int:
+    """Into how many slices to cut a key with that share of the rows, so that no core idles."""
+    return math.ceil(share * _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
 
-    The keys are found in a sample and fixed in the test as hashes. The test only chooses between
-    two exact ways of treating a row, so a wrong guess can cost time but never changes a result.
+def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: a small key in one task, a large one in several.
+
+    Hot keys are sliced by their share of the rows; Spark then splits what is still too large.
     """
-    fraction = min(_SAMPLED_ROWS_AT_LIMIT / GROUP_ROWS.of(rows.sparkSession), 1.0)
-    sizes = rows.sample(fraction, seed=0).groupBy(row_hash(keys).alias("key")).count()
-    large = sizes.where(F.col("count") >= _SAMPLED_ROWS_AT_LIMIT / 2)
-    hot = [row.key for row in large.orderBy(F.desc("count")).take(_LARGEST_KEYS)]
-    return row_hash(keys).isin(hot) if hot else None
+    sizes = _sampled_sizes(rows, keys)
+    n_sampled = sum(sizes.values())
+    slices = ", ".join(
+        f"{key}L, {slice_count(rows, size / n_sampled)}"
+        for key, size in sizes.items()
+        if size >= _SAMPLED_IF_HOT
+    )
+    if not slices:
+        return rows.hint("rebalance", *keys)
+    n_slices = F.try_element_at(F.expr(f"map({slices})"), row_hash(keys))
+    sliced = rows.withColumn("_slice", F.monotonically_increasing_id() % n_slices)
+    return sliced.hint("rebalance", *keys, "_slice").drop("_slice")
+
+
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of sampled rows for the hash of each of the largest keys."""
+    fraction = min(2 * _SAMPLED_IF_HOT / GROUP_ROWS.of(rows.sparkSession), 1.0)
+    sizes = rows.sample(fraction, seed=0).groupBy(row_hash(keys)).count()
+    return dict(sizes.orderBy(F.desc("count")).take(_LARGEST_KEYS))

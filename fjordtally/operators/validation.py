@@ -81,6 +81,6 @@ def conform(rows: DataFrame, domains: LabelDomains, release: str) -> DataFrame:
 
 
 def unlisted_labels(rows: DataFrame, domains: LabelDomains, release: str, *kept: str) -> DataFrame:
-    """A ``column_name, label`` row, beside the ``kept`` columns, for each use of an unlisted label."""
+    """The ``kept`` columns, ``column_name`` and ``label`` for each use of an unlisted label."""
     pairs = F.arrays_zip(failed_columns().alias("column_name"), failed_values().alias("label"))
     return check_labels(rows, domains, release).where("faults != 0").select(*kept, F.inline(pairs))

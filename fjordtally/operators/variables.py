@@ -165,7 +165,7 @@ def _key_set_id(variable: SumVariable, keys: Sequence[str]) -> int:
 
 
 def _shared_totals(facts: DataFrame, variables: Sequence[SumVariable]) -> DataFrame:
-    """All measures of the variables, totalled for each of their key sets, told apart by ``key_set``."""
+    """The variables' measures, totalled for each of their key sets, which ``key_set`` names."""
     keys = keys_of(variables)
     measures = dict.fromkeys(variable.measure for variable in variables)
     sums = [total(quoted_name(measure)).alias(measure) for measure in measures]

@@ -47,7 +47,8 @@ def municipality_variables(
 
 MUNICIPALITY_VARIABLES_SQL = f"""
     SELECT variable, {_ALL_KEYS}, value,
-           row_number() OVER (PARTITION BY variable ORDER BY {sql.domain_order(_ALL_KEYS)}) AS row_no
+           row_number() OVER (PARTITION BY variable ORDER BY {sql.domain_order(_ALL_KEYS)})
+               AS row_no
     FROM ({standard_variables_sql()}) t WHERE municipality_name = '{DEFAULT_MUNICIPALITY}'"""
 
 
@@ -138,7 +139,8 @@ CUSTOM_VARIABLES_SQL = f"""
           AND len(list_intersect(group_keys, {_KEY_COLUMNS})) = len(group_keys)
           AND NOT list_contains(group_keys, value_name)),
     facts AS (
-        SELECT map({_KEY_COLUMNS}, [{", ".join(f"{key}::VARCHAR" for key in _KEY_COLUMNS)}]) AS texts,
+        SELECT map({_KEY_COLUMNS},
+                   [{", ".join(f"{key}::VARCHAR" for key in _KEY_COLUMNS)}]) AS texts,
                map({list(MEASURES)}, [{", ".join(MEASURES)}]) AS numbers
         FROM emission_facts)
     SELECT variable_name, key_values, sheet_name, value_name, coalesce(sum(amount), 0) AS value

@@ -45,7 +45,8 @@ def air_pollutant_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AIR_POLLUTANT_INVENTORY_SQL = " UNION ALL ".join(
-    f"""SELECT municipality_name, year, '{name}' AS pollutant, coalesce(sum(sum_{name}), 0) AS tonnes,
+    f"""SELECT municipality_name, year, '{name}' AS pollutant,
+               coalesce(sum(sum_{name}), 0) AS tonnes,
                coalesce(sum(sum_{name}) FILTER (municipality_voyage_type = 'Berthed'), 0)
                    AS tonnes_berthed,
                count(*) FILTER (sum_{name} IS NULL) AS n_missing
@@ -93,7 +94,8 @@ def emission_intensities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratio_sql(above: str, below: str) -> str:
-    return f"sum(IF({below} > 0, {above}, NULL)) / sum(IF({below} > 0, {below} + 0 * {above}, NULL))"
+    usable = f"FILTER ({below} > 0)"
+    return f"sum({above}) {usable} / sum({below} + 0 * {above}) {usable}"
 
 
 EMISSION_INTENSITIES_SQL = f"""
@@ -111,7 +113,8 @@ def shared_name_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARED_NAME_MUNICIPALITIES_SQL = """
-    SELECT *, sum_co2e / nullif(sum(sum_co2e) OVER (PARTITION BY municipality_name, year), 0) AS share
+    SELECT *,
+           sum_co2e / nullif(sum(sum_co2e) OVER (PARTITION BY municipality_name, year), 0) AS share
     FROM (SELECT municipality_name, municipality_number, year, count(*) AS n_rows,
                  coalesce(sum(sum_co2e), 0) AS sum_co2e
           FROM emission_facts
@@ -169,7 +172,8 @@ def yearly_emission_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEARLY_EMISSION_CHANGE_SQL = f"""
-    SELECT *, sum(sum_co2e) OVER (series RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_co2e,
+    SELECT *,
+           sum(sum_co2e) OVER (series RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_co2e,
            sum_co2e / nullif(previous_co2e, 0) AS ratio_to_previous,
            min(year) OVER series AS base_year,
            sum_co2e / nullif(arg_min(sum_co2e, year) OVER series, 0) AS ratio_to_base
@@ -184,7 +188,8 @@ def top_emitting_municipalities(spark: SparkSession, data_dir: str) -> DataFrame
 
 TOP_EMITTING_MUNICIPALITIES_SQL = f"""
     SELECT year,
-           (row_number() OVER (PARTITION BY year ORDER BY co2e DESC, municipality_name))::INT AS place,
+           (row_number() OVER (PARTITION BY year ORDER BY co2e DESC, municipality_name))::INT
+               AS place,
            municipality_name, co2e AS sum_co2e,
            co2e / nullif(sum(co2e) OVER (PARTITION BY year), 0) AS share, top_vessel_type
     FROM (SELECT year, municipality_name, sum(sum_co2e) AS co2e,

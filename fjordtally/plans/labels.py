@@ -12,7 +12,7 @@ from fjordtally.sources.tables import load, load_releases, publish_table, read_t
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that their release does not list: how often, in how many files, and where first."""
+    """Labels that their release does not list: how often, in how many files, and where first."""
     return analysis.violations(load_releases(spark, data_dir), LabelDomains.load(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ PROFILE_LABEL_DOMAINS_SQL = f"""
 
 
 def extend_label_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A draft of the next release's domains, written as a new table: today's labels, then new ones."""
+    """A draft of the next release's domains, written anew: today's labels, then new ones."""
     rows, domains = load(spark, data_dir, "report_rows"), LabelDomains.load(spark, data_dir)
     return publish_table(analysis.extend_domains(rows, domains), work_path(spark, "draft-domains"))
 
@@ -51,7 +51,8 @@ EXTEND_LABEL_DOMAINS_SQL = f"""
     SELECT column_name, label,
            coalesce(label_rank,
                     coalesce(max(label_rank) OVER (PARTITION BY column_name), -1)
-                    + row_number() OVER (PARTITION BY column_name, label_rank IS NULL ORDER BY label)
+                    + row_number() OVER (PARTITION BY column_name, label_rank IS NULL
+                                         ORDER BY label)
            )::INT AS label_rank,
            d.label_rank IS NULL AS is_new, coalesce(n, 0) AS n_rows
     FROM (FROM label_domains WHERE release_id = '20250304') d
@@ -101,11 +102,12 @@ def derived_municipality_domains(spark: SparkSession, data_dir: str) -> DataFram
     return analysis.fact_domains(facts, LabelDomains.load(spark, data_dir))
 
 
+_DERIVATIONS = {"municipality_name": sql.name_of, "municipality_number": sql.number_of}
 DERIVED_MUNICIPALITY_DOMAINS_SQL = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, yielded AS label,
                (row_number() OVER (ORDER BY first_rank, yielded) - 1)::INT AS label_rank,
                (SELECT count(*) FROM emission_facts WHERE {column} = yielded) AS n_rows
         FROM (SELECT {derive("label")} AS yielded, min(label_rank) AS first_rank
               FROM {sql.domain("municipality_name")} GROUP BY ALL)"""
-    for column, derive in [("municipality_name", sql.name_of), ("municipality_number", sql.number_of)]
+    for column, derive in _DERIVATIONS.items()
 )

@@ -6,7 +6,7 @@ from fjordtally.jobs import consolidate, deliveries, revisions
 from fjordtally.jobs.incremental import StoredTotals
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.plans import sql
-from fjordtally.schema import LABELS, MEASURES, Release, report_schema
+from fjordtally.schema import MEASURES, Release, report_schema
 from fjordtally.sources.folders import work_path
 from fjordtally.sources.periods import PeriodTable
 from fjordtally.sources.tables import ROW_TABLES, load, load_releases, publish_table
@@ -27,7 +27,8 @@ def _passing_deliveries_sql(release: Release) -> str:
         WITH listed AS (
             SELECT r.*, search_dir FROM {ROW_TABLES[release]} r JOIN report_files USING (file_id))
         SELECT search_dir, file_id, row_no, {sql.as_fact(release)} FROM listed
-        WHERE search_dir NOT IN (SELECT search_dir FROM listed WHERE NOT {sql.row_passes(release)})"""
+        WHERE search_dir NOT IN (
+            SELECT search_dir FROM listed WHERE NOT {sql.row_passes(release)})"""
 
 
 def consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_COLUMN_CHECKS = {**{name: sql.label_passes(name) for name in LABELS}, "year_month": sql.PERIOD_PASSES}
-_FAILED_COLUMNS = ", ".join(f"IF({check}, NULL, '{name}')" for name, check in _COLUMN_CHECKS.items())
+_FAILED_COLUMNS = ", ".join(
+    f"IF({check}, NULL, '{name}')" for name, check in sql.column_checks().items()
+)
 DELIVERY_OUTCOMES_SQL = f"""
     WITH verdicts AS (
         SELECT file_id, count(*) AS n,
@@ -102,9 +104,12 @@ _CSV_TYPES = {
     **dict.fromkeys(MEASURES, ("DOUBLE", r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")),
     "timestamp_utc_generated": ("TIMESTAMPTZ", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"),
 }
-_CSV_CASTS = ", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for name, (kind, _) in _CSV_TYPES.items())
+_CSV_CASTS = ", ".join(
+    f"TRY_CAST({name} AS {kind}) AS {name}" for name, (kind, _) in _CSV_TYPES.items()
+)
 _CSV_TYPES_FIT = " AND ".join(
-    f"({name} IS NULL OR regexp_full_match({name}, '{form}') AND isfinite(TRY_CAST({name} AS {kind})))"
+    f"({name} IS NULL OR regexp_full_match({name}, '{form}')"
+    f" AND isfinite(TRY_CAST({name} AS {kind})))"
     for name, (kind, form) in _CSV_TYPES.items()
 )
 CONSOLIDATE_CSV_REPORTS_SQL = f"""
@@ -160,7 +165,9 @@ UPSERT_REVISED_REPORTS_SQL = f"""
     FROM winners"""
 
 
-def replace_report_periods(spark: SparkSession, data_dir: str, version: str = "v1.7.0") -> DataFrame:
+def replace_report_periods(
+    spark: SparkSession, data_dir: str, version: str = "v1.7.0"
+) -> DataFrame:
     """Each period of the stored facts after one model version has taken over those it covers."""
     table = PeriodTable(spark, work_path(spark, "facts-by-period"))
     table.overwrite_periods(load(spark, data_dir, "emission_facts"))

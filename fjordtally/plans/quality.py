@@ -6,7 +6,7 @@ from fjordtally.analysis import quality, revisions
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.releases import stack_releases
 from fjordtally.plans import sql
-from fjordtally.schema import LABELS, MEASURES, Release, report_schema
+from fjordtally.schema import MEASURES, Release, report_schema
 from fjordtally.sources.tables import ROW_TABLES, load, load_releases
 
 
@@ -16,18 +16,18 @@ def rejected_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failures_sql(release: Release) -> str:
-    passes = {column: sql.label_passes(column, release) for column in LABELS}
     return " UNION ALL ".join(
         f"""SELECT '{release}' AS release_id, file_id, row_no, '{column}' AS name, {column} AS found
             FROM {ROW_TABLES[release]} WHERE NOT {check}"""
-        for column, check in {**passes, "year_month": sql.PERIOD_PASSES}.items()
+        for column, check in sql.column_checks(release).items()
     )
 
 
 REJECTED_REPORT_ROWS_SQL = f"""
     SELECT release_id, file_id, row_no,
            list(name ORDER BY name) AS failed_columns, list(found ORDER BY name) AS failed_values
-    FROM ({_failures_sql(Release.LEGACY)} UNION ALL {_failures_sql(Release.CURRENT)}) GROUP BY ALL"""
+    FROM ({_failures_sql(Release.LEGACY)} UNION ALL {_failures_sql(Release.CURRENT)})
+    GROUP BY ALL"""
 
 
 def detect_file_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ FUEL_RATE_OUTLIERS_SQL = """
 
 
 def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the current release changed the legacy one's cells and CO2e, per municipality and year."""
+    """How the current release changed the legacy cells and CO2e, per municipality and year."""
     old_rows, new_rows = load(spark, data_dir, "legacy_rows"), load(spark, data_dir, "report_rows")
     return revisions.release_changes(old_rows, new_rows)
 

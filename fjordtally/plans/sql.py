@@ -40,6 +40,10 @@ def label_passes(column: str, release: str = Release.CURRENT) -> str:
     return f"({column} IS NULL OR {column} IN (SELECT label FROM {domain(column, release)}))"
 
 
+def column_checks(release: str = Release.CURRENT) -> dict[str, str]:
+    return {name: label_passes(name, release) for name in LABELS} | {"year_month": PERIOD_PASSES}
+
+
 def labels_pass(release: str = Release.CURRENT) -> str:
     return "(" + " AND ".join(label_passes(column, release) for column in LABELS) + ")"
 
@@ -73,7 +77,8 @@ def label_uses(source: str, kept: str = "file_id", columns: tuple[str, ...] = LA
 
 UNLISTED_USES = f"""
     SELECT * FROM ({label_uses("report_rows")})
-    ANTI JOIN (FROM label_domains WHERE release_id = '{Release.CURRENT}') USING (column_name, label)"""
+    ANTI JOIN (FROM label_domains WHERE release_id = '{Release.CURRENT}')
+        USING (column_name, label)"""
 
 
 def domain_order(keys: str) -> str:

@@ -20,7 +20,8 @@ def _compute(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _total_sql(measure: str, keys: str) -> str:
-    return f"SELECT {keys}, coalesce(sum({measure}), 0) AS {measure} FROM emission_facts GROUP BY ALL"
+    value = f"coalesce(sum({measure}), 0) AS {measure}"
+    return f"SELECT {keys}, {value} FROM emission_facts GROUP BY ALL"
 
 
 def energibehov_sum_kwh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tables that grow by whole batches, for loads that are repeated, resumed or streamed.
 
-Each batch is a folder ``batch-<number>`` holding one or more Parquet tables, its *parts*. The folder
-is published by a single rename, so rows and the record of what was loaded appear together or not
-at all. A table has one writer at a time.
+Each batch is a folder ``batch-<number>`` holding one or more Parquet tables, its *parts*. The
+folder is published by a single rename, so rows and the record of what was loaded appear together or
+not at all. A table has one writer at a time.
 """
 
 from collections.abc import Callable

@@ -66,7 +66,7 @@ def count_files(spark: SparkSession, folder: str) -> int:
 def overlooked_files(spark: SparkSession, folder: str, hidden: bool = False) -> Iterator[tuple]:
     """Path and size of each file below a folder that Spark's readers pass over without a word.
 
-    Those are the empty files, and all with ``_`` or ``.`` at the start of their own or a folder's name.
+    Those are the empty files, and all whose own or folder's name starts with ``_`` or a dot.
     """
     system, location = _locate(spark, folder)
     for status in system.listStatus(location):

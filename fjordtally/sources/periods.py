@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordtally.functions.quoting import quoted_texts
+from fjordtally.operators.skew import gather_by
 from fjordtally.schema import fact_schema, require_schema
 from fjordtally.session import small_table
 from fjordtally.sources import folders
 from fjordtally.sources.batches import BatchTable
+from fjordtally.sources.tables import writer_of
 
 PERIOD = ("year", "month")
 
@@ -31,13 +33,12 @@ class PeriodTable:
         self._batches = BatchTable(spark, path)
 
     def overwrite_periods(self, facts: DataFrame) -> int:
-        """Make ``facts`` the whole content of the periods they fall in; returns the batch number."""
+        """Make ``facts`` the whole content of their periods; returns the batch number."""
         require_schema(facts, fact_schema())
         number = self._batches.next_number()
-        # Rebalancing gathers each period into few files, yet splits a large one over many tasks.
-        by_period = facts.select(*fact_schema().names).hint("rebalance", *PERIOD)
+        by_period = gather_by(facts.select(*fact_schema().names), PERIOD)
         with folders.publishing(self._spark, self._batches.folder(number)) as draft:
-            by_period.write.partitionBy(*PERIOD).parquet(draft)
+            writer_of(by_period).partitionBy(*PERIOD).parquet(draft)
         return number
 
     def read(self, as_of: int | None = None) -> DataFrame:

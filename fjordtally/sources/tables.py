@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,10 +77,16 @@ def load_releases(
     return {release: load(spark, data_dir, name, verify) for release, name in ROW_TABLES.items()}
 
 
+def writer_of(frame: DataFrame) -> DataFrameWriter:
+    """A writer that builds no Parquet dictionaries for measures, whose values seldom repeat."""
+    measures = (field.name for field in frame.schema if field.dataType == T.DoubleType())
+    return frame.write.options(**{f"parquet.enable.dictionary#{name}": False for name in measures})
+
+
 def write_table(frame: DataFrame, path: str) -> int:
     """Write a new Parquet folder and return its row count, taken during the write."""
     written = Observation()
-    frame.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    writer_of(frame.observe(written, F.count("*").alias("n_rows"))).parquet(path)
     return written.get["n_rows"]
 
 
@@ -103,12 +109,12 @@ def clustered(facts: DataFrame) -> DataFrame:
 def publish_table(frame: DataFrame, output: str) -> DataFrame:
     """Write a table that appears all at once, and return it as stored."""
     with folders.publishing(frame.sparkSession, output) as draft:
-        frame.write.parquet(draft)
+        writer_of(frame).parquet(draft)
     return read_table(frame.sparkSession, output, frame.schema)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Save a large intermediate result in columnar form, so later steps read only their columns."""
     path = folders.work_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    writer_of(frame).parquet(path)
     return read_table(frame.sparkSession, path, frame.schema)

@@ -181,7 +181,8 @@ def _typed_cell(place: int, kind: T.DataType) -> str:
     if kind == T.TimestampType():
         day = f"({number} + IF(counts_from_1904, {_DAY_1904}, 0))"
         millis = f"floor({day} * {_MILLIS_PER_DAY} + 0.5) - {_DAY_1970 * _MILLIS_PER_DAY}"
-        return f"IF({day} >= {_DAY_0001} AND {day} < {_DAY_10000}, timestamp_millis({millis}), NULL)"
+        in_calendar = f"{day} >= {_DAY_0001} AND {day} < {_DAY_10000}"
+        return f"IF({in_calendar}, timestamp_millis({millis}), NULL)"
     return number
 
 
@@ -215,5 +216,5 @@ def data_rows(reports: DataFrame) -> DataFrame:
 
 
 def unreadable_files(reports: DataFrame) -> DataFrame:
-    """The ``file_path`` and ``read_error`` of the files that :func:`read_reports` could not open."""
+    """The ``file_path`` and ``read_error`` of files that :func:`read_reports` could not open."""
     return reports.where("read_error IS NOT NULL").select("file_path", "read_error")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fjordtally.sources import folders
-from fjordtally.sources.tables import read_table
+from fjordtally.sources.tables import read_table, writer_of
 
 _ROWS_PER_CUT = 50_000
 # By default a file stream passes over files that are a week older than the newest it has seen.
@@ -47,5 +47,5 @@ def _cut_into_files(table: DataFrame, at_least: int) -> str:
     """A copy in more files, since a stream's batches are made of whole files."""
     path = folders.work_path(table.sparkSession, "backfill")
     rows_per_file = min(math.ceil(table.count() / at_least), _ROWS_PER_CUT)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    writer_of(table).option("maxRecordsPerFile", rows_per_file).parquet(path)
     return path

@@ -115,12 +115,9 @@ def _report_rows(rng: random.Random, labels: dict, first_id: int) -> list[dict]:
 
 def _listing(rng: random.Random) -> list[dict]:
     """Leaves some files with rows unlisted, and lists some without any."""
+    times = [at + timedelta(hours=late) for at in (EARLIER, RUN_TIME, LATER) for late in (0, 21)]
     return [
-        listed_file(
-            file_id,
-            f"levering {file_id // 2}",
-            received_at=rng.choice([EARLIER, RUN_TIME, LATER]) + timedelta(hours=rng.choice([0, 21])),
-        )
+        listed_file(file_id, f"levering {file_id // 2}", received_at=rng.choice(times))
         for file_id in [*range(1, 30), *range(101, 130)]
         if file_id % 100 not in (9, 12)
     ]
@@ -135,7 +132,7 @@ def csv_line(**changes) -> str:
 
 def _csv_lines() -> list[dict]:
     amounts = ["+.5", "5.", "-1E-3", "1e999", "NaN", "Infinity", "n/a", "12,5", " 1", "1d", "0x1p3"]
-    times = ["2025-02-30 10:00:00.000", "2025-02-19 02:34:52", "2025-03-30 02:30:00.000", "45706.88"]
+    times = ["2025-02-30 10:00:00.000", "2025-02-19 02:34:52", "2025-03-30 02:30:00.000", "45706"]
     texts = [
         csv_line(),
         csv_line(),
@@ -251,7 +248,7 @@ def _domains() -> list[dict]:
     """Adds a label that needs quoting and shares its rank, and a release that is not known."""
     more = [(Release.CURRENT.value, 1, QUOTED_LABEL), ("20260101", 0, "Herøy")]
     return domain_rows() + [
-        {"release_id": release, "column_name": "municipality_name", "label_rank": rank, "label": label}
+        dict(release_id=release, column_name="municipality_name", label_rank=rank, label=label)
         for release, rank, label in more
     ]
 

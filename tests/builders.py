@@ -158,7 +158,8 @@ def package(sheet_data: str, shared: str = "", book_options: str = "") -> bytes:
         "</Relationships>",
         "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>"
         '<row r="2"><c r="A2"><v>1999</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>"
+        f"{sheet_data}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
     }
     buffer = io.BytesIO()

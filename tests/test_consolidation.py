@@ -50,7 +50,8 @@ def test_missing_input_and_wrong_release_of_a_table_are_refused(spark, tmp_path)
 
 
 def test_one_bad_row_stops_its_own_delivery_only(spark, either_size, domains, output):
-    rows = reports(spark, *(report(file_id=n) for n in (1, 2, 3, 3, 9)), report(file_id=2, phase=""))
+    valid = [report(file_id=file_id) for file_id in (1, 2, 3, 3, 9)]
+    rows = reports(spark, *valid, report(file_id=2, phase=""))
     folders = {1: "spring", 2: "spring", 3: "autumn", 4: "autumn"}
     files = table(spark, "report_files", [listed_file(*entry) for entry in folders.items()])
     load = consolidate_deliveries(rows, files, domains, CURRENT, output)
@@ -85,6 +86,7 @@ def test_column_whose_type_differs_between_releases_is_refused(spark, domains, o
 
 def test_rejected_csv_lines_are_kept_with_their_reason(spark, domains, output):
     # The corrupt lines are made up for the test.
+    impossible = "impossible year, number or time"
     reasons = {
         "": "wrong number of fields",
         csv_line() + ",": "wrong number of fields",
@@ -93,10 +95,10 @@ def test_rejected_csv_lines_are_kept_with_their_reason(spark, domains, output):
         csv_line(sum_co="12,5"): "wrong type: sum_co",
         csv_line(sum_bc="NaN"): "wrong type: sum_bc",
         csv_line(timestamp_utc_generated="2025-02-19"): "wrong type: timestamp_utc_generated",
-        csv_line(year=70000): "impossible year, number or time",
-        csv_line(sum_co="-1e999"): "impossible year, number or time",
-        csv_line(timestamp_utc_generated="2025-02-19 24:00:00.000"): "impossible year, number or time",
-        csv_line(timestamp_utc_generated="2025-02-19 23:59:60.000"): "impossible year, number or time",
+        csv_line(year=70000): impossible,
+        csv_line(sum_co="-1e999"): impossible,
+        csv_line(timestamp_utc_generated="2025-02-19 24:00:00.000"): impossible,
+        csv_line(timestamp_utc_generated="2025-02-19 23:59:60.000"): impossible,
         csv_line(phase=" Cruise"): "invalid value: phase",
     }
     lines = spark.createDataFrame([(text,) for text in reasons], "line_text string")
@@ -111,7 +113,7 @@ def test_csv_files_are_found_at_any_depth_and_read_exactly(spark, domains, tmp_p
     line = csv_line(gt_group="gt1, 0-399", sum_co="-1.5E-3", sum_bc=None, phase=None)
     quoted = '"2023"' + line.removeprefix("2023").replace(",,", ',"",')
     header = ",".join(report_schema().names)
-    path.write_text(f"﻿{header}\r\n{line}\r\n{quoted}\r\n", encoding="utf-8", newline="")
+    path.write_text(f"\ufeff{header}\r\n{line}\r\n{quoted}\r\n", encoding="utf-8", newline="")
     load = consolidate_csv(scan_csv_folder(spark, tmp_path / "delivery"), domains, CURRENT, output)
     assert (load.n_published, load.n_quarantined) == (2, 0)
     (row,) = records(load.facts.distinct())

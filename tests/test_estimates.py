@@ -28,7 +28,8 @@ def edit_distance(one: str, other: str) -> int:
 
 def test_distinct_cells_are_within_five_percent(spark, model_dir):
     facts = stored_rows(model_dir, "emission_facts")
-    groups = {("year", *key): own for key, own in grouped(facts, "municipality_name", "year").items()}
+    yearly = grouped(facts, "municipality_name", "year")
+    groups = {("year", *key): own for key, own in yearly.items()}
     groups |= {("all", *key, None): own for key, own in grouped(facts, "municipality_name").items()}
     result = models.approx_distinct_cells(spark, model_dir).collect()
     assert Counter(row[:3] for row in result) == Counter(list(groups))

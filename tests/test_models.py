@@ -42,8 +42,8 @@ def test_fuel_rate_minimises_the_loss_over_all_rows(spark, model_dir):
         (*key, len(own)): best_rate([1e6 * row["sum_fuel"] / row["sum_kwh"] for row in own])
         for key, own in grouped(rows, "vessel_type", "gt_group").items()
     }
-    found = {row[:3]: row.grams_per_kwh for row in models.robust_fuel_rates(spark, model_dir).collect()}
-    assert found == pytest.approx(expected, rel=1e-7)
+    result = models.robust_fuel_rates(spark, model_dir).collect()
+    assert {row[:3]: row.grams_per_kwh for row in result} == pytest.approx(expected, rel=1e-7)
 
 
 def test_fuel_rate_of_equal_rates_and_of_two_distant_camps(spark):
@@ -59,15 +59,30 @@ def test_fuel_rate_of_equal_rates_and_of_two_distant_camps(spark):
     assert found == pytest.approx(expected, rel=1e-8)
 
 
-def test_forecast_beats_last_year_and_zero_on_the_held_out_year(spark, large_sample_dir):
+def forecast_errors(spark, data_dir: str) -> dict[str, float]:
+    """The absolute error in the held-out year of the model and of two naive forecasts."""
     energy = defaultdict(float)
-    for row in stored_rows(large_sample_dir, "emission_facts"):
+    for row in stored_rows(data_dir, "emission_facts"):
         energy[row["municipality_name"], row["month"], row["year"]] += row["sum_kwh"] or 0
-    result = models.forecast_monthly_energy(spark, large_sample_dir).collect()
-    assert [row.actual_kwh for row in result] == pytest.approx([energy[*r[:2], 2024] for r in result])
-    error = sum(abs(row.forecast_kwh - row.actual_kwh) for row in result)
-    assert error < sum(abs(energy[*row[:2], 2023] - row.actual_kwh) for row in result)
-    assert error < sum(abs(row.actual_kwh) for row in result)
+    result = models.forecast_monthly_energy(spark, data_dir).collect()
+    actual = np.array([energy[*row[:2], 2024] for row in result])
+    assert [row.actual_kwh for row in result] == pytest.approx(actual)
+    forecasts = {
+        "model": [row.forecast_kwh for row in result],
+        "last year": [energy[*row[:2], 2023] for row in result],
+        "zero": 0,
+    }
+    return {name: np.abs(actual - forecast).sum() for name, forecast in forecasts.items()}
+
+
+def test_forecast_beats_last_year_even_on_sparse_data(spark, sample_dir):
+    errors = forecast_errors(spark, sample_dir)
+    assert errors["model"] < errors["last year"]
+
+
+def test_forecast_also_beats_zero_on_more_data(spark, large_sample_dir):
+    errors = forecast_errors(spark, large_sample_dir)
+    assert errors["model"] < min(errors["last year"], errors["zero"])
 
 
 def test_forecast_covers_every_trained_place_and_ignores_the_future(spark, data_dir):
@@ -77,7 +92,8 @@ def test_forecast_covers_every_trained_place_and_ignores_the_future(spark, data_
         {row[:2]: row.forecast_kwh for row in forecast_energy(rows, 2024).collect()}
         for rows in (stored, stored.where("year < 2024"))
     )
-    assert set(with_future) == {(*row, m) for row in trained.dropna().collect() for m in range(1, 13)}
+    places = trained.dropna().collect()
+    assert set(with_future) == {(*place, month) for place in places for month in range(1, 13)}
     assert all(0 <= forecast < np.inf for forecast in with_future.values())
     assert with_future == pytest.approx(without, rel=1e-9)
 
@@ -86,9 +102,8 @@ def test_tonnage_is_predicted_far_better_than_by_the_commonest_group(spark, samp
     entries = grouped(stored_rows(sample_dir, "label_domains"), "release_id", "column_name")
     known = {entry["label"] for entry in entries[Release.CURRENT, "gt_group"]} - {"Unknown"}
     stored = stored_rows(sample_dir, "report_rows")
-    trained = Counter(
-        row["gt_group"] for row in stored if row["gt_group"] in known and (row["year"] or 9999) < 2024
-    )
+    early = [row for row in stored if row["year"] is not None and row["year"] < 2024]
+    trained = Counter(row["gt_group"] for row in early if row["gt_group"] in known)
     domains = LabelDomains.load(spark, sample_dir)
     result = predict_tonnage(load(spark, sample_dir, "report_rows"), domains, train_before=2024)
     rows = result.rows.collect()
@@ -102,8 +117,7 @@ def test_tonnage_is_predicted_far_better_than_by_the_commonest_group(spark, samp
 
 
 def test_tonnage_copes_with_empty_rows_and_with_no_training(spark, domains):
-    blank = {"file_id": 1}
-    rows = reports(spark, {**blank, "year": 2020, "gt_group": "gt1, 0-399"}, blank, report(phase="?"))
+    rows = reports(spark, {"year": 2020, "gt_group": "gt1, 0-399"}, {}, report(phase="?"))
     for year, predictions in [(2024, ["gt1, 0-399"] * 2), (2000, [None] * 3)]:
         result = predict_tonnage(rows, domains, train_before=year).rows.collect()
         assert [row.predicted_group for row in result] == predictions
@@ -118,9 +132,10 @@ def test_warming_factors_report_the_share_that_they_explain(spark, model_dir):
     versions = grouped(positive(stored_rows(model_dir, "emission_facts"), *GASES), "version")
     versions.pop((None,), None)
     result = models.implied_warming_factors(spark, model_dir).collect()
-    assert {row[:1]: row.n_rows for row in result} == {key: len(own) for key, own in versions.items()}
+    assert sorted(row[:1] for row in result) == sorted(versions)
     for row in result:
         own = versions[row[:1]]
+        assert row.n_rows == len(own)
         assert row.explained_share == explained_share(own, row.ch4_factor, row.n2o_factor)
         usual = max(explained_share(own, *pair) for pair in [(25, 298), (28, 265), (29.8, 273)])
         assert usual < 0.99 or row.explained_share >= 0.98

@@ -13,7 +13,7 @@ from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.lookup import Lookup, join_lookup
 from fjordtally.operators.median import exact_median
 from fjordtally.operators.ranking import number_rows, running_total
-from fjordtally.operators.skew import hot_key_test
+from fjordtally.operators.skew import gather_by, hot_key_test
 from fjordtally.session import session_settings
 from fjordtally.settings import BROADCAST_BYTES
 
@@ -81,6 +81,20 @@ def test_group_aggregates_leave_a_hot_group_spread_over_tasks(lopsided):
     assert largest_share_of_hot_key(sized.where("size IN (1, 20000)")) < 0.4
 
 
+def test_gathering_slices_a_hot_key_and_keeps_the_others_whole(spark, lopsided):
+    rows = lopsided.withColumn("key", F.col("key") % 99)
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        placed = gather_by(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    tasks_per_key = Counter(key for key, _ in {(row.key, row.task) for row in placed})
+    assert len(placed) == 60_000
+    assert tasks_per_key.pop(0) >= 4
+    assert set(tasks_per_key.values()) == {1}
+
+
 def test_group_aggregates_reach_every_row(rows, either_size):
     result = with_group_aggregates(rows, ["key"], {"size": F.count("*"), "last": F.max("id")})
     groups = by_key()

@@ -43,7 +43,8 @@ def test_facts_are_scanned_once_and_reduced_before_their_only_shuffle(spark, sam
 
 
 def test_variable_reads_only_its_own_columns(spark, sample_dir):
-    (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(variables.fuel_sum_tonn(spark, sample_dir)))
+    plan = plan_of(variables.fuel_sum_tonn(spark, sample_dir))
+    (read,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read)) == {*TOTAL_KEYS, "sum_fuel"}
 
 

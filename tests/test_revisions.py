@@ -99,7 +99,8 @@ def test_totals_do_not_depend_on_batching_and_take_no_file_twice(spark, domains,
 
 
 def test_stopped_load_shows_nothing_unfinished_and_resumes(spark, domains, output):
-    rows = reports(spark, *(report(file_id=n) for n in (1, 2, 2, 3, 9)), report(file_id=3, phase=""))
+    valid = [report(file_id=file_id) for file_id in (1, 2, 2, 3, 9)]
+    rows = reports(spark, *valid, report(file_id=3, phase=""))
     files = table(spark, "report_files", map(listed_file, (1, 2, 3, 4)))
     load = ResumableLoad(spark, output)
     assert load.run(rows, files.where("file_id = 1"), domains) == 1

@@ -132,7 +132,8 @@ def test_any_text_survives_quoting(spark):
 
 
 def test_row_hash_tells_where_a_null_is(spark):
-    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", ""), ("", "x")], "a string, b string")
+    pairs = [("x", None), (None, "x"), ("x", ""), ("", "x")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
     assert rows.select(row_hash(["a", "b"])).distinct().count() == 4
 
 

@@ -142,5 +142,6 @@ def test_drop_folder_loads_a_resent_workbook_once_and_survives_junk(spark, tmp_p
     live = WorkbookIntake(spark, output)
     for files in [{"a.xlsx": content, "~$a.xlsx": b"lock"}, {"ny/b.xlsx": content, "c.txt": b"x"}]:
         live.start(watch_folder(spark, write_files(tmp_path / "drop", files))).awaitTermination()
-    assert sorted(live.read().drop("file_path").collect()) == [(1, False, None, None), (2, True, 2, 3)]
+    deliveries = live.read().drop("file_path").collect()
+    assert sorted(deliveries) == [(1, False, None, None), (2, True, 2, 3)]
     assert live.rows().count() == 2
