@@ -17,7 +17,7 @@ from fjordtally.operators.validation import check_labels, check_rows, failed_col
 from fjordtally.schema import ELECTRIC_MEASURES, Release, report_schema
 from fjordtally.session import checkpoint
 
-_FINGERPRINT_SEEDS = (1, 2, 3)
+_FINGERPRINT_SEEDS = (1, 2)
 
 
 def rejected_rows(rows_by_release: Mapping[str, DataFrame], domains: LabelDomains) -> DataFrame:
@@ -107,19 +107,22 @@ def profile_measures(facts: DataFrame) -> DataFrame:
 def repeated_files(rows: DataFrame) -> DataFrame:
     """Files that hold the same rows, in any order, as a file with a smaller id.
 
-    A file is known by its row count and the exact sums of three differently seeded 64-bit hashes
+    A file is known by its row count and the exact sums of two differently seeded 64-bit hashes
     of its rows. Sums ignore order but not repeats and are formed before the shuffle, so no two
     files are ever compared row by row, and a chance match is far rarer than a hardware fault.
     """
     columns = [name for name in report_schema().names if name in rows.columns]
     hashes = {f"hash_{seed}": row_hash(columns, seed) for seed in _FINGERPRINT_SEEDS}
-    fingerprint = ["n_rows", *hashes]
+    # Summed in signed 32-bit halves, the hashes of even the longest file cannot overflow.
+    halves = [f"shiftright(shiftleft({name}, {bits}), 32)" for name in hashes for bits in (0, 32)]
+    sums = {f"half_{place}": F.expr(f"sum({half})") for place, half in enumerate(halves)}
+    fingerprint = ["n_rows", *sums]
     files = checkpoint(
         rows.withColumns(hashes)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.expr(f"sum(CAST({name} AS DECIMAL(28, 0)))").alias(name) for name in hashes),
+            *(value.alias(name) for name, value in sums.items()),
             total("sum_co2e").alias("sum_co2e"),
         )
     )

@@ -27,6 +27,8 @@ from fjordtally.sources.workbooks import scan_folder
 from fjordtally.streaming.workbooks import WorkbookIntake, watch_folder
 
 _ROWS_SHOWN = 50
+# Spark's own 1 GB is too little for several large workbooks at once.
+_LOCAL_MEMORY = "8g"
 
 
 def _checked_table(spark: SparkSession, path: str, declared) -> DataFrame:
@@ -122,6 +124,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fjordtally", description=__doc__)
+    parser.add_argument(
+        "--memory",
+        default=_LOCAL_MEMORY,
+        help="Spark's heap on this machine (default: %(default)s); spark-submit sets its own",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run, *shared: argparse.ArgumentParser, **more):
@@ -181,7 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fjordtally").setLevel(logging.INFO)
     try:
-        options.run(build_session(), options)
+        options.run(build_session({"spark.driver.memory": options.memory}), options)
     except (FileNotFoundError, FileExistsError, ValueError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 AMBIGUOUS_NAME = "Herøy"
 
 _NUMBER_SUFFIX = r" \(([0-9]{4})\)\z"
+_ASCII_SPELLINGS = {"æ": "ae", "ø": "oe", "å": "aa"}
 
 
 def municipality_number(label: Column | str) -> Column:
@@ -31,6 +32,9 @@ def file_stem(name: Column) -> Column:
 
     The hash separates names that differ only in case, accents, punctuation or length.
     """
-    plain = F.regexp_replace(F.translate(F.lower(name), "æøå", "aoa"), "[^a-z0-9]+", "-")
-    stem = F.concat(F.left(plain, F.lit(48)), F.lit("-"), F.lower(F.hex(F.xxhash64(name))))
+    plain = F.lower(name)
+    for letter, spelling in _ASCII_SPELLINGS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(spelling))
+    plain = F.left(F.regexp_replace(plain, "[^a-z0-9]+", "-"), F.lit(48))
+    stem = F.concat(plain, F.lit("-"), F.lower(F.hex(F.xxhash64(name))))
     return F.coalesce(stem, F.lit("unassigned"))

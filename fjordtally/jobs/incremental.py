@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from fjordtally.functions.measures import total, totals
 from fjordtally.jobs.deliveries import file_verdicts
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.lookup import Lookup
+from fjordtally.operators.lookup import Lookup, join_lookup
 from fjordtally.operators.validation import accepted, check_rows, normalise, rejected
 from fjordtally.schema import CLIMATE_MEASURES, TOTAL_KEYS, Release, struct_of
-from fjordtally.session import small_table
+from fjordtally.session import checkpoint_measured, small_table
 from fjordtally.sources.batches import BatchTable
 from fjordtally.sources.tables import clustered
 
@@ -120,12 +120,21 @@ class StoredTotals:
         self, rows: DataFrame, domains: LabelDomains, release: str = Release.CURRENT
     ) -> int:
         """Add the valid rows of files not applied before; returns the number of those files."""
-        new_files = Lookup(
-            rows.groupBy("file_id").count().join(self.applied_files(), "file_id", "left_anti")
+        applied = self.applied_files().withColumn("applied", F.lit(True))
+        offered, counts = checkpoint_measured(
+            rows.select("file_id").distinct().join(applied, "file_id", "left"),
+            new=F.count_if(F.isnull("applied")),
+            applied=F.count("applied"),
         )
-        if not new_files.n_rows:
+        if not counts["new"]:
             return 0
-        checked = check_rows(new_files.join(rows, ["file_id"], "left_semi"), domains, release)
+        new_files = offered.where("applied IS NULL").select("file_id")
+        # The shorter of the two lists is the likelier to be broadcast, which spares a shuffle.
+        if counts["applied"] > counts["new"]:
+            rows = join_lookup(rows, new_files, ["file_id"], "left_semi")
+        elif counts["applied"]:
+            rows = join_lookup(rows, offered.where("applied"), ["file_id"], "left_anti")
+        checked = check_rows(rows, domains, release)
         increments = accepted(checked).select(
             *TOTAL_KEYS, *CLIMATE_MEASURES, F.lit("inserted").alias("change_kind")
         )
@@ -142,7 +151,7 @@ class StoredTotals:
         self._batches.publish(
             self._batches.next_number(),
             totals=merged,
-            files=new_files.frame.select("file_id"),
+            files=new_files,
             quarantine=rejected(checked),
         )
-        return new_files.n_rows
+        return counts["new"]

@@ -11,9 +11,10 @@ from fjordtally.jobs.extracts import municipality_facts
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.variables import STANDARD_VARIABLES, Variable, VariableTables
 from fjordtally.schema import Release
+from fjordtally.session import spread
 from fjordtally.sources import folders
 from fjordtally.sources.workbook_sink import (
-    Sheets,
+    SheetSource,
     check_sheet_names,
     publish_workbook,
     publish_workbooks,
@@ -57,7 +58,7 @@ def export_workbooks(
     publish_workbooks(sheets, output, split_by="municipality_name")
 
 
-def _sheets(facts, variables, domains, release, value_column) -> Sheets:
+def _sheets(facts, variables, domains, release, value_column) -> list[SheetSource]:
     check_sheet_names([variable.sheet_name for variable in variables])
     tables = VariableTables(
         facts, variables, release=release, value_column=value_column, domains=domains
@@ -65,7 +66,7 @@ def _sheets(facts, variables, domains, release, value_column) -> Sheets:
     sheets = []
     for variable in variables:
         try:
-            sheets.append((variable.sheet_name, tables.table(variable)))
+            sheets.append(SheetSource(variable.sheet_name, *tables.source(variable)))
         except Exception as error:
             raise VariableFailed(variable.name) from error
     return sheets
@@ -77,7 +78,7 @@ def _exported_cells(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.load(str(path), format="binaryFile")
     files = found.selectExpr("path AS file_path", "content AS file_bytes")
     opened = F.assert_true(F.isnull("read_error"), F.concat_ws(": ", "file_path", "read_error"))
-    return sheet_cells(files, all_sheets=True).where(opened.isNull())
+    return sheet_cells(spread(files), all_sheets=True).where(opened.isNull())
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:

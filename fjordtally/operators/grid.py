@@ -1,6 +1,6 @@
 """Gap filling for time series."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from fjordtally.session import checkpoint_measured
 
 
-def fill_steps(
-    series: DataFrame, key: str, step: str, steps: Sequence[int], fill: Mapping[str, float]
-) -> DataFrame:
-    """Give every non-null ``key`` a row at each of ``steps``, with ``fill`` where it had none."""
-    calendar = F.expr(f"CAST(array({', '.join(map(str, sorted(steps)))}) AS ARRAY<INT>)")
-    slots = series.select(key).distinct().withColumn(step, F.explode(calendar))
-    return slots.join(series, [key, step], "left").fillna(dict(fill))
-
-
 def fill_gaps(series: DataFrame, key: str, step: str, fill: Mapping[str, float]) -> DataFrame:
-    """Extend every series to all the steps that any series has.
+    """Give every non-null ``key`` a row at each step that any has, with ``fill`` where it had none.
 
     ``step`` numbers years or months, so the calendar bounds its distinct values.
     """
     saved, seen = checkpoint_measured(series, steps=F.collect_set(step))
-    return fill_steps(saved, key, step, seen["steps"], fill)
+    calendar = F.expr(f"CAST(array({', '.join(map(str, sorted(seen['steps'])))}) AS ARRAY<INT>)")
+    slots = saved.select(key).distinct().withColumn(step, F.explode(calendar))
+    return slots.join(saved, [key, step], "left").fillna(dict(fill))

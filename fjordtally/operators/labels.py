@@ -98,7 +98,7 @@ class LabelDomains:
         terms = ["0"]
         for column, bit in bits.items():
             labels = [entry.label for entry in self._inlined.get((release, column), ())]
-            terms.append(f"IF({column} IS NULL OR {_is_among(column, labels)}, 0, {bit})")
+            terms.append(f"IF(NOT {_is_among(column, labels)}, {bit}, 0)")
         return F.expr(" | ".join(terms))
 
     def _flag_by_joins(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.errors import SchemaMismatch
-from fjordtally.functions.measures import total
+from fjordtally.functions.measures import total, totals
 from fjordtally.functions.quoting import quoted_name, quoted_text
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.schema import TOTAL_KEYS, FactColumns, Release
@@ -224,36 +224,46 @@ class VariableTables:
             variable.name: variable.value_name(value_column) for variable in register(variables)
         }
         self._domains = domains
+        self._by_keys: dict[tuple[str, ...], DataFrame] = {}
         sums = [variable for variable in variables if isinstance(variable, SumVariable)]
         self._keys = keys_of(sums)
         for variable in sums:
             if missing := sorted({*variable.keys, variable.measure}.difference(facts.columns)):
                 raise SchemaMismatch(f"Variable {variable.name!r} lacks {', '.join(missing)}.")
         if sums:
-            totals = _shared_totals(facts, sums)
-            self._totals, size = checkpoint_measured(
-                self._sorted(totals, ["key_set", *self._keys]), n_rows=F.count("*")
-            )
+            shared = self._sorted(_shared_totals(facts, sums), ["key_set", *self._keys])
+            self._totals, size = checkpoint_measured(shared, n_rows=F.count("*"))
             self._files_per_table = size["n_rows"] // _TOTALS_PER_FILE + 1
 
     def _sorted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return self._domains.sort(rows, keys, self._release) if self._domains else rows
 
-    def table(self, variable: Variable) -> DataFrame:
-        """A variable's own keys and its one value column."""
-        value_name = self._value_names[variable.name]
-        if not isinstance(variable, SumVariable):
-            return variable.compute(self._facts, value_name, self._release)
+    def _totals_by(self, variable: SumVariable) -> DataFrame:
         rows = self._totals.where(f"key_set = {_key_set_id(variable, self._keys)}")
         if not variable.keys:
             # A grand total has its one row even if there are no facts.
-            return variable.compute(rows, value_name)
-        if list(variable.keys) != [key for key in self._keys if key in variable.keys]:
-            rows = self._sorted(rows, variable.keys)
-        columns = map(quoted_name, [*variable.keys, variable.measure])
-        return rows.selectExpr(*columns).toDF(*variable.keys, value_name)
-
-    def for_storage(self, variable: Variable) -> DataFrame:
-        """The same table; that of a sum in no more partitions than its measured size calls for."""
-        table = self.table(variable)
-        return table.coalesce(self._files_per_table) if isinstance(variable, SumVariable) else table
+            return rows.agg(*totals(rows.drop("key_set", *self._keys).columns))
+        in_shared_order = list(variable.keys) == [key for key in self._keys if key in variable.keys]
+        return rows if in_shared_order else self._sorted(rows, variable.keys)
+
+    def source(self, variable: Variable) -> tuple[DataFrame, dict[str, str]]:
+        """A frame with a variable's rows, and which of its columns goes under each heading.
+
+        Sums with the same keys get the very same frame, so that a writer can read it just once.
+        """
+        value_name = self._value_names[variable.name]
+        if not isinstance(variable, SumVariable):
+            rows = variable.compute(self._facts, value_name, self._release)
+            return rows, {column: column for column in rows.columns}
+        keys = tuple(variable.keys)
+        if keys not in self._by_keys:
+            self._by_keys[keys] = self._totals_by(variable)
+        return self._by_keys[keys], {key: key for key in keys} | {value_name: variable.measure}
+
+    def table(self, variable: Variable) -> DataFrame:
+        """A variable's own columns; for a sum, in no more partitions than its size calls for."""
+        rows, columns = self.source(variable)
+        if not isinstance(variable, SumVariable):
+            return rows
+        own = rows.selectExpr(*map(quoted_name, columns.values())).toDF(*columns)
+        return own.coalesce(self._files_per_table)

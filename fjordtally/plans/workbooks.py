@@ -1,4 +1,8 @@
-"""Queries over delivery folders of workbooks, as archived in the ``workbooks`` table."""
+"""Queries over delivery folders of workbooks, as archived in the ``workbooks`` table.
+
+For a folder on disk, :func:`~fjordtally.sources.workbooks.scan_folder` gives the same frame of
+files, and :func:`~fjordtally.jobs.deliveries.consolidate_folder` is the whole load.
+"""
 
 import logging
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fjordtally.analysis import workbooks as analysis
 from fjordtally.jobs import deliveries
 from fjordtally.operators.labels import LabelDomains
+from fjordtally.session import spread
 from fjordtally.sources.folders import work_path
 from fjordtally.sources.tables import stage, write_table
 from fjordtally.sources.workbooks import archived_files, data_rows, read_reports, unreadable_files
@@ -14,9 +19,13 @@ from fjordtally.sources.workbooks import archived_files, data_rows, read_reports
 log = logging.getLogger(__name__)
 
 
+def _to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(archived_files(spark, data_dir))
+
+
 def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of every delivery folder whose workbooks all pass and share one header."""
-    files, domains = archived_files(spark, data_dir), LabelDomains.load(spark, data_dir)
+    files, domains = _to_decode(spark, data_dir), LabelDomains.load(spark, data_dir)
     return deliveries.consolidate_workbooks(files, domains, work_path(spark, "consolidated")).facts
 
 
@@ -35,7 +44,7 @@ DISCOVER_REPORT_FILES_SQL = """
 
 def read_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed but unchecked rows of all workbooks; unreadable files are listed and logged."""
-    files = archived_files(spark, data_dir).select("file_path", "file_bytes")
+    files = _to_decode(spark, data_dir).select("file_path", "file_bytes")
     reports = stage(read_reports(files), "decoded-workbooks")
     listing = work_path(spark, "unreadable-files")
     if n_unreadable := write_table(unreadable_files(reports), listing):
@@ -45,11 +54,11 @@ def read_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each workbook, the first check at which it would stop a consolidation."""
-    files, domains = archived_files(spark, data_dir), LabelDomains.load(spark, data_dir)
+    files, domains = _to_decode(spark, data_dir), LabelDomains.load(spark, data_dir)
     verdicts = analysis.audit(analysis.check_workbooks(files, domains))
     return verdicts.select("file_path", "status", "n_rows")
 
 
 def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each workbook's header differs from its release's, and whether it fits its folder."""
-    return analysis.header_drift(archived_files(spark, data_dir))
+    return analysis.header_drift(_to_decode(spark, data_dir))

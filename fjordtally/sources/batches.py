@@ -14,6 +14,7 @@ from fjordtally.session import small_table
 from fjordtally.sources import folders
 from fjordtally.sources.tables import write_parts
 
+# The fewest batches between two snapshots of a part.
 SNAPSHOT_INTERVAL = 16
 
 
@@ -46,6 +47,9 @@ class BatchTable:
     def read(self, part: str, schema: StructType | None = None, since: int = 0) -> DataFrame:
         """One part of all batches from ``since`` on. With a schema, the table may be empty."""
         paths = [f"{self.folder(number)}/{part}" for number in self.numbers() if number >= since]
+        return self.read_folders(paths, schema)
+
+    def read_folders(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         if paths:
             return self.spark.read.load(paths, format="parquet", schema=schema)
         if schema is None:
@@ -54,27 +58,40 @@ class BatchTable:
 
 
 class MergedPart:
-    """A part whose batches hold only changes, which ``merge`` reduces to the current rows.
+    """A part that is upserted into: batches hold changes, which ``merge`` reduces to current rows.
 
-    A batch thus costs what it changes, not the size of the table. Every ``SNAPSHOT_INTERVAL``-th
-    batch stores the merged whole, which bounds what a reader has to merge.
+    A batch thus costs what it changes, not the size of the table. Once the changes have outgrown
+    the last snapshot, a batch stores the merged whole as a new one. Readers then never merge much
+    more than twice the table, and rewriting never costs much more than the changes themselves.
     """
 
     def __init__(self, table: BatchTable, name: str, merge: Callable[[DataFrame], DataFrame]):
         self.table = table
-        self.name = name
-        self.merge = merge
+        self._changes = name
+        self._snapshot = f"{name}_snapshot"
+        self._merge = merge
+
+    def upsert(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
+        """The part that batch ``number`` has to publish for these changes to take effect."""
+        if number and number % SNAPSHOT_INTERVAL == 0:
+            base, *since = (folders.count_bytes(self.table.spark, path) for path in self._live())
+            if sum(since) >= base:
+                whole = changes.unionByName(self.unmerged(changes.schema))
+                return {self._snapshot: self._merge(whole)}
+        return {self._changes: changes}
 
     def unmerged(self, schema: StructType | None = None) -> DataFrame:
         """The last snapshot and all changes since."""
-        snapshots = (number for number in self.table.numbers() if number % SNAPSHOT_INTERVAL == 0)
-        return self.table.read(self.name, schema, since=max(snapshots, default=0))
-
-    def content(self, changes: DataFrame, number: int) -> DataFrame:
-        """What batch ``number`` has to store for this part."""
-        if number and number % SNAPSHOT_INTERVAL == 0:
-            return self.merge(changes.unionByName(self.unmerged(changes.schema)))
-        return changes
+        return self.table.read_folders(self._live(), schema)
 
     def read(self) -> DataFrame:
-        return self.merge(self.unmerged())
+        return self._merge(self.unmerged())
+
+    def _live(self) -> list[str]:
+        live = []
+        for number in reversed(self.table.numbers()):
+            snapshot = f"{self.table.folder(number)}/{self._snapshot}"
+            if folders.exists(self.table.spark, snapshot):
+                return [snapshot, *live]
+            live.insert(0, f"{self.table.folder(number)}/{self._changes}")
+        return live

@@ -18,7 +18,8 @@ _HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    """Hadoop's file system and path objects, which PySpark offers no public way to."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -63,6 +64,12 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files at any depth below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def overlooked_files(spark: SparkSession, folder: str, hidden: bool = False) -> Iterator[tuple]:
     """Path and size of each file below a folder that Spark's readers pass over without a word.
 

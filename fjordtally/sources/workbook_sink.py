@@ -7,10 +7,12 @@ sheet fails the job; it is never cut short.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pandas as pd
@@ -27,7 +29,21 @@ from fjordtally.sources.xlsx import Layout, write_workbook
 _VALID_SHEET_NAME = re.compile(r"(?!')[^\[\]:*?/\\\x00-\x1f]{1,31}(?<!')")
 _TASKS_PER_CORE = 3
 
-Sheets = Sequence[tuple[str, DataFrame]]
+
+class SheetSource(NamedTuple):
+    """A sheet's name, its rows in order, and which of their columns goes under each heading."""
+
+    name: str
+    rows: DataFrame
+    columns: Mapping[str, str]
+
+    def layout(self) -> Layout:
+        types = [self.rows.schema[column].dataType for column in self.columns.values()]
+        numeric = [isinstance(kind, T.NumericType) for kind in types]
+        return Layout(self.name, list(self.columns), numeric)
+
+
+Sheets = Sequence[SheetSource]
 
 
 def check_sheet_names(names: Sequence[str]) -> None:
@@ -40,17 +56,17 @@ def check_sheet_names(names: Sequence[str]) -> None:
 
 
 def publish_workbook(sheets: Sheets, output: str) -> None:
-    """Write named tables, each in its own row order, as the new workbook file ``output``."""
-    spark = sheets[0][1].sparkSession
+    """Write sheets as the new workbook file ``output``."""
+    spark = sheets[0].rows.sparkSession
     # A row past the last sheet makes sure that the file is written even if all tables are empty.
-    end_mark = spark.range(1).selectExpr("NULL", str(len(sheets)), "id", "NULL")
+    end_mark = spark.range(1, numPartitions=1).selectExpr("NULL", "id", str(len(sheets)), "NULL")
     with folders.publishing(spark, output) as draft:
         _write(_sheet_rows(sheets).union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
 
 
 def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
     """Write the new folder ``output``, with a workbook per value of the column ``split_by``."""
-    spark = sheets[0][1].sparkSession
+    spark = sheets[0].rows.sparkSession
     file_name = F.concat(F.lit("/"), file_stem(F.col("workbook")), F.lit(WORKBOOK_SUFFIX))
     n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     with folders.publishing(spark, output) as draft:
@@ -59,29 +75,34 @@ def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
 
 
 def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
-    """All tables in one frame of ``workbook, sheet, place, cells``."""
-    check_sheet_names([name for name, _ in sheets])
+    """All sheets in one frame of ``workbook, place, sheet, cells``, reading each source once."""
+    check_sheet_names([sheet.name for sheet in sheets])
+    by_source = defaultdict(dict)
+    for number, sheet in enumerate(sheets):
+        by_source[sheet.rows][number] = sheet.columns.values()
     frames = []
-    for number, (_, table) in enumerate(sheets):
-        plain = [f"cell_{place}" for place in range(len(table.columns))]
-        workbook = plain[table.columns.index(split_by)] if split_by else "NULL"
-        cells = ", ".join(f"CAST({column} AS STRING)" for column in plain)
+    for rows, own_sheets in by_source.items():
+        plain = {column: f"cell_{place}" for place, column in enumerate(rows.columns)}
+        texts = rows.toDF(*plain.values()).selectExpr(
+            *(f"CAST({cell} AS STRING) AS {cell}" for cell in plain.values()),
+            "monotonically_increasing_id() AS place",
+        )
+        entries = ", ".join(
+            f"{number}, array({', '.join(map(plain.get, columns))})"
+            for number, columns in own_sheets.items()
+        )
         frames.append(
-            table.toDF(*plain).selectExpr(
-                f"CAST({workbook} AS STRING) AS workbook",
-                f"{number} AS sheet",
-                "monotonically_increasing_id() AS place",
-                f"array({cells}) AS cells",
+            texts.selectExpr(
+                f"{plain[split_by] if split_by else 'NULL'} AS workbook",
+                "place",
+                f"stack({len(own_sheets)}, {entries}) AS (sheet, cells)",
             )
         )
     return reduce(DataFrame.union, frames)
 
 
 def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tasks: int) -> None:
-    layouts = [
-        Layout(name, table.columns, [isinstance(f.dataType, T.NumericType) for f in table.schema])
-        for name, table in sheets
-    ]
+    layouts = [sheet.layout() for sheet in sheets]
     # Tasks reach the files through Arrow, which knows Hadoop's s3a scheme as s3.
     address = quote(re.sub("^s3a:", "s3:", draft), safe="/:@")
 

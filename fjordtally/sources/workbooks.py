@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.schema import Release, report_schema, struct_of
-from fjordtally.session import small_table, spread
+from fjordtally.session import small_table
 from fjordtally.sources import folders
 from fjordtally.sources.tables import load
 from fjordtally.sources.xlsx import DAMAGE, Sheet, read_sheets
@@ -112,7 +112,7 @@ def sheet_cells(
                 names = repeated.schema.names + cells.schema.names
                 yield pa.RecordBatch.from_arrays(repeated.columns + cells.columns, names)
 
-    return spread(files).mapInArrow(decode, T.StructType([*carried, *_CELL_SCHEMA]))
+    return files.mapInArrow(decode, T.StructType([*carried, *_CELL_SCHEMA]))
 
 
 def _merge_small(decoded: Iterator[tuple[int, pa.RecordBatch]]) -> Iterator[tuple]:

@@ -79,7 +79,7 @@ class LiveTotals:
         every: str | None = None,
     ) -> StreamingQuery:
         def parts(changed: DataFrame, number: int) -> dict[str, DataFrame]:
-            return {"totals": self._totals.content(changed, number)}
+            return self._totals.upsert(changed, number)
 
         running = (
             accepted(check_rows(rows, domains, release))
@@ -112,7 +112,7 @@ class LiveCells:
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         def parts(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-            return {"cells": self._cells.content(self._merge(batch), number)}
+            return self._cells.upsert(self._merge(batch), number)
 
         return start_stream(rows.withColumn("n_seen", F.lit(1)), self._cells.table, parts, every)
 
@@ -156,10 +156,8 @@ class LabelAlerts:
             )
             seen = checkpoint(self._merge(listed))
             unseen = seen.join(self._sightings.unmerged(seen.schema), _LABEL, "left_anti")
-            return {
-                "sightings": self._sightings.content(seen, number),
-                "alerts": unseen.select(*_LABEL, "first_file.*"),
-            }
+            alerts = unseen.select(*_LABEL, "first_file.*")
+            return {"alerts": alerts, **self._sightings.upsert(seen, number)}
 
         uses = unlisted_labels(rows, domains, release, "file_id")
         return start_stream(uses, self._table, parts, every)
@@ -202,7 +200,7 @@ class IntakeMonitor:
                 F.count("*").alias("n_rows"), F.min(GENERATED_AT).alias("oldest_run")
             )
             arrivals = _listed_files(batch.sparkSession, listing).select("file_id", "received_at")
-            return {"files": self._files.content(by_file.join(arrivals, "file_id"), number)}
+            return self._files.upsert(by_file.join(arrivals, "file_id"), number)
 
         needed = rows.select("file_id", "version", GENERATED_AT)
         return start_stream(needed, self._files.table, parts, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fjordtally.functions.measures import total
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.schema import Release
-from fjordtally.session import checkpoint
+from fjordtally.session import checkpoint, spread
 from fjordtally.sources import folders
 from fjordtally.sources.batches import BatchTable, MergedPart
 from fjordtally.sources.workbooks import (
@@ -39,7 +39,7 @@ def watch_folder(spark: SparkSession, drop_dir: str, release: str = Release.CURR
 class WorkbookIntake:
     """The unchecked rows of all distinct workbooks, each known by the SHA-256 of its bytes.
 
-    Copies are recognised from digests alone, so their bytes are neither shuffled nor decoded.
+    Copies are recognised from digests alone, so they are never decoded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -66,9 +66,9 @@ class WorkbookIntake:
         copies = checkpoint(self._merge(digests))
         unseen = copies.join(self._copies.unmerged(copies.schema), "digest", "left_anti")
         chosen = join_lookup(
-            files, unseen.select("digest", "first_copy.*"), ["file_path", "modified_at"]
+            spread(files), unseen.select("digest", "first_copy.*"), ["file_path", "modified_at"]
         )
-        return {"copies": self._copies.content(copies, number), "records": read_reports(chosen)}
+        return {"records": read_reports(chosen), **self._copies.upsert(copies, number)}
 
     def rows(self) -> DataFrame:
         """The raw table: every distinct workbook's data rows."""

@@ -13,8 +13,7 @@ from fjordtally.sources.tables import TABLE_SCHEMAS
 from tests import awkward
 from tests.builders import domain_rows, table, write_tables
 
-# Test queries are too short for the optimising compiler to pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

@@ -14,10 +14,13 @@ from fjordtally.schema import TOTAL_KEYS, Release
 from fjordtally.sources.csv_reports import parse_lines
 from fjordtally.sources.tables import clustered, load
 
+# The JVM interprets a longer method forever instead of compiling it.
+LONGEST_COMPILED_METHOD = 8000
 
-def plan_of(frame) -> str:
+
+def plan_of(frame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
@@ -59,6 +62,8 @@ def test_loading_takes_no_shuffle_join_or_python(spark, sample_dir):
     facts = clustered(accepted(checked.where("parsed")))
     assert set(steps(facts)) <= {"Scan", "ColumnarToRow", "Generate", "Filter", "Project", "Sort"}
     assert plan_of(facts).count("from_csv") == 1
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(facts, "codegen"))
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
 
 def test_removing_double_counting_takes_one_shuffle(spark, sample_dir):

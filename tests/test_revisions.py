@@ -86,8 +86,8 @@ def test_totals_do_not_depend_on_batching_and_take_no_file_twice(spark, domains,
     rows = reports(spark, *(report(file_id=n, year=year) for n, year in years.items()))
     totals = StoredTotals(spark, output)
     totals.create(facts(spark, fact(year=2022), fact()))
-    assert totals.refresh(rows.where("file_id < 3"), domains) == 2
-    assert totals.refresh(rows, domains) == 1
+    for last_file in years:
+        assert totals.refresh(rows.where(rows.file_id <= last_file), domains) == 1
     assert totals.refresh(rows, domains) == 0
     assert sorted(totals.read().select("year", "sum_kwh", "change_kind").collect()) == [
         (2022, 1.0, "unchanged"),

@@ -7,14 +7,17 @@ from tests.comparison import assert_same_rows, duck_records, records
 
 QUERIES = named_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
-NEED_A_MUNICIPALITY = {"municipality_extract", "municipality_variables"}
+NEED_A_MUNICIPALITY = {"municipality_extract", "municipality_variables", "municipality_workbook"}
 SIZE_DEPENDENT = [
     "consolidate_reports",
+    "double_counted_emissions",
     "export_request_outcomes",
     "extend_label_domains",
+    "extracts_by_municipality",
     "fuel_rate_outliers",
     "latest_facts",
     "municipality_variables",
+    "municipality_workbook",
     "ordered_variable",
     "refresh_variable_totals",
     "rejected_report_rows",

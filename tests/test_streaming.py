@@ -92,13 +92,14 @@ def test_crash_neither_loses_nor_doubles_running_totals(spark, inbox, domains, o
 
 
 def test_late_older_rows_never_win_also_across_a_snapshot(spark, inbox, output, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 3)
     live = LiveCells(spark, output)
-    arrivals = [(EARLIER, 1), (LATER, 2), (None, 2), (EARLIER, 2)]
+    arrivals = [(EARLIER, 1), (LATER, 2), (None, 2), (EARLIER, 2), (EARLIER, 2)]
     for file_id, (time, winner) in enumerate(arrivals, 1):
         inbox.receive(report(file_id=file_id, timestamp_utc_generated=time, phase=None))
         live.start(inbox.stream).awaitTermination()
         assert live.read().select("file_id", "n_seen").collect() == [(winner, file_id)]
+    assert len(list(Path(output).glob("batch-*/cells_snapshot"))) == 1
 
 
 def test_label_raises_one_alert_however_often_it_comes(spark, inbox, domains, output):
