@@ -17,7 +17,7 @@ from fjordtally.operators.ranking import running_total
 from fjordtally.operators.releases import stack_releases
 from fjordtally.operators.validation import unlisted_labels
 from fjordtally.schema import LABELS, Release
-from fjordtally.session import checkpoint
+from fjordtally.session import checkpoint, core_count
 
 _LABELS_PER_BLOCK = 512
 
@@ -107,6 +107,8 @@ def suggest_corrections(
         unlisted_labels(rows, domains, release)
         .groupBy("column_name", "label")
         .agg(F.count("*").alias("n_rows"))
+        # Few bytes, but much work: left alone, Spark would merge these into a single task.
+        .repartition(core_count(rows.sparkSession), "label")
     )
     blocks = (
         domains.of_release(release)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.lookup import join_lookup
-from fjordtally.operators.validation import PERIOD_FAULT, check_rows, failed_columns
+from fjordtally.operators.validation import PERIOD_FAULT, check_values, failed_columns
 from fjordtally.session import checkpoint
 from fjordtally.sources.workbooks import (
     HEADER_ROW,
@@ -17,7 +17,10 @@ from fjordtally.sources.workbooks import (
 
 
 def summarise_folders(files: DataFrame) -> DataFrame:
-    """Per search folder: the workbooks that a load would take, and how many files it ignores."""
+    """Per search folder: the workbooks that a load would take, and how many files it ignores.
+
+    Only paths are gathered, never contents, so a folder's row is no larger than its listing.
+    """
     taken = is_workbook()
     return files.groupBy("search_dir").agg(
         F.when(F.bool_or(taken), "ready").otherwise("no_files").alias("status"),
@@ -30,7 +33,7 @@ def summarise_folders(files: DataFrame) -> DataFrame:
 
 def check_workbooks(files: DataFrame, domains: LabelDomains) -> DataFrame:
     """The records of :func:`read_reports`, each checked against its own file's release."""
-    return check_rows(read_reports(files), domains, F.col("release_id"))
+    return check_values(read_reports(files), domains, F.col("release_id"))
 
 
 def audit(checked: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.cells import row_hash
+from fjordtally.session import core_count
 from fjordtally.settings import GROUP_ROWS
 
 # Beyond the largest 2000 keys, none can hold more than 0.05% of the rows.
@@ -28,7 +29,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def slice_count(rows: DataFrame, share: float = 1.0) -> int:
     """Into how many slices to cut a key with that share of the rows, so that no core idles."""
-    return math.ceil(share * _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(share * _SLICES_PER_CORE * core_count(rows.sparkSession))
 
 
 def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +45,8 @@ def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         if size >= _SAMPLED_IF_HOT
     )
     if not slices:
-        return rows.hint("rebalance", *keys)
+        # With few rows per key the cost is in opening files, which Spark would leave to one task.
+        return rows.repartition(core_count(rows.sparkSession), *keys)
     n_slices = F.try_element_at(F.expr(f"map({slices})"), row_hash(keys))
     sliced = rows.withColumn("_slice", F.monotonically_increasing_id() % n_slices)
     return sliced.hint("rebalance", *keys, "_slice").drop("_slice")

@@ -12,7 +12,7 @@ from fjordtally.functions.municipalities import municipality_name, municipality_
 from fjordtally.functions.periods import month_of, period_is_readable
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.schema import LABELS, Release, report_schema, require_schema
+from fjordtally.schema import LABELS, report_schema, require_schema
 
 CHECKED_COLUMNS = tuple(sorted([*LABELS, "year_month"]))
 LABEL_FAULTS = {column: 1 << CHECKED_COLUMNS.index(column) for column in LABELS}
@@ -26,14 +26,19 @@ def check_labels(
     return domains.flag_unlisted(rows, release, LABEL_FAULTS, name)
 
 
-def check_rows(rows: DataFrame, domains: LabelDomains, release: str | Column) -> DataFrame:
-    """Add ``faults``, which is 0 for a valid row. Rows with the wrong columns are refused."""
-    require_schema(rows, report_schema(Release.LEGACY if isinstance(release, Column) else release))
+def check_values(rows: DataFrame, domains: LabelDomains, release: str | Column) -> DataFrame:
+    """Add ``faults``, the verdict on the labels and the period, which is 0 for a valid row."""
     period_fault = F.when(period_is_readable(), 0).otherwise(PERIOD_FAULT)
     checked = check_labels(rows, domains, release)
     return checked.withColumn("faults", F.col("faults").bitwiseOR(period_fault))
 
 
+def check_rows(rows: DataFrame, domains: LabelDomains, release: str) -> DataFrame:
+    """Like :func:`check_values`, but first refuse rows that do not have the release's columns."""
+    require_schema(rows, report_schema(release))
+    return check_values(rows, domains, release)
+
+
 def _failing(items: str) -> Column:
     return F.expr(f"filter(array({items}), (item, place) -> getbit(faults, place) = 1)")
 

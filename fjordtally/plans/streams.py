@@ -1,14 +1,13 @@
 """Queries that feed a stored table through a streaming job and return the job's final table."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.validation import CHECKED_COLUMNS
 from fjordtally.plans import sql
-from fjordtally.schema import GENERATED_AT
 from fjordtally.sources.folders import work_path
 from fjordtally.sources.tables import TABLE_SCHEMAS, table_path
 from fjordtally.streaming.backfill import backfill
@@ -35,7 +34,7 @@ def stream_consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated table that grows from a stream of report rows."""
     table = LiveFacts(spark, work_path(spark, "live-facts"))
     domains = LabelDomains.load(spark, data_dir)
-    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, domains))
+    _feed(spark, data_dir, "report_rows", partial(table.start, domains=domains))
     return table.read()
 
 
@@ -45,8 +44,8 @@ STREAM_CONSOLIDATE_REPORTS_SQL = sql.valid_facts()
 def stream_municipality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of all municipalities once every report row has arrived."""
     table = LiveTotals(spark, work_path(spark, "live-totals"))
-    domains = LabelDomains.load(spark, data_dir)
-    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, domains))
+    start = partial(table.start, domains=LabelDomains.load(spark, data_dir))
+    _feed(spark, data_dir, "report_rows", start, table.NEEDED_COLUMNS)
     return table.read()
 
 
@@ -72,8 +71,8 @@ def stream_label_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlisted labels that a stream of report rows raised an alert for."""
     table = LabelAlerts(spark, work_path(spark, "label-alerts"))
     files, domains = table_path(data_dir, "report_files"), LabelDomains.load(spark, data_dir)
-    needed = ["file_id", *CHECKED_COLUMNS]
-    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files, domains), needed)
+    start = partial(table.start, listing=files, domains=domains)
+    _feed(spark, data_dir, "report_rows", start, table.NEEDED_COLUMNS)
     return table.read()
 
 
@@ -86,9 +85,8 @@ STREAM_LABEL_ALERTS_SQL = f"""
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows that arrived per day and model version, and their longest delay."""
     table = IntakeMonitor(spark, work_path(spark, "daily-intake"))
-    files = table_path(data_dir, "report_files")
-    needed = ["file_id", "version", GENERATED_AT]
-    _feed(spark, data_dir, "report_rows", lambda rows: table.start(rows, files), needed)
+    start = partial(table.start, listing=table_path(data_dir, "report_files"))
+    _feed(spark, data_dir, "report_rows", start, table.NEEDED_COLUMNS)
     return table.read()
 
 

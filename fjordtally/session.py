@@ -69,12 +69,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core work for a CPU-heavy step; an input with ample splits is not shuffled.
 
     A few splits promise nothing, since all but one of them may fall inside a single row group.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(frame.sparkSession)
     splits_per_core = math.ceil(frame.rdd.getNumPartitions() / cores)
     if 0 < splits_per_core < AMPLE_SPLITS_PER_CORE:
         return frame.repartition(cores * splits_per_core)

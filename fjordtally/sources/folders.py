@@ -9,7 +9,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from fjordtally.session import shared_folder
@@ -23,6 +25,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path, for Python tasks, which have no access to Hadoop's."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -66,7 +66,10 @@ def load(spark: SparkSession, data_dir: str, name: str, verify: bool = False) ->
     """
     path, declared = table_path(data_dir, name), TABLE_SCHEMAS[name]
     if verify:
-        require_schema(read_table(spark, path), declared)
+        stored = read_table(spark, path)
+        # Times stored without a zone are read as UTC, which is what the reports use.
+        unzoned = (column for column, kind in stored.dtypes if kind == "timestamp_ntz")
+        require_schema(stored.withColumns({at: F.col(at).cast(_TIME) for at in unzoned}), declared)
     return read_table(spark, path, declared)
 
 

@@ -13,16 +13,15 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pandas as pd
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.functions.municipalities import file_stem
-from fjordtally.sources import folders
+from fjordtally.session import core_count
+from fjordtally.sources.folders import locate_in_task, make_folder, publishing
 from fjordtally.sources.workbooks import WORKBOOK_SUFFIX
 from fjordtally.sources.xlsx import Layout, write_workbook
 
@@ -60,7 +59,7 @@ def publish_workbook(sheets: Sheets, output: str) -> None:
     spark = sheets[0].rows.sparkSession
     # A row past the last sheet makes sure that the file is written even if all tables are empty.
     end_mark = spark.range(1, numPartitions=1).selectExpr("NULL", "id", str(len(sheets)), "NULL")
-    with folders.publishing(spark, output) as draft:
+    with publishing(spark, output) as draft:
         _write(_sheet_rows(sheets).union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
 
 
@@ -68,9 +67,9 @@ def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
     """Write the new folder ``output``, with a workbook per value of the column ``split_by``."""
     spark = sheets[0].rows.sparkSession
     file_name = F.concat(F.lit("/"), file_stem(F.col("workbook")), F.lit(WORKBOOK_SUFFIX))
-    n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    with folders.publishing(spark, output) as draft:
-        folders.make_folder(spark, draft)
+    n_tasks = _TASKS_PER_CORE * core_count(spark)
+    with publishing(spark, output) as draft:
+        make_folder(spark, draft)
         _write(_sheet_rows(sheets, split_by), sheets, draft, file_name, n_tasks)
 
 
@@ -103,11 +102,9 @@ def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
 
 def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tasks: int) -> None:
     layouts = [sheet.layout() for sheet in sheets]
-    # Tasks reach the files through Arrow, which knows Hadoop's s3a scheme as s3.
-    address = quote(re.sub("^s3a:", "s3:", draft), safe="/:@")
 
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = FileSystem.from_uri(address)
+        system, root = locate_in_task(draft)
         records = (record for batch in batches for record in batch.itertuples(False, None))
         for name, own in groupby(records, itemgetter(0)):
             # A retried or speculative task must never leave half a file under the final name.

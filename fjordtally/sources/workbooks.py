@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.schema import Release, report_schema, struct_of
 from fjordtally.session import small_table
-from fjordtally.sources import folders
+from fjordtally.sources.folders import count_files, locate_in_task, overlooked_files, require_folder
 from fjordtally.sources.tables import load
 from fjordtally.sources.xlsx import DAMAGE, Sheet, read_sheets
 
@@ -25,6 +25,7 @@ WORKBOOK_SUFFIX = ".xlsx"
 HEADER_ROW = 1
 
 _ROWS_PER_BATCH = 4096
+_FILE_SCHEMA = struct_of(path=T.StringType(), length=T.LongType(), content=T.BinaryType())
 _CELL_SCHEMA = struct_of(
     sheet_no=T.IntegerType(),
     sheet_name=T.StringType(),
@@ -56,21 +57,27 @@ def as_files(binary_files: DataFrame, search_dir: str, release: str) -> DataFram
 def scan_folder(spark: SparkSession, search_dir: str, release: str = Release.CURRENT) -> DataFrame:
     """The files at any depth below a folder. Their bytes are read only if a later step uses them.
 
-    Files that Spark will not open are listed without bytes. A workbook among them then counts as
-    unreadable, instead of going missing from a delivery unnoticed.
+    Files that Spark passes over are added, so that no workbook goes missing from a delivery.
     """
-    folders.require_folder(spark, search_dir)
+    require_folder(spark, search_dir)
     found = spark.read.load(str(search_dir), format="binaryFile", recursiveFileLookup=True)
-    if found.count() != folders.count_files(spark, search_dir):
-        overlooked = small_table(
-            spark,
-            folders.overlooked_files(spark, search_dir),
-            struct_of(path=T.StringType(), length=T.LongType()),
-        )
-        found = found.unionByName(overlooked, allowMissingColumns=True)
+    if found.count() != count_files(spark, search_dir):
+        overlooked = small_table(spark, overlooked_files(spark, search_dir), _FILE_SCHEMA[:2])
+        with_bytes = overlooked.mapInArrow(_fetch_workbooks, _FILE_SCHEMA)
+        found = found.unionByName(with_bytes, allowMissingColumns=True)
     return as_files(found, search_dir, release)
 
 
+def _fetch_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``content`` of the listed files that are workbooks, holding one at a time."""
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        if file["path"].endswith(WORKBOOK_SUFFIX):
+            system, path = locate_in_task(file["path"])
+            with system.open_input_file(path) as stream:
+                file["content"] = stream.read()
+        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(_FILE_SCHEMA))
+
+
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table of a data folder as a frame of files."""
     size = F.octet_length("file_bytes").cast("long")
@@ -128,11 +135,9 @@ def _merge_small(decoded: Iterator[tuple[int, pa.RecordBatch]]) -> Iterator[tupl
         yield indexes, pa.concat_batches(batches)
 
 
-def _decode_file(content: bytes | None, columns, all_sheets: bool) -> list[pa.RecordBatch]:
+def _decode_file(content: bytes, columns, all_sheets: bool) -> list[pa.RecordBatch]:
     """A file's records, held back until its end since damage may show only there."""
     try:
-        if not content:
-            raise ValueError("The file is empty, or hidden by a name that starts with _ or a dot.")
         sheets = read_sheets(content)[: None if all_sheets else 1]
         records = chain.from_iterable(
             _sheet_records(sheet, number, columns) for number, sheet in enumerate(sheets, 1)

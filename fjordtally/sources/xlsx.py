@@ -111,7 +111,10 @@ def _text(item: ElementTree.Element, space: str) -> str:
     text = item.findtext(f"{space}t")
     if text is None:
         text = "".join(run.findtext(f"{space}t", "") for run in item.findall(f"{space}r"))
-    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    if "_x" not in text:
+        return text
+    code_units = _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+    return code_units.encode("utf-16", "surrogatepass").decode("utf-16")
 
 
 def _rows(archive: zipfile.ZipFile, part: str, space: str, shared: list[str]) -> Iterator[Row]:

@@ -12,15 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from fjordtally.functions.cells import cell_keys, newest
 from fjordtally.functions.measures import totals
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.validation import accepted, check_rows, rejected, unlisted_labels
+from fjordtally.operators.validation import (
+    CHECKED_COLUMNS,
+    accepted,
+    check_rows,
+    check_values,
+    rejected,
+    unlisted_labels,
+)
 from fjordtally.schema import CLIMATE_MEASURES, GENERATED_AT, REPORT_CELL, TOTAL_KEYS, Release
-from fjordtally.session import checkpoint
+from fjordtally.session import checkpoint, core_count, session_settings
 from fjordtally.sources.batches import BatchTable, MergedPart
 from fjordtally.sources.tables import TABLE_SCHEMAS, clustered, read_table
 from fjordtally.streaming.sink import start_stream
 
 _LABEL = ["column_name", "label"]
 _SECONDS_PER_DAY = 86_400
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _listed_files(spark: SparkSession, listing: str) -> DataFrame:
@@ -60,6 +68,8 @@ class LiveTotals:
     batch, those that changed are written to the table.
     """
 
+    NEEDED_COLUMNS = ("year", *CHECKED_COLUMNS, *CLIMATE_MEASURES)
+
     def __init__(self, spark: SparkSession, path: str):
         self._totals = MergedPart(BatchTable(spark, path), "totals", self._merge)
 
@@ -82,11 +92,15 @@ class LiveTotals:
             return self._totals.upsert(changed, number)
 
         running = (
-            accepted(check_rows(rows, domains, release))
+            accepted(check_values(rows, domains, release))
             .groupBy(*TOTAL_KEYS)
             .agg(F.count("*").alias("n_rows"), *totals(CLIMATE_MEASURES))
         )
-        return start_stream(running, self._totals.table, parts, every)
+        # Each state partition saves files in every batch, and Spark can never merge small ones.
+        spark = rows.sparkSession
+        n_partitions = min(int(spark.conf.get(_PARTITIONS)), core_count(spark))
+        with session_settings(spark, {_PARTITIONS: str(n_partitions)}):
+            return start_stream(running, self._totals.table, parts, every)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -123,6 +137,8 @@ class LiveCells:
 class LabelAlerts:
     """An alert for each unlisted label when it first shows up, and running figures on its use."""
 
+    NEEDED_COLUMNS = ("file_id", *CHECKED_COLUMNS)
+
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path)
         self._sightings = MergedPart(self._table, "sightings", self._merge)
@@ -183,6 +199,8 @@ class IntakeMonitor:
     Figures are kept per file, so that a file whose rows span several batches is counted once.
     """
 
+    NEEDED_COLUMNS = ("file_id", "version", GENERATED_AT)
+
     def __init__(self, spark: SparkSession, path: str):
         self._files = MergedPart(BatchTable(spark, path), "files", self._merge)
 
@@ -202,8 +220,7 @@ class IntakeMonitor:
             arrivals = _listed_files(batch.sparkSession, listing).select("file_id", "received_at")
             return self._files.upsert(by_file.join(arrivals, "file_id"), number)
 
-        needed = rows.select("file_id", "version", GENERATED_AT)
-        return start_stream(needed, self._files.table, parts, every)
+        return start_stream(rows.select(*self.NEEDED_COLUMNS), self._files.table, parts, every)
 
     def read(self) -> DataFrame:
         # Days are cut from the epoch, so they are UTC days in any session time zone.

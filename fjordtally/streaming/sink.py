@@ -5,11 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fjordtally.session import session_settings
 from fjordtally.sources.batches import BatchTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_stream(
     stream: DataFrame,
@@ -25,7 +22,6 @@ def start_stream(
     The query stops when it has taken all available input, unless ``every`` names an interval such
     as ``"5 minutes"``.
     """
-    spark = stream.sparkSession
 
     def publish(rows: DataFrame, number: int) -> None:
         if table.has(number):
@@ -34,14 +30,11 @@ def start_stream(
         else:
             table.publish(number, **parts_of(rows, number))
 
-    # Adaptive execution cannot resize state partitions, so fit them to the cluster from the start.
-    partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, {_PARTITIONS: partitions}):
-        return (
-            stream.writeStream.foreachBatch(publish)
-            .outputMode("update")
-            .option("checkpointLocation", f"{table.path}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.foreachBatch(publish)
+        .outputMode("update")
+        .option("checkpointLocation", f"{table.path}/_progress")
+        .trigger(**trigger)
+        .start()
+    )

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
     with contextlib.chdir(tmp_path_factory.mktemp("session")):
         session = build_session(
             {
-                "spark.master": "local[4]",
+                "spark.master": "local[4,2]",
                 "spark.driver.memory": "4g",
                 "spark.driver.extraJavaOptions": QUICK_JVM,
                 "spark.sql.shuffle.partitions": "4",

@@ -13,7 +13,16 @@ from fjordtally.schema import Release, report_schema
 from fjordtally.sources.csv_reports import scan_csv_folder
 from fjordtally.sources.tables import table_path
 from tests.awkward import csv_line
-from tests.builders import RUN_TIME, failing, listed_file, report, reports, table
+from tests.builders import (
+    RUN_TIME,
+    domain_rows,
+    failing,
+    listed_file,
+    report,
+    reports,
+    table,
+    write_tables,
+)
 from tests.comparison import records
 
 CURRENT = Release.CURRENT
@@ -49,6 +58,15 @@ def test_missing_input_and_wrong_release_of_a_table_are_refused(spark, tmp_path)
         loads.consolidate_reports(spark, str(tmp_path))
 
 
+def test_times_stored_without_a_zone_are_taken_as_utc(spark, tmp_path):
+    unzoned = F.expr("TIMESTAMP_NTZ '2025-02-19 02:34:52.031'")
+    rows = reports(spark, report()).withColumn("timestamp_utc_generated", unzoned)
+    rows.write.parquet(table_path(tmp_path, "report_rows"))
+    data_dir = write_tables(tmp_path, label_domains=domain_rows())
+    (loaded,) = records(loads.consolidate_with_quarantine(spark, data_dir))
+    assert loaded["timestamp_utc_generated"] == RUN_TIME
+
+
 def test_one_bad_row_stops_its_own_delivery_only(spark, either_size, domains, output):
     valid = [report(file_id=file_id) for file_id in (1, 2, 3, 3, 9)]
     rows = reports(spark, *valid, report(file_id=2, phase=""))

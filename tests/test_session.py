@@ -4,10 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from fjordtally.jobs.consolidate import consolidate_rows
+from fjordtally.jobs.revisions import upsert_reports
 from fjordtally.plans import loads, streams
+from fjordtally.schema import Release
 from fjordtally.session import session_settings, shared_folder
 from fjordtally.sources.folders import work_path
+from tests.builders import facts, report, reports
 from tests.comparison import assert_same_rows, duck_records, records
 
 
@@ -36,6 +41,20 @@ def test_work_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert Path(first).is_relative_to(shared_folder(spark))
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(spark, domains, output):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = reports(spark, *(report(year=year) for year in range(8)), report(phase="unlisted"))
+    shaky = rows.mapInArrow(lost_once, rows.schema)
+    load = consolidate_rows(shaky, domains, Release.CURRENT, output)
+    assert (load.n_published, load.n_quarantined, load.facts.count()) == (8, 1, 8)
+    merge = upsert_reports(facts(spark), shaky, domains, f"{output} merged")
+    assert (merge.n_inserted, merge.facts.count()) == (8, 8)
+
+
 def test_settings_are_put_back_even_after_an_error(spark):
     changes = {"spark.sql.shuffle.partitions": "77", "spark.sql.caseSensitive": "true"}
     before = {key: spark.conf.get(key) for key in changes}

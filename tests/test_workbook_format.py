@@ -53,7 +53,7 @@ def test_plain_and_unusual_rows_can_be_mixed():
         <row r="3"/><row r="4"><c r="A4" s="1"/></row>
         <row r="5"><c r="B5" t="inlineStr"><is><t xml:space="preserve"> å </t></is></c></row>
         <row r="6"><c t='s' r='AB6'><v>1</v></c></row>
-        <row r="7"><c r="A7" t="inlineStr"><is><t>a_x000D_&lt;</t></is></c></row>
+        <row r="7"><c r="A7" t="inlineStr"><is><t>a_x000D_&lt;_xD83D__xDEA2_</t></is></c></row>
         <row r="8"><c r="A8" t="inlineStr"><is><t></t></is></c></row>"""
     shared = "<si><t>one</t></si><si><r><t>tw</t></r><r><t>o</t></r><rPh><t>hint</t></rPh></si>"
     assert first_sheet(package(rows, shared)) == {
@@ -61,7 +61,7 @@ def test_plain_and_unusual_rows_can_be_mixed():
         2: {0: 2.0, 2: "x & y"},
         5: {1: " å "},
         6: {27: "two"},
-        7: {0: "a\r<"},
+        7: {0: "a\r<\U0001f6a2"},
         8: {0: ""},
     }
 

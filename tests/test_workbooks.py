@@ -187,13 +187,19 @@ def test_folder_is_searched_at_any_depth_by_exact_ending(spark, domains, tmp_pat
         consolidate_folder(spark, folder, output, Release.CURRENT, domains)
 
 
+def test_workbooks_that_spark_takes_for_hidden_are_loaded_too(spark, domains, tmp_path, output):
+    folder = write_files(tmp_path / "in", {"a.xlsx": GOOD, "_i fjor/å.xlsx": GOOD, ".b.xlsx": GOOD})
+    load = consolidate_folder(spark, folder, output, Release.CURRENT, domains)
+    assert load.runs.select("n_files", "n_rows").collect() == [(3, 6)]
+
+
 @pytest.mark.parametrize(
     ("files", "error", "complaint"),
     [
         ({}, FileNotFoundError, "No such folder"),
         ({"notes.txt": b"notes"}, FileNotFoundError, "No workbooks"),
         ({"a.xlsx": GOOD, "empty.xlsx": b""}, DeliveryRefused, "empty.xlsx: unreadable"),
-        ({"a.xlsx": GOOD, "_old/b.xlsx": GOOD}, DeliveryRefused, "b.xlsx: unreadable.*hidden"),
+        ({"a.xlsx": GOOD, "._a.xlsx": b"junk"}, DeliveryRefused, "_a.xlsx: unreadable"),
         ({"a.xlsx": workbook(sheet(report(phase="x")))}, DeliveryRefused, "bad_label: phase"),
     ],
 )
