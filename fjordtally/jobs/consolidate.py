@@ -1,25 +1,32 @@
 """Row-by-row consolidation: valid rows are published and the others are set aside.
 
 Each job writes a new folder with two Parquet tables, ``facts`` and ``quarantine``. Every input row
-ends up in exactly one of them, the folder appears all at once, and no row is shuffled.
+ends up in exactly one of them, and the folder appears all at once. The input is read only once, and
+no row is shuffled.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fjordtally.functions.quoting import quoted_name
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.releases import stack_releases
-from fjordtally.operators.validation import accepted, check_rows, failed_columns, rejected
+from fjordtally.operators.validation import check_rows, failed_columns, normalise, rejected
 from fjordtally.sources import folders
 from fjordtally.sources.csv_reports import parse_error, parse_lines
-from fjordtally.sources.tables import clustered, read_table, write_parts
+from fjordtally.sources.tables import clustered, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+_NORMALISED_AWAY = ("year_month", "municipality_name")
+_CARRIER = "municipality_number"
+# The ``faults`` of a CSV line that could not be parsed: every check counts as failed.
+_UNPARSED = -1
+
 
 @dataclass(frozen=True)
 class Consolidation:
@@ -35,24 +42,24 @@ class Consolidation:
         return self.n_published + self.n_quarantined
 
 
-def _publish(facts: DataFrame, quarantine: DataFrame, output: str) -> Consolidation:
-    spark = facts.sparkSession
-    with folders.publishing(spark, output) as draft:
-        counts = write_parts(draft, facts=clustered(facts), quarantine=quarantine).values()
-    log.info("%s: %d rows read, %d published, %d quarantined", output, sum(counts), *counts)
-    return Consolidation(
-        read_table(spark, f"{output}/facts", facts.schema),
-        read_table(spark, f"{output}/quarantine", quarantine.schema),
-        *counts,
-    )
-
-
 def consolidate_rows(
     rows: DataFrame, domains: LabelDomains, release: str, output: str
 ) -> Consolidation:
     """Load typed report rows. Invalid ones are kept unchanged, with their ``failed_columns``."""
-    checked = check_rows(rows, domains, release)
-    return _publish(accepted(checked), rejected(checked), output)
+    return _publish(check_rows(rows, domains, release), rejected, output)
+
+
+def consolidate_releases(
+    rows_by_release: Mapping[str, DataFrame], domains: LabelDomains, output: str
+) -> Consolidation:
+    """Load several releases into one table, each checked against its own schema and labels.
+
+    Rows carry their ``release_id``. A column that a release lacks is null for it, never 0.
+    """
+    checked = stack_releases(
+        {release: check_rows(rows, domains, release) for release, rows in rows_by_release.items()}
+    )
+    return _publish(checked, rejected, output)
 
 
 def consolidate_csv(
@@ -60,21 +67,67 @@ def consolidate_csv(
 ) -> Consolidation:
     """Load CSV records from ``line_text``. Rejected lines are kept unchanged, with a ``reason``."""
     checked = check_rows(parse_lines(lines, release), domains, release)
-    facts = accepted(checked.where("parsed").drop("line_text", "parsed"))
+    faults = F.when(F.col("parsed"), F.col("faults")).otherwise(_UNPARSED)
     bad_values = F.concat(F.lit("invalid value: "), F.array_join(failed_columns(), ", "))
-    reason = F.when(F.col("parsed"), bad_values).otherwise(parse_error(release)).alias("reason")
-    quarantine = checked.where("NOT parsed OR faults != 0").select(*lines.columns, reason)
-    return _publish(facts, quarantine, output)
+    reason = F.when(F.col("faults") == _UNPARSED, parse_error(release)).otherwise(bad_values)
+    return _publish(
+        checked.withColumn("faults", faults).drop("parsed"),
+        lambda invalid: invalid.select(*lines.columns, reason.alias("reason")),
+        output,
+        unpublished=["line_text"],
+    )
 
 
-def consolidate_releases(
-    rows_by_release: Mapping[str, DataFrame], domains: LabelDomains, output: str
+def _publish(
+    checked: DataFrame,
+    to_quarantine: Callable[[DataFrame], DataFrame],
+    output: str,
+    unpublished: Sequence[str] = (),
 ) -> Consolidation:
-    """Load several releases into one table, each checked against its own schema and labels.
+    """Sort rows into valid and invalid with one partitioned write, then restore the invalid few."""
+    spark, texts = checked.sparkSession, [*_NORMALISED_AWAY, *unpublished]
+    rows = _as_facts(checked, texts).drop(*unpublished)
+    layout = rows.drop("valid")
+    with (
+        folders.publishing(spark, output) as draft,
+        folders.staging_folder(spark, draft) as staging,
+    ):
+        n_read = write_table(clustered(rows, "valid"), f"{staging}/rows", partition_by="valid")
+        valid, invalid = f"{staging}/rows/valid=true", f"{staging}/rows/valid=false"
+        for path in (valid, invalid):
+            if not folders.exists(spark, path):
+                layout.where("false").write.parquet(path)
+        folders.move(spark, valid, f"{draft}/facts")
+        restored = _restored(read_table(spark, invalid, layout.schema), texts)
+        quarantine = to_quarantine(restored.select(*map(quoted_name, checked.columns)))
+        n_invalid = write_table(quarantine, f"{draft}/quarantine")
+    counts = n_read - n_invalid, n_invalid
+    log.info("%s: %d rows read, %d published, %d quarantined", output, n_read, *counts)
+    return Consolidation(
+        read_table(spark, f"{output}/facts", layout.schema),
+        read_table(spark, f"{output}/quarantine", quarantine.schema),
+        *counts,
+    )
 
-    Rows carry their ``release_id``. A column that a release lacks is null for it, never 0.
+
+def _as_facts(checked: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """All rows in the layout of facts, since one write has one layout, and whether ``valid``.
+
+    What an invalid row would lose by that travels in place of its municipality number: its faults,
+    and the ``texts`` as bytes, so that even a wrong encoding comes back unchanged.
     """
-    checked = stack_releases(
-        {release: check_rows(rows, domains, release) for release, rows in rows_by_release.items()}
+    is_valid = F.col("faults") == 0
+    as_bytes = (F.col(text).cast("binary").alias(text) for text in texts)
+    originals = F.to_json(F.struct("faults", *as_bytes))
+    marked = checked.withColumns({"valid": is_valid, "originals": F.when(~is_valid, originals)})
+    carrying = normalise(marked).withColumn(_CARRIER, F.coalesce("originals", _CARRIER))
+    return carrying.drop("faults", "originals")
+
+
+def _restored(invalid: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Undo :func:`_as_facts` for invalid rows."""
+    fields = ", ".join(["faults INT", *(f"{text} BINARY" for text in texts)])
+    originals = F.from_json(_CARRIER, fields)
+    return invalid.withColumns(
+        {"faults": originals.faults, **{text: originals[text].cast("string") for text in texts}}
     )
-    return _publish(accepted(checked), rejected(checked), output)

@@ -119,7 +119,10 @@ class StoredTotals:
     def refresh(
         self, rows: DataFrame, domains: LabelDomains, release: str = Release.CURRENT
     ) -> int:
-        """Add the valid rows of files not applied before; returns the number of those files."""
+        """Add the valid rows of files not applied before; returns the number of those files.
+
+        The places of the invalid rows are listed in the batch's ``rejections``.
+        """
         applied = self.applied_files().withColumn("applied", F.lit(True))
         offered, counts = checkpoint_measured(
             rows.select("file_id").distinct().join(applied, "file_id", "left"),
@@ -152,6 +155,6 @@ class StoredTotals:
             self._batches.next_number(),
             totals=merged,
             files=new_files,
-            quarantine=rejected(checked),
+            rejections=rejected(checked).select("file_id", "row_no", "failed_columns"),
         )
         return counts["new"]

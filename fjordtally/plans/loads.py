@@ -7,6 +7,7 @@ from fjordtally.jobs.incremental import StoredTotals
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.plans import sql
 from fjordtally.schema import MEASURES, Release, report_schema
+from fjordtally.session import spread
 from fjordtally.sources.folders import work_path
 from fjordtally.sources.periods import PeriodTable
 from fjordtally.sources.tables import ROW_TABLES, load, load_releases, publish_table
@@ -89,7 +90,7 @@ CONSOLIDATE_WITH_QUARANTINE_SQL = sql.valid_facts()
 def consolidate_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all CSV lines, after each file's header, that parse and are valid."""
     return consolidate.consolidate_csv(
-        load(spark, data_dir, "csv_lines").where("line_no != 1"),
+        spread(load(spark, data_dir, "csv_lines").where("line_no != 1")),
         LabelDomains.load(spark, data_dir),
         Release.CURRENT,
         work_path(spark, "consolidated"),

@@ -71,14 +71,12 @@ class MergedPart:
         self._snapshot = f"{name}_snapshot"
         self._merge = merge
 
-    def upsert(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
-        """The part that batch ``number`` has to publish for these changes to take effect."""
-        if number and number % SNAPSHOT_INTERVAL == 0:
-            base, *since = (folders.count_bytes(self.table.spark, path) for path in self._live())
-            if sum(since) >= base:
-                whole = changes.unionByName(self.unmerged(changes.schema))
-                return {self._snapshot: self._merge(whole)}
-        return {self._changes: changes}
+    def upsert(self, changes: DataFrame, number: int, **other_parts: DataFrame) -> None:
+        """Publish batch ``number`` of the table with these changes, and any other parts."""
+        own = {self._changes: changes}
+        if self._snapshot_is_due(number):
+            own = {self._snapshot: self._merge(changes.unionByName(self.unmerged(changes.schema)))}
+        self.table.publish(number, **own, **other_parts)
 
     def unmerged(self, schema: StructType | None = None) -> DataFrame:
         """The last snapshot and all changes since."""
@@ -87,6 +85,12 @@ class MergedPart:
     def read(self) -> DataFrame:
         return self._merge(self.unmerged())
 
+    def _snapshot_is_due(self, number: int) -> bool:
+        if not number or number % SNAPSHOT_INTERVAL:
+            return False
+        base, *since = (folders.count_bytes(self.table.spark, path) for path in self._live())
+        return sum(since) >= base
+
     def _live(self) -> list[str]:
         live = []
         for number in reversed(self.table.numbers()):

@@ -86,10 +86,11 @@ def writer_of(frame: DataFrame) -> DataFrameWriter:
     return frame.write.options(**{f"parquet.enable.dictionary#{name}": False for name in measures})
 
 
-def write_table(frame: DataFrame, path: str) -> int:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write a new Parquet folder and return its row count, taken during the write."""
     written = Observation()
-    writer_of(frame.observe(written, F.count("*").alias("n_rows"))).parquet(path)
+    counted = frame.observe(written, F.count("*").alias("n_rows"))
+    writer_of(counted).parquet(path, partitionBy=partition_by)
     return written.get["n_rows"]
 
 
@@ -100,13 +101,13 @@ def write_parts(folder: str, **parts: DataFrame) -> dict[str, int]:
     return dict(zip(parts, concurrently(spark, *writes)))
 
 
-def clustered(facts: DataFrame) -> DataFrame:
+def clustered(facts: DataFrame, *partition_by: str) -> DataFrame:
     """Facts arranged for storage, with each file sorted by municipality.
 
     That takes no shuffle, and lets Parquet's page statistics skip nearly all of a file when a
     single municipality is read.
     """
-    return facts.sortWithinPartitions("municipality_name")
+    return facts.sortWithinPartitions(*partition_by, "municipality_name")
 
 
 def publish_table(frame: DataFrame, output: str) -> DataFrame:

@@ -11,19 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fjordtally.functions.cells import cell_keys, newest
 from fjordtally.functions.measures import totals
+from fjordtally.jobs.consolidate import consolidate_rows
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.validation import (
-    CHECKED_COLUMNS,
-    accepted,
-    check_rows,
-    check_values,
-    rejected,
-    unlisted_labels,
+from fjordtally.operators.validation import CHECKED_COLUMNS, accepted, check_values, unlisted_labels
+from fjordtally.schema import (
+    CLIMATE_MEASURES,
+    GENERATED_AT,
+    REPORT_CELL,
+    TOTAL_KEYS,
+    Release,
+    report_schema,
+    require_schema,
 )
-from fjordtally.schema import CLIMATE_MEASURES, GENERATED_AT, REPORT_CELL, TOTAL_KEYS, Release
 from fjordtally.session import checkpoint, core_count, session_settings
 from fjordtally.sources.batches import BatchTable, MergedPart
-from fjordtally.sources.tables import TABLE_SCHEMAS, clustered, read_table
+from fjordtally.sources.tables import TABLE_SCHEMAS, read_table
 from fjordtally.streaming.sink import start_stream
 
 _LABEL = ["column_name", "label"]
@@ -49,10 +51,11 @@ class LiveFacts:
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
-        def parts(checked: DataFrame, _: int) -> dict[str, DataFrame]:
-            return {"facts": clustered(accepted(checked)), "quarantine": rejected(checked)}
+        def publish(batch: DataFrame, number: int) -> None:
+            consolidate_rows(batch, domains, release, self._table.folder(number))
 
-        return start_stream(check_rows(rows, domains, release), self._table, parts, every)
+        require_schema(rows, report_schema(release))
+        return start_stream(rows, self._table, publish, every)
 
     def read(self) -> DataFrame:
         return self._table.read("facts")
@@ -88,8 +91,8 @@ class LiveTotals:
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
-        def parts(changed: DataFrame, number: int) -> dict[str, DataFrame]:
-            return self._totals.upsert(changed, number)
+        def publish(changed: DataFrame, number: int) -> None:
+            self._totals.upsert(changed, number)
 
         running = (
             accepted(check_values(rows, domains, release))
@@ -100,7 +103,7 @@ class LiveTotals:
         spark = rows.sparkSession
         n_partitions = min(int(spark.conf.get(_PARTITIONS)), core_count(spark))
         with session_settings(spark, {_PARTITIONS: str(n_partitions)}):
-            return start_stream(running, self._totals.table, parts, every)
+            return start_stream(running, self._totals.table, publish, every)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -125,10 +128,10 @@ class LiveCells:
         return cells.select("*", "row.*").selectExpr(*rows.columns)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        def parts(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-            return self._cells.upsert(self._merge(batch), number)
+        def publish(batch: DataFrame, number: int) -> None:
+            self._cells.upsert(self._merge(batch), number)
 
-        return start_stream(rows.withColumn("n_seen", F.lit(1)), self._cells.table, parts, every)
+        return start_stream(rows.withColumn("n_seen", F.lit(1)), self._cells.table, publish, every)
 
     def read(self) -> DataFrame:
         return self._cells.read()
@@ -161,7 +164,7 @@ class LabelAlerts:
     ) -> StreamingQuery:
         """Follow ``rows``; the table at ``listing`` gives their files' arrival times and paths."""
 
-        def parts(uses: DataFrame, number: int) -> dict[str, DataFrame]:
+        def publish(uses: DataFrame, number: int) -> None:
             # Counting per file first leaves the join one row per label, however large a file is.
             by_file = uses.groupBy(*_LABEL, "file_id").count()
             listed = by_file.join(_listed_files(uses.sparkSession, listing), "file_id").selectExpr(
@@ -172,11 +175,10 @@ class LabelAlerts:
             )
             seen = checkpoint(self._merge(listed))
             unseen = seen.join(self._sightings.unmerged(seen.schema), _LABEL, "left_anti")
-            alerts = unseen.select(*_LABEL, "first_file.*")
-            return {"alerts": alerts, **self._sightings.upsert(seen, number)}
+            self._sightings.upsert(seen, number, alerts=unseen.select(*_LABEL, "first_file.*"))
 
         uses = unlisted_labels(rows, domains, release, "file_id")
-        return start_stream(uses, self._table, parts, every)
+        return start_stream(uses, self._table, publish, every)
 
     def alerts(self) -> DataFrame:
         """The alert log: each label once, with the file in which the stream first met it."""
@@ -213,14 +215,14 @@ class IntakeMonitor:
     def start(self, rows: DataFrame, listing: str, every: str | None = None) -> StreamingQuery:
         """Follow ``rows``; the table at ``listing`` gives their files' arrival times."""
 
-        def parts(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        def publish(batch: DataFrame, number: int) -> None:
             by_file = batch.groupBy("file_id", "version").agg(
                 F.count("*").alias("n_rows"), F.min(GENERATED_AT).alias("oldest_run")
             )
             arrivals = _listed_files(batch.sparkSession, listing).select("file_id", "received_at")
-            return self._files.upsert(by_file.join(arrivals, "file_id"), number)
+            self._files.upsert(by_file.join(arrivals, "file_id"), number)
 
-        return start_stream(rows.select(*self.NEEDED_COLUMNS), self._files.table, parts, every)
+        return start_stream(rows.select(*self.NEEDED_COLUMNS), self._files.table, publish, every)
 
     def read(self) -> DataFrame:
         # Days are cut from the epoch, so they are UTC days in any session time zone.

@@ -1,6 +1,6 @@
 """Exactly-once delivery of a stream's micro-batches to a :class:`BatchTable`."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,28 +11,28 @@ from fjordtally.sources.batches import BatchTable
 def start_stream(
     stream: DataFrame,
     table: BatchTable,
-    parts_of: Callable[[DataFrame, int], Mapping[str, DataFrame]],
+    publish: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish ``parts_of(rows, number)`` for each micro-batch; aggregations hand over changed rows.
+    """Have ``publish(rows, number)`` turn each micro-batch into the table's batch of that number.
 
     Progress is saved inside the table's folder, so starting again with the same table resumes.
     After a crash Spark offers its last batch again, which is skipped if it had been published.
 
     The query stops when it has taken all available input, unless ``every`` names an interval such
-    as ``"5 minutes"``.
+    as ``"5 minutes"``. An aggregation hands over only the rows that changed.
     """
 
-    def publish(rows: DataFrame, number: int) -> None:
+    def publish_once(rows: DataFrame, number: int) -> None:
         if table.has(number):
             # Stateful operators save their state only when their output is consumed.
             rows.write.save(format="noop", mode="append")
         else:
-            table.publish(number, **parts_of(rows, number))
+            publish(rows, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish_once)
         .outputMode("update")
         .option("checkpointLocation", f"{table.path}/_progress")
         .trigger(**trigger)

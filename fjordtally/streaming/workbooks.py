@@ -55,9 +55,9 @@ class WorkbookIntake:
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Begin or resume following a stream of files, such as that of :func:`watch_folder`."""
         workbooks = files.where(is_workbook()).select("file_path", "modified_at", "file_bytes")
-        return start_stream(workbooks, self._table, self._parts, every)
+        return start_stream(workbooks, self._table, self._publish, every)
 
-    def _parts(self, files: DataFrame, number: int) -> dict[str, DataFrame]:
+    def _publish(self, files: DataFrame, number: int) -> None:
         digests = files.selectExpr(
             "sha2(file_bytes, 256) AS digest",
             "struct(modified_at, file_path) AS first_copy",
@@ -68,7 +68,7 @@ class WorkbookIntake:
         chosen = join_lookup(
             spread(files), unseen.select("digest", "first_copy.*"), ["file_path", "modified_at"]
         )
-        return {"records": read_reports(chosen), **self._copies.upsert(copies, number)}
+        self._copies.upsert(copies, number, records=read_reports(chosen))
 
     def rows(self) -> DataFrame:
         """The raw table: every distinct workbook's data rows."""

@@ -9,7 +9,7 @@ from fjordtally.errors import SchemaMismatch
 from fjordtally.jobs.consolidate import consolidate_csv, consolidate_releases, consolidate_rows
 from fjordtally.jobs.deliveries import consolidate_deliveries
 from fjordtally.plans import loads
-from fjordtally.schema import Release, report_schema
+from fjordtally.schema import Release, fact_schema, report_schema
 from fjordtally.sources.csv_reports import scan_csv_folder
 from fjordtally.sources.tables import table_path
 from tests.awkward import csv_line
@@ -37,6 +37,22 @@ def test_every_row_is_either_published_or_quarantined_unchanged(spark, domains,
     assert records(load.quarantine) == [{**bad, "failed_columns": ["phase", "year_month"]}]
 
 
+def test_input_is_read_once_and_stored_facts_have_no_other_columns(spark, domains, output):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = reports(spark, report(), report(phase="", year_month=None, municipality_name=""))
+    load = consolidate_rows(rows.mapInArrow(counting, rows.schema), domains, CURRENT, output)
+    assert n_read.value == 2
+    assert sorted(path.name for path in Path(output).iterdir()) == ["facts", "quarantine"]
+    assert spark.read.parquet(f"{output}/facts").columns[2:] == fact_schema().names
+    assert load.quarantine.select("year_month", "municipality_name").collect() == [(None, "")]
+
+
 def test_existing_output_is_refused_and_left_alone(spark, domains, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -125,6 +141,13 @@ def test_rejected_csv_lines_are_kept_with_their_reason(spark, domains, output):
     assert load.n_published == 0
 
 
+def test_line_in_a_wrong_encoding_is_quarantined_byte_for_byte(spark, domains, tmp_path, output):
+    line = csv_line().encode("latin-1")
+    (tmp_path / "report.csv").write_bytes(line)
+    load = consolidate_csv(scan_csv_folder(spark, tmp_path), domains, CURRENT, output)
+    assert load.quarantine.select(F.col("line_text").cast("binary")).collect() == [(line,)]
+
+
 def test_csv_files_are_found_at_any_depth_and_read_exactly(spark, domains, tmp_path, output):
     path = tmp_path / "delivery" / "år 2023" / "july.csv"
     path.parent.mkdir(parents=True)

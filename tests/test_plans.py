@@ -56,7 +56,7 @@ def test_municipality_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(municipality_name,Brimsund)" in plan
 
 
-def test_loading_takes_no_shuffle_join_or_python(spark, sample_dir):
+def test_parsing_and_validation_take_no_shuffle_join_or_python(spark, sample_dir):
     rows = parse_lines(load(spark, sample_dir, "csv_lines"))
     checked = check_rows(rows, LabelDomains.load(spark, sample_dir), Release.CURRENT)
     facts = clustered(accepted(checked.where("parsed")))

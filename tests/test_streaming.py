@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fjordtally.sources import batches
+from fjordtally.sources import batches, folders
 from fjordtally.sources.batches import BatchTable
 from fjordtally.sources.tables import TABLE_SCHEMAS
 from fjordtally.streaming.backfill import backfill
@@ -56,16 +56,18 @@ def inbox(spark, tmp_path) -> Inbox:
 @pytest.fixture(params=["before publishing", "after publishing"])
 def crash(request):
     """Runs a job that dies in its batch, before Spark has recorded the batch as done."""
-    publish = BatchTable.publish
+    move = folders.move
 
-    def dying(self, number, **parts):
-        if request.param == "after publishing":
-            publish(self, number, **parts)
-        raise OSError("outage")
+    def dying(spark, source, target):
+        is_batch = Path(target).name.startswith("batch-")
+        if not is_batch or request.param == "after publishing":
+            move(spark, source, target)
+        if is_batch:
+            raise OSError("outage")
 
     def run(start) -> None:
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(BatchTable, "publish", dying)
+            patch.setattr(folders, "move", dying)
             with pytest.raises(StreamingQueryException, match="outage"):
                 start().awaitTermination()
 
