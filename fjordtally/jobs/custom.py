@@ -52,6 +52,7 @@ def review_specs(specs: DataFrame, fact_columns: T.StructType) -> SpecReview:
 
 
 def _variable_of(spec: Row, fact_columns: T.StructType) -> SumVariable:
+    """The variable that a definition describes; raises ValueError with the reason if none."""
     types = {column.name: column.dataType for column in fact_columns}
     if not isinstance(types.get(spec.measure), T.DoubleType):
         raise ValueError(f"{spec.measure!r} is no measure of the facts.")

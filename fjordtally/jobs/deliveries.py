@@ -1,6 +1,6 @@
 """All-or-nothing consolidation: a delivery with any fault publishes no row.
 
-Any number of deliveries are judged side by side. Verdicts are aggregated per file and then per
+Any number of deliveries are vetted side by side. Verdicts are aggregated per file and then per
 delivery, so a huge file or delivery is spread over as many tasks as its rows are. The output folder
 holds two Parquet tables: ``facts``, and ``runs`` with each delivery's counts and error.
 """
@@ -53,7 +53,7 @@ def file_verdicts(rows: DataFrame, domains: LabelDomains, release: str) -> DataF
     return verdicts.select("file_id", "n_rows", F.when(F.col("faults") != 0, error).alias("error"))
 
 
-def _judged_files(
+def _vetted_files(
     rows: DataFrame, files: DataFrame, domains: LabelDomains, release: str
 ) -> DataFrame:
     """The verdicts on the listed files that have rows, or that were sent for this release."""
@@ -61,8 +61,8 @@ def _judged_files(
     return listed.where(f"n_rows > 0 OR release_id = '{Release(release)}'")
 
 
-def _by_delivery(judged_files: DataFrame) -> DataFrame:
-    return judged_files.groupBy("search_dir").agg(
+def _by_delivery(vetted_files: DataFrame) -> DataFrame:
+    return vetted_files.groupBy("search_dir").agg(
         F.count("*").alias("n_files"),
         F.count("error").alias("n_faulty_files"),
         F.expr("coalesce(sum(n_rows), 0)").alias("n_rows"),
@@ -74,7 +74,7 @@ def delivery_verdicts(
     rows: DataFrame, files: DataFrame, domains: LabelDomains, release: str
 ) -> DataFrame:
     """The ``runs`` that :func:`consolidate_deliveries` would report, without loading anything."""
-    return _by_delivery(_judged_files(rows, files, domains, release))
+    return _by_delivery(_vetted_files(rows, files, domains, release))
 
 
 def consolidate_deliveries(
@@ -85,9 +85,9 @@ def consolidate_deliveries(
     Rows of files that are not listed are left out.
     """
     folders.refuse_existing(rows.sparkSession, output)
-    judged = checkpoint(_judged_files(rows, files, domains, release))
-    runs = Lookup(_by_delivery(judged))
-    passing_files = _of_passing_runs(judged.select("file_id", "search_dir"), runs, ["search_dir"])
+    vetted = checkpoint(_vetted_files(rows, files, domains, release))
+    runs = Lookup(_by_delivery(vetted))
+    passing_files = _of_passing_runs(vetted.select("file_id", "search_dir"), runs, ["search_dir"])
     passing_rows = join_lookup(rows, passing_files, ["file_id"]).select("search_dir", *rows.columns)
     return _publish(passing_rows, runs, output)
 
@@ -98,7 +98,7 @@ def consolidate_workbooks(files: DataFrame, domains: LabelDomains, output: str)
     A delivery also fails if it has no workbook, or if its workbooks' headers differ.
     """
     folders.refuse_existing(files.sparkSession, output)
-    return _publish(*_judge_workbooks(files, domains), output)
+    return _publish(*_vet_workbooks(files, domains), output)
 
 
 def consolidate_folder(
@@ -111,7 +111,7 @@ def consolidate_folder(
     """Load all workbooks below one folder, or raise and leave no output at all."""
     files = scan_folder(spark, search_dir, release)
     folders.refuse_existing(spark, output)
-    rows, runs = _judge_workbooks(files, domains or LabelDomains.standard(spark))
+    rows, runs = _vet_workbooks(files, domains or LabelDomains.standard(spark))
     run = runs.frame.first()
     if run is None or run.n_files == 0:
         raise FileNotFoundError(f"No workbooks below {search_dir}")
@@ -120,7 +120,7 @@ def consolidate_folder(
     return _publish(rows, runs, output)
 
 
-def _judge_workbooks(files: DataFrame, domains: LabelDomains) -> tuple[DataFrame, Lookup]:
+def _vet_workbooks(files: DataFrame, domains: LabelDomains) -> tuple[DataFrame, Lookup]:
     """The rows of the passing deliveries, and the verdict on every delivery."""
     # Decoding is by far the dearest step, and both the verdict and the load need its result.
     checked = stage(check_workbooks(files, domains), "decoded-workbooks")
@@ -150,6 +150,7 @@ def _of_passing_runs(rows: DataFrame, runs: Lookup, run_keys: Sequence[str]) ->
 
 
 def _publish(rows: DataFrame, runs: Lookup, output: str) -> Deliveries:
+    """Write the passing deliveries' rows as facts, together with every delivery's verdict."""
     spark, facts = rows.sparkSession, normalise(rows)
     with folders.publishing(spark, output) as draft:
         n_rows, n_runs, n_failed = concurrently(

@@ -37,6 +37,7 @@ class ResumableLoad(BatchTable):
     """A consolidated table that takes each file whole, or refuses it whole."""
 
     def facts(self) -> DataFrame:
+        """The rows of all loaded files."""
         return self.read("facts")
 
     def settled_files(self) -> DataFrame:
@@ -111,9 +112,11 @@ class StoredTotals:
         self._batches.publish(0, totals=first, files=small_table(facts.sparkSession, [], _FILE_IDS))
 
     def read(self) -> DataFrame:
+        """The totals as of the last refresh."""
         return self._batches.read("totals", since=self._batches.next_number() - 1)
 
     def applied_files(self) -> DataFrame:
+        """The ids of the files whose rows the totals already hold."""
         return self._batches.read("files", _FILE_IDS)
 
     def refresh(

@@ -53,12 +53,12 @@ def upsert_reports(
     years = [row.year for row in rows.select("year").dropna().distinct().collect()]
     untouched = F.col("year").isNotNull() & ~F.col("year").isin(years)
     outcomes = Observation()
-    judged = _with_origin(stored.where(~untouched), accepted(checked)).observe(
+    vetted = _with_origin(stored.where(~untouched), accepted(checked)).observe(
         outcomes,
         *(F.count_if(F.col("origin") == kind).alias(f"n_{kind}") for kind in _CANDIDATE_OUTCOMES),
     )
     merged = (
-        judged.where("origin != 'ignored'")
+        vetted.where("origin != 'ignored'")
         .select(*columns, "origin")
         .unionByName(stored.where(untouched).selectExpr(*columns, "'stored' AS origin"))
     )

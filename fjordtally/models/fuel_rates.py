@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fjordtally.functions.measures import all_positive, fuel_rate
 from fjordtally.operators.lookup import join_lookup
-from fjordtally.session import checkpoint_measured
+from fjordtally.session import checkpoint_measured, core_count
 
 SMOOTHING_GRAMS = 10.0
 SHIP_CLASS = ("vessel_type", "gt_group")
@@ -38,8 +38,9 @@ def fit_fuel_rates(facts: DataFrame) -> DataFrame:
     # A second pass is needed only if a fit ends among rows in wide bins, far from the guess.
     for _ in range(_MAX_PASSES):
         bins = _bin_moments(join_lookup(rates, guesses, SHIP_CLASS), SHIP_CLASS)
+        classes = bins.repartition(core_count(facts.sparkSession), *SHIP_CLASS).groupBy(*SHIP_CLASS)
         fits, progress = checkpoint_measured(
-            bins.groupBy(*SHIP_CLASS).applyInPandas(_fit_class, _FIT_SCHEMA),
+            classes.applyInPandas(_fit_class, _FIT_SCHEMA),
             n_open=F.count_if(~F.col("resolved")),
         )
         settled.append(fits.where("resolved"))

@@ -81,6 +81,8 @@ def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str], int]:
 
 
 def _search_in_tasks(profiles: DataFrame, n_groups: int) -> list[list[float]]:
+    """The best centres from many starts; only for profiles measured to fit in a task."""
+
     def search(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(members.sort_values("municipality_name")["profile"])
         random = np.random.default_rng(int(key[0]))

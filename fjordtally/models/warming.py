@@ -63,6 +63,7 @@ def fit_warming_factors(facts: DataFrame) -> DataFrame:
 
 
 def _fit_version(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """The factors that explain the most rows of one version, from the means of its grid cells."""
     cells = cells.sort_values([f"axis_{number}" for number in range(len(_GRID))])
     gases, excess = cells[["ch4", "n2o"]].to_numpy(), cells["excess"].to_numpy()
     shares = cells["n"].to_numpy() / cells["n"].sum()

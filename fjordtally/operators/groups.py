@@ -1,4 +1,4 @@
-"""Judging rows against the other rows of their group, however large a group is."""
+"""Comparing rows with the other rows of their group, however large a group is."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 
 from fjordtally.functions.cells import row_hash
 from fjordtally.operators.lookup import join_lookup
-from fjordtally.operators.skew import hot_key_test
+from fjordtally.operators.skew import HotKeys
 
 
 def with_group_aggregates(
@@ -21,14 +21,14 @@ def with_group_aggregates(
     aggregated where their rows lie, and the result is joined back. ``then`` is applied to the two
     kinds apart, so that grouping further within a key needs no second shuffle.
     """
-    is_hot = hot_key_test(rows, keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    hot_keys = HotKeys(rows, keys)
+    ordinary = rows.where(~hot_keys.is_hot())
     # Led by the hash, the window's sort compares one number instead of a run of equal labels.
     group = Window.partitionBy(row_hash(keys), *keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     result = then(ordinary.repartition(*keys).withColumns(windowed))
-    if is_hot is None:
+    if not hot_keys:
         return result
-    hot = rows.where(is_hot)
+    hot = rows.where(hot_keys.is_hot())
     reduced = hot.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return result.unionByName(then(join_lookup(hot, reduced, keys)))

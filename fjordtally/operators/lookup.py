@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjordtally.operators.skew import hot_key_test, slice_count
+from fjordtally.operators.skew import HotKeys
 from fjordtally.session import checkpoint_measured
 from fjordtally.settings import BROADCAST_BYTES
 
@@ -56,15 +56,9 @@ class Lookup:
         """Join ``rows`` to this table on columns that both have. Null keys match each other."""
         if self.fits_broadcast:
             return _join_null_safe(rows, F.broadcast(self.frame), keys, how)
-        is_hot = hot_key_test(rows, keys)
-        if is_hot is None:
-            return _join_null_safe(rows, self.frame.hint("merge"), keys, how)
-        n_salts = slice_count(rows)
-        # Salting by input split also separates exact copies, which no hash of the row would.
-        salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-        last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
-        copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        salted = rows.withColumn("_salt", salt)
+        hot = HotKeys(rows, keys)
+        salted = rows.withColumn("_salt", hot.own_slice())
+        copies = self.frame.withColumn("_salt", hot.every_slice())
         return _join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

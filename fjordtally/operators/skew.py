@@ -1,7 +1,9 @@
 """Finding the keys that hold too many rows to be left to one task.
 
-The keys are found in a sample and then fixed in the plan as hashes. They only choose between exact
-ways of treating a row, so a wrong guess can cost time but never changes a result.
+The rows are thought of as cut into equal *slices*, a few for each core. A key is *hot* if it nears
+``spark.fjordtally.groupRows`` and outgrows a slice. Hot keys are found in a sample and then fixed
+in the plan as hashes. They only choose between exact ways of treating a row, so a wrong guess can
+cost time but never changes a result.
 """
 
 import math
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.cells import row_hash
+from fjordtally.functions.quoting import quoted_name
 from fjordtally.session import core_count
 from fjordtally.settings import GROUP_ROWS
 
@@ -19,41 +22,57 @@ _LARGEST_KEYS = 2000
 # A key at the limit is expected twice this often in the sample, so it is all but sure to be found.
 _SAMPLED_IF_HOT = 25
 _SLICES_PER_CORE = 4
+_MAX_SLICE_ROWS = 5_000_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows of keys that near ``spark.fjordtally.groupRows``; None if no key does."""
-    hot = [key for key, size in _sampled_sizes(rows, keys).items() if size >= _SAMPLED_IF_HOT]
-    return row_hash(keys).isin(hot) if hot else None
+class HotKeys:
+    """The hot keys of some rows, each with its share of the ``n_slices`` that all rows make."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        self._hash = row_hash(keys)
+        fraction = min(2 * _SAMPLED_IF_HOT / GROUP_ROWS.of(spark), 1.0)
+        counts = rows.sample(fraction, seed=0).select(self._hash.alias("key")).rollup("key").count()
+        sizes = dict(counts.orderBy(F.desc("count"), "key").take(_LARGEST_KEYS + 1))
+        n_sampled = sizes.pop(None, 0)
+        self.n_slices = max(
+            _SLICES_PER_CORE * core_count(spark), math.ceil(n_sampled / fraction / _MAX_SLICE_ROWS)
+        )
+        self._slices_by_key = {
+            key: math.ceil(size * self.n_slices / n_sampled)
+            for key, size in sizes.items()
+            if size >= _SAMPLED_IF_HOT and size * self.n_slices > n_sampled
+        }
 
-def slice_count(rows: DataFrame, share: float = 1.0) -> int:
-    """Into how many slices to cut a key with that share of the rows, so that no core idles."""
-    return math.ceil(share * _SLICES_PER_CORE * core_count(rows.sparkSession))
+    def __len__(self) -> int:
+        return len(self._slices_by_key)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys."""
+        return self._hash.isin(list(self._slices_by_key))
+
+    def own_slice(self, varying: Sequence[str] = ()) -> Column:
+        """Which of its key's slices a row goes to, by its input split and any ``varying`` columns.
+
+        The split parts even exact copies. Row order plays no role, since a task that is run again
+        may see its rows in another.
+        """
+        if not self:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *varying), self._slice_count())
+
+    def every_slice(self) -> Column:
+        """A generator of one copy of a row for each slice of its key."""
+        return F.explode(F.sequence(F.lit(0), self._slice_count() - 1)) if self else F.lit(0)
+
+    def _slice_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self._slices_by_key.items())
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._hash), F.lit(1))
 
 
 def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: a small key in one task, a large one in several.
-
-    Hot keys are sliced by their share of the rows; Spark then splits what is still too large.
-    """
-    sizes = _sampled_sizes(rows, keys)
-    n_sampled = sum(sizes.values())
-    slices = ", ".join(
-        f"{key}L, {slice_count(rows, size / n_sampled)}"
-        for key, size in sizes.items()
-        if size >= _SAMPLED_IF_HOT
-    )
-    if not slices:
-        # With few rows per key the cost is in opening files, which Spark would leave to one task.
-        return rows.repartition(core_count(rows.sparkSession), *keys)
-    n_slices = F.try_element_at(F.expr(f"map({slices})"), row_hash(keys))
-    sliced = rows.withColumn("_slice", F.monotonically_increasing_id() % n_slices)
-    return sliced.hint("rebalance", *keys, "_slice").drop("_slice")
-
-
-def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of sampled rows for the hash of each of the largest keys."""
-    fraction = min(2 * _SAMPLED_IF_HOT / GROUP_ROWS.of(rows.sparkSession), 1.0)
-    sizes = rows.sample(fraction, seed=0).groupBy(row_hash(keys)).count()
-    return dict(sizes.orderBy(F.desc("count")).take(_LARGEST_KEYS))
+    """Arrange rows for a partitioned write: a small key in one task, a hot one in several."""
+    hot = HotKeys(rows, keys)
+    measures = [quoted_name(column) for column, kind in rows.dtypes if kind == "double"]
+    sliced = rows.withColumn("_slice", hot.own_slice(varying=measures))
+    return sliced.repartition(hot.n_slices, *keys, "_slice").drop("_slice")

@@ -261,9 +261,10 @@ class VariableTables:
         return self._by_keys[keys], {key: key for key in keys} | {value_name: variable.measure}
 
     def table(self, variable: Variable) -> DataFrame:
-        """A variable's own columns; for a sum, in no more partitions than its size calls for."""
+        """A variable's own columns, ready to be written."""
         rows, columns = self.source(variable)
         if not isinstance(variable, SumVariable):
             return rows
         own = rows.selectExpr(*map(quoted_name, columns.values())).toDF(*columns)
-        return own.coalesce(self._files_per_table)
+        # On a cluster, partitions are merged by where they lie, which would undo a sort.
+        return own if self._domains else own.coalesce(self._files_per_table)

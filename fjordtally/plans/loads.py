@@ -59,7 +59,7 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FAILED_COLUMNS = ", ".join(
-    f"IF({check}, NULL, '{name}')" for name, check in sql.column_checks().items()
+    f"IF({check}, NULL, '{name}')" for name, check in sql.column_conditions().items()
 )
 DELIVERY_OUTCOMES_SQL = f"""
     WITH verdicts AS (
@@ -126,7 +126,7 @@ CONSOLIDATE_CSV_REPORTS_SQL = f"""
 
 
 def union_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table of the valid rows of both releases, each judged by its own release's rules."""
+    """One table of the valid rows of both releases, each vetted by its own release's rules."""
     return consolidate.consolidate_releases(
         load_releases(spark, data_dir, verify=True),
         LabelDomains.load(spark, data_dir),

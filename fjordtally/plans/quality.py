@@ -19,7 +19,7 @@ def _failures_sql(release: Release) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{release}' AS release_id, file_id, row_no, '{column}' AS name, {column} AS found
             FROM {ROW_TABLES[release]} WHERE NOT {check}"""
-        for column, check in sql.column_checks(release).items()
+        for column, check in sql.column_conditions(release).items()
     )
 
 
@@ -31,7 +31,7 @@ REJECTED_REPORT_ROWS_SQL = f"""
 
 
 def detect_file_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest release whose schema each report file fits, judging by its content."""
+    """The oldest release whose schema each report file fits, going by its content."""
     rows = stack_releases(load_releases(spark, data_dir))
     return quality.detect_release(rows, LabelDomains.load(spark, data_dir))
 

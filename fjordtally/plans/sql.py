@@ -23,6 +23,7 @@ BOTH_RELEASES = f"""
 
 
 def name_of(label: str) -> str:
+    """The name that a municipality label has in the consolidated table."""
     base = rf"regexp_replace({label}, ' \([0-9]{{4}}\)$', '')"
     return f"CASE WHEN {base} = 'Herøy' THEN {label} ELSE {base} END"
 
@@ -33,22 +34,27 @@ def number_of(label: str) -> str:
 
 
 def domain(column: str, release: str = Release.CURRENT) -> str:
+    """A FROM and WHERE clause for the labels of one column."""
     return f"label_domains WHERE release_id = '{release}' AND column_name = '{column}'"
 
 
 def label_passes(column: str, release: str = Release.CURRENT) -> str:
+    """Whether a column's label is null or listed."""
     return f"({column} IS NULL OR {column} IN (SELECT label FROM {domain(column, release)}))"
 
 
-def column_checks(release: str = Release.CURRENT) -> dict[str, str]:
+def column_conditions(release: str = Release.CURRENT) -> dict[str, str]:
+    """For each checked column, the condition under which it passes."""
     return {name: label_passes(name, release) for name in LABELS} | {"year_month": PERIOD_PASSES}
 
 
 def labels_pass(release: str = Release.CURRENT) -> str:
+    """Whether all ten labels pass."""
     return "(" + " AND ".join(label_passes(column, release) for column in LABELS) + ")"
 
 
 def row_passes(release: str = Release.CURRENT) -> str:
+    """Whether the labels and the period pass."""
     return f"({labels_pass(release)} AND {PERIOD_PASSES})"
 
 
@@ -63,6 +69,7 @@ def as_fact(release: str = Release.CURRENT) -> str:
 
 
 def valid_facts(table: str = "report_rows", release: str = Release.CURRENT) -> str:
+    """The valid rows of a table of report rows, as facts."""
     return f"SELECT file_id, row_no, {as_fact(release)} FROM {table} WHERE {row_passes(release)}"
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """The name of a setting, and its value in a session that does not set it."""
+
     key: str
     default: int
 

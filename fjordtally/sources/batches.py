@@ -50,6 +50,7 @@ class BatchTable:
         return self.read_folders(paths, schema)
 
     def read_folders(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        """The given folders of parts as one frame."""
         if paths:
             return self.spark.read.load(paths, format="parquet", schema=schema)
         if schema is None:
@@ -83,6 +84,7 @@ class MergedPart:
         return self.table.read_folders(self._live(), schema)
 
     def read(self) -> DataFrame:
+        """The current rows."""
         return self._merge(self.unmerged())
 
     def _snapshot_is_due(self, number: int) -> bool:

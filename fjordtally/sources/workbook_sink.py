@@ -101,6 +101,7 @@ def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
 
 
 def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tasks: int) -> None:
+    """Write each workbook's rows to the path ``draft`` followed by its ``file_name``."""
     layouts = [sheet.layout() for sheet in sheets]
 
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -149,6 +149,7 @@ def _decode_file(content: bytes, columns, all_sheets: bool) -> list[pa.RecordBat
 
 
 def _sheet_records(sheet: Sheet, sheet_no: int, columns) -> Iterator[tuple]:
+    """The header's record, then one per data row with the cells under the wanted headings."""
     first_no, *top = first = next(sheet.rows, (HEADER_ROW, [], []))
     rows = sheet.rows
     if first_no != HEADER_ROW:

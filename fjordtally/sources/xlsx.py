@@ -53,6 +53,8 @@ TextRows = Iterable[Sequence[str | None]]
 
 
 class Sheet(NamedTuple):
+    """A sheet being read. Some workbooks count their serial days from 1904 instead of 1899."""
+
     name: str
     counts_from_1904: bool
     rows: Iterator[Row]

@@ -51,6 +51,8 @@ class LiveFacts:
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
+        """Follow ``rows``, loading each batch exactly as a one-off load would."""
+
         def publish(batch: DataFrame, number: int) -> None:
             consolidate_rows(batch, domains, release, self._table.folder(number))
 
@@ -58,9 +60,11 @@ class LiveFacts:
         return start_stream(rows, self._table, publish, every)
 
     def read(self) -> DataFrame:
+        """The facts of all valid rows so far."""
         return self._table.read("facts")
 
     def quarantine(self) -> DataFrame:
+        """The invalid rows so far, unchanged, with their ``failed_columns``."""
         return self._table.read("quarantine")
 
 
@@ -91,6 +95,8 @@ class LiveTotals:
         release: str = Release.CURRENT,
         every: str | None = None,
     ) -> StreamingQuery:
+        """Follow ``rows``, leaving the invalid ones out."""
+
         def publish(changed: DataFrame, number: int) -> None:
             self._totals.upsert(changed, number)
 
@@ -106,6 +112,7 @@ class LiveTotals:
             return start_stream(running, self._totals.table, publish, every)
 
     def read(self) -> DataFrame:
+        """Rows and sums per municipality, vessel type, local voyage type and year."""
         return self._totals.read()
 
 
@@ -128,12 +135,15 @@ class LiveCells:
         return cells.select("*", "row.*").selectExpr(*rows.columns)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow ``rows``, which are neither validated nor normalised."""
+
         def publish(batch: DataFrame, number: int) -> None:
             self._cells.upsert(self._merge(batch), number)
 
         return start_stream(rows.withColumn("n_seen", F.lit(1)), self._cells.table, publish, every)
 
     def read(self) -> DataFrame:
+        """One row per cell."""
         return self._cells.read()
 
 
@@ -226,6 +236,7 @@ class IntakeMonitor:
 
     def read(self) -> DataFrame:
         # Days are cut from the epoch, so they are UTC days in any session time zone.
+        """Per UTC day and version: files, rows, and the longest time from model run to arrival."""
         seconds = F.unix_seconds("received_at")
         day_start = F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_DAY))
         delay = F.unix_millis("received_at") - F.unix_millis("oldest_run")

@@ -96,7 +96,7 @@ def test_one_bad_row_stops_its_own_delivery_only(spark, either_size, domains, ou
     ]
 
 
-def test_releases_are_judged_apart_and_unreported_measures_stay_null(spark, domains, output):
+def test_releases_are_vetted_apart_and_unreported_measures_stay_null(spark, domains, output):
     rows = [report(), report(row_no=3, phase="Fishing")]
     by_release = {
         Release.LEGACY: table(spark, "legacy_rows", rows),

@@ -13,7 +13,7 @@ from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.lookup import Lookup, join_lookup
 from fjordtally.operators.median import exact_median
 from fjordtally.operators.ranking import number_rows, running_total
-from fjordtally.operators.skew import gather_by, hot_key_test
+from fjordtally.operators.skew import HotKeys, gather_by
 from fjordtally.session import session_settings
 from fjordtally.settings import BROADCAST_BYTES
 
@@ -66,8 +66,12 @@ def test_lookup_is_measured_in_bytes_not_rows(spark):
 
 
 def test_only_large_keys_are_found_hot(lopsided):
-    assert lopsided.where(hot_key_test(lopsided, ["key"])).count() == 20_000
-    assert hot_key_test(lopsided, ["id"]) is None
+    assert lopsided.where(HotKeys(lopsided, ["key"]).is_hot()).count() == 20_000
+    assert not HotKeys(lopsided, ["id"])
+
+
+def test_large_keys_are_not_hot_if_there_are_plenty_for_every_core(spark):
+    assert not HotKeys(spark.range(4_000_000).selectExpr("id % 100 AS key"), ["key"])
 
 
 def test_shuffled_join_spreads_a_hot_key_over_tasks(spark, lopsided, nothing_is_small):
