@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fjordtally.analysis.workbooks import audit, check_workbooks
 from fjordtally.jobs.consolidate import consolidate_csv
 from fjordtally.jobs.custom import review_specs
-from fjordtally.jobs.deliveries import consolidate_folder
+from fjordtally.jobs.deliveries import consolidate_folder, consolidate_workbooks
 from fjordtally.jobs.export import export_variables
 from fjordtally.jobs.extracts import municipality_facts
 from fjordtally.jobs.workbook_export import export_workbook, export_workbooks
@@ -23,7 +23,7 @@ from fjordtally.schema import Release, require_schema
 from fjordtally.session import build_session
 from fjordtally.sources.csv_reports import scan_csv_folder
 from fjordtally.sources.tables import TABLE_SCHEMAS, publish_table, read_table
-from fjordtally.sources.workbooks import scan_folder
+from fjordtally.sources.workbooks import scan_deliveries, scan_folder
 from fjordtally.streaming.workbooks import WorkbookIntake, watch_folder
 
 _ROWS_SHOWN = 50
@@ -59,6 +59,13 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Wrote {run.n_rows} rows from {run.n_files} workbooks to {options.output}/facts")
 
 
+def _consolidate_each(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load every subfolder as a delivery of its own, leaving out those that have a fault."""
+    files = scan_deliveries(spark, options.search_dir, options.release)
+    load = consolidate_workbooks(files, _domains(spark, options), options.output)
+    _deliver(load.runs.orderBy(load.runs.error.isNull(), "search_dir"), output=None)
+
+
 def _consolidate_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all CSV reports below a folder into one table, setting bad lines aside."""
     lines = scan_csv_folder(spark, options.search_dir, options.release)
@@ -154,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("consolidate", _consolidate, folder, output, release, labels)
+    command("consolidate-each", _consolidate_each, folder, output, release, labels)
     command("consolidate-csv", _consolidate_csv, folder, output, release, labels)
     command("audit", _audit, folder, release, labels, report)
     watch = command("watch", _watch, folder, output, release)

@@ -17,7 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.schema import Release, report_schema, struct_of
 from fjordtally.session import small_table
-from fjordtally.sources.folders import count_files, locate_in_task, overlooked_files, require_folder
+from fjordtally.sources.folders import (
+    count_files,
+    locate_in_task,
+    overlooked_files,
+    qualified,
+    require_folder,
+)
 from fjordtally.sources.tables import load
 from fjordtally.sources.xlsx import DAMAGE, Sheet, read_sheets
 
@@ -68,6 +74,15 @@ def scan_folder(spark: SparkSession, search_dir: str, release: str = Release.CUR
     return as_files(found, search_dir, release)
 
 
+def scan_deliveries(spark: SparkSession, root: str, release: str = Release.CURRENT) -> DataFrame:
+    """The files below a folder whose every entry is a delivery, with paths relative to it."""
+    root_length = len(qualified(spark, root).rstrip("/") + "/")
+    relative = F.substr("file_path", F.lit(root_length + 1))
+    return scan_folder(spark, root, release).withColumns(
+        {"file_path": relative, "search_dir": F.substring_index(relative, "/", 1)}
+    )
+
+
 def _fetch_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``content`` of the listed files that are workbooks, holding one at a time."""
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -53,6 +53,22 @@ def test_refusal_is_explained_and_gives_a_failing_status(delivery, tmp_path, out
     assert capsys.readouterr().out.count("bad_label") == 2
 
 
+def test_faulty_subfolder_does_not_stop_its_neighbour(spark, tmp_path, output, capsys):
+    content = workbook(sheet(report(**BUILT_IN)))
+    files = {"vår/ny/a.xlsx": content, "høst/a.xlsx": content, "høst/b.xlsx": b"cut off"}
+    root = write_files(tmp_path / "deliveries", files)
+    assert run("consolidate-each", search_dir=root, output=output) == 0
+    assert "høst/b.xlsx: unreadable" in capsys.readouterr().out
+    loaded = spark.read.parquet(f"{output}/facts").select("file_path")
+    assert loaded.collect() == [("vår/ny/a.xlsx",)]
+
+
+def test_help_describes_the_named_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "county_rollup\n    Yearly energy" in capsys.readouterr().out
+
+
 def test_csv_reports_are_loaded(delivery, output, capsys):
     assert run("consolidate-csv", search_dir=delivery, output=output) == 0
     assert "Set 1 lines aside" in capsys.readouterr().out
