@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fjordtally.schema import MEASURES, PLAN_AREA, ZONE, Release, report_schema
+from fjordtally.settings import BROADCAST_BYTES, GROUP_ROWS, INLINE_LABELS
 from fjordtally.sources.tables import TABLE_SCHEMAS, table_path
 
 RUN_TIME = datetime(2025, 2, 19, 2, 34, 52, 31_000, tzinfo=UTC)
 EARLIER, LATER = RUN_TIME - timedelta(days=90), RUN_TIME + timedelta(days=170)
 SERIAL_EPOCH = datetime(1899, 12, 30, tzinfo=UTC)
 
+# Settings under which even these rows take the plans meant for large data.
+NOTHING_IS_SMALL = {
+    BROADCAST_BYTES.key: "-1",
+    GROUP_ROWS.key: "1",
+    INLINE_LABELS.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 LEGACY_LABELS = {
     "gt_group": ["Unknown", "gt1, 0-399", "gt2, 400-999"],
     "vessel_type": ["Cruise", "Tørrbulk", "Container/RoRo"],

@@ -8,10 +8,9 @@ import pytest
 
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.session import build_session, session_settings
-from fjordtally.settings import BROADCAST_BYTES, GROUP_ROWS, INLINE_LABELS
 from fjordtally.sources.tables import TABLE_SCHEMAS
 from tests import awkward
-from tests.builders import domain_rows, table, write_tables
+from tests.builders import NOTHING_IS_SMALL, domain_rows, table, write_tables
 
 QUICK_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
@@ -76,15 +75,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Take the plans meant for large data: nothing is broadcast, inlined or left to one task."""
-    settings = {
-        BROADCAST_BYTES.key: "-1",
-        GROUP_ROWS.key: "1",
-        INLINE_LABELS.key: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

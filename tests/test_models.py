@@ -116,6 +116,21 @@ def test_tonnage_is_predicted_far_better_than_by_the_commonest_group(spark, samp
     assert accuracy >= guessing + 0.25
 
 
+def test_tonnage_follows_power_and_never_the_given_group(spark, domains):
+    small, large = "gt1, 0-399", "gt2, 400-999"
+    training = [report(gt_group=small, sum_kwh=kwh) for kwh in (0.9, 1.0, 1.1, None, -1.0)]
+    training += [report(gt_group=large, sum_kwh=kwh) for kwh in (9.0, 10.0, 11.0, 0.0)]
+    others = [
+        report(gt_group="Unknown", sum_kwh=12.0),
+        report(gt_group="GT1", sum_kwh=1.0, phase=None),
+        report(gt_group=None, sum_kwh=8.0, vessel_type="unseen"),
+        report(gt_group=large, sum_kwh=1.0, year=None),
+    ]
+    result = predict_tonnage(reports(spark, *training, *others), domains, train_before=2024)
+    assert [row.predicted_group for row in result.rows.collect()] == [large, small, large, small]
+    assert result.accuracy == 0
+
+
 def test_tonnage_copes_with_empty_rows_and_with_no_training(spark, domains):
     rows = reports(spark, {"year": 2020, "gt_group": "gt1, 0-399"}, {}, report(phase="?"))
     for year, predictions in [(2024, ["gt1, 0-399"] * 2), (2000, [None] * 3)]:
@@ -166,12 +181,16 @@ def least_cost_found(profiles: np.ndarray, starts: int = 200) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_peer_groups_are_settled_and_near_the_best(spark, sample_dir, distributed):
+@pytest.mark.parametrize(
+    ("data_dir", "distributed"),
+    [("sample", False), ("sample", True), ("awkward", False)],
+    indirect=["data_dir"],
+)
+def test_peer_groups_are_settled_and_near_the_best(spark, data_dir, distributed):
     options = {"max_shares_per_task": 0} if distributed else {}
-    result = group_municipalities(load(spark, sample_dir, "emission_facts"), **options)
+    result = group_municipalities(load(spark, data_dir, "emission_facts"), **options)
     energy = defaultdict(Counter)
-    for row in positive(stored_rows(sample_dir, "emission_facts"), "sum_kwh"):
+    for row in positive(stored_rows(data_dir, "emission_facts"), "sum_kwh"):
         if None not in (row["municipality_name"], row["vessel_type"]):
             energy[row["municipality_name"]][row["vessel_type"]] += row["sum_kwh"]
     members, kinds = result.members.collect(), sorted(set().union(*energy.values()))

@@ -9,7 +9,7 @@ from fjordtally.functions.cells import row_hash
 from fjordtally.functions.municipalities import file_stem
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.validation import check_rows, conform, normalise, rejected
+from fjordtally.operators.validation import check_rows, check_values, conform, normalise, rejected
 from fjordtally.schema import (
     ELECTRIC_MEASURES,
     PLAN_AREA,
@@ -88,7 +88,7 @@ def test_labels_match_verbatim_per_release_and_nulls_pass(spark, either_size, do
 def test_each_row_can_name_its_own_release(spark, either_size, domains):
     rows = reports(spark, report(phase="Fishing"), report(phase="Fishing"))
     release = F.when(F.col("row_no") == 2, Release.CURRENT.value).otherwise(Release.LEGACY.value)
-    assert failures(check_rows(rows, domains, release)) == {3: ["phase"]}
+    assert failures(check_values(rows, domains, release)) == {3: ["phase"]}
 
 
 def test_rows_with_a_missing_or_retyped_column_are_refused(spark, domains):

@@ -1,9 +1,13 @@
 """Every named query against the SQL that states its result, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from fjordtally.plans.catalogue import named_queries, specification
-from tests.comparison import assert_same_rows, duck_records, records
+from fjordtally.session import session_settings, started
+from tests.builders import NOTHING_IS_SMALL
+from tests.comparison import assert_same_rows, duck_records
 
 QUERIES = named_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
@@ -27,22 +31,45 @@ SIZE_DEPENDENT = [
 ]
 
 
-def _compare(spark, name: str, data_dir: str) -> None:
-    expected = duck_records(data_dir, specification(QUERIES[name]))
-    assert expected, "an empty result would prove nothing"
-    assert_same_rows(records(QUERIES[name](spark, data_dir)), expected)
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "large": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, name, data_dir):
-    _compare(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dirs):
+    """All selected cases, started side by side, since a small query leaves most cores idle."""
 
+    def run(name: str, data: str):
+        session = spark.newSession()
+        with session_settings(session, NOTHING_IS_SMALL if data == "large" else {}):
+            return QUERIES[name](session, data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_matches_too(spark, name, awkward_dir, nothing_is_small):
-    _compare(spark, name, awkward_dir)
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in own]
+    with started(spark, (partial(run, *case) for case in cases)) as futures:
+        yield dict(zip(cases, futures))
 
 
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [(name, data) for name in SPECIFIED for data in ("sample", "awkward")]
+    + [(name, "large") for name in SIZE_DEPENDENT],
+)
+def test_query_matches_its_sql(runs, data_dirs, name, data):
+    expected = duck_records(data_dirs[data], specification(QUERIES[name]))
+    assert expected, "an empty result would prove nothing"
+    assert_same_rows(runs[name, data].result().to_pylist(), expected)
+
+
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_A_MUNICIPALITY))
-def test_empty_tables_give_an_empty_result(spark, name, empty_dir):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(runs, name, data):
+    assert runs[name, data].result().num_rows == 0
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", sorted(NEED_A_MUNICIPALITY))
+def test_municipality_without_rows_is_refused_by_name(runs, name, data):
+    with pytest.raises(ValueError, match="Brimsund"):
+        runs[name, data].result()
