@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fjordtally.llm.decontamination import contamination_report
 from fjordtally.llm.jaccard import jaccard_join
+from fjordtally.llm.licences import LicenceScanner
 from fjordtally.llm.packing import pack
 from fjordtally.llm.pii.patterns import PATTERN_KINDS
 from fjordtally.llm.pii.tagger import default_tagger
@@ -62,6 +63,17 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(load_documents(spark, data_dir))
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where and how completely it states them."""
+    documents = load_documents(spark, data_dir)
+    return documents.select("doc_id", LicenceScanner().matches("text").alias("matches")).select(
+        "doc_id",
+        F.sort_array(F.array_distinct("matches.licence")).alias("licences"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("best_coverage"),
+        "matches",
+    )
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are never learnt from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
