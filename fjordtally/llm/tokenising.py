@@ -14,7 +14,8 @@ from fjordtally.llm.arrays import offsets_of, ranges, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_ENCODED_BYTES_AT_ONCE = 1 << 14
+_WORD_BYTES_AT_ONCE = 1 << 10
+_DIVIDER = "^"
 _PROBE = " One  word's\tend,\nthen 12 (more) words.\r\n\x0b\x0c"
 
 
@@ -33,35 +34,51 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        whole, by_word = (self._encode(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
+        whole, by_word = (self._encode(texts)[0] for texts in ([_PROBE], _PROBE.split()))
         self.drops_white_space = np.array_equal(whole, by_word)
+        self._divider = self._encode([_DIVIDER])[0]
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Consecutive slices of the texts, each with its ids and their offsets. A null is empty."""
-        texts = texts.fill_null("")
+        slices = list(text_slices(texts))
+        parts = (texts[rows].fill_null("") for rows in slices)
         if not self.drops_white_space:
-            yield from ((rows, *self._encode(texts[rows])) for rows in text_slices(texts))
+            for rows, part in zip(slices, parts):
+                yield rows, *self._encode(part.to_pylist())
             return
-        split = pc.ascii_split_whitespace(texts)
-        first_words, words = split.offsets.to_numpy(), split.values.dictionary_encode()
-        word_ids, word_offsets = self._encode(words.dictionary)
-        for rows in text_slices(texts):
-            firsts = first_words[rows.start : rows.stop + 1]
-            used = words.indices[firsts[0] : firsts[-1]].to_numpy()
+        splits = map(pc.ascii_split_whitespace, parts)
+        bounds, words = zip(*((split.offsets, split.values.dictionary_encode()) for split in splits))
+        shared = pa.chunked_array(own.dictionary for own in words).dictionary_encode()
+        word_ids, word_offsets = self._encode_words(shared.chunks[-1].dictionary)
+        for rows, firsts, own, numbered in zip(slices, bounds, words, shared.chunks, strict=True):
+            used = numbered.indices.to_numpy()[own.indices.to_numpy()]
             starts = word_offsets[used]
             lengths = word_offsets[used + 1] - starts
-            yield rows, word_ids[ranges(starts, lengths)], offsets_of(lengths)[firsts - firsts[0]]
+            yield rows, word_ids[ranges(starts, lengths)], offsets_of(lengths)[firsts.to_numpy()]
 
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go as one text with a divider after each, unless they hold the divider's id."""
         ids, lengths = [], []
-        for rows in text_slices(texts, _ENCODED_BYTES_AT_ONCE):
-            strings = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return np.concatenate(ids), offsets_of(np.array(lengths))
+        for rows in text_slices(words, _WORD_BYTES_AT_ONCE):
+            some = words[rows].to_numpy(zero_copy_only=False).tolist()
+            joined = self._encode([f" {_DIVIDER} ".join([*some, ""])])[0]
+            divides = np.isin(joined, self._divider)
+            if len(self._divider) == 1 and divides.sum() == len(some):
+                ids.append(joined[~divides])
+                lengths.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+            else:
+                one_by_one, offsets = self._encode(some)
+                ids.append(one_by_one)
+                lengths.append(np.diff(offsets))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(list(map(len, lists)))
