@@ -52,7 +52,8 @@ class BatchTable:
     def read_folders(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         """The given folders of parts as one frame."""
         if paths:
-            return self.spark.read.load(paths, format="parquet", schema=schema)
+            exact = list(map(folders.literal, paths))
+            return self.spark.read.load(exact, "parquet", schema, recursiveFileLookup=True)
         if schema is None:
             raise FileNotFoundError(f"No batch has been published in {self.path}")
         return small_table(self.spark, [], schema)

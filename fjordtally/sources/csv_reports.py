@@ -4,15 +4,22 @@ Spark's CSV parser splits and converts the fields, but it is too forgiving for a
 ``NaN``, padded numbers and partial dates. So the line must also match its types' written forms.
 """
 
-from collections.abc import Iterable
+import io
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.schema import GENERATED_AT, Release, measures_of, report_schema, struct_of
-from fjordtally.sources import folders
+from fjordtally.sources.files import is_hidden, list_files
+from fjordtally.sources.folders import literal, locate_in_task
 
+_LINES_PER_BATCH = 10_000
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "unconverted"}
 
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -26,15 +33,30 @@ _WRITTEN_FORMS = {
 def scan_csv_folder(spark: SparkSession, folder: str, release: str = Release.CURRENT) -> DataFrame:
     """The ``file_path`` and ``line_text`` of all .csv files below a folder, less their headers.
 
-    No field spans lines, so a large file is read by many tasks. Only the release's exact header is
-    skipped; any other fails parsing like a bad record.
+    No field spans lines, so a large file is read by many tasks; only one that Spark takes for
+    hidden is streamed by a single task. Only the release's exact header is skipped; any other fails
+    parsing like a bad record.
     """
-    folders.require_folder(spark, folder)
-    lines = spark.read.text(str(folder), pathGlobFilter="*.csv", recursiveFileLookup=True)
     header = ",".join(report_schema(release).names)
-    return lines.where(F.col("value") != header).selectExpr(
-        "_metadata.file_path", "value AS line_text"
-    )
+    hidden = list_files(spark, folder).where(is_hidden() & F.col("file_path").endswith(".csv"))
+    streamed = hidden.mapInArrow(_stream_lines, "file_path string, value binary")
+    split = spark.read.text(literal(folder), pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = split.selectExpr("_metadata.file_path", "value AS line_text")
+    lines = lines.union(streamed.selectExpr("file_path", "string(value)"))
+    return lines.where(F.col("line_text") != header)
+
+
+def _stream_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines and paths as Spark's text reader gives them. Latin-1 carries any bytes unchanged."""
+    for file_path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        system, path = locate_in_task(file_path)
+        with system.open_input_file(path) as stream:
+            if stream.read(len(BOM_UTF8)) != BOM_UTF8:
+                stream.seek(0)
+            for lines in batched(io.TextIOWrapper(stream, "latin-1"), _LINES_PER_BATCH):
+                values = [line.removesuffix("\n").encode("latin-1") for line in lines]
+                uri = quote(file_path, safe="/:")
+                yield pa.record_batch({"file_path": [uri] * len(values), "value": values})
 
 
 def parse_lines(lines: DataFrame, release: str = Release.CURRENT) -> DataFrame:

@@ -5,10 +5,11 @@ Like Structured Streaming's checkpoints, this counts on the file system renaming
 Nothing here removes a path that it was given; only its own, uniquely named work folders.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -16,7 +17,10 @@ from pyspark.sql import SparkSession
 
 from fjordtally.session import shared_folder
 
-_HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
+
+def literal(path: str) -> str:
+    """A path escaped for Spark's readers, which would take ``[2]`` or ``*`` in it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,39 +63,18 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted paths below a folder that match a glob, relative to that folder."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files at any depth below a folder, hidden and empty ones included."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
-
-
 def count_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files at any depth below a folder."""
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
-def overlooked_files(spark: SparkSession, folder: str, hidden: bool = False) -> Iterator[tuple]:
-    """Path and size of each file below a folder that Spark's readers pass over without a word.
-
-    Those are the empty files, and all whose own or folder's name starts with ``_`` or a dot.
-    """
-    system, location = _locate(spark, folder)
-    for status in system.listStatus(location):
-        path = status.getPath().toString()
-        is_hidden = hidden or bool(_HIDDEN_NAME.fullmatch(path.rpartition("/")[2]))
-        if status.isDirectory():
-            yield from overlooked_files(spark, path, is_hidden)
-        elif is_hidden or status.getLen() == 0:
-            yield path, status.getLen()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -103,6 +86,30 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Publish a small new JSON file."""
+    with publishing(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        with closing(system.create(location, False)) as stream:
+            stream.write(json.dumps(note, indent=1).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def require_same(spark: SparkSession, path: str, **choices: str | bool | None) -> None:
+    """Note a job's choices on its first run, and refuse a later run that makes others."""
+    if not exists(spark, path):
+        write_note(spark, path, choices)
+        return
+    first = read_note(spark, path)
+    if changed := [name for name, value in choices.items() if first.get(name) != value]:
+        raise ValueError(f"Cannot resume with another {' and '.join(changed)}; see {path}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
     refuse_existing(spark, target)

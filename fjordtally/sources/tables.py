@@ -51,33 +51,33 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, refusing a missing one."""
     folders.require_input(spark, path)
-    return spark.read.load(str(path), format="parquet", schema=schema)
+    return spark.read.load(folders.literal(path), format="parquet", schema=schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """Read a named table of a data folder with its declared schema.
+def read_verified(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Read the declared columns of a table, refusing one that lacks any or has another type.
 
-    Spark reads a column that the files lack as null. Before anything is published from a table,
-    ``verify`` therefore holds the stored schema against the declared one.
+    Spark alone would read a column that the files lack as null, and its sums would come out as 0.
     """
-    path, declared = table_path(data_dir, name), TABLE_SCHEMAS[name]
-    if verify:
-        stored = read_table(spark, path)
-        # Times stored without a zone are read as UTC, which is what the reports use.
-        unzoned = (column for column, kind in stored.dtypes if kind == "timestamp_ntz")
-        require_schema(stored.withColumns({at: F.col(at).cast(_TIME) for at in unzoned}), declared)
+    stored = read_table(spark, path)
+    # Times stored without a zone are read as UTC, which is what the reports use.
+    unzoned = (column for column, kind in stored.dtypes if kind == "timestamp_ntz")
+    require_schema(stored.withColumns({at: F.col(at).cast(_TIME) for at in unzoned}), declared)
     return read_table(spark, path, declared)
 
 
-def load_releases(
-    spark: SparkSession, data_dir: str, verify: bool = False
-) -> dict[Release, DataFrame]:
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a named table of a data folder, holding it to its declared schema."""
+    return read_verified(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def load_releases(spark: SparkSession, data_dir: str) -> dict[Release, DataFrame]:
     """The report rows of each release."""
-    return {release: load(spark, data_dir, name, verify) for release, name in ROW_TABLES.items()}
+    return {release: load(spark, data_dir, name) for release, name in ROW_TABLES.items()}
 
 
 def writer_of(frame: DataFrame) -> DataFrameWriter:

@@ -15,15 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fjordtally.functions.quoting import quoted_texts
-from fjordtally.schema import Release, report_schema, struct_of
-from fjordtally.session import small_table
-from fjordtally.sources.folders import (
-    count_files,
-    locate_in_task,
-    overlooked_files,
-    qualified,
-    require_folder,
-)
+from fjordtally.schema import ELECTRIC_MEASURES, Release, report_schema, struct_of
+from fjordtally.sources.files import file_bytes, list_files
 from fjordtally.sources.tables import load
 from fjordtally.sources.xlsx import DAMAGE, Sheet, read_sheets
 
@@ -31,7 +24,6 @@ WORKBOOK_SUFFIX = ".xlsx"
 HEADER_ROW = 1
 
 _ROWS_PER_BATCH = 4096
-_FILE_SCHEMA = struct_of(path=T.StringType(), length=T.LongType(), content=T.BinaryType())
 _CELL_SCHEMA = struct_of(
     sheet_no=T.IntegerType(),
     sheet_name=T.StringType(),
@@ -40,6 +32,7 @@ _CELL_SCHEMA = struct_of(
     texts=T.ArrayType(T.StringType()),
     numbers=T.ArrayType(T.DoubleType()),
     read_error=T.StringType(),
+    further=T.ArrayType(T.StringType()),
 )
 _ARROW_CELL_SCHEMA = to_arrow_schema(_CELL_SCHEMA)
 
@@ -48,49 +41,29 @@ _DAY_0001, _DAY_1904, _DAY_1970, _DAY_10000 = -693_593, 1_462, 25_569, 2_958_466
 _MILLIS_PER_DAY = 86_400_000
 
 
-def as_files(binary_files: DataFrame, search_dir: str, release: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or streaming, as a frame of files."""
-    return binary_files.select(
-        F.col("path").alias("file_path"),
-        F.lit(str(search_dir)).alias("search_dir"),
-        F.lit(Release(release).value).alias("release_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def scan_folder(spark: SparkSession, search_dir: str, release: str = Release.CURRENT) -> DataFrame:
-    """The files at any depth below a folder. Their bytes are read only if a later step uses them.
-
-    Files that Spark passes over are added, so that no workbook goes missing from a delivery.
-    """
-    require_folder(spark, search_dir)
-    found = spark.read.load(str(search_dir), format="binaryFile", recursiveFileLookup=True)
-    if found.count() != count_files(spark, search_dir):
-        overlooked = small_table(spark, overlooked_files(spark, search_dir), _FILE_SCHEMA[:2])
-        with_bytes = overlooked.mapInArrow(_fetch_workbooks, _FILE_SCHEMA)
-        found = found.unionByName(with_bytes, allowMissingColumns=True)
-    return as_files(found, search_dir, release)
+    """All files at any depth below a folder. A workbook is read only if a later step needs it."""
+    return _scan(spark, search_dir, release, F.col("file_path"), F.lit(str(search_dir)))
 
 
 def scan_deliveries(spark: SparkSession, root: str, release: str = Release.CURRENT) -> DataFrame:
     """The files below a folder whose every entry is a delivery, with paths relative to it."""
-    root_length = len(qualified(spark, root).rstrip("/") + "/")
-    relative = F.substr("file_path", F.lit(root_length + 1))
-    return scan_folder(spark, root, release).withColumns(
-        {"file_path": relative, "search_dir": F.substring_index(relative, "/", 1)}
-    )
+    relative = F.col("relative_path")
+    return _scan(spark, root, release, relative, F.substring_index(relative, "/", 1))
 
 
-def _fetch_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` of the listed files that are workbooks, holding one at a time."""
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        if file["path"].endswith(WORKBOOK_SUFFIX):
-            system, path = locate_in_task(file["path"])
-            with system.open_input_file(path) as stream:
-                file["content"] = stream.read()
-        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(_FILE_SCHEMA))
+def _scan(
+    spark: SparkSession, folder: str, release: str, file_path: Column, search_dir: Column
+) -> DataFrame:
+    release_id = F.lit(Release(release).value)
+    return list_files(spark, folder).select(
+        file_path.alias("file_path"),
+        search_dir.alias("search_dir"),
+        release_id.alias("release_id"),
+        "modified_at",
+        "n_bytes",
+        file_bytes(F.when(is_workbook(), F.col("file_path"))).alias("file_bytes"),
+    )
 
 
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +84,17 @@ def declared_columns() -> Column:
 
 
 def sheet_cells(
-    files: DataFrame, columns: Sequence[str] | None = None, all_sheets: bool = False
+    files: DataFrame,
+    columns: Sequence[str] | None = None,
+    all_sheets: bool = False,
+    with_further: bool = False,
 ) -> DataFrame:
     """One record per non-blank sheet row, its cells split by kind into ``texts`` and ``numbers``.
 
     The cells are those under the headings ``columns``, or under all headings if that is None. Each
     sheet has exactly one record with ``row_no`` 1, whose texts are its headings. An unreadable file
     gives only that record, with a ``read_error``. The files' other columns are carried along.
+    ``with_further`` appends the cells under all other headings, which ``further`` then lists.
     """
     carried = [field for field in files.schema if field.name != "file_bytes"]
 
@@ -127,7 +104,7 @@ def sheet_cells(
             decoded = (
                 (index, cells)
                 for index, content in enumerate(batch["file_bytes"])
-                for cells in _decode_file(content.as_py(), columns, all_sheets)
+                for cells in _decode_file(content.as_py(), all_sheets, columns, with_further)
             )
             for indexes, cells in _merge_small(decoded):
                 repeated = about.take(indexes)
@@ -150,20 +127,20 @@ def _merge_small(decoded: Iterator[tuple[int, pa.RecordBatch]]) -> Iterator[tupl
         yield indexes, pa.concat_batches(batches)
 
 
-def _decode_file(content: bytes, columns, all_sheets: bool) -> list[pa.RecordBatch]:
+def _decode_file(content: bytes, all_sheets: bool, *wanted) -> list[pa.RecordBatch]:
     """A file's records, held back until its end since damage may show only there."""
     try:
         sheets = read_sheets(content)[: None if all_sheets else 1]
         records = chain.from_iterable(
-            _sheet_records(sheet, number, columns) for number, sheet in enumerate(sheets, 1)
+            _sheet_records(sheet, number, *wanted) for number, sheet in enumerate(sheets, 1)
         )
         return [_to_arrow(some) for some in batched(records, _ROWS_PER_BATCH)]
     except DAMAGE as error:
         reason = f"{type(error).__name__}: {error}"
-        return [_to_arrow([(1, None, None, HEADER_ROW, None, None, reason)])]
+        return [_to_arrow([(1, None, None, HEADER_ROW, None, None, reason, None)])]
 
 
-def _sheet_records(sheet: Sheet, sheet_no: int, columns) -> Iterator[tuple]:
+def _sheet_records(sheet: Sheet, sheet_no: int, columns, with_further: bool) -> Iterator[tuple]:
     """The header's record, then one per data row with the cells under the wanted headings."""
     first_no, *top = first = next(sheet.rows, (HEADER_ROW, [], []))
     rows = sheet.rows
@@ -177,15 +154,17 @@ def _sheet_records(sheet: Sheet, sheet_no: int, columns) -> Iterator[tuple]:
     leftmost = {heading: place for place, heading in reversed(headings.items())}
     # Rows are padded past the last heading, so that place -1 is always an empty cell.
     places = list(headings) if columns is None else [leftmost.get(name, -1) for name in columns]
+    further = [name for name in leftmost if name not in columns] if with_further else None
+    places += map(leftmost.get, further or ())
     padding = [None] * (max(headings, default=0) + 1)
 
     def chosen(cells: list) -> list:
         return list(map((cells + padding).__getitem__, places))
 
     about = sheet_no, sheet.name, sheet.counts_from_1904
-    yield *about, HEADER_ROW, list(headings.values()), None, None
+    yield *about, HEADER_ROW, list(headings.values()), None, None, further
     for row_no, texts, numbers in rows:
-        yield *about, row_no, chosen(texts), chosen(numbers), None
+        yield *about, row_no, chosen(texts), chosen(numbers), None, further
 
 
 def _to_arrow(records: Sequence[tuple]) -> pa.RecordBatch:
@@ -207,12 +186,13 @@ def _typed_cell(place: int, kind: T.DataType) -> str:
     return number
 
 
-def read_reports(files: DataFrame) -> DataFrame:
+def read_reports(files: DataFrame, with_extras: bool = False) -> DataFrame:
     """The first sheet of every workbook among the files, typed by the declared schema.
 
     Headings match exactly and in any order. Every workbook has one record with ``row_no`` 1, which
     holds its ``header`` or ``read_error``; the others are its data rows. A cell that does not fit
     its column's type is null, and its column is named in the row's ``mistyped``.
+    ``with_extras`` adds the map ``extras``, from each heading beyond the release's to its cell.
     """
     schema = report_schema()
     typed = {field.name: _typed_cell(place, field.dataType) for place, field in enumerate(schema)}
@@ -221,8 +201,11 @@ def read_reports(files: DataFrame) -> DataFrame:
         f" OR get(numbers, {place}) IS NOT NULL), '{name}', NULL)"
         for place, (name, value) in enumerate(typed.items())
     )
-    return sheet_cells(files.where(is_workbook()), schema.names).selectExpr(
+    cells = sheet_cells(files.where(is_workbook()), schema.names, with_further=with_extras)
+    added = {"extras": _extras(schema.names)} if with_extras else {}
+    return cells.withColumns(added).selectExpr(
         *(column for column in files.columns if column != "file_bytes"),
+        *added,
         "row_no",
         *(f"{value} AS {name}" for name, value in typed.items()),
         f"IF(row_no = {HEADER_ROW}, texts, NULL) AS header",
@@ -231,11 +214,35 @@ def read_reports(files: DataFrame) -> DataFrame:
     )
 
 
+def _extras(known: list[str]) -> Column:
+    """A cell is its ``text`` and ``number``, or null if empty. A header has only the headings."""
+    names, is_header = F.concat(F.lit(known), "further"), F.col("row_no") == HEADER_ROW
+
+    def cell(heading: Column) -> Column:
+        place = (F.array_position(names, heading) - 1).cast("int")
+        text, number = F.get("texts", place), F.get("numbers", place)
+        is_filled = ~is_header & (text.isNotNull() | number.isNotNull())
+        return F.when(is_filled, F.struct(text.alias("text"), number.alias("number")))
+
+    headings = F.array_except(
+        F.when(is_header, F.col("texts")).otherwise(names), declared_columns()
+    )
+    cells = F.map_from_arrays(headings, F.transform(headings, cell))
+    return F.map_filter(cells, lambda _, value: is_header | value.isNotNull())
+
+
 def data_rows(reports: DataFrame) -> DataFrame:
     """The data rows of :func:`read_reports`, without the columns that describe the reading."""
     return reports.where(f"row_no > {HEADER_ROW}").drop("header", "read_error", "mistyped")
 
 
+def declared_rows(reports: DataFrame) -> DataFrame:
+    """The data rows, without values in the columns that their own release does not declare."""
+    is_current = F.col("release_id") != Release.LEGACY.value
+    electric = {name: F.when(is_current, F.col(name)) for name in ELECTRIC_MEASURES}
+    return data_rows(reports).withColumns(electric)
+
+
 def unreadable_files(reports: DataFrame) -> DataFrame:
     """The ``file_path`` and ``read_error`` of files that :func:`read_reports` could not open."""
     return reports.where("read_error IS NOT NULL").select("file_path", "read_error")

@@ -1,7 +1,6 @@
 """Catching a streaming job up with reports that were stored before it existed."""
 
 import math
-import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -10,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fjordtally.sources import folders
-from fjordtally.sources.tables import read_table, writer_of
+from fjordtally.sources.tables import read_table, read_verified, writer_of
 
 _ROWS_PER_CUT = 50_000
 # By default a file stream passes over files that are a week older than the newest it has seen.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def backfill(
@@ -23,24 +22,29 @@ def backfill(
     schema: StructType,
     start: Callable[[DataFrame], StreamingQuery],
     batches: int = 3,
+    max_batch_bytes: int = 64 << 30,
 ) -> None:
     """Feed the Parquet table at ``path`` through the job that ``start`` begins on a stream.
 
     The job first runs on a single file and stops, so that a mistake in its set-up shows at little
-    cost. It then resumes from its saved progress and takes the rest in the remaining ``batches``.
+    cost. It then resumes from its saved progress and takes the rest in the remaining ``batches``,
+    or in as many more as keep each within ``max_batch_bytes``, which is the most that a crash
+    undoes.
     """
-    files = read_table(spark, path, schema).inputFiles()
+    table = read_verified(spark, path, schema)
+    files = table.inputFiles()
     if len(files) < batches:
-        path = _cut_into_files(read_table(spark, path, schema), batches)
+        path = _cut_into_files(table, batches)
         files = read_table(spark, path, schema).inputFiles()
 
     def run(**options) -> None:
-        source = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options)
-        start(source.parquet(path)).awaitTermination()
+        source = spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **options)
+        start(source.parquet(folders.literal(path))).awaitTermination()
 
     first_name = unquote(min(files).rpartition("/")[2])
-    run(pathGlobFilter=re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", first_name))
-    run(maxFilesPerTrigger=max(math.ceil((len(files) - 1) / (batches - 1)), 1))
+    run(pathGlobFilter=folders.literal(first_name))
+    even_share = math.ceil(folders.count_bytes(spark, path) / (batches - 1))
+    run(maxBytesPerTrigger=min(even_share, max_batch_bytes))
 
 
 def _cut_into_files(table: DataFrame, at_least: int) -> str:

@@ -4,36 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fjordtally.errors import DeliveryRefused
 from fjordtally.functions.measures import total
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.schema import Release
 from fjordtally.session import checkpoint, spread
 from fjordtally.sources import folders
 from fjordtally.sources.batches import BatchTable, MergedPart
+from fjordtally.sources.files import is_hidden, list_files
 from fjordtally.sources.workbooks import (
     HEADER_ROW,
     WORKBOOK_SUFFIX,
-    as_files,
     data_rows,
     is_workbook,
     read_reports,
 )
+from fjordtally.streaming.backfill import ANY_AGE
 from fjordtally.streaming.sink import start_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_NAMES_SHOWN = 10
+_SECONDS_BETWEEN_LOOKS = 300
 
 
 def watch_folder(spark: SparkSession, drop_dir: str, release: str = Release.CURRENT) -> DataFrame:
-    """A stream of the workbook files that appear at any depth below a folder."""
-    folders.require_folder(spark, drop_dir)
+    """A stream of the workbook files that appear at any depth below a folder, however old.
+
+    Spark's streams cannot see a file whose own or folder's name starts with ``_`` or a dot, so
+    such a workbook is refused by name.
+    """
+    _refuse_hidden(spark, drop_dir)
     arrivals = spark.readStream.load(
-        str(drop_dir),
+        folders.literal(drop_dir),
         format="binaryFile",
         schema=_BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{WORKBOOK_SUFFIX}",
+        maxFileAge=ANY_AGE,
+    )
+    return arrivals.select(
+        F.col("path").alias("file_path"),
+        F.lit(str(drop_dir)).alias("search_dir"),
+        F.lit(Release(release).value).alias("release_id"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("n_bytes"),
+        F.col("content").alias("file_bytes"),
     )
-    return as_files(arrivals, drop_dir, release)
+
+
+def _refuse_hidden(spark: SparkSession, drop_dir: str) -> None:
+    hidden = list_files(spark, drop_dir).where(is_workbook() & is_hidden())
+    if names := [file.relative_path for file in hidden.orderBy("file_path").take(_NAMES_SHOWN)]:
+        raise DeliveryRefused(f"Rename these hidden workbooks in {drop_dir}: {', '.join(names)}")
 
 
 class WorkbookIntake:
@@ -57,6 +79,18 @@ class WorkbookIntake:
         workbooks = files.where(is_workbook()).select("file_path", "modified_at", "file_bytes")
         return start_stream(workbooks, self._table, self._publish, every)
 
+    def watch(
+        self, drop_dir: str, release: str = Release.CURRENT, every: str | None = None
+    ) -> None:
+        """Follow a folder until the stream ends, and fail if a hidden workbook turns up in it."""
+        spark = self._table.spark
+        query = self.start(watch_folder(spark, drop_dir, release), every)
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                _refuse_hidden(spark, drop_dir)
+        finally:
+            query.stop()
+
     def _publish(self, files: DataFrame, number: int) -> None:
         digests = files.selectExpr(
             "sha2(file_bytes, 256) AS digest",

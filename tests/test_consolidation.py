@@ -11,6 +11,7 @@ from fjordtally.jobs.deliveries import consolidate_deliveries
 from fjordtally.plans import loads
 from fjordtally.schema import Release, fact_schema, report_schema
 from fjordtally.sources.csv_reports import scan_csv_folder
+from fjordtally.sources.folders import literal
 from fjordtally.sources.tables import table_path
 from tests.awkward import csv_line
 from tests.builders import (
@@ -49,7 +50,7 @@ def test_input_is_read_once_and_stored_facts_have_no_other_columns(spark, domain
     load = consolidate_rows(rows.mapInArrow(counting, rows.schema), domains, CURRENT, output)
     assert n_read.value == 2
     assert sorted(path.name for path in Path(output).iterdir()) == ["facts", "quarantine"]
-    assert spark.read.parquet(f"{output}/facts").columns[2:] == fact_schema().names
+    assert spark.read.parquet(literal(f"{output}/facts")).columns[2:] == fact_schema().names
     assert load.quarantine.select("year_month", "municipality_name").collect() == [(None, "")]
 
 
@@ -148,14 +149,15 @@ def test_line_in_a_wrong_encoding_is_quarantined_byte_for_byte(spark, domains, t
     assert load.quarantine.select(F.col("line_text").cast("binary")).collect() == [(line,)]
 
 
-def test_csv_files_are_found_at_any_depth_and_read_exactly(spark, domains, tmp_path, output):
-    path = tmp_path / "delivery" / "år 2023" / "july.csv"
+@pytest.mark.parametrize("name", ["år 2023/july.csv", "_b.csv", "_old/c.csv", ".d.csv"])
+def test_csv_files_are_found_at_any_depth_and_read_exactly(spark, domains, tmp_path, output, name):
+    path = tmp_path / "lev [2]" / name
     path.parent.mkdir(parents=True)
     line = csv_line(gt_group="gt1, 0-399", sum_co="-1.5E-3", sum_bc=None, phase=None)
     quoted = '"2023"' + line.removeprefix("2023").replace(",,", ',"",')
     header = ",".join(report_schema().names)
     path.write_text(f"\ufeff{header}\r\n{line}\r\n{quoted}\r\n", encoding="utf-8", newline="")
-    load = consolidate_csv(scan_csv_folder(spark, tmp_path / "delivery"), domains, CURRENT, output)
+    load = consolidate_csv(scan_csv_folder(spark, tmp_path / "lev [2]"), domains, CURRENT, output)
     assert (load.n_published, load.n_quarantined) == (2, 0)
     (row,) = records(load.facts.distinct())
     assert (row["gt_group"], row["sum_co"], row["month"]) == ("gt1, 0-399", -0.0015, 7)
