@@ -1,5 +1,8 @@
 """Failures that callers may want to tell apart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -10,8 +13,19 @@ class DeliveryRefused(ValueError):
 
 
 class VariableFailed(RuntimeError):
-    """An export stopped at the named variable."""
+    """An export stopped at the named variable, or in a pass that computes several together."""
 
-    def __init__(self, variable: str):
-        super().__init__(f"The export stopped at variable {variable!r}.")
+    def __init__(self, variable: str, *others: str):
+        together = f", which is computed with {', '.join(map(repr, others))}" if others else ""
+        super().__init__(f"The export stopped at variable {variable!r}{together}.")
         self.variable = variable
+        self.variables = (variable, *others)
+
+
+@contextmanager
+def computing(*variables: str) -> Iterator[None]:
+    """Turn any failure in a block into a :class:`VariableFailed` that names these variables."""
+    try:
+        yield
+    except Exception as error:
+        raise VariableFailed(*variables) from error

@@ -14,10 +14,12 @@ from fjordtally.functions.quoting import quoted_name
 from fjordtally.jobs.export import export_variables, name_settings, read_variable
 from fjordtally.operators.variables import PluginVariable, SumVariable
 from fjordtally.schema import FactColumns, struct_of
-from fjordtally.session import checkpoint, session_settings, small_table
+from fjordtally.session import session_with, small_table
 
 log = logging.getLogger(__name__)
 
+MAX_DEFINITIONS = 1000
+
 _STACKED_SCHEMA = struct_of(
     variable_name=T.StringType(),
     key_values=T.ArrayType(T.StringType()),
@@ -39,10 +41,13 @@ def review_specs(specs: DataFrame, fact_columns: T.StructType) -> SpecReview:
     """Check definitions against the columns of the facts. Names match exactly, case included.
 
     A definition is ``variable_name, sheet_name, measure, group_keys, value_column``. Each becomes
-    part of a query plan and a table of its own, so they are read as configuration, not as data.
+    part of a query plan and a table of its own, so they are read as configuration, not as data,
+    and more than ``MAX_DEFINITIONS`` are refused.
     """
-    review = SpecReview()
-    for spec in sorted(specs.toLocalIterator(), key=lambda spec: spec.variable_name):
+    review, definitions = SpecReview(), specs.take(MAX_DEFINITIONS + 1)
+    if len(definitions) > MAX_DEFINITIONS:
+        raise ValueError(f"An export takes at most {MAX_DEFINITIONS} definitions; split them up.")
+    for spec in sorted(definitions, key=lambda spec: spec.variable_name):
         try:
             review.accepted.append(_variable_of(spec, fact_columns))
         except ValueError as reason:
@@ -81,12 +86,9 @@ def read_custom_variables(
     spark: SparkSession, output: str, variables: Sequence[SumVariable], fact_columns: T.StructType
 ) -> DataFrame:
     """Tables with unlike keys in one frame, each row's keys as the texts ``key_values``."""
-    settings = name_settings(variables)
-    with session_settings(spark, settings):
-        tables = (_with_key_texts(spark, output, variable, fact_columns) for variable in variables)
-        stacked = reduce(DataFrame.union, tables, small_table(spark, [], _STACKED_SCHEMA))
-        # What needs settings of its own must be read while they hold.
-        return checkpoint(stacked) if settings else stacked
+    spark = session_with(spark, name_settings(variables))
+    tables = (_with_key_texts(spark, output, variable, fact_columns) for variable in variables)
+    return reduce(DataFrame.union, tables, small_table(spark, [], _STACKED_SCHEMA))
 
 
 def _with_key_texts(

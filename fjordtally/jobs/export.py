@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjordtally.errors import VariableFailed
+from fjordtally.errors import computing
 from fjordtally.functions.quoting import quoted_name
 from fjordtally.jobs.extracts import municipality_facts
 from fjordtally.operators.labels import LabelDomains
@@ -21,13 +21,15 @@ from fjordtally.operators.variables import (
     keys_of,
 )
 from fjordtally.schema import Release, fact_schema, struct_of
-from fjordtally.session import session_settings, small_table, started
+from fjordtally.session import describe_input, small_table, started, with_settings
 from fjordtally.sources import folders
+from fjordtally.sources.periods import read_facts
 from fjordtally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 _RUN_MARKER = "_RUN_"
+_CHOICES_NOTE = "_CHOICES.json"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -83,7 +85,8 @@ def export_variables(
 
     Tables are written side by side but published one by one, in order. The first failure raises
     :class:`VariableFailed` and leaves the tables before it in place; ``resume`` then writes just
-    the rest. Without ``resume`` an existing output is refused. Given ``domains``, rows are sorted.
+    the rest, provided that input, selection and options are those of the first run. Without
+    ``resume`` an existing output is refused. Given ``domains``, rows are sorted.
     """
     spark = facts.sparkSession
     if file_format not in _FORMAT_OPTIONS:
@@ -94,7 +97,20 @@ def export_variables(
     run_no = max(finished.values(), default=0) + 1
     pending = [variable for variable in variables if variable.name not in finished]
     tables = VariableTables(
-        facts, pending, release=release, value_column=value_column, domains=domains
+        with_settings(facts, name_settings(pending, value_column)),
+        pending,
+        release=release,
+        value_column=value_column,
+        domains=domains,
+    )
+    folders.require_same(
+        spark,
+        f"{output}/{_CHOICES_NOTE}",
+        **describe_input(facts),
+        release=Release(release).value,
+        format=file_format,
+        value_column=value_column or None,
+        sorting=domains is not None,
     )
 
     def write(variable: Variable, staging: str) -> str:
@@ -104,15 +120,12 @@ def export_variables(
         return draft
 
     with (
-        session_settings(spark, name_settings(pending, value_column)),
         folders.staging_folder(spark, output) as staging,
         started(spark, (partial(write, variable, staging) for variable in pending)) as drafts,
     ):
         for variable, draft in zip(pending, drafts):
-            try:
+            with computing(variable.name):
                 folders.move(spark, draft.result(), f"{output}/{_folder_name(variable)}")
-            except Exception as error:
-                raise VariableFailed(variable.name) from error
             log.info("%s: wrote variable %s", output, variable.name)
     return [variable.name for variable in pending]
 
@@ -130,7 +143,7 @@ def export_municipality(
     release = Release(release)
     folders.refuse_existing(spark, output)
     return export_variables(
-        municipality_facts(read_table(spark, source), municipality),
+        municipality_facts(read_facts(spark, source), municipality),
         output,
         release=release,
         value_column=value_column,

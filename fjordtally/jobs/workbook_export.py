@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordtally.errors import VariableFailed
+from fjordtally.errors import computing
 from fjordtally.functions.measures import total
 from fjordtally.jobs.extracts import municipality_facts
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.variables import STANDARD_VARIABLES, Variable, VariableTables
+from fjordtally.operators.variables import STANDARD_VARIABLES, SumVariable, Variable, VariableTables
 from fjordtally.schema import Release
-from fjordtally.session import spread
+from fjordtally.session import checkpoint, spread
 from fjordtally.sources import folders
 from fjordtally.sources.workbook_sink import (
     SheetSource,
@@ -65,17 +65,18 @@ def _sheets(facts, variables, domains, release, value_column) -> list[SheetSourc
     )
     sheets = []
     for variable in variables:
-        try:
-            sheets.append(SheetSource(variable.sheet_name, *tables.source(variable)))
-        except Exception as error:
-            raise VariableFailed(variable.name) from error
+        with computing(variable.name):
+            rows, columns = tables.source(variable)
+            # All sheets are written by one job, which could not tell whose plug-in had failed.
+            computed = rows if isinstance(variable, SumVariable) else checkpoint(rows)
+        sheets.append(SheetSource(variable.sheet_name, computed, columns))
     return sheets
 
 
 def _exported_cells(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all sheets of an exported file or folder; an unreadable file fails the query."""
     folders.require_input(spark, path)
-    found = spark.read.load(str(path), format="binaryFile")
+    found = spark.read.load(folders.literal(path), format="binaryFile")
     files = found.selectExpr("path AS file_path", "content AS file_bytes")
     opened = F.assert_true(F.isnull("read_error"), F.concat_ws(": ", "file_path", "read_error"))
     return sheet_cells(spread(files), all_sheets=True).where(opened.isNull())

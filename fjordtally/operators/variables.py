@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjordtally.errors import SchemaMismatch
+from fjordtally.errors import SchemaMismatch, computing
 from fjordtally.functions.measures import total, totals
 from fjordtally.functions.quoting import quoted_name, quoted_text
 from fjordtally.operators.labels import LabelDomains
@@ -231,8 +231,9 @@ class VariableTables:
             if missing := sorted({*variable.keys, variable.measure}.difference(facts.columns)):
                 raise SchemaMismatch(f"Variable {variable.name!r} lacks {', '.join(missing)}.")
         if sums:
-            shared = self._sorted(_shared_totals(facts, sums), ["key_set", *self._keys])
-            self._totals, size = checkpoint_measured(shared, n_rows=F.count("*"))
+            with computing(*(variable.name for variable in sums)):
+                shared = self._sorted(_shared_totals(facts, sums), ["key_set", *self._keys])
+                self._totals, size = checkpoint_measured(shared, n_rows=F.count("*"))
             self._files_per_table = size["n_rows"] // _TOTALS_PER_FILE + 1
 
     def _sorted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

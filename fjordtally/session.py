@@ -1,7 +1,9 @@
 """Session set-up, reliable checkpoints and concurrent Spark actions."""
 
+import hashlib
 import math
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -69,6 +71,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def describe_input(frame: DataFrame) -> dict[str, str]:
+    """A digest of the files that a frame reads, and what it selects; alike in any application."""
+    files = hashlib.sha256("\n".join(sorted(frame.inputFiles())).encode())
+    plan = frame._jdf.queryExecution().analyzed().canonicalized()
+    return {"input": files.hexdigest(), "selection": plan.toString()}
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -86,20 +95,27 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other threads therefore never see."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return spark
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(key) or key.startswith("spark.fjordtally."):
+            own.conf.set(key, value)
+    return own
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a :func:`session_with` the settings."""
+    spark, view = frame.sparkSession, f"moved_{uuid.uuid4().hex}"
+    if (own := session_with(spark, settings)) is spark:
+        return frame
+    frame.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -56,6 +57,22 @@ ADDED_LABELS = {
 CURRENT_LABELS = {name: old + ADDED_LABELS.get(name, []) for name, old in LEGACY_LABELS.items()}
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Apply settings for the length of a block, then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def domain_rows() -> list[dict]:
     return [
         {"release_id": release.value, "column_name": column, "label_rank": rank, "label": label}

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.session import build_session, session_settings
+from fjordtally.session import build_session
 from fjordtally.sources.tables import TABLE_SCHEMAS
 from tests import awkward
-from tests.builders import NOTHING_IS_SMALL, domain_rows, table, write_tables
+from tests.builders import NOTHING_IS_SMALL, domain_rows, session_settings, table, write_tables
 
 QUICK_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
@@ -32,14 +32,27 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Sample tables with nulls and repeated rows; without them, the smallest sample stands in."""
+    folder = sample_folder("odd")
+    return folder if Path(folder).is_dir() else sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,7 +83,7 @@ def domains(spark) -> LabelDomains:
 
 @pytest.fixture
 def output(tmp_path) -> str:
-    return str(tmp_path / "ny utgave" / "output")
+    return str(tmp_path / "ny utgave [1]" / "output")
 
 
 @pytest.fixture

@@ -14,8 +14,8 @@ from fjordtally.operators.lookup import Lookup, join_lookup
 from fjordtally.operators.median import exact_median
 from fjordtally.operators.ranking import number_rows, running_total
 from fjordtally.operators.skew import HotKeys, gather_by
-from fjordtally.session import session_settings
 from fjordtally.settings import BROADCAST_BYTES
+from tests.builders import session_settings
 
 _RNG = random.Random(3)
 KEYS = ["hot"] * 12 + [None] * 4 + ["", "a", "b"]

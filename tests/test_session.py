@@ -10,9 +10,10 @@ from fjordtally.jobs.consolidate import consolidate_rows
 from fjordtally.jobs.revisions import upsert_reports
 from fjordtally.plans import loads, streams
 from fjordtally.schema import Release
-from fjordtally.session import session_settings, shared_folder
+from fjordtally.session import shared_folder, with_settings
 from fjordtally.sources.folders import work_path
-from tests.builders import facts, report, reports
+from fjordtally.sources.periods import PeriodTable
+from tests.builders import report, reports, session_settings
 from tests.comparison import assert_same_rows, duck_records, records
 
 
@@ -51,16 +52,16 @@ def test_lost_tasks_change_neither_rows_nor_counts(spark, domains, output):
     shaky = rows.mapInArrow(lost_once, rows.schema)
     load = consolidate_rows(shaky, domains, Release.CURRENT, output)
     assert (load.n_published, load.n_quarantined, load.facts.count()) == (8, 1, 8)
-    merge = upsert_reports(facts(spark), shaky, domains, f"{output} merged")
+    merge = upsert_reports(PeriodTable(spark, f"{output} merged"), shaky, domains)
     assert (merge.n_inserted, merge.facts.count()) == (8, 8)
 
 
-def test_settings_are_put_back_even_after_an_error(spark):
-    changes = {"spark.sql.shuffle.partitions": "77", "spark.sql.caseSensitive": "true"}
-    before = {key: spark.conf.get(key) for key in changes}
-    with pytest.raises(KeyError), session_settings(spark, changes):
-        raise KeyError
-    assert {key: spark.conf.get(key) for key in changes} == before
+def test_a_job_with_settings_of_its_own_leaves_the_callers_session_alone(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Oslo"}):
+        moved = with_settings(spark.range(3), {"spark.sql.caseSensitive": "true"})
+    assert moved.withColumn("ID", moved.id + 1).select("id", "ID").first() == (0, 1)
+    assert moved.sparkSession.conf.get("spark.sql.session.timeZone") == "Europe/Oslo"
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
 @pytest.mark.parametrize(

@@ -42,11 +42,33 @@ def some_facts(spark):
     )
 
 
-def test_there_are_nineteen_standard_variables_in_sheet_order():
-    names = [variable.name for variable in STANDARD_VARIABLES]
-    assert len(set(names)) == 19
-    assert names[3:5] == ["energibehov_per_voyage_type_kwh", "fuel_sum_tonn"]
-    assert names[7::3] == ["co2_sum_tonn", "ch4_sum_tonn", "n2o_sum_tonn", "co2e_sum_tonn"]
+def test_workbook_has_the_nineteen_standard_sheets_and_headers(some_facts, domains, output):
+    base = "municipality_name vessel_type municipality_voyage_type year"
+    export_workbook(some_facts, output, "Brimsund", domains)
+    sheets = open_workbook(Path(output).read_bytes())
+    assert [(name, " ".join(rows[1])) for name, rows in sheets.items()] == [
+        ("energibehov_sum_kwh", f"{base} sum_kwh"),
+        ("energibehov_per_fase_kwh", f"{base} phase sum_kwh"),
+        ("energibehov_per_gt_kwh", f"{base} gt_group sum_kwh"),
+        ("energ_per_voyage_type_kwh", "municipality_name vessel_type year voyage_type sum_kwh"),
+        ("fuel_sum_tonn", f"{base} sum_fuel"),
+        ("fuel_per_fase_tonn", f"{base} phase sum_fuel"),
+        ("fuel_per_gt_tonn", f"{base} gt_group sum_fuel"),
+        ("co2_sum_tonn", f"{base} sum_co2"),
+        ("co2_per_fase_tonn", f"{base} phase sum_co2"),
+        ("co2_per_gt_tonn", f"{base} gt_group sum_co2"),
+        ("ch4_sum_tonn", f"{base} sum_ch4"),
+        ("ch4_per_fase_tonn", f"{base} phase sum_ch4"),
+        ("ch4_per_gt_tonn", f"{base} gt_group sum_ch4"),
+        ("n2o_sum_tonn", f"{base} sum_n2o"),
+        ("n2o_per_fase_tonn", f"{base} phase sum_n2o"),
+        ("n2o_per_gt_tonn", f"{base} gt_group sum_n2o"),
+        ("co2e_sum_tonn", f"{base} sum_co2e"),
+        ("co2e_per_fase_tonn", f"{base} phase sum_co2e"),
+        ("co2e_per_gt_tonn", f"{base} gt_group sum_co2e"),
+    ]
+    renamed = [each.name for each in STANDARD_VARIABLES if each.name != each.sheet_name]
+    assert renamed == ["energibehov_per_voyage_type_kwh"]
 
 
 @pytest.mark.parametrize(
@@ -127,6 +149,33 @@ def test_failed_export_names_its_variable_and_resumes_without_rewriting(spark, s
     assert export.export_variables(some_facts, output, FEW, resume=True) == []
 
 
+def test_failing_measure_and_failing_workbook_plugin_are_named(some_facts, domains, output):
+    with pytest.raises(VariableFailed, match="co2e_sum_tonn"):
+        export.export_variables(failing(some_facts), output)
+    broken = PluginVariable(name="own", function=lambda rows, **_: failing(rows.repartition(2)))
+    with pytest.raises(VariableFailed, match="'own'"):
+        export_workbook(some_facts, output, "Brimsund", domains, [BY_PHASE, broken])
+    assert not Path(output).exists()
+
+
+def test_resuming_with_other_choices_is_refused(spark, awkward_dir, sample_dir, output):
+    def resume(folder=awkward_dir, municipality="Brimsund", **options):
+        own = load(spark, folder, "emission_facts").where(f"municipality_name = '{municipality}'")
+        return export.export_variables(own, output, FEW[:1], resume=True, **options)
+
+    assert (resume(), resume()) == ([FEW[0].name], [])
+    changes = {
+        "input": {"folder": sample_dir},
+        "selection": {"municipality": "Ulmevåg"},
+        "release": {"release": Release.LEGACY},
+        "format": {"file_format": "csv"},
+        "value_column": {"value_column": "verdi"},
+    }
+    for complaint, change in changes.items():
+        with pytest.raises(ValueError, match=f"another {complaint}"):
+            resume(**change)
+
+
 def test_plugin_is_told_the_release_columns_and_its_names(some_facts, output):
     calls = []
 
