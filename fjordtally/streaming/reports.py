@@ -23,19 +23,28 @@ from fjordtally.schema import (
     report_schema,
     require_schema,
 )
-from fjordtally.session import checkpoint, core_count, session_settings
+from fjordtally.session import checkpoint, core_count, with_settings
+from fjordtally.sources import folders
 from fjordtally.sources.batches import BatchTable, MergedPart
-from fjordtally.sources.tables import TABLE_SCHEMAS, read_table
+from fjordtally.sources.tables import TABLE_SCHEMAS, read_verified
 from fjordtally.streaming.sink import start_stream
 
 _LABEL = ["column_name", "label"]
 _SECONDS_PER_DAY = 86_400
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_NOTE = "_LISTING.json"
 
 
-def _listed_files(spark: SparkSession, listing: str) -> DataFrame:
-    """Read anew for each batch, so that a running job sees the files listed since it began."""
-    return read_table(spark, listing, TABLE_SCHEMAS["report_files"])
+def _follow_listing(table: BatchTable, listing: str) -> None:
+    """Note in a table which listing describes its files, so that any reader finds it."""
+    note = f"{table.path}/{_LISTING_NOTE}"
+    folders.require_same(table.spark, note, listing=folders.qualified(table.spark, listing))
+
+
+def _listed_files(table: BatchTable) -> DataFrame:
+    """The listing as it is now. Figures are stored per file, so a file may be listed late."""
+    listing = folders.read_note(table.spark, f"{table.path}/{_LISTING_NOTE}")["listing"]
+    return read_verified(table.spark, listing, TABLE_SCHEMAS["report_files"])
 
 
 class LiveFacts:
@@ -108,8 +117,8 @@ class LiveTotals:
         # Each state partition saves files in every batch, and Spark can never merge small ones.
         spark = rows.sparkSession
         n_partitions = min(int(spark.conf.get(_PARTITIONS)), core_count(spark))
-        with session_settings(spark, {_PARTITIONS: str(n_partitions)}):
-            return start_stream(running, self._totals.table, publish, every)
+        running = with_settings(running, {_PARTITIONS: str(n_partitions)})
+        return start_stream(running, self._totals.table, publish, every)
 
     def read(self) -> DataFrame:
         """Rows and sums per municipality, vessel type, local voyage type and year."""
@@ -148,7 +157,10 @@ class LiveCells:
 
 
 class LabelAlerts:
-    """An alert for each unlisted label when it first shows up, and running figures on its use."""
+    """An alert for each unlisted label when it first shows up, and running figures on its use.
+
+    A row counts from the moment that its file is in the listing, even if it came before that.
+    """
 
     NEEDED_COLUMNS = ("file_id", *CHECKED_COLUMNS)
 
@@ -158,11 +170,7 @@ class LabelAlerts:
 
     @staticmethod
     def _merge(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*_LABEL).agg(
-            F.min("first_file").alias("first_file"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("n_rows").alias("n_rows"),
-        )
+        return sightings.groupBy(*_LABEL, "file_id").agg(F.sum("n_rows").alias("n_rows"))
 
     def start(
         self,
@@ -175,28 +183,37 @@ class LabelAlerts:
         """Follow ``rows``; the table at ``listing`` gives their files' arrival times and paths."""
 
         def publish(uses: DataFrame, number: int) -> None:
-            # Counting per file first leaves the join one row per label, however large a file is.
-            by_file = uses.groupBy(*_LABEL, "file_id").count()
-            listed = by_file.join(_listed_files(uses.sparkSession, listing), "file_id").selectExpr(
-                *_LABEL,
-                "struct(received_at, file_id, file_path) AS first_file",
-                "received_at AS last_seen_at",
-                "count AS n_rows",
-            )
-            seen = checkpoint(self._merge(listed))
-            unseen = seen.join(self._sightings.unmerged(seen.schema), _LABEL, "left_anti")
-            self._sightings.upsert(seen, number, alerts=unseen.select(*_LABEL, "first_file.*"))
+            seen = checkpoint(self._merge(uses))
+            so_far = seen.union(self._sightings.unmerged(seen.schema))
+            self._sightings.upsert(seen, number, alerts=self._due(so_far))
 
-        uses = unlisted_labels(rows, domains, release, "file_id")
+        _follow_listing(self._table, listing)
+        uses = unlisted_labels(rows, domains, release, "file_id").withColumn("n_rows", F.lit(1))
         return start_stream(uses, self._table, publish, every)
 
+    def _per_label(self, sightings: DataFrame) -> DataFrame:
+        listed = sightings.join(_listed_files(self._table), "file_id")
+        return listed.groupBy(*_LABEL).agg(
+            F.min(F.struct("received_at", "file_id", "file_path")).alias("first_file"),
+            F.max("received_at").alias("last_seen_at"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+
+    def _due(self, sightings: DataFrame) -> DataFrame:
+        """Alerts for the labels of listed files that the log does not have yet."""
+        alerts = self._per_label(sightings).select(*_LABEL, "first_file.*")
+        return alerts.join(self._table.read("alerts", alerts.schema), _LABEL, "left_anti")
+
     def alerts(self) -> DataFrame:
-        """The alert log: each label once, with the file in which the stream first met it."""
-        return self._table.read("alerts")
+        """Each label once, with the first listed file that had it.
+
+        That is the alert log, and what files listed since the last batch will add to it.
+        """
+        return self._table.read("alerts").union(self._due(self._sightings.unmerged()))
 
     def read(self) -> DataFrame:
         """Each label with its first and last arrival, the file that brought it, and its rows."""
-        return self._sightings.read().selectExpr(
+        return self._per_label(self._sightings.unmerged()).selectExpr(
             *_LABEL,
             "first_file.received_at AS first_seen_at",
             "last_seen_at",
@@ -218,7 +235,7 @@ class IntakeMonitor:
 
     @staticmethod
     def _merge(files: DataFrame) -> DataFrame:
-        return files.groupBy("file_id", "version", "received_at").agg(
+        return files.groupBy("file_id", "version").agg(
             F.sum("n_rows").alias("n_rows"), F.min("oldest_run").alias("oldest_run")
         )
 
@@ -226,22 +243,21 @@ class IntakeMonitor:
         """Follow ``rows``; the table at ``listing`` gives their files' arrival times."""
 
         def publish(batch: DataFrame, number: int) -> None:
-            by_file = batch.groupBy("file_id", "version").agg(
-                F.count("*").alias("n_rows"), F.min(GENERATED_AT).alias("oldest_run")
-            )
-            arrivals = _listed_files(batch.sparkSession, listing).select("file_id", "received_at")
-            self._files.upsert(by_file.join(arrivals, "file_id"), number)
+            self._files.upsert(self._merge(batch), number)
 
-        return start_stream(rows.select(*self.NEEDED_COLUMNS), self._files.table, publish, every)
+        _follow_listing(self._files.table, listing)
+        figures = rows.selectExpr("file_id", "version", "1 n_rows", f"{GENERATED_AT} oldest_run")
+        return start_stream(figures, self._files.table, publish, every)
 
     def read(self) -> DataFrame:
-        # Days are cut from the epoch, so they are UTC days in any session time zone.
         """Per UTC day and version: files, rows, and the longest time from model run to arrival."""
+        # Days are cut from the epoch, so they are UTC days in any session time zone.
         seconds = F.unix_seconds("received_at")
         day_start = F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_DAY))
         delay = F.unix_millis("received_at") - F.unix_millis("oldest_run")
         return (
             self._files.read()
+            .join(_listed_files(self._files.table), "file_id")
             .groupBy(day_start.alias("day_start"), "version")
             .agg(
                 F.count("*").alias("n_files"),

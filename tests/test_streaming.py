@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fjordtally.errors import DeliveryRefused
 from fjordtally.sources import batches, folders
 from fjordtally.sources.batches import BatchTable
 from fjordtally.sources.tables import TABLE_SCHEMAS
@@ -129,6 +130,34 @@ def test_running_monitor_sees_newly_listed_files_and_counts_each_once(spark, inb
     assert live.read().select("n_files", "n_rows", "max_delay_ms").collect() == [(2, 3, 0)]
 
 
+def test_rows_that_come_before_their_file_is_listed_are_not_lost(spark, inbox, domains, output):
+    monitor, alerts = IntakeMonitor(spark, f"{output}/intake"), LabelAlerts(
+        spark, f"{output}/alerts"
+    )
+    inbox.list(listed_file(1))
+    inbox.receive(report(file_id=1), report(file_id=2, phase="Drifting"))
+    monitor.start(inbox.stream, inbox.listing).awaitTermination()
+    alerts.start(inbox.stream, inbox.listing, domains).awaitTermination()
+    assert (monitor.read().first().n_rows, alerts.alerts().count()) == (1, 0)
+
+    inbox.list(listed_file(2))
+    assert (monitor.read().first().n_rows, alerts.read().first().n_rows) == (2, 1)
+    for row_no in (3, 4, 5):
+        assert alerts.alerts().select("label", "file_id").collect() == [("Drifting", 2)]
+        inbox.receive(report(file_id=1, row_no=row_no))
+        alerts.start(inbox.stream, inbox.listing, domains).awaitTermination()
+    assert BatchTable(spark, f"{output}/alerts").read("alerts").count() == 1
+
+
+def test_bytes_bound_the_batches_of_a_backfill(spark, inbox, output):
+    for file_id in range(5):
+        inbox.receive(report(file_id=file_id))
+    live = LiveCells(spark, output)
+    backfill(spark, inbox.path, ROWS, live.start, max_batch_bytes=1)
+    assert BatchTable(spark, output).numbers() == list(range(5))
+    assert live.read().first().n_seen == 5
+
+
 def test_backfill_takes_old_files_in_place_in_several_batches(spark, inbox, domains, output):
     for file_id in range(5):
         inbox.receive(report(file_id=file_id))
@@ -148,3 +177,14 @@ def test_drop_folder_loads_a_resent_workbook_once_and_survives_junk(spark, tmp_p
     deliveries = live.read().drop("file_path").collect()
     assert sorted(deliveries) == [(1, False, None, None), (2, True, 2, 3)]
     assert live.rows().count() == 2
+
+
+def test_drop_folder_takes_old_files_and_names_hidden_ones(spark, tmp_path, output):
+    live, drop = WorkbookIntake(spark, output), tmp_path / "drop [2]"
+    live.watch(write_files(drop, {"new.xlsx": workbook(sheet(report()))}))
+    write_files(drop, {"old.xlsx": workbook(sheet(report(year=2001)))})
+    os.utime(drop / "old.xlsx", (1e9, 1e9))
+    live.watch(str(drop))
+    assert live.rows().count() == 2
+    with pytest.raises(DeliveryRefused, match="_old/v.xlsx, _u.xlsx"):
+        live.watch(write_files(drop, {"_u.xlsx": b"u", "_old/v.xlsx": b"v", ".DS_Store": b"x"}))
