@@ -1,7 +1,7 @@
 """Closed, ordered label domains: which labels are allowed, and how they sort."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from fjordtally.schema import LABELS, Release
 from fjordtally.session import small_table
 from fjordtally.settings import INLINE_LABELS
 from fjordtally.sources.tables import TABLE_SCHEMAS, load
-from fjordtally.vocabulary import standard_labels
+from fjordtally.vocabulary import MUNICIPALITY_RULE, standard_labels
 
 _AFTER_ALL_RANKS = 1 << 32
 _LONGEST_UNHASHED_LIST = 10
@@ -34,13 +34,13 @@ class LabelDomains:
     """A table of ``release_id, column_name, label_rank, label`` and the checks it implies.
 
     Up to ``spark.fjordtally.inlineLabels`` labels are compiled into the plan as constants, so that
-    checking a row takes no join. A larger table is joined instead. ``open_columns`` accept any
-    label.
+    checking a row takes no join. A larger table is joined instead. A column in ``rules`` has no
+    list; its labels must match a regular expression.
     """
 
-    def __init__(self, frame: DataFrame, open_columns: Collection[str] = ()):
+    def __init__(self, frame: DataFrame, rules: Mapping[str, str] | None = None):
         self.frame = frame
-        self.open_columns = frozenset(open_columns)
+        self.rules = dict(rules or {})
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "LabelDomains":
@@ -49,9 +49,9 @@ class LabelDomains:
 
     @classmethod
     def standard(cls, spark: SparkSession, municipalities: Sequence[str] = ()) -> "LabelDomains":
-        """The built-in vocabulary. Without municipality labels, that column is not checked."""
+        """The built-in vocabulary. Without a list of municipalities, their form is checked."""
         frame = small_table(spark, standard_labels(municipalities), TABLE_SCHEMAS["label_domains"])
-        return cls(frame, open_columns=() if municipalities else ["municipality_name"])
+        return cls(frame, {} if municipalities else {"municipality_name": MUNICIPALITY_RULE})
 
     def of_release(self, release: str) -> DataFrame:
         """One release's ``column_name, label_rank, label``."""
@@ -84,7 +84,16 @@ class LabelDomains:
         Labels match verbatim and nulls always pass. ``release`` is one release for all rows, or a
         column that names each row's own.
         """
-        bits = {column: bit for column, bit in bits.items() if column not in self.open_columns}
+        listed = {column: bit for column, bit in bits.items() if column not in self.rules}
+        rows = self._flag_by_lists(rows, release, listed, name)
+        for column in sorted(bits.keys() - listed.keys()):
+            broken = F.when(~F.col(column).rlike(self.rules[column]), bits[column]).otherwise(0)
+            rows = rows.withColumn(name, F.col(name).bitwiseOR(broken))
+        return rows
+
+    def _flag_by_lists(
+        self, rows: DataFrame, release: str | Column, bits: Mapping[str, int], name: str
+    ) -> DataFrame:
         if self._inlined is None:
             return self._flag_by_joins(rows, release, bits, name)
         if not isinstance(release, Column):

@@ -75,16 +75,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return failing.withColumn("failed_columns", failed_columns()).drop("faults")
 
 
-def conform(rows: DataFrame, domains: LabelDomains, release: str) -> DataFrame:
-    """All rows as facts, failing whichever action meets an invalid one.
-
-    The check is a filter, so that column pruning cannot optimise it away.
-    """
-    message = F.concat(F.lit("Invalid report row: "), F.array_join(failed_columns(), ", "))
-    passes = F.assert_true(F.col("faults") == 0, message).isNull()
-    return normalise(check_rows(rows, domains, release).where(passes).drop("faults"))
-
-
 def unlisted_labels(rows: DataFrame, domains: LabelDomains, release: str, *kept: str) -> DataFrame:
     """The ``kept`` columns, ``column_name`` and ``label`` for each use of an unlisted label."""
     pairs = F.arrays_zip(failed_columns().alias("column_name"), failed_values().alias("label"))

@@ -4,8 +4,16 @@ from collections.abc import Iterator, Sequence
 
 from fjordtally.schema import PLAN_AREA, ZONE, Release
 
-# Allowed labels of the legacy release per column, in their sort order. Municipalities change too
-# often to be built in; they are a parameter.
+# The first two digits of a municipality's number, which name its county.
+COUNTY_NUMBERS = "03 11 15 18 31 32 33 34 39 40 42 46 50 55 56".split()
+# Municipalities are many and change often, so their list is a parameter. Without one, a label must
+# be a Norwegian name with a number in one of the counties; only Svalbard has none.
+MUNICIPALITY_RULE = (
+    r"\A(Svalbard|[A-ZÆØÅ][a-zæøå]+((-| | og )[A-ZÆØÅ][a-zæøå]+)*"
+    rf" \(({'|'.join(COUNTY_NUMBERS)})[0-9][0-9]\))\z"
+)
+
+# Allowed labels of the legacy release per column, in their sort order.
 LEGACY_LABELS = {
     "gt_group": (
         "Unknown",

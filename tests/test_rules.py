@@ -1,7 +1,6 @@
 """The rules for periods, municipalities, labels and releases."""
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fjordtally.errors import SchemaMismatch
@@ -9,7 +8,7 @@ from fjordtally.functions.cells import row_hash
 from fjordtally.functions.municipalities import file_stem
 from fjordtally.functions.quoting import quoted_texts
 from fjordtally.operators.labels import LabelDomains
-from fjordtally.operators.validation import check_rows, check_values, conform, normalise, rejected
+from fjordtally.operators.validation import accepted, check_rows, check_values, normalise, rejected
 from fjordtally.schema import (
     ELECTRIC_MEASURES,
     PLAN_AREA,
@@ -47,7 +46,8 @@ def test_unknown_release_is_refused():
 def test_month_is_the_last_two_characters_without_a_range_check(spark, domains):
     months = {"2024-07": 7, "2024-7": -7, "2024-13": 13, "202407": 7, "7": 7, "+1": 1, None: None}
     rows = reports(spark, *(report(year_month=period) for period in months))
-    assert column(conform(rows, domains, Release.CURRENT), "month") == list(months.values())
+    valid = accepted(check_rows(rows, domains, Release.CURRENT))
+    assert column(valid, "month") == list(months.values())
 
 
 def test_period_that_ends_in_no_plain_integer_fails(spark, domains):
@@ -97,14 +97,11 @@ def test_rows_with_a_missing_or_retyped_column_are_refused(spark, domains):
         check_rows(rows, domains, Release.CURRENT)
 
 
-def test_strict_check_holds_even_if_no_label_is_selected(spark, domains):
-    rows = reports(spark, report(), report(phase="Drifting"))
-    with pytest.raises(PySparkException, match="Invalid report row: phase"):
-        conform(rows, domains, Release.CURRENT).select("sum_kwh").collect()
+BUILT_IN = {ZONE: "Territorialområde", PLAN_AREA: "Norskehavet", "county_name": "Agder"}
 
 
-def test_built_in_labels_check_municipalities_only_when_given_some(spark):
-    listed = {ZONE: "Territorialområde", PLAN_AREA: "Norskehavet", "county_name": "Agder"}
+def test_built_in_labels_differ_by_release_and_take_a_list_of_municipalities(spark):
+    listed = BUILT_IN | {"municipality_name": "Stavanger (1103)"}
     rows = reports(spark, report(**listed), report(**listed, version="v1.7.0"))
     any_place, one_place = LabelDomains.standard(spark), LabelDomains.standard(spark, ["Frost"])
     assert failures(check_rows(rows, any_place, Release.CURRENT)) == {}
@@ -112,6 +109,14 @@ def test_built_in_labels_check_municipalities_only_when_given_some(spark):
     assert failures(check_rows(rows, one_place, Release.CURRENT))[2] == ["municipality_name"]
 
 
+def test_without_a_list_municipalities_must_have_a_name_and_a_possible_number(spark, either_size):
+    sound = ["Oslo (0301)", "Evje og Hornnes (4219)", "Sør-Odal (3415)", "Svalbard", None]
+    faulty = ["Stavangr (11O3)", "Herøy", "Bergen (1201)", "oslo (0301)", "Oslo (0301)\n", ""]
+    rows = reports(spark, *(report(**BUILT_IN, municipality_name=name) for name in sound + faulty))
+    checked = check_rows(rows, LabelDomains.standard(spark), Release.CURRENT)
+    assert column(rejected(checked).orderBy("row_no"), "municipality_name") == faulty
+
+
 @pytest.mark.parametrize(
     ("key", "order"),
     [
