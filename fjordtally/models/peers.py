@@ -1,29 +1,23 @@
 """Peer groups of municipalities with a similar mix of ship traffic, found by k-means.
 
-However many facts there are, they reduce to one short profile per municipality. While those are
-few, every task runs k-means from starts of its own and the best result wins, which guards against
-poor local optima. Beyond a measured size, MLlib's distributed k-means takes over.
+However many facts there are, they reduce to one short profile per municipality. MLlib's k-means
+runs on those from several starts side by side, and the best result wins, which guards against poor
+local optima.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.quoting import double_literal, text_array
-from fjordtally.session import checkpoint_measured
+from fjordtally.session import checkpoint, concurrently
 
-MAX_SHARES_PER_TASK = 200_000
-
-_SEARCH_TASKS = 8
-_STARTS_PER_TASK = 16
-_DISTRIBUTED_STARTS = 5
 _MAX_STEPS = 300
+_SEEDING_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -34,15 +28,13 @@ class PeerGroups:
     centres: DataFrame
 
 
-def group_municipalities(
-    facts: DataFrame, n_groups: int = 5, max_shares_per_task: int = MAX_SHARES_PER_TASK
-) -> PeerGroups:
-    """Cluster municipalities by each vessel type's share of their energy demand."""
-    profiles, vessel_types, n_profiles = _profiles(facts)
-    if n_profiles * len(vessel_types) <= max_shares_per_task:
-        centres = _search_in_tasks(profiles, n_groups)
-    else:
-        centres = _search_with_mllib(profiles, n_groups)
+def group_municipalities(facts: DataFrame, n_groups: int = 5, n_starts: int = 16) -> PeerGroups:
+    """Cluster municipalities by each vessel type's share of their energy demand.
+
+    With fewer distinct profiles than ``n_groups``, each is a group.
+    """
+    profiles, vessel_types = _profiles(facts)
+    centres = _best_centres(profiles, n_groups, n_starts) if vessel_types else []
 
     centre_list = f"CAST({double_literal(sorted(centres))} AS ARRAY<ARRAY<DOUBLE>>)"
     nearest = f"""
@@ -61,9 +53,9 @@ def group_municipalities(
     return PeerGroups(members, centre_shares)
 
 
-def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str], int]:
-    """Per municipality its ``sum_kwh`` and ``profile``; the vessel types in it; their number."""
-    mixes, seen = checkpoint_measured(
+def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per municipality its ``sum_kwh`` and ``profile``, and the vessel types in a profile."""
+    mixes = checkpoint(
         facts.where("municipality_name IS NOT NULL AND vessel_type IS NOT NULL AND sum_kwh > 0")
         .groupBy("municipality_name", "vessel_type")
         .agg(F.sum("sum_kwh").alias("kwh"))
@@ -71,68 +63,24 @@ def _profiles(facts: DataFrame) -> tuple[DataFrame, list[str], int]:
         .agg(
             F.sum("kwh").alias("sum_kwh"),
             F.map_from_entries(F.collect_list(F.struct("vessel_type", "kwh"))).alias("mix"),
-        ),
-        n_profiles=F.count("*"),
+        )
     )
     distinct_types = mixes.select(F.explode(F.map_keys("mix"))).distinct()
     vessel_types = sorted(row[0] for row in distinct_types.collect())
     shares = f"transform({text_array(vessel_types)}, kind -> coalesce(mix[kind], 0) / sum_kwh)"
-    return mixes.withColumn("profile", F.expr(shares)), vessel_types, seen["n_profiles"]
-
-
-def _search_in_tasks(profiles: DataFrame, n_groups: int) -> list[list[float]]:
-    """The best centres from many starts; only for profiles measured to fit in a task."""
+    return mixes.withColumn("profile", F.expr(shares)), vessel_types
 
-    def search(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(members.sort_values("municipality_name")["profile"])
-        random = np.random.default_rng(int(key[0]))
-        results = (_k_means(points, n_groups, random) for _ in range(_STARTS_PER_TASK))
-        return pd.DataFrame([min(results)])
 
-    seeds = F.explode(F.sequence(F.lit(1), F.lit(_SEARCH_TASKS))).alias("seed")
-    results = (
-        profiles.select(seeds, "municipality_name", "profile")
-        .repartition(_SEARCH_TASKS, "seed")
-        .groupBy("seed")
-        .applyInPandas(search, "cost double, centres array<array<double>>")
-        .collect()
-    )
-    return min(results).centres if results else []
+def _best_centres(profiles: DataFrame, n_groups: int, n_starts: int) -> list[list[float]]:
+    """Of the runs that fill most groups, the centres of the one with the least squared distance."""
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
 
+    def run(seed: int) -> tuple[int, float, list[list[float]]]:
+        search = KMeans(k=n_groups, seed=seed, initSteps=_SEEDING_STEPS, maxIter=_MAX_STEPS, tol=0)
+        model = search.fit(vectors)
+        sized = zip(model.clusterCenters(), model.summary.clusterSizes)
+        centres = [centre.tolist() for centre, size in sized if size]
+        return -len(centres), model.summary.trainingCost, centres
 
-def _search_with_mllib(profiles: DataFrame, n_groups: int) -> list[list[float]]:
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fits = (
-        KMeans(k=n_groups, seed=seed, maxIter=_MAX_STEPS, tol=0.0).fit(vectors)
-        for seed in range(_DISTRIBUTED_STARTS)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
-
-
-def _spread_starts(points: np.ndarray, count: int, random) -> Iterator[np.ndarray]:
-    """k-means++ (Arthur and Vassilvitskii 2007); at most one start per distinct point."""
-    gaps = np.full(len(points), np.inf)
-    chances = np.ones(len(points))
-    for _ in range(count):
-        start = points[random.choice(len(points), p=chances / chances.sum())]
-        yield start
-        chances = gaps = np.minimum(gaps, ((points - start) ** 2).sum(axis=1))
-        if not gaps.any():
-            return
-
-
-def _k_means(points: np.ndarray, n_groups: int, random) -> tuple[float, list[list[float]]]:
-    """Lloyd's steps until no point moves: the sum of squared distances, and the centres."""
-    centres = np.stack(list(_spread_starts(points, n_groups, random)))
-    groups = None
-    for _ in range(_MAX_STEPS):
-        gaps = ((points[:, None, :] - centres) ** 2).sum(axis=2)
-        previous, groups = groups, gaps.argmin(axis=1)
-        if len(np.unique(groups)) < len(centres):
-            break
-        if np.array_equal(previous, groups):
-            return float(gaps.min(axis=1).sum()), centres.tolist()
-        centres = np.stack([points[groups == group].mean(axis=0) for group in range(len(centres))])
-    # A start that empties a group, or never settles, loses to any that ends properly.
-    return np.inf, centres.tolist()
+    starts = (partial(run, seed) for seed in range(n_starts))
+    return min(concurrently(profiles.sparkSession, *starts))[2]

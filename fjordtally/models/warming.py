@@ -1,95 +1,99 @@
 """The methane and nitrous-oxide weights that each model version used for its CO2 equivalents.
 
-Divided by its CO2e, a sound row lies on the plane ``a * ch4 + b * n2o = 1 - co2``, and so does the
-mean of any such rows. One scan therefore reduces the facts to the means of a fixed grid of small
-cells, where rows that are off a thousandfold fall into cells of their own. A consensus fit (RANSAC,
-Fischler and Bolles 1981) on those means finds the plane, and a second scan counts what it explains.
+Divided by its CO2e, a sound row lies on the plane ``a * ch4 + b * n2o = 1 - co2``. The fit is by
+consensus (RANSAC, Fischler and Bolles 1981): planes through random pairs of rows are scored on all
+rows, and the best is refitted to the rows near it for as long as that explains more of them. Every
+step is an aggregation over all rows, so a bad row can only ever count against itself.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.functions.measures import all_positive
 from fjordtally.operators.lookup import join_lookup
+from fjordtally.session import checkpoint_measured
 
 TOLERANCE = 1e-4
 
-# Per axis: its scale, and how many cells it has on each side of 0 before the outermost takes all.
-_GRID = {"log(ch4) * 4": 100, "log(n2o) * 4": 100, "asinh(excess * 100) * 32": 200}
-_TRIALS = 200
-_REFITS = 3
-_MINIMAX_STEPS = 100
+_TRIALS = 16
+_PLANE = ["version", "ch4_factor", "n2o_factor"]
+_RESIDUAL = "(sum_co2e - (sum_co2 + ch4_factor * sum_ch4 + n2o_factor * sum_n2o))"
+# How a refit weighs a row that misses by so many tolerances. Wide bands reach rows that a rough
+# plane has lost. High powers lean towards a minimax fit, which keeps rows that only just fit.
+_WEIGHTS = (
+    *(f"IF(miss <= {band}, 1, 0)" for band in (1, 3, 30)),
+    *(f"IF(miss <= 1.5, pow(miss, {power}), 0)" for power in (6, 30)),
+)
+_STEP_LENGTHS = (1.0, 1 / 6, 1 / 30)
+# Keeps the equations solvable where all rows have the same mix of gases.
+_RIDGE = 1 + 1e-9
 
 
 def fit_warming_factors(facts: DataFrame) -> DataFrame:
     """Per version: ``ch4_factor``, ``n2o_factor`` and the share of rows they explain."""
-    rows = facts.where(
-        F.isnotnull("version") & all_positive("sum_co2", "sum_ch4", "sum_n2o", "sum_co2e")
-    )
-    points = rows.selectExpr(
-        "version",
-        "sum_ch4 / sum_co2e AS ch4",
-        "sum_n2o / sum_co2e AS n2o",
-        "1 - sum_co2 / sum_co2e AS excess",
-    )
-    grid = [
-        F.expr(f"greatest(least(floor({scale}), {edge}), -{edge}) AS axis_{number}")
-        for number, (scale, edge) in enumerate(_GRID.items())
-    ]
-    cells = points.groupBy("version", *grid).agg(
-        F.count("*").alias("n"), *(F.avg(name).alias(name) for name in ("ch4", "n2o", "excess"))
-    )
-    factors = cells.groupBy("version").applyInPandas(
-        _fit_version, "version string, ch4_factor double, n2o_factor double"
+    gases = ["sum_co2", "sum_ch4", "sum_n2o", "sum_co2e"]
+    rows = facts.select("version", *gases).where(F.isnotnull("version") & all_positive(*gases))
+    planes, n_explained = _through_random_pairs(rows, gases), -1
+    while True:
+        best, seen = checkpoint_measured(_best_of(planes, rows), n=F.sum("n_explained"))
+        if (seen["n"] or 0) <= n_explained:
+            share = (F.col("n_explained") / F.col("n_rows")).alias("explained_share")
+            return best.select("version", "n_rows", "ch4_factor", "n2o_factor", share)
+        best, n_explained = best.select(_PLANE), seen["n"] or 0
+        around = join_lookup(rows, best, ["version"])
+        planes = best.union(_refitted(around, _WEIGHTS, _STEP_LENGTHS))
+
+
+def _through_random_pairs(rows: DataFrame, gases: list[str]) -> DataFrame:
+    """Deal the rows into heaps, draw one from each, and lay a plane through every two."""
+    dealt = rows.withColumns({"heap": F.floor(F.rand(1) * 2 * _TRIALS), "draw": F.rand(1 << 20)})
+    drawn = dealt.groupBy("version", "heap").agg(
+        *(F.min_by(gas, "draw").alias(gas) for gas in gases)
     )
-    explained = F.expr(
-        "abs(sum_co2 + ch4_factor * sum_ch4 + n2o_factor * sum_n2o - sum_co2e)"
-        f" <= {TOLERANCE}D * sum_co2e"
+    flat = drawn.selectExpr("*", "heap div 2 AS trial", "0D AS ch4_factor", "0D AS n2o_factor")
+    return _refitted(flat, ("1",), (1.0,), "trial")
+
+
+def _with_misses(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "sum_ch4 / sum_co2e AS x",
+        "sum_n2o / sum_co2e AS y",
+        f"{_RESIDUAL} / sum_co2e AS r",
+        f"abs(r) / {TOLERANCE}D AS miss",
     )
-    return (
-        join_lookup(rows, factors, ["version"])
-        .groupBy(*factors.columns)
-        .agg(F.count("*").alias("n_rows"), F.count_if(explained).alias("n_explained"))
-        .selectExpr(
-            "version",
-            "n_rows",
-            "ch4_factor",
-            "n2o_factor",
-            "n_explained / n_rows AS explained_share",
-        )
+
+
+def _best_of(planes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per version, the plane that explains most rows, and of those the one that fits them best."""
+    tried = _with_misses(join_lookup(rows, planes.distinct(), ["version"]))
+    scores = tried.groupBy(_PLANE).agg(
+        F.expr(f"count_if(abs({_RESIDUAL}) <= {TOLERANCE}D * sum_co2e) AS n_explained"),
+        F.expr("-sum(least(miss * miss, 4)) AS closeness"),
+        F.count("*").alias("n_rows"),
     )
+    ranked = F.struct("n_explained", "closeness", "ch4_factor", "n2o_factor", "n_rows")
+    return scores.groupBy("version").agg(F.max(ranked).alias("best")).select("version", "best.*")
+
+
+def _refitted(rows: DataFrame, weights: tuple, steps: tuple, *keys: str) -> DataFrame:
+    """Planes on the way from that of the rows to each weighted least-squares fit of them."""
 
+    def correction(weight: str) -> Column:
+        xx, xy, yy, xr, yr = (
+            F.expr(f"sum({weight} * {a} * {b})") for a, b in ("xx", "xy", "yy", "xr", "yr")
+        )
+        xx, yy = xx * _RIDGE, yy * _RIDGE
+        solved = {"ch4": yy * xr - xy * yr, "n2o": xx * yr - xy * xr}
+        return F.struct(
+            *(F.try_divide(top, xx * yy - xy * xy).alias(gas) for gas, top in solved.items())
+        )
 
-def _fit_version(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """The factors that explain the most rows of one version, from the means of its grid cells."""
-    cells = cells.sort_values([f"axis_{number}" for number in range(len(_GRID))])
-    gases, excess = cells[["ch4", "n2o"]].to_numpy(), cells["excess"].to_numpy()
-    shares = cells["n"].to_numpy() / cells["n"].sum()
-
-    def misses(factors):
-        return np.abs(gases @ factors - excess) / TOLERANCE
-
-    def least_squares(weights):
-        roots = np.sqrt(weights)
-        return np.linalg.lstsq(gases * roots[:, None], excess * roots)[0]
-
-    pairs = np.random.default_rng(0).choice(len(cells), (_TRIALS, 2), p=shares)
-    trials = [np.linalg.lstsq(gases[pair], excess[pair])[0] for pair in pairs]
-    best_trial = min(trials, key=lambda factors: shares @ np.minimum(misses(factors), 2) ** 2)
-    refit = best_trial
-    for _ in range(_REFITS):
-        weights = shares * (misses(refit) <= 2)
-        refit = least_squares(weights)
-
-    # Where rows only just fit, least squares may give up a few that a minimax fit (Lawson) keeps.
-    minimax = refit
-    for _ in range(_MINIMAX_STEPS):
-        if np.all(misses(minimax)[weights > 0] <= 1):
-            break
-        weights = weights * misses(minimax) / (weights @ misses(minimax))
-        minimax = least_squares(weights)
-
-    best = max([refit, minimax, best_trial], key=lambda factors: shares @ (misses(factors) <= 1))
-    return pd.DataFrame([(*key, *best)])
+    corrections = F.array(*map(correction, weights)).alias("corrections")
+    fits = _with_misses(rows).groupBy(*_PLANE, *keys).agg(corrections)
+    moves = fits.select(*_PLANE, F.inline("corrections")).withColumn(
+        "step", F.explode(F.lit(list(steps)))
+    )
+    return moves.fillna(0.0, ["ch4", "n2o"]).selectExpr(
+        "version", *(f"{gas}_factor + step * {gas} AS {gas}_factor" for gas in ("ch4", "n2o"))
+    )

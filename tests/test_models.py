@@ -169,6 +169,21 @@ def test_planted_warming_factors_are_found_despite_thousandfold_rows(spark):
     assert fit.explained_share == 0.99
 
 
+@pytest.mark.parametrize("noise", [0, 0.95e-4])
+def test_slightly_wrong_rows_do_not_drag_the_warming_factors(spark, noise):
+    rows = []
+    for seed in range(12):
+        rng = random.Random(seed)
+        for number in range(1000):
+            co2 = rng.lognormvariate(0, 1)
+            ch4, n2o = co2 * 0.011 * rng.uniform(1, 1.1), co2 * rng.uniform(4e-5, 6e-5)
+            co2e = (co2 + 28 * ch4 + 265 * n2o) * (1 + noise * rng.triangular(-1, 1, 1))
+            gases = [co2, ch4 * (1 if number % 125 else 1.15), n2o, co2e]
+            rows.append(fact(**dict(zip(GASES, gases)), version=str(seed)))
+    shares = [fit.explained_share for fit in fit_warming_factors(facts(spark, *rows)).collect()]
+    assert len(shares) == 12 and min(shares) >= 0.98
+
+
 def least_cost_found(profiles: np.ndarray, starts: int = 200) -> float:
     rng, costs = np.random.default_rng(11), []
     for _ in range(starts):
@@ -181,14 +196,9 @@ def least_cost_found(profiles: np.ndarray, starts: int = 200) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize(
-    ("data_dir", "distributed"),
-    [("sample", False), ("sample", True), ("awkward", False)],
-    indirect=["data_dir"],
-)
-def test_peer_groups_are_settled_and_near_the_best(spark, data_dir, distributed):
-    options = {"max_shares_per_task": 0} if distributed else {}
-    result = group_municipalities(load(spark, data_dir, "emission_facts"), **options)
+@pytest.mark.parametrize("data_dir", ["sample", "large_sample", "odd", "awkward"], indirect=True)
+def test_peer_groups_are_settled_and_near_the_best(spark, data_dir):
+    result = group_municipalities(load(spark, data_dir, "emission_facts"))
     energy = defaultdict(Counter)
     for row in positive(stored_rows(data_dir, "emission_facts"), "sum_kwh"):
         if None not in (row["municipality_name"], row["vessel_type"]):
