@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fjordtally.analysis.workbooks import audit, check_workbooks
+from fjordtally.errors import VariableFailed
 from fjordtally.jobs.consolidate import consolidate_csv
 from fjordtally.jobs.custom import review_specs
 from fjordtally.jobs.deliveries import consolidate_folder, consolidate_workbooks
@@ -19,27 +20,22 @@ from fjordtally.jobs.workbook_export import export_workbook, export_workbooks
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.variables import Gas, Variable, register, standard_variables
 from fjordtally.plans.catalogue import named_queries
-from fjordtally.schema import Release, require_schema
+from fjordtally.schema import Release
 from fjordtally.session import build_session
 from fjordtally.sources.csv_reports import scan_csv_folder
-from fjordtally.sources.tables import TABLE_SCHEMAS, publish_table, read_table
+from fjordtally.sources.periods import read_facts
+from fjordtally.sources.tables import TABLE_SCHEMAS, publish_table, read_verified
 from fjordtally.sources.workbooks import scan_deliveries, scan_folder
-from fjordtally.streaming.workbooks import WorkbookIntake, watch_folder
+from fjordtally.streaming.workbooks import WorkbookIntake
 
 _ROWS_SHOWN = 50
 # Spark's own 1 GB is too little for several large workbooks at once.
 _LOCAL_MEMORY = "8g"
 
 
-def _checked_table(spark: SparkSession, path: str, declared) -> DataFrame:
-    table = read_table(spark, path)
-    require_schema(table, declared)
-    return table
-
-
 def _domains(spark: SparkSession, options: argparse.Namespace) -> LabelDomains:
     if options.domains:
-        return LabelDomains(_checked_table(spark, options.domains, TABLE_SCHEMAS["label_domains"]))
+        return LabelDomains(read_verified(spark, options.domains, TABLE_SCHEMAS["label_domains"]))
     listing = options.municipalities.read_text(encoding="utf-8") if options.municipalities else ""
     return LabelDomains.standard(spark, [line for line in listing.splitlines() if line])
 
@@ -84,14 +80,13 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each distinct workbook that appears below a folder once, without validating it."""
-    files = watch_folder(spark, options.search_dir, options.release)
-    WorkbookIntake(spark, options.output).start(files, options.every).awaitTermination()
+    WorkbookIntake(spark, options.output).watch(options.search_dir, options.release, options.every)
 
 
 def _chosen_variables(facts: DataFrame, options: argparse.Namespace) -> list[Variable]:
     variables = standard_variables(options.gases)
     if options.specs:
-        specs = _checked_table(facts.sparkSession, options.specs, TABLE_SCHEMAS["variable_specs"])
+        specs = read_verified(facts.sparkSession, options.specs, TABLE_SCHEMAS["variable_specs"])
         variables = register(variables, *review_specs(specs, facts.schema).accepted)
     prefix = options.name_prefix
     return [
@@ -102,7 +97,7 @@ def _chosen_variables(facts: DataFrame, options: argparse.Namespace) -> list[Var
 
 def _variables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the output variables of one municipality, or of all."""
-    facts = read_table(spark, options.input)
+    facts = read_facts(spark, options.input)
     choices = {
         "variables": _chosen_variables(facts, options),
         "domains": _domains(spark, options),
@@ -168,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
 
     export = command("variables", _variables, output, release, labels)
-    export.add_argument("--input", required=True, help="the consolidated Parquet table")
+    export.add_argument("--input", required=True, help="the facts, as Parquet or stored by period")
     export.add_argument("--municipality", help="its name without number (default: all)")
     export.add_argument("--format", choices=["xlsx", "parquet", "csv"], default="xlsx")
     export.add_argument("--value-column", help="name of the value column (default: the measure)")
@@ -200,4 +195,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, FileExistsError, ValueError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
+    except VariableFailed as failure:
+        print(f"error: {failure}\n{failure.__cause__}", file=sys.stderr)
+        return 1
     return 0

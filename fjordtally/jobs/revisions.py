@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fjordtally.functions.cells import newest
+from fjordtally.functions.cells import cell_keys, newest
 from fjordtally.functions.measures import total
 from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.labels import LabelDomains
+from fjordtally.operators.lookup import join_lookup
 from fjordtally.operators.validation import accepted, check_rows, rejected
-from fjordtally.schema import FACT_CELL, GENERATED_AT, Release, fact_schema, require_schema
-from fjordtally.sources import folders
-from fjordtally.sources.periods import PERIOD, PeriodTable
-from fjordtally.sources.tables import clustered, read_table, write_parts
+from fjordtally.schema import FACT_CELL, GENERATED_AT, Release, fact_schema
+from fjordtally.sources.periods import PERIOD, PeriodLoad, PeriodTable, period_name
+from fjordtally.sources.tables import stage
 
 log = logging.getLogger(__name__)
 
@@ -23,72 +23,75 @@ _CANDIDATE_OUTCOMES = ("inserted", "replaced", "ignored")
 
 @dataclass(frozen=True)
 class Upsert:
-    """The merged table as stored, and what became of the incoming cells."""
+    """The merged table as stored, the batch that made it, and what became of the incoming cells."""
 
     facts: DataFrame
+    batch_no: int
+    n_quarantined: int
     n_inserted: int
     n_replaced: int
     n_ignored: int
 
 
 def upsert_reports(
-    stored: DataFrame,
-    rows: DataFrame,
-    domains: LabelDomains,
-    output: str,
-    release: str = Release.CURRENT,
+    table: PeriodTable, rows: DataFrame, domains: LabelDomains, release: str = Release.CURRENT
 ) -> Upsert:
-    """Merge report rows with stored facts into the new folder ``output``.
+    """Merge report rows into a table, reading them once and rewriting only the periods they change.
 
     Each incoming cell is represented by its newest valid row. That row is inserted if the cell is
     new, replaces all the cell's stored rows if it is strictly newer than each, and is otherwise
-    ignored. ``origin`` tells which rows of ``facts`` are which; invalid rows go to ``quarantine``.
+    ignored. ``origin`` tells which rows of ``facts`` are which; invalid rows go to the quarantine.
     """
-    require_schema(stored, fact_schema(release))
-    columns = [name for name in fact_schema().names if name in stored.columns]
-    spark, stored = stored.sparkSession, stored.select(*columns)
-    folders.refuse_existing(spark, output)
-    checked = check_rows(rows, domains, release)
-    # Stored years that the reports do not mention are copied without a shuffle.
-    years = [row.year for row in rows.select("year").dropna().distinct().collect()]
-    untouched = F.col("year").isNotNull() & ~F.col("year").isin(years)
-    outcomes = Observation()
-    vetted = _with_origin(stored.where(~untouched), accepted(checked)).observe(
+    checked = stage(check_rows(rows, domains, release), "checked-rows")
+    incoming = accepted(checked)
+    delivered = incoming.agg(F.collect_set(period_name())).first()[0]
+    is_taken, outcomes = F.col("origin") != "ignored", Observation()
+    candidates = _candidates(table.read(periods=delivered), incoming).observe(
         outcomes,
+        F.concat_ws(" ", F.collect_set(F.when(is_taken, period_name()))).alias("changed"),
         *(F.count_if(F.col("origin") == kind).alias(f"n_{kind}") for kind in _CANDIDATE_OUTCOMES),
     )
-    merged = (
-        vetted.where("origin != 'ignored'")
-        .select(*columns, "origin")
-        .unionByName(stored.where(untouched).selectExpr(*columns, "'stored' AS origin"))
-    )
-    with folders.publishing(spark, output) as draft:
-        write_parts(draft, facts=clustered(merged), quarantine=rejected(checked))
-    upsert = Upsert(read_table(spark, f"{output}/facts", merged.schema), **outcomes.get)
-    log.info("%s: %d cells inserted, %d replaced, %d ignored", output, *outcomes.get.values())
-    return upsert
-
-
-def _with_origin(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows of both sides with their ``origin``, which is null for a row that is superseded."""
-    is_stored = F.col("is_stored")
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+    candidates, counts = stage(candidates, "candidates"), dict(outcomes.get)
+
+    stored = table.read(periods=counts.pop("changed").split())
+    replaced = candidates.where("origin = 'replaced'").select(*FACT_CELL)
+    kept = join_lookup(stored, replaced, FACT_CELL, "left_anti")
+    merged = kept.selectExpr(*fact_schema().names, "'stored' AS origin")
+    load = _publish(table, merged.unionByName(candidates.where(is_taken)), checked)
+    log.info("%d cells inserted, %d replaced, %d ignored", *counts.values())
+    origin = f"IF(batch_no = {load.batch_no}, origin, 'stored') AS origin"
+    return Upsert(table.read().selectExpr(*fact_schema().names, origin), *load, **counts)
+
+
+def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each incoming cell's newest row with its ``origin``. Of stored rows, no measure is read."""
+    times = stored.selectExpr(*FACT_CELL, f"{GENERATED_AT} AS stored_at", "true AS is_stored")
+    figures = [name for name in fact_schema().names if name not in FACT_CELL]
+    absent = [field for field in fact_schema() if field.name not in incoming.columns]
+    incoming = incoming.withColumns({each.name: F.lit(None).cast(each.dataType) for each in absent})
+    cells = (
+        incoming.unionByName(times, allowMissingColumns=True)
+        .groupBy(*cell_keys(FACT_CELL))
+        .agg(
+            newest(*figures, among=F.isnull("is_stored")).alias("candidate"),
+            F.max("is_stored").alias("is_stored"),
+            F.max("stored_at").alias("stored_at"),
+        )
     )
-    about_cell = {
-        "candidate": newest(among=~is_stored),
-        "cell_is_stored": F.max(is_stored),
-        "stored_at": F.max(F.when(is_stored, F.col(GENERATED_AT))),
-    }
     offered_at = f"candidate.{GENERATED_AT}"
-    is_newer = f"coalesce({offered_at} > stored_at, {offered_at} IS NOT NULL)"
     origin = f"""
-        CASE WHEN is_stored THEN IF({is_newer}, NULL, 'stored')
-             WHEN file_id != candidate.file_id OR row_no != candidate.row_no THEN NULL
-             WHEN NOT cell_is_stored THEN 'inserted'
-             WHEN {is_newer} THEN 'replaced'
-             ELSE 'ignored' END"""
-    return with_group_aggregates(both, FACT_CELL, about_cell).withColumn("origin", F.expr(origin))
+        CASE WHEN is_stored IS NULL THEN 'inserted'
+             WHEN coalesce({offered_at} > stored_at, {offered_at} IS NOT NULL) THEN 'replaced'
+             ELSE 'ignored' END AS origin"""
+    offered = cells.where("candidate IS NOT NULL")
+    return offered.selectExpr(*FACT_CELL, *(f"candidate.{name}" for name in figures), origin)
+
+
+def _publish(table: PeriodTable, facts: DataFrame, checked: DataFrame) -> PeriodLoad:
+    load = table.overwrite_periods(facts, quarantine=rejected(checked))
+    if load.n_quarantined:
+        log.warning("Batch %d set %d invalid rows aside", *load)
+    return load
 
 
 def republish_version(
@@ -96,20 +99,20 @@ def republish_version(
 ) -> DataFrame:
     """Replace every period for which one model version has valid rows, leaving the others alone.
 
-    Returns a row per period of the table as stored afterwards: whether it was ``replaced``, the
-    rows it lost, and its final row count, energy and CO2 equivalents.
+    The version's invalid rows go to the batch's quarantine. Returns a row per period of the table
+    as stored afterwards: whether it was ``replaced``, the rows it lost, and its final row count,
+    energy and CO2 equivalents.
     """
     checked = check_rows(rows.where(F.col("version") == version), domains, Release.CURRENT)
-    before = table.read().selectExpr(*PERIOD, "true AS is_former")
-    batch_no = table.overwrite_periods(accepted(checked))
-    is_replaced = F.count_if(F.col("batch_no") == batch_no) > 0
+    batch_no = _publish(table, accepted(checked), checked).batch_no
+    removed = table.read(as_of=batch_no - 1, periods=table.periods_of(batch_no))
     return (
         table.read()
-        .unionByName(before, allowMissingColumns=True)
+        .unionByName(removed.selectExpr(*PERIOD, "true AS is_removed"), allowMissingColumns=True)
         .groupBy(*PERIOD)
         .agg(
-            is_replaced.alias("replaced"),
-            F.when(is_replaced, F.count("is_former")).otherwise(0).alias("n_removed"),
+            (F.max("batch_no") == batch_no).alias("replaced"),
+            F.count("is_removed").alias("n_removed"),
             F.count("batch_no").alias("n_rows"),
             total("sum_kwh").alias("sum_kwh"),
             total("sum_co2e").alias("sum_co2e"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjordtally.jobs import consolidate, deliveries, revisions
 from fjordtally.jobs.incremental import StoredTotals
+from fjordtally.jobs.vintages import Vintages
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.plans import sql
 from fjordtally.schema import MEASURES, Release, report_schema
@@ -15,7 +16,7 @@ from fjordtally.sources.tables import ROW_TABLES, load, load_releases, publish_t
 
 def _consolidate_release(spark: SparkSession, data_dir: str, release: Release) -> DataFrame:
     return deliveries.consolidate_deliveries(
-        load(spark, data_dir, ROW_TABLES[release], verify=True),
+        load(spark, data_dir, ROW_TABLES[release]),
         load(spark, data_dir, "report_files"),
         LabelDomains.load(spark, data_dir),
         release,
@@ -77,7 +78,7 @@ DELIVERY_OUTCOMES_SQL = f"""
 def consolidate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all valid report rows; a bad row is set aside and stops nothing."""
     return consolidate.consolidate_rows(
-        load(spark, data_dir, "report_rows", verify=True),
+        load(spark, data_dir, "report_rows"),
         LabelDomains.load(spark, data_dir),
         Release.CURRENT,
         work_path(spark, "consolidated"),
@@ -128,7 +129,7 @@ CONSOLIDATE_CSV_REPORTS_SQL = f"""
 def union_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table of the valid rows of both releases, each vetted by its own release's rules."""
     return consolidate.consolidate_releases(
-        load_releases(spark, data_dir, verify=True),
+        load_releases(spark, data_dir),
         LabelDomains.load(spark, data_dir),
         work_path(spark, "consolidated"),
     ).facts
@@ -140,14 +141,16 @@ UNION_RELEASES_SQL = " UNION ALL BY NAME ".join(
 )
 
 
+def _copy_by_period(spark: SparkSession, data_dir: str) -> PeriodTable:
+    table = PeriodTable(spark, work_path(spark, "facts-by-period"))
+    table.overwrite_periods(load(spark, data_dir, "emission_facts"))
+    return table
+
+
 def upsert_revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after newer model runs have replaced the cells that they revise."""
-    return revisions.upsert_reports(
-        load(spark, data_dir, "emission_facts"),
-        load(spark, data_dir, "report_rows", verify=True),
-        LabelDomains.load(spark, data_dir),
-        work_path(spark, "merged"),
-    ).facts
+    rows, domains = load(spark, data_dir, "report_rows"), LabelDomains.load(spark, data_dir)
+    return revisions.upsert_reports(_copy_by_period(spark, data_dir), rows, domains).facts
 
 
 UPSERT_REVISED_REPORTS_SQL = f"""
@@ -170,10 +173,8 @@ def replace_report_periods(
     spark: SparkSession, data_dir: str, version: str = "v1.7.0"
 ) -> DataFrame:
     """Each period of the stored facts after one model version has taken over those it covers."""
-    table = PeriodTable(spark, work_path(spark, "facts-by-period"))
-    table.overwrite_periods(load(spark, data_dir, "emission_facts"))
-    rows = load(spark, data_dir, "report_rows", verify=True)
-    return revisions.republish_version(table, rows, LabelDomains.load(spark, data_dir), version)
+    rows, domains = load(spark, data_dir, "report_rows"), LabelDomains.load(spark, data_dir)
+    return revisions.republish_version(_copy_by_period(spark, data_dir), rows, domains, version)
 
 
 REPLACE_REPORT_PERIODS_SQL = f"""
@@ -195,7 +196,7 @@ def refresh_variable_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts' totals after the valid new report rows have been added to them."""
     totals = StoredTotals(spark, work_path(spark, "totals"))
     totals.create(load(spark, data_dir, "emission_facts"))
-    rows = load(spark, data_dir, "report_rows", verify=True)
+    rows = load(spark, data_dir, "report_rows")
     totals.refresh(rows, LabelDomains.load(spark, data_dir))
     return totals.read()
 
@@ -222,3 +223,28 @@ LATEST_FACTS_SQL = f"""
     FROM (FROM emission_facts QUALIFY timestamp_utc_generated IS NOT DISTINCT FROM
               max(timestamp_utc_generated) OVER (PARTITION BY {sql.FACT_CELL}))
     GROUP BY ALL"""
+
+
+def emission_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's yearly CO2e as it stood on every day on which reports about it came."""
+    vintages = Vintages(spark, work_path(spark, "vintages"))
+    rows, files = load(spark, data_dir, "report_rows"), load(spark, data_dir, "report_files")
+    vintages.build(rows, files, LabelDomains.load(spark, data_dir))
+    return vintages.daily_totals()
+
+
+EMISSION_VINTAGES_SQL = f"""
+    WITH known AS (
+        SELECT *, to_json(row({sql.REPORT_CELL})) AS cell,
+               DATE '1970-01-01' + floor(epoch(received_at) / 86400)::INTEGER AS came_on
+        FROM report_rows JOIN report_files USING (file_id) WHERE {sql.row_passes()}),
+    days AS (SELECT DISTINCT municipality_name AS place, year AS period, came_on AS day FROM known),
+    standing AS (
+        SELECT *, min(came_on) OVER (PARTITION BY cell, day) AS first_known
+        FROM days JOIN known ON municipality_name IS NOT DISTINCT FROM place
+            AND year IS NOT DISTINCT FROM period AND came_on <= day
+        QUALIFY row_number() OVER (PARTITION BY cell, day ORDER BY {sql.NEWEST_FIRST}) = 1)
+    SELECT municipality_name, year, day AS known_on, count(*) AS n_cells,
+           count(*) FILTER (came_on = day AND first_known < day) AS n_revised,
+           coalesce(sum(sum_co2e), 0) AS sum_co2e
+    FROM standing GROUP BY ALL"""

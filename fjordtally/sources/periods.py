@@ -1,70 +1,112 @@
 """A consolidated table stored by year and month, whose periods can be republished."""
 
-from functools import reduce
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordtally.functions.quoting import quoted_texts
 from fjordtally.operators.skew import gather_by
 from fjordtally.schema import fact_schema, require_schema
-from fjordtally.session import small_table
+from fjordtally.session import concurrently
 from fjordtally.sources import folders
 from fjordtally.sources.batches import BatchTable
-from fjordtally.sources.tables import writer_of
+from fjordtally.sources.tables import clustered, read_table, write_table, writer_of
 
 PERIOD = ("year", "month")
 
-# A row's partition folder, spelt as Spark spells it.
-_FOLDER = " || '/' || ".join(
-    f"'{key}=' || coalesce(CAST({key} AS STRING), '__HIVE_DEFAULT_PARTITION__')" for key in PERIOD
-)
+_MANIFEST = "_MANIFEST.json"
+
+
+def period_name() -> Column:
+    """A fact's period as a folder name, such as ``2024_7`` or ``2024_none``."""
+    return F.concat_ws("_", *(F.expr(f"coalesce(string({key}), 'none')") for key in PERIOD))
+
+
+class PeriodLoad(NamedTuple):
+    """The batch that a load published, and the number of rows that it set aside."""
+
+    batch_no: int
+    n_quarantined: int
 
 
 class PeriodTable:
-    """Facts in ``batch-<n>/year=<y>/month=<m>`` folders; a period's newest folder is the live one.
+    """Facts in a folder per batch and period. Each batch's manifest names all live folders.
 
     Unlike an in-place partition overwrite, a load replaces all of its periods in one atomic step,
-    cannot pull files from under a running query and destroys no published figures.
+    cannot pull files from under a running query and destroys no published figures. However many
+    loads there were, a read opens one manifest and takes one scan.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._batches = BatchTable(spark, path)
 
-    def overwrite_periods(self, facts: DataFrame) -> int:
-        """Make ``facts`` the whole content of their periods; returns the batch number."""
+    def exists(self) -> bool:
+        return folders.exists(self._spark, f"{self._batches.folder(0)}/{_MANIFEST}")
+
+    def overwrite_periods(
+        self, facts: DataFrame, quarantine: DataFrame | None = None
+    ) -> PeriodLoad:
+        """Make ``facts`` the whole content of their periods, and keep the rows set aside with it.
+
+        An ``origin`` column, which says how this load came by each fact, is stored too.
+        """
         require_schema(facts, fact_schema())
-        number = self._batches.next_number()
-        by_period = gather_by(facts.select(*fact_schema().names), PERIOD)
+        number, live = self._batches.next_number(), self._manifest()
+        columns = [name for name in (*fact_schema().names, "origin") if name in facts.columns]
+        own = facts.select(*columns, F.lit(number).alias("batch_no"), period_name().alias("period"))
+        writer = writer_of(clustered(gather_by(own, ["period"]), "period")).partitionBy("period")
         with folders.publishing(self._spark, self._batches.folder(number)) as draft:
-            writer_of(by_period).partitionBy(*PERIOD).parquet(draft)
-        return number
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The live facts with their ``batch_no``, now or as they were after batch ``as_of``."""
-        frames = [small_table(self._spark, [], fact_schema().add("batch_no", "integer"))]
-        for number, live, _ in self._periods_by_batch(as_of):
-            if live:
-                batch = self._spark.read.schema(fact_schema()).parquet(self._batches.folder(number))
-                current = batch.where(f"({_FOLDER}) IN ({quoted_texts(sorted(live))})")
-                frames.append(current.withColumn("batch_no", F.lit(number)))
-        return reduce(DataFrame.unionByName, frames)
+            _, n_quarantined = concurrently(
+                self._spark,
+                lambda: writer.parquet(f"{draft}/facts"),
+                lambda: 0 if quarantine is None else write_table(quarantine, f"{draft}/quarantine"),
+            )
+            for folder in folders.children(self._spark, f"{draft}/facts", "period=*"):
+                live[folder.removeprefix("period=")] = number
+            folders.write_note(self._spark, f"{draft}/{_MANIFEST}", live)
+        return PeriodLoad(number, n_quarantined)
+
+    def read(self, as_of: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """The live facts with ``origin`` and ``batch_no``, now or just after batch ``as_of``.
+
+        Given the names of some ``periods``, no other folder is even listed.
+        """
+        paths = [
+            self._folder(number, period)
+            for period, number in self._manifest(as_of).items()
+            if periods is None or period in periods
+        ]
+        schema = fact_schema().add("origin", "string").add("batch_no", "integer")
+        return self._batches.read_folders(paths, schema)
+
+    def periods_of(self, batch_no: int) -> set[str]:
+        """The names of the periods that a load replaced or added."""
+        return {period for period, number in self._manifest(batch_no).items() if number == batch_no}
+
+    def quarantine(self, batch_no: int) -> DataFrame:
+        """The rows that a load set aside."""
+        return read_table(self._spark, f"{self._batches.folder(batch_no)}/quarantine")
 
     def superseded_folders(self) -> list[str]:
         """Folders that only ``as_of`` reads still use, for a retention policy to act on."""
-        return sorted(
-            f"{self._batches.folder(number)}/{period}"
-            for number, _, superseded in self._periods_by_batch(None)
-            for period in superseded
-        )
-
-    def _periods_by_batch(self, as_of: int | None):
-        """Newest first, each batch's number with its live and its superseded period folders."""
-        newer = set()
-        for number in reversed(self._batches.numbers()):
-            if as_of is None or number <= as_of:
-                folder = self._batches.folder(number)
-                own = set(folders.children(self._spark, folder, "year=*/month=*"))
-                yield number, own - newer, own & newer
-                newer |= own
+        stored = folders.children(self._spark, self._batches.path, "batch-*/facts/period=*")
+        live = {self._folder(number, period) for period, number in self._manifest().items()}
+        return sorted({f"{self._batches.path}/{folder}" for folder in stored} - live)
+
+    def _folder(self, number: int, period: str) -> str:
+        return f"{self._batches.folder(number)}/facts/period={period}"
+
+    def _manifest(self, as_of: int | None = None) -> dict[str, int]:
+        """For each period, the batch that holds its facts."""
+        number = self._batches.next_number() - 1 if as_of is None else as_of
+        if number < 0:
+            return {}
+        return folders.read_note(self._spark, f"{self._batches.folder(number)}/{_MANIFEST}")
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The facts of a plain Parquet table or of a :class:`PeriodTable`."""
+    table = PeriodTable(spark, path)
+    return table.read().select(fact_schema().names) if table.exists() else read_table(spark, path)

@@ -6,15 +6,21 @@ import pytest
 
 from fjordtally.cli import main
 from fjordtally.schema import PLAN_AREA, ZONE
-from fjordtally.sources.tables import table_path
+from fjordtally.sources.periods import PeriodTable
+from fjordtally.sources.tables import read_table, table_path
 from fjordtally.streaming.workbooks import WorkbookIntake
 from tests.awkward import csv_line
-from tests.builders import report, sheet, workbook, write_files
+from tests.builders import fact, facts, report, sheet, workbook, write_files
 from tests.spreadsheets import open_workbook
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-BUILT_IN = {ZONE: "Territorialområde", PLAN_AREA: "Norskehavet", "county_name": "Agder"}
+BUILT_IN = {
+    ZONE: "Territorialområde",
+    PLAN_AREA: "Norskehavet",
+    "county_name": "Agder",
+    "municipality_name": "Brimsund (4299)",
+}
 
 
 def run(command: str, **options) -> int:
@@ -59,7 +65,7 @@ def test_faulty_subfolder_does_not_stop_its_neighbour(spark, tmp_path, output, c
     root = write_files(tmp_path / "deliveries", files)
     assert run("consolidate-each", search_dir=root, output=output) == 0
     assert "høst/b.xlsx: unreadable" in capsys.readouterr().out
-    loaded = spark.read.parquet(f"{output}/facts").select("file_path")
+    loaded = read_table(spark, f"{output}/facts").select("file_path")
     assert loaded.collect() == [("vår/ny/a.xlsx",)]
 
 
@@ -87,4 +93,12 @@ def test_own_definitions_are_exported_beside_the_standard_ones(awkward_dir, outp
 
 def test_named_query_can_be_written(spark, awkward_dir, output):
     assert main(["query", "county_rollup", "--data-dir", awkward_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).select("area_level").distinct().count() == 3
+    assert read_table(spark, output).select("area_level").distinct().count() == 3
+
+
+def test_variables_can_be_exported_from_a_table_stored_by_period(spark, tmp_path, output):
+    for kwh in (1.0, 7.0):
+        PeriodTable(spark, output).overwrite_periods(facts(spark, fact(sum_kwh=kwh)))
+    result = tmp_path / "variables.xlsx"
+    assert run("variables", input=output, output=result, municipality="Brimsund") == 0
+    assert open_workbook(result.read_bytes())["energibehov_sum_kwh"][2][-1] == 7

@@ -1,11 +1,14 @@
 """Keeping a consolidated table current: upserts, republished periods and repeatable loads."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from fjordtally.jobs.incremental import ResumableLoad, StoredTotals
 from fjordtally.jobs.revisions import latest_runs, republish_version, upsert_reports
+from fjordtally.jobs.vintages import Vintages
+from fjordtally.schema import ELECTRIC_MEASURES, Release
 from fjordtally.sources.periods import PeriodTable
 from tests.builders import (
     EARLIER,
@@ -20,6 +23,7 @@ from tests.builders import (
     table,
 )
 from tests.comparison import assert_same_rows, records
+from tests.test_plans import steps
 
 
 def run(year: int | None, at, kwh: float) -> dict:
@@ -34,7 +38,9 @@ def test_upsert_takes_only_strictly_newer_rows_and_can_be_repeated(spark, domain
     incoming += [run(None, EARLIER, 14), run(4, None, 15), run(5, None, 16)]
     rows = reports(spark, *(report(**each) for each in incoming), report(phase="unlisted"))
 
-    merge = upsert_reports(facts(spark, *(fact(**each) for each in stored)), rows, domains, output)
+    periods = PeriodTable(spark, output)
+    periods.overwrite_periods(facts(spark, *(fact(**each) for each in stored)))
+    merge = upsert_reports(periods, rows, domains)
     assert sorted(merge.facts.select("sum_kwh", "origin").collect()) == [
         *((kwh, "stored") for kwh in (3, 3, 5, 6)),
         (11, "replaced"),
@@ -42,13 +48,31 @@ def test_upsert_takes_only_strictly_newer_rows_and_can_be_repeated(spark, domain
         (16, "inserted"),
     ]
     assert (merge.n_inserted, merge.n_replaced, merge.n_ignored) == (1, 2, 2)
-    assert spark.read.parquet(f"{output}/quarantine").count() == 1
+    assert periods.quarantine(merge.batch_no).count() == merge.n_quarantined == 1
 
-    again = upsert_reports(merge.facts, rows, domains, f"{output} again")
+    again = upsert_reports(periods, rows, domains)
     assert (again.n_inserted, again.n_replaced, again.n_ignored) == (0, 0, 5)
     assert_same_rows(records(again.facts.drop("origin")), records(merge.facts.drop("origin")))
 
 
+def test_upsert_rewrites_only_the_periods_that_it_changes(spark, domains, output):
+    periods = PeriodTable(spark, output)
+    periods.overwrite_periods(facts(spark, *(fact(month=month) for month in (6, 7, 8))))
+    rows = reports(spark, report(timestamp_utc_generated=LATER), report(year_month="2023-08"))
+    for _ in range(2):
+        upsert_reports(periods, rows.drop(*ELECTRIC_MEASURES), domains, Release.LEGACY)
+    assert dict(periods.read().select("month", "batch_no").collect()) == {6: 0, 7: 1, 8: 0}
+    assert len(list(Path(output).glob("*/facts/*/*.parquet"))) == 4
+
+
+def test_table_is_read_in_one_scan_after_many_loads(spark, output):
+    periods = PeriodTable(spark, output)
+    for year in range(50):
+        periods.overwrite_periods(facts(spark, fact(year=year)))
+    assert steps(periods.read()).count("Scan") == 1
+    assert periods.read().where("year = batch_no").count() == 50
+
+
 def test_latest_run_keeps_ties_and_counts_copies(spark):
     runs = [run(1, EARLIER, 1), run(1, None, 2), run(1, LATER, 3), run(1, LATER, 3)]
     runs += [run(1, LATER, 4), run(2, None, 5), run(2, None, 6)]
@@ -75,6 +99,7 @@ def test_republishing_changes_only_delivered_periods(spark, domains, output):
     assert {path: path.stat().st_mtime_ns for path in before} == before
     assert len(periods.superseded_folders()) == 2
     assert periods.read(as_of=0).count() == 4
+    assert periods.quarantine(1).select("phase").collect() == [("unlisted",)]
 
     first = records(periods.read().drop("batch_no"))
     republish_version(periods, rows, domains, "v1.7.0")
@@ -117,3 +142,16 @@ def test_stopped_load_shows_nothing_unfinished_and_resumes(spark, domains, outpu
         (2, "loaded", 2, 2, 2.0),
         (3, "refused", 2, 0, 0.0),
     ]
+
+
+def test_history_gives_every_cell_as_it_stood_on_any_day(spark, domains, output):
+    runs = [run(1, RUN_TIME, 1), run(1, EARLIER, 2), run(1, LATER, 3), run(2, None, 4)]
+    rows = reports(spark, *(report(file_id=n, **each) for n, each in enumerate(runs)))
+    days = [RUN_TIME + timedelta(days=n) for n in range(-1, 4)]
+    files = (listed_file(n, received_at=day) for n, day in enumerate(days[1:]))
+    vintages, files = Vintages(spark, output), table(spark, "report_files", files)
+    vintages.build(rows, files, domains)
+    standing = [sorted(row.sum_kwh for row in vintages.as_of(day.date()).collect()) for day in days]
+    assert standing == [[], [1], [1], [3], [3, 4]]
+    with pytest.raises(FileExistsError):
+        vintages.build(rows, files, domains)
