@@ -63,20 +63,28 @@ def restated_co2e(facts: DataFrame) -> DataFrame:
     """Each municipality's yearly CO2e as reported, and from its gases by each IPCC assessment.
 
     Model versions weigh the gases differently, so only restated years can be compared.
+    ``restated_co2e`` and ``reported_co2e`` cover the same rows: those with all three gases and
+    their equivalent. The others are counted in ``n_incomplete``, and their CO2e is
+    ``incomplete_co2e``.
     """
     restated = ", ".join(
         f"'{assessment}', sum_co2 + {ch4}D * sum_ch4 + {n2o}D * sum_n2o"
         for assessment, (ch4, n2o) in WARMING_POTENTIALS.items()
     )
-    return (
-        facts.groupBy("municipality_name", "year")
-        .agg(*totals(["sum_co2", "sum_ch4", "sum_n2o", "sum_co2e"]))
-        .selectExpr(
-            "municipality_name",
-            "year",
-            f"stack({len(WARMING_POTENTIALS)}, {restated}) AS (assessment, restated_co2e)",
-            "sum_co2e AS reported_co2e",
-        )
+    gases = ["sum_co2", "sum_ch4", "sum_n2o", "sum_co2e"]
+    complete = F.expr(" AND ".join(f"{gas} IS NOT NULL" for gas in gases))
+    sums = facts.groupBy("municipality_name", "year").agg(
+        *(total(F.when(complete, F.col(gas))).alias(gas) for gas in gases),
+        total(F.when(~complete, F.col("sum_co2e"))).alias("incomplete_co2e"),
+        F.count_if(~complete).alias("n_incomplete"),
+    )
+    return sums.selectExpr(
+        "municipality_name",
+        "year",
+        f"stack({len(WARMING_POTENTIALS)}, {restated}) AS (assessment, restated_co2e)",
+        "sum_co2e AS reported_co2e",
+        "incomplete_co2e",
+        "n_incomplete",
     )
 
 

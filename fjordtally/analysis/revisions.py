@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjordtally.functions.cells import cell_keys, newest
+from fjordtally.functions.cells import cell_keys, newest, row_hash
 from fjordtally.functions.measures import total, totals
 from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.releases import stack_releases
@@ -72,6 +72,9 @@ def double_counting(facts: DataFrame) -> DataFrame:
 
     ``superseded_co2e`` comes from runs older than their cell's newest, ``repeated_co2e`` from
     further copies of a newest row, and ``net_co2e`` is what remains.
+
+    Only seven narrow columns are shuffled: within a municipality and year a cell is known by 128
+    bits of hashes, and within a cell and run a row by 64 more.
     """
 
     def shares_of_distinct_rows(rows: DataFrame) -> DataFrame:
@@ -86,6 +89,13 @@ def double_counting(facts: DataFrame) -> DataFrame:
             f"IF({is_latest}, sum_co2e, 0) AS net_co2e",
         )
 
+    cell = ["municipality_name", "year", "cell_high", "cell_low"]
+    hashes = {
+        "cell_high": row_hash(FACT_CELL, seed=1),
+        "cell_low": row_hash(FACT_CELL, seed=2),
+        "figures": row_hash([column for column in facts.columns if column not in FACT_CELL]),
+    }
+    narrow = facts.withColumns(hashes).select(*cell, GENERATED_AT, "figures", "sum_co2e")
     about_cell = {"latest_run": F.max(GENERATED_AT)}
-    shares = with_group_aggregates(facts, FACT_CELL, about_cell, then=shares_of_distinct_rows)
+    shares = with_group_aggregates(narrow, cell, about_cell, then=shares_of_distinct_rows)
     return shares.groupBy("municipality_name", "year").agg(*totals(shares.columns[2:]))

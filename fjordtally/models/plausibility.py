@@ -27,6 +27,19 @@ class Relation(NamedTuple):
     below: str
     peers: str
 
+    def kind(self) -> str:
+        """SQL for the kind of the ratio; with a part missing, or 0 over 0, it has none."""
+        above, below = self.above, self.below
+        return f"""
+            CASE WHEN {above} < 0 OR {below} < 0 THEN {_NEGATIVE}
+                 WHEN {above} > 0 AND {below} > 0 THEN {_REGULAR}
+                 WHEN {above} = 0 AND {below} > 0 THEN {_ZERO}
+                 WHEN {above} > 0 AND {below} = 0 THEN {_ENDLESS} END"""
+
+    def observed(self) -> str:
+        """SQL for the ratio."""
+        return f"try_divide({self.factor}D * {self.above}, {self.below})"
+
 
 PEER_CLASSES = {"operation": ("phase", "gt_group"), "fleet": ("vessel_type",)}
 RELATIONS = (
@@ -52,43 +65,43 @@ _REGULAR, _ZERO, _ENDLESS, _NEGATIVE = range(4)
 def rank_implausible(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Every row's ``place``, least plausible first, its ``score`` and the relation behind that.
 
-    ``observed`` and ``usual`` are that relation's value in the row and among its peers.
+    ``observed`` and ``usual`` are that relation's value in the row and among its peers. Of
+    relations with the same score, the first in ``RELATIONS`` is named. Rows are scored where they
+    lie, and only the ranking shuffles them.
     """
-    norms = Lookup(_learn_norms(facts))
-    of_class = norms.select("relation", "peers", F.col("norm").alias("own"))
-    of_all = norms.where("peers IS NULL").select("relation", F.col("norm").alias("overall"))
-    ratios = of_class.join(_ratios(rows, "file_id", "row_no"), ["relation", "peers"], "left")
-    worst = (
-        of_all.join(ratios, ["relation"], "left")
-        .withColumn("norm", F.coalesce("own", "overall"))
-        .withColumns({"score": _score(), "usual": F.exp("norm.centre")})
-        .groupBy("file_id", "row_no")
-        .agg(
-            F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
-            *(F.max_by(name, "score").alias(name) for name in ("relation", "observed", "usual")),
-        )
+    by_relation = F.map_from_entries(F.collect_list(F.struct("relation", "norm")))
+    per_class = Lookup(_learn_norms(facts).groupBy("peers").agg(by_relation.alias("norms")))
+    classes = {**_peer_hashes(), "overall": F.lit(None).cast("long")}
+    for name, peers in classes.items():
+        own = per_class.select("peers", F.col("norms").alias(name))
+        rows = own.join(rows.withColumn("peers", peers), ["peers"], "left")
+    worst = F.array_max(F.array(*map(_judged, range(len(RELATIONS)), RELATIONS)))
+    judged = rows.select("file_id", "row_no", F.inline(F.array(worst)))
+    has_score = F.col("score").isNotNull()
+    scored = judged.select(
+        "file_id",
+        "row_no",
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        *(
+            F.when(has_score, judged[name]).alias(name)
+            for name in ("relation", "observed", "usual")
+        ),
     )
-    ranked = number_rows(worst.orderBy(F.desc("score"), "file_id", "row_no"), "place")
-    names = F.lit([relation.name for relation in RELATIONS])
-    return ranked.withColumn("relation", F.get(names, "relation"))
+    return number_rows(scored.orderBy(F.desc("score"), "file_id", "row_no"), "place")
+
+
+def _peer_hashes() -> dict[str, Column]:
+    return {name: row_hash(columns) for name, columns in PEER_CLASSES.items()}
 
 
-def _ratios(rows: DataFrame, *kept: str) -> DataFrame:
-    """A row for each relation of each row. With a part missing, or 0 over 0, it has no ``kind``."""
+def _ratios(facts: DataFrame) -> DataFrame:
+    """A row for each relation of each fact."""
     parts = ", ".join(
-        f"{number}, {each.peers}, {each.factor}D * {each.above}, {each.below}"
+        f"{number}, {each.peers}, {each.kind()}, {each.observed()}"
         for number, each in enumerate(RELATIONS)
     )
-    kind = f"""
-        CASE WHEN above < 0 OR below < 0 THEN {_NEGATIVE}
-             WHEN above > 0 AND below > 0 THEN {_REGULAR}
-             WHEN above = 0 AND below > 0 THEN {_ZERO}
-             WHEN above > 0 AND below = 0 THEN {_ENDLESS} END"""
-    return (
-        rows.withColumns({name: row_hash(columns) for name, columns in PEER_CLASSES.items()})
-        .selectExpr(*kept, f"stack({len(RELATIONS)}, {parts}) AS (relation, peers, above, below)")
-        .withColumns({"kind": F.expr(kind), "observed": F.try_divide("above", "below")})
-    )
+    stacked = f"stack({len(RELATIONS)}, {parts}) AS (relation, peers, kind, observed)"
+    return facts.withColumns(_peer_hashes()).selectExpr(stacked)
 
 
 def _learn_norms(facts: DataFrame) -> DataFrame:
@@ -122,11 +135,18 @@ def _learn_norms(facts: DataFrame) -> DataFrame:
     )
 
 
-def _score() -> Column:
-    offset = F.ln("observed") - F.col("norm.centre")
+def _judged(number: int, relation: Relation) -> Column:
+    """A relation's score in a row, followed by what breaks ties and what explains the score."""
+    norm = F.expr(f"coalesce({relation.peers}[{number}], overall[{number}])")
+    kind, observed = F.expr(relation.kind()), F.expr(relation.observed())
+    offset = F.ln(observed) - norm["centre"]
     deviation = F.greatest(
-        offset / F.col("norm.spread_above"),
-        -offset / F.col("norm.spread_below"),
-        F.get("norm.rarities", "kind"),
+        offset / norm["spread_above"], -offset / norm["spread_below"], F.get(norm["rarities"], kind)
+    )
+    return F.struct(
+        F.when(kind == _NEGATIVE, NEGATIVE_SCORE).otherwise(deviation).alias("score"),
+        F.lit(-number).alias("precedence"),
+        F.lit(relation.name).alias("relation"),
+        observed.alias("observed"),
+        F.exp(norm["centre"]).alias("usual"),
     )
-    return F.when(F.col("kind") == _NEGATIVE, NEGATIVE_SCORE).otherwise(deviation)

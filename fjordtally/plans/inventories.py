@@ -62,10 +62,14 @@ def harmonised_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HARMONISED_CO2E_SQL = " UNION ALL ".join(
     f"""SELECT municipality_name, year, '{assessment}' AS assessment,
-               sum(coalesce(sum_co2, 0) + {ch4} * coalesce(sum_ch4, 0)
-                   + {n2o} * coalesce(sum_n2o, 0)) AS restated_co2e,
-               coalesce(sum(sum_co2e), 0) AS reported_co2e
-        FROM emission_facts GROUP BY ALL"""
+               coalesce(sum(sum_co2 + {ch4} * sum_ch4 + {n2o} * sum_n2o) FILTER (complete), 0)
+                   AS restated_co2e,
+               coalesce(sum(sum_co2e) FILTER (complete), 0) AS reported_co2e,
+               coalesce(sum(sum_co2e) FILTER (NOT complete), 0) AS incomplete_co2e,
+               count(*) FILTER (NOT complete) AS n_incomplete
+        FROM (SELECT *, sum_co2 + sum_ch4 + sum_n2o + sum_co2e IS NOT NULL AS complete
+              FROM emission_facts)
+        GROUP BY ALL"""
     for assessment, ch4, n2o in [("AR4", 25, 298), ("AR5", 28, 265), ("AR6", 29.8, 273)]
 )
 

@@ -1,29 +1,30 @@
 """Writing tables as the sheets of one workbook, or of one workbook per municipality.
 
-Spark partitions the rows by file and sorts them by sheet; tasks then stream them into zip files.
-A file is written by one task, which the format bounds to about a million rows per sheet. A larger
-sheet fails the job; it is never cut short.
+Spark partitions the rows by file and sorts them; tasks then fan them out to the sheets of zip
+files. A file is written by one task, which the format bounds to about a million rows per sheet. A
+larger sheet fails the job; it is never cut short.
 """
 
 import re
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjordtally.functions.municipalities import file_stem
+from fjordtally.functions.quoting import quoted_name
 from fjordtally.session import core_count
 from fjordtally.sources.folders import locate_in_task, make_folder, publishing
 from fjordtally.sources.workbooks import WORKBOOK_SUFFIX
-from fjordtally.sources.xlsx import Layout, write_workbook
+from fjordtally.sources.xlsx import MAX_ROWS, Layout, write_workbook
 
 _VALID_SHEET_NAME = re.compile(r"(?!')[^\[\]:*?/\\\x00-\x1f]{1,31}(?<!')")
 _TASKS_PER_CORE = 3
@@ -57,10 +58,10 @@ def check_sheet_names(names: Sequence[str]) -> None:
 def publish_workbook(sheets: Sheets, output: str) -> None:
     """Write sheets as the new workbook file ``output``."""
     spark = sheets[0].rows.sparkSession
-    # A row past the last sheet makes sure that the file is written even if all tables are empty.
-    end_mark = spark.range(1, numPartitions=1).selectExpr("NULL", "id", str(len(sheets)), "NULL")
+    # A row of no sheet makes sure that the file is written even if all tables are empty.
+    end_mark = spark.range(1, numPartitions=1).selectExpr("NULL", "-1", "id", "NULL", "NULL")
     with publishing(spark, output) as draft:
-        _write(_sheet_rows(sheets).union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
+        _write(_source_rows(sheets).union(end_mark), sheets, draft, F.lit(""), n_tasks=1)
 
 
 def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
@@ -70,31 +71,32 @@ def publish_workbooks(sheets: Sheets, output: str, split_by: str) -> None:
     n_tasks = _TASKS_PER_CORE * core_count(spark)
     with publishing(spark, output) as draft:
         make_folder(spark, draft)
-        _write(_sheet_rows(sheets, split_by), sheets, draft, file_name, n_tasks)
+        _write(_source_rows(sheets, split_by), sheets, draft, file_name, n_tasks)
 
 
-def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
-    """All sheets in one frame of ``workbook, place, sheet, cells``, reading each source once."""
+def _sources(sheets: Sheets) -> dict[DataFrame, list[str]]:
+    """The distinct frames behind the sheets, each with the columns in use, doubles last."""
+    used = defaultdict(dict)
+    for sheet in sheets:
+        types = dict(sheet.rows.dtypes)
+        used[sheet.rows] |= {column: types[column] == "double" for column in sheet.columns.values()}
+    return {rows: sorted(is_double, key=is_double.get) for rows, is_double in used.items()}
+
+
+def _source_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
+    """Each row once, however many sheets use it: ``workbook, source, place, texts, numbers``."""
     check_sheet_names([sheet.name for sheet in sheets])
-    by_source = defaultdict(dict)
-    for number, sheet in enumerate(sheets):
-        by_source[sheet.rows][number] = sheet.columns.values()
     frames = []
-    for rows, own_sheets in by_source.items():
-        plain = {column: f"cell_{place}" for place, column in enumerate(rows.columns)}
-        texts = rows.toDF(*plain.values()).selectExpr(
-            *(f"CAST({cell} AS STRING) AS {cell}" for cell in plain.values()),
-            "monotonically_increasing_id() AS place",
-        )
-        entries = ", ".join(
-            f"{number}, array({', '.join(map(plain.get, columns))})"
-            for number, columns in own_sheets.items()
-        )
+    for number, (rows, columns) in enumerate(_sources(sheets).items()):
+        types = dict(rows.dtypes)
+        texts = [f"string({quoted_name(name)})" for name in columns if types[name] != "double"]
         frames.append(
-            texts.selectExpr(
-                f"{plain[split_by] if split_by else 'NULL'} AS workbook",
-                "place",
-                f"stack({len(own_sheets)}, {entries}) AS (sheet, cells)",
+            rows.selectExpr(
+                f"string({quoted_name(split_by) if split_by else 'NULL'}) AS workbook",
+                f"{number} AS source",
+                "monotonically_increasing_id() AS place",
+                f"array({', '.join(texts)})::ARRAY<STRING> AS texts",
+                f"array({', '.join(map(quoted_name, columns[len(texts) :]))}) AS numbers",
             )
         )
     return reduce(DataFrame.union, frames)
@@ -102,35 +104,56 @@ def _sheet_rows(sheets: Sheets, split_by: str | None = None) -> DataFrame:
 
 def _write(rows: DataFrame, sheets: Sheets, draft: str, file_name: Column, n_tasks: int) -> None:
     """Write each workbook's rows to the path ``draft`` followed by its ``file_name``."""
-    layouts = [sheet.layout() for sheet in sheets]
+    sources, plans = _sources(sheets), []
+    for sheet in sheets:
+        places = list(map(sources[sheet.rows].index, sheet.columns.values()))
+        plans.append((sheet.layout(), list(sources).index(sheet.rows), places))
 
-    def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate_in_task(draft)
-        records = (record for batch in batches for record in batch.itertuples(False, None))
-        for name, own in groupby(records, itemgetter(0)):
+        for name, own in groupby(_blocks(batches), itemgetter(0)):
+            held = _held_by_source(own)
+            filled = ((layout, _cells(held[source], places)) for layout, source, places in plans)
             # A retried or speculative task must never leave half a file under the final name.
             attempt = f"{root}.{uuid.uuid4().hex}"
             with system.open_output_stream(attempt) as stream:
-                write_workbook(stream, _filled_sheets(layouts, own))
+                write_workbook(stream, filled)
             system.move(attempt, root + name)
-            yield pd.DataFrame({"file_name": [name]})
+            yield pa.record_batch({"file_name": [name]})
 
+    cells = F.concat("texts", F.col("numbers").cast("array<string>")).alias("cells")
     (
         rows.repartition(n_tasks, "workbook")
-        .sortWithinPartitions("workbook", "sheet", "place")
-        .select(file_name.alias("file_name"), "sheet", "cells")
-        .mapInPandas(write_files, "file_name string")
+        .sortWithinPartitions("workbook", "source", "place")
+        .select(file_name.alias("file_name"), "source", cells)
+        .mapInArrow(write_files, "file_name string")
         .write.save(format="noop", mode="append")
     )
 
 
-def _filled_sheets(layouts: Sequence[Layout], records: Iterable[tuple]) -> Iterator[tuple]:
-    """Pair every sheet with its run of the sorted records; a sheet without any keeps its header."""
-    runs = groupby(records, itemgetter(1))
-    upcoming, run = next(runs, (None, ()))
-    for number, layout in enumerate(layouts):
-        if number == upcoming:
-            yield layout, map(itemgetter(2), run)
-            upcoming, run = next(runs, (None, ()))
-        else:
-            yield layout, ()
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.ListArray]]:
+    """The runs of sorted rows with one file and source."""
+    for batch in batches:
+        keys = (batch[name].to_numpy(zero_copy_only=False) for name in ("file_name", "source"))
+        start = 0
+        for key, run in groupby(zip(*(column.tolist() for column in keys))):
+            n_rows = len(list(run))
+            yield *key, batch["cells"].slice(start, n_rows)
+            start += n_rows
+
+
+def _held_by_source(blocks: Iterable[tuple]) -> dict[int, list[pa.ListArray]]:
+    held, n_rows = defaultdict(list), Counter()
+    for _, source, block in blocks:
+        held[source].append(block)
+        n_rows[source] += len(block)
+        if n_rows[source] >= MAX_ROWS:
+            raise ValueError(f"A sheet holds at most {MAX_ROWS} rows; export tables instead.")
+    return held
+
+
+def _cells(blocks: Iterable[pa.ListArray], places: list[int]) -> Iterator[list]:
+    """A sheet's own columns of its source's rows."""
+    for block in blocks:
+        grid = block.flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1)
+        yield from grid[:, places].tolist()

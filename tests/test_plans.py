@@ -7,8 +7,10 @@ import re
 import pytest
 
 from fjordtally.jobs.revisions import latest_runs
+from fjordtally.jobs.workbook_export import export_workbooks
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.validation import accepted, check_rows
+from fjordtally.operators.variables import STANDARD_VARIABLES
 from fjordtally.plans import exports, inventories, models, quality, variables
 from fjordtally.schema import TOTAL_KEYS, Release
 from fjordtally.sources.csv_reports import parse_lines
@@ -73,3 +75,29 @@ def test_removing_double_counting_takes_one_shuffle(spark, sample_dir):
 def test_sample_is_drawn_before_the_shuffle(spark, sample_dir):
     found = steps(models.sample_report_rows(spark, sample_dir))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
+
+
+def shuffled_columns(frame) -> list[int]:
+    return [int(n) for n in re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)", plan_of(frame), re.M)]
+
+
+def test_measuring_double_counting_shuffles_only_narrow_rows(spark, sample_dir):
+    assert max(shuffled_columns(quality.double_counted_emissions(spark, sample_dir))) <= 7
+
+
+def test_rows_are_scored_for_plausibility_where_they_lie(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("fjordtally.models.plausibility.number_rows", lambda ordered, _: ordered)
+    assert shuffled_columns(models.implausible_report_rows(spark, sample_dir)) == [6]
+
+
+def test_sheets_with_the_same_keys_are_shuffled_once(spark, sample_dir, output, monkeypatch):
+    written, facts = [], load(spark, sample_dir, "emission_facts").dropna(
+        subset="municipality_name"
+    )
+    monkeypatch.setattr(
+        "fjordtally.sources.workbook_sink._write", lambda *args: written.extend(args)
+    )
+    same_keys = [each for each in STANDARD_VARIABLES if each.keys == TOTAL_KEYS]
+    export_workbooks(facts, output, LabelDomains.load(spark, sample_dir), same_keys)
+    assert len(same_keys) == 6
+    assert written[0].count() == facts.select(*TOTAL_KEYS).distinct().count()
