@@ -31,9 +31,11 @@ def summarise_folders(files: DataFrame) -> DataFrame:
     )
 
 
-def check_workbooks(files: DataFrame, domains: LabelDomains) -> DataFrame:
+def check_workbooks(
+    files: DataFrame, domains: LabelDomains, with_extras: bool = False
+) -> DataFrame:
     """The records of :func:`read_reports`, each checked against its own file's release."""
-    return check_values(read_reports(files), domains, F.col("release_id"))
+    return check_values(read_reports(files, with_extras), domains, F.col("release_id"))
 
 
 def audit(checked: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from fjordtally.errors import DeliveryRefused
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.lookup import Lookup, join_lookup
 from fjordtally.operators.validation import check_rows, failed_columns, normalise
-from fjordtally.schema import ELECTRIC_MEASURES, Release, report_schema
+from fjordtally.schema import Release, report_schema
 from fjordtally.session import checkpoint, concurrently
 from fjordtally.sources import folders
 from fjordtally.sources.tables import clustered, read_table, stage, write_table
-from fjordtally.sources.workbooks import data_rows, scan_folder
+from fjordtally.sources.workbooks import declared_rows, scan_folder
 
 log = logging.getLogger(__name__)
 
@@ -138,10 +138,7 @@ def _vet_workbooks(files: DataFrame, domains: LabelDomains) -> tuple[DataFrame,
             F.expr(error).alias("error"),
         )
     )
-    rows = _of_passing_runs(data_rows(checked), runs, _WORKBOOK_RUN)
-    # In a legacy workbook, columns with these headings are mere extras.
-    is_current = F.col("release_id") != Release.LEGACY.value
-    rows = rows.withColumns({name: F.when(is_current, F.col(name)) for name in ELECTRIC_MEASURES})
+    rows = _of_passing_runs(declared_rows(checked), runs, _WORKBOOK_RUN)
     return rows.select("file_path", "row_no", *report_schema().names), runs
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjordtally.analysis import workbooks as analysis
 from fjordtally.jobs import deliveries
+from fjordtally.jobs.extra_columns import consolidate_with_extras, extra_cells
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.session import spread
 from fjordtally.sources.folders import work_path
@@ -29,6 +30,13 @@ def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.consolidate_workbooks(files, domains, work_path(spark, "consolidated")).facts
 
 
+def consolidate_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that sound workbooks have beyond their release's columns, as they are stored."""
+    files, domains = _to_decode(spark, data_dir), LabelDomains.load(spark, data_dir)
+    load = consolidate_with_extras(files, work_path(spark, "consolidated"), domains)
+    return extra_cells(load.facts, "file_path", "row_no", "year", "sum_co2e")
+
+
 def discover_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks below each delivery folder, and the folders that hold none."""
     return analysis.summarise_folders(archived_files(spark, data_dir))

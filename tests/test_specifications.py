@@ -1,17 +1,21 @@
 """Every named query against the SQL that states its result, run by DuckDB."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from fjordtally.errors import SchemaMismatch
 from fjordtally.plans.catalogue import named_queries, specification
-from fjordtally.session import session_settings, started
-from tests.builders import NOTHING_IS_SMALL
+from fjordtally.session import started
+from tests.builders import NOTHING_IS_SMALL, session_settings
 from tests.comparison import assert_same_rows, duck_records
 
 QUERIES = named_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
 NEED_A_MUNICIPALITY = {"municipality_extract", "municipality_variables", "municipality_workbook"}
+LACKING_COLUMNS = {"version", "sum_ch4", "file_bytes", "line_text", "label_rank"}
 SIZE_DEPENDENT = [
     "consolidate_reports",
     "double_counted_emissions",
@@ -32,8 +36,20 @@ SIZE_DEPENDENT = [
 
 
 @pytest.fixture(scope="module")
-def data_dirs(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "awkward": awkward_dir, "large": awkward_dir, "empty": empty_dir}
+def data_dirs(sample_dir, odd_dir, awkward_dir, empty_dir, tmp_path_factory) -> dict[str, str]:
+    lacking = tmp_path_factory.mktemp("lacking")
+    for path in Path(awkward_dir).iterdir():
+        table = pq.read_table(path)
+        kept = [name for name in table.column_names if name not in LACKING_COLUMNS]
+        pq.write_table(table.select(kept), lacking / path.name)
+    return {
+        "sample": sample_dir,
+        "odd": odd_dir,
+        "awkward": awkward_dir,
+        "large": awkward_dir,
+        "empty": empty_dir,
+        "lacking": str(lacking),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +78,21 @@ def test_query_matches_its_sql(runs, data_dirs, name, data):
     assert_same_rows(runs[name, data].result().to_pylist(), expected)
 
 
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_copes_with_nulls_and_repeated_rows(runs, data_dirs, name, data):
+    rows = runs[name, data].result().to_pylist()
+    if name in SPECIFIED:
+        assert_same_rows(rows, duck_records(data_dirs[data], specification(QUERIES[name])))
+
+
+@pytest.mark.parametrize("data", ["lacking"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_table_that_lacks_a_column_is_refused(runs, name, data):
+    with pytest.raises(SchemaMismatch, match="is missing"):
+        runs[name, data].result()
+
+
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_A_MUNICIPALITY))
 def test_empty_tables_give_an_empty_result(runs, name, data):

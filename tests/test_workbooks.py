@@ -10,6 +10,7 @@ import pytest
 from fjordtally.analysis.workbooks import summarise_folders
 from fjordtally.errors import DeliveryRefused
 from fjordtally.jobs.deliveries import consolidate_folder
+from fjordtally.jobs.extra_columns import consolidate_with_extras, extra_cells
 from fjordtally.plans import streams, workbooks
 from fjordtally.schema import LABELS, Release, fact_schema, report_schema
 from fjordtally.sources.tables import table_path
@@ -56,6 +57,11 @@ class Book:
             no: {name: typed(row.get(name), kind) for name, kind in TYPES.items()}
             for no, row in self.raw.items()
         }
+        extra = [name for name in dict.fromkeys(self.header) if name not in self.declared]
+        self.extras = {
+            no: {name: dict(enumerate(row)).get(top.index(name)) for name in extra}
+            for no, row in cells.items()
+        }
         self.n_rows = len(self.rows) if self.readable else None
         self.status = next(self._faults(listed), "ok")
 
@@ -129,6 +135,55 @@ def test_only_faultless_deliveries_with_one_header_are_loaded(spark, data_dir, b
     assert_same_rows(records(workbooks.consolidate_workbooks(spark, data_dir)), expected)
 
 
+def test_extra_cells_of_sound_workbooks_are_kept(spark, data_dir, books):
+    expected = [
+        {"file_path": book.path, "row_no": no, "year": row["year"], "sum_co2e": row["sum_co2e"]}
+        | {"extra_column": name, "extra_text": None, "extra_number": None}
+        | {"extra_text" if isinstance(cell, str) else "extra_number": cell}
+        for book in books
+        if book.status == "ok"
+        for no, row in book.rows.items()
+        for name, cell in [c for c in book.extras[no].items() if c[1] is not None] or [(None, None)]
+    ]
+    assert_same_rows(records(workbooks.consolidate_extra_columns(spark, data_dir)), expected)
+
+
+def test_extra_columns_are_stored_under_their_names(spark, domains, output):
+    more = {"a.b `c`": 1.0, "Year": "last", "month": 3.0, "sum_kwh_battery": "none", "void": None}
+    header = [*report_schema(Release.LEGACY).names, *more]
+    wide = workbook(sheet(report(**more), report(**more | {"a.b `c`": "x"}), header=header))
+    files = [archived_file("d/wide.xlsx", wide, release_id=Release.LEGACY.value)]
+    files += [archived_file("d/plain.xlsx", GOOD), archived_file("d/cut.xlsx", GOOD[:99])]
+    load = consolidate_with_extras(table(spark, "workbooks", files), output, domains)
+    assert load.facts.dtypes[-5:] == [
+        ("Year_", "string"),
+        ("a.b `c`", "struct<text:string,number:double>"),
+        ("month_", "double"),
+        ("sum_kwh_battery_", "string"),
+        ("void", "string"),
+    ]
+    assert set(extra_cells(load.facts).collect()) == {
+        (None, None, None),
+        ("Year", "last", None),
+        ("a.b `c`", None, 1.0),
+        ("a.b `c`", "x", None),
+        ("month", None, 3.0),
+        ("sum_kwh_battery", "none", None),
+    }
+    assert [row.error[:10] for row in load.refused.collect()] == ["unreadable"]
+    with pytest.raises(FileExistsError):
+        consolidate_with_extras(table(spark, "workbooks", files), output)
+
+
+def test_folder_names_are_literal_and_tasks_share_a_deep_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fjordtally.sources.files.ENTRIES_PER_VISIT", 2)
+    names = [f"{a}/{b}*/{a}{b}.xlsx" for a in "xy_" for b in "12"] + [".DS_Store"]
+    write_files(tmp_path / "lev 2", {"wrong.xlsx": GOOD})
+    folder = write_files(tmp_path / "lev [2]", dict.fromkeys(names, b""))
+    found = [row.file_path.partition("[2]/")[2] for row in scan_folder(spark, folder).collect()]
+    assert sorted(found) == sorted(names)
+
+
 def test_header_drift(spark, data_dir, books):
     expected = []
     for folder in grouped([book for book in books if book.readable], "search_dir"):
