@@ -45,16 +45,20 @@ class Overlap:
         return self.substitutions
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """One row per verified alignment of a ``benchmark`` item (``item_id``, ``text``) and a text.
 
     It has ``doc_id``, ``item_id``, and the stretch of the document from the first matching window
-    to the last: ``start_word`` (from 0), ``n_words`` and ``n_substituted``. Words are runs of letters
-    and digits in lower case, so punctuation and layout do not matter. Items with the same words
-    count once, under their smallest id. Null and empty texts match nothing, long ones are searched
-    whole, and repeated rows count once. Rows without an id are reported under a null id.
+    to the last: ``start_word`` (from 0), ``n_words`` and ``n_substituted``. Words are runs of
+    letters and digits in lower case, so punctuation and layout do not matter. Items with the same
+    words count once, under their smallest id. Null and empty texts match nothing, long ones are
+    searched whole, and repeated rows count once. Rows without an id are reported under a null id.
     """
-    items = benchmark.groupBy(_word_hashes("text").alias("words")).agg(F.min("item_id").alias("item_id"))
+    items = benchmark.groupBy(_word_hashes("text").alias("words")).agg(
+        F.min("item_id").alias("item_id")
+    )
     items = Lookup(items.withColumn("item", F.xxhash64("words")))
     item_seeds = _seeds(items.frame, "item", overlap).withColumnRenamed("at", "item_at")
 
@@ -62,7 +66,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
     seeds = _seeds(texts.select("doc_id", _once(_word_hashes("text"), "words")), "doc_id", overlap)
     hits = join_lookup(seeds, item_seeds, ["seed"])
     alignments = hits.select("doc_id", "item", F.expr("at - item_at AS shift")).distinct()
-    per_text = alignments.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift")).alias("hits"))
+    per_text = alignments.groupBy("doc_id").agg(
+        F.collect_list(F.struct("item", "shift")).alias("hits")
+    )
 
     suspects = join_lookup(texts, per_text, ["doc_id"])
     suspects = suspects.select("doc_id", "hits", _once(_word_hashes("text"), "text_words"))
@@ -78,7 +84,9 @@ def contamination_report(
     Rows with the same id share their verdict. With an empty benchmark all are clean.
     """
     leaks = find_leaks(documents, benchmark, overlap).groupBy("doc_id")
-    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("n_words").alias("most"))
+    found = leaks.agg(
+        F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("n_words").alias("most")
+    )
     return join_lookup(documents.select("doc_id"), found, ["doc_id"], "left").select(
         "doc_id",
         F.col("most").isNotNull().alias("contaminated"),

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fjordtally.llm.arrays import changes, offsets_of, row_numbers, run_offsets, text_bytes, text_slices
+from fjordtally.llm.arrays import (
+    changes,
+    offsets_of,
+    row_numbers,
+    run_offsets,
+    text_bytes,
+    text_slices,
+)
 from fjordtally.llm.hashing import GOLDEN_GAMMA, hash_spans, mix
 
 SKETCH_BINS = 128
@@ -60,7 +67,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def compare(tally: Column, at: Column) -> Column:
         one, other = F.substring(tally["one"], at, 2), F.substring(tally["other"], at, 2)
         same = tally["same"] + ((one == other) & (one != F.lit(bytes(2)))).cast("int")
-        return state(tally["one"], tally["other"], same, tally["different"] + (one != other).cast("int"))
+        return state(
+            tally["one"], tally["other"], same, tally["different"] + (one != other).cast("int")
+        )
 
     def state(*values: Column) -> Column:
         return F.struct(*map(Column.alias, values, ("one", "other", "same", "different")))
@@ -69,7 +78,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
         n_filled = tally["same"] + tally["different"]
         return F.when(n_filled == 0, 1.0).otherwise(tally["same"] / n_filled)
 
-    return F.aggregate(places, state(F.unhex(first), F.unhex(second), F.lit(0), F.lit(0)), compare, share)
+    return F.aggregate(
+        places, state(F.unhex(first), F.unhex(second), F.lit(0), F.lit(0)), compare, share
+    )
 
 
 def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:

@@ -46,7 +46,9 @@ def merkle_trees(files: DataFrame) -> list[DataFrame]:
     levels = [stage(named.mapInArrow(_hash_records, from_arrow_schema(_LEAVES)), "leaves")]
     for bits in LEVEL_BITS[1:]:
         children = F.sort_array(F.collect_set(F.struct("offset", "digest")))
-        lines = F.transform(children, lambda child: F.concat_ws(" ", child["offset"], child["digest"]))
+        lines = F.transform(
+            children, lambda child: F.concat_ws(" ", child["offset"], child["digest"])
+        )
         parents = levels[-1].groupBy("replica", "archive", _range_start(bits))
         level = parents.agg(F.sha2(F.concat_ws("\n", F.lit(f"level {bits}"), lines), 256))
         levels.append(stage(level.toDF("replica", *_NODE, "digest"), "nodes"))
@@ -74,7 +76,9 @@ def audit(levels: Sequence[DataFrame], replicas: Sequence[str]) -> DataFrame:
         doubted = _disagreeing(nodes, len(replicas)).withColumnRenamed("offset", "parent")
         children = level.withColumn("parent", _range_start(parent_bits))
         nodes = children.join(doubted, ["archive", "parent"], "left_semi")
-    copies = levels[-1].select("archive").distinct().withColumn("replica", F.explode(F.lit(replicas)))
+    copies = levels[-1].select("archive").distinct().withColumn(
+        "replica", F.explode(F.lit(replicas))
+    )
     report = copies.join(_findings(nodes, replicas), ["archive", "replica"], "left")
     return report.fillna("intact", ["finding"])
 
@@ -84,7 +88,13 @@ def _hash_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for replica, archive, content in zip(*batch.columns):
             name, data = (replica.as_py(), archive.as_py()), content.as_py() or b""
             leaves = [
-                (*name, start, end - start, sound, hashlib.sha256(memoryview(data)[start:end]).hexdigest())
+                (
+                    *name,
+                    start,
+                    end - start,
+                    sound,
+                    hashlib.sha256(memoryview(data)[start:end]).hexdigest(),
+                )
                 for start, end, sound in (record_ranges(data) if data else [(0, 0, False)])
             ]
             yield pa.record_batch(list(zip(*leaves)), schema=_LEAVES)
@@ -109,7 +119,9 @@ def _findings(leaves: DataFrame, replicas: list[str]) -> DataFrame:
     held = F.sort_array(F.collect_set(F.struct("digest", "replica", "length", "well_formed")))
     offsets = leaves.groupBy(_NODE).agg(held.alias("held"))
     expected = F.get(F.filter("held", lambda leaf: 2 * votes(leaf["digest"]) > len(replicas)), 0)
-    voted = offsets.select("*", expected.alias("expected"), F.explode(F.lit(replicas)).alias("replica"))
+    voted = offsets.select(
+        "*", expected.alias("expected"), F.explode(F.lit(replicas)).alias("replica")
+    )
     own = F.explode_outer(F.filter("held", lambda leaf: leaf["replica"] == F.col("replica")))
     finding = F.expr(
         f"""CASE WHEN expected IS NOT NULL AND found IS NULL THEN 'missing'

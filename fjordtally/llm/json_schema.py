@@ -80,7 +80,9 @@ def _faults(node: Column) -> Column:
         .when(number % 1 == 0, F.lit(["number", "integer"]))
         .otherwise(F.lit(["number"]))
     )
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    allowed = F.coalesce(
+        _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
+    )
     choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one))
     n_chars = F.when(opening == '"', F.length(node["value"].cast("string")))
     broken = {
@@ -95,7 +97,12 @@ def _faults(node: Column) -> Column:
         "minItems": _keyword(node, "minItems", "long") > F.array_size(_elements(node)),
         "maxItems": _keyword(node, "maxItems", "long") < F.array_size(_elements(node)),
     }
-    own = (F.when(is_broken, F.concat(node["path"], F.lit(f": {name}"))) for name, is_broken in broken.items())
+    own = (
+        F.when(is_broken, F.concat(node["path"], F.lit(f": {name}")))
+        for name, is_broken in broken.items()
+    )
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", node["path"], name))
+    missing = F.transform(
+        absent, lambda name: F.format_string("%s.%s: required", node["path"], name)
+    )
     return F.concat(F.array_compact(F.array(*own)), _or_empty(missing))

@@ -65,9 +65,13 @@ class _Template:
             if (self.counts & Counter(stretch)).total() < self.least_matched:
                 continue
             matched = self._densest(align(stretch, self.words))
-            if len(matched) >= self.least_matched and self.required <= {stretch[at] for at in matched}:
+            if len(matched) >= self.least_matched and self.required <= {
+                stretch[at] for at in matched
+            }:
                 coverage = len(matched) / len(self.words)
-                yield _Match(len(matched), coverage, start + matched[0], start + matched[-1], self.licence)
+                yield _Match(
+                    len(matched), coverage, start + matched[0], start + matched[-1], self.licence
+                )
 
     def _densest(self, pairs: list[Pair]) -> list[int]:
         """The most aligned words of the text that lie within the length of a match."""

@@ -91,12 +91,14 @@ def pack(
     ``sequence_id``. With ``with_ids`` it also has the ``ids``, which ``assemble`` needs.
 
     A queue takes its documents in the order of the input's partitions and rows. A null or empty
-    text is just the end id, and a long one spans as many sequences as it needs. Every row is packed,
-    also a repeated one or one without an id. Only ``doc_id``, ``source`` and ``text`` are read, and
-    an empty table gives no pieces.
+    text is just the end id, and a long one spans as many sequences as it needs. Every row is
+    packed, also a repeated one or one without an id. Only ``doc_id``, ``source`` and ``text`` are
+    read, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    id_type = np.dtype("<u2" if max(Encoder(definition).vocabulary_size, end_id) < 1 << 16 else "<u4")
+    id_type = np.dtype(
+        "<u2" if max(Encoder(definition).vocabulary_size, end_id) < 1 << 16 else "<u4"
+    )
     texts = documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")
     )
@@ -178,7 +180,9 @@ def _place(
     n_sequences = schedule.position(queue, ahead + n_tokens - 1) // size - first + 1
     row, sequence = row_numbers(offsets_of(n_sequences)), ranges(first, n_sequences)
     distinct, which = np.unique(sequence, return_inverse=True)
-    opening, closing = schedule.sent_before(distinct * size), schedule.sent_before(distinct * size + size)
+    opening, closing = schedule.sent_before(distinct * size), schedule.sent_before(
+        distinct * size + size
+    )
     own = which, queue[row]
     start = np.maximum(opening[own], ahead[row])
     length = np.minimum(closing[own], (ahead + n_tokens)[row]) - start

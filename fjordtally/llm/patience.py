@@ -28,7 +28,9 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
                 break
             high, template_high = high - 1, template_high - 1
             matched.append((high, template_high))
-        here, there = _unique(text, low + 1, high), _unique(template, template_low + 1, template_high)
+        here, there = _unique(text, low + 1, high), _unique(
+            template, template_low + 1, template_high
+        )
         anchors = longest_rising([(at, there[word]) for word, at in here.items() if word in there])
         if anchors:
             matched += anchors

@@ -146,7 +146,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         kind, template = chance.choice(templates)
         before = "{filler} " * chance.randint(0, 4) + chance.choice(["", "", "", "", "\n"])
         after = chance.choice([" {word}", " {word}", ", {word}", ". {Word}", ".\n{Word}", "!!", ""])
-        text = fields.fill(before + template + after + " {filler}" * chance.randint(0, 3 * bool(after)))
+        text = fields.fill(
+            before + template + after + " {filler}" * chance.randint(0, 3 * bool(after))
+        )
         if kind not in ("name", "address") and chance.random() < 0.1:
             text = text.upper()
         spans = [Span(kind, text.index("<"), text.index(">") - 1)] if kind else []

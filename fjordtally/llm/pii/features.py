@@ -42,7 +42,9 @@ _CUE = re.compile(CUE_PATTERN)
 _TOKEN = re.compile(r"\w+|[^\w\s]|\n")
 _CUE_REACH = 2
 _CONTEXT = 3
-_SURROUNDINGS = re.compile(rf"\w*+(?:[^\S\n]*+(?:\w++|.)){{0,{MAX_ENTITY_TOKENS + _CONTEXT}}}", re.S)
+_SURROUNDINGS = re.compile(
+    rf"\w*+(?:[^\S\n]*+(?:\w++|.)){{0,{MAX_ENTITY_TOKENS + _CONTEXT}}}", re.S
+)
 _LENGTH_STEPS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 16, 20, 24, 32, 48])
 
 
@@ -101,7 +103,9 @@ class Tokens(NamedTuple):
         near = Tokens(*(column[low:high] for column in self))
         ends = np.flatnonzero(near.is_word)[:, None] + 1
         starts, ends = np.broadcast_arrays(ends - np.arange(1, MAX_ENTITY_TOKENS + 1), ends)
-        wanted = (starts >= first - low) & (starts < (len(self.starts) if stop is None else stop) - low)
+        wanted = (starts >= first - low) & (
+            starts < (len(self.starts) if stop is None else stop) - low
+        )
         starts, ends, cues = starts[wanted], ends[wanted], offsets_of(near.is_cue)
         cued = cues[ends] > cues[np.maximum(starts - _CUE_REACH, 0)]
         starts, ends = starts[cued], ends[cued]
@@ -125,7 +129,9 @@ class Tokens(NamedTuple):
         n_digits = np.searchsorted(_LENGTH_STEPS, total(self.n_digits), "right")
         n_chars = np.searchsorted(_LENGTH_STEPS, self.ends[ends - 1] - self.starts[starts])
         n_ats, n_dots = (
-            np.minimum(total(np.isin(self.classes, [zlib.crc32(x) for x in names]).astype(np.int64)), 3)
+            np.minimum(
+                total(np.isin(self.classes, [zlib.crc32(x) for x in names]).astype(np.int64)), 3
+            )
             for names in ((b"at", b"@"), (b"dot",))
         )
         templates = [

@@ -53,4 +53,6 @@ def pattern_spans(text: str) -> Iterator[Span]:
     if "@" in text:
         yield from (Span("email", *match.span()) for match in _EMAIL.finditer(text) if match[1])
     for kind, (pattern, passes) in _CHECKED.items():
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0]))
+        yield from (
+            Span(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])
+        )

@@ -136,7 +136,9 @@ class SemiCrf:
         for _ in range(epochs):
             for start in range(0, len(examples), batch_size):
                 gradients = self.gradients(examples[start : start + batch_size])
-                for part, square, slope in zip((self.weights, self.transitions), squares, gradients):
+                for part, square, slope in zip(
+                    (self.weights, self.transitions), squares, gradients
+                ):
                     square += slope**2
                     part += rate * slope / np.sqrt(square)
         return self

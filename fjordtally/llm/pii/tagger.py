@@ -24,7 +24,9 @@ DEFAULT_EXAMPLES = 3000
 _TOKENS_AT_ONCE = 4096
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPANS_ARROW_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+    )
 )
 
 
@@ -64,7 +66,9 @@ class Tagger:
             for row, text in _with_cues(texts):
                 changed[row] = True
                 replacements.append(_redact(text, (span for span, _ in self.find(text))))
-            return pc.replace_with_mask(texts, pa.array(changed), pa.array(replacements, texts.type))
+            return pc.replace_with_mask(
+                texts, pa.array(changed), pa.array(replacements, texts.type)
+            )
 
         return redacted_text(text)
 
@@ -73,14 +77,18 @@ class Tagger:
         found, taken = [(span, True) for span in pattern_spans(text)], np.zeros(len(text), bool)
         for span, _ in found:
             taken[span.start : span.end] = True
-        found += [(span, False) for span in self._decode(text) if not taken[span.start : span.end].any()]
+        found += [
+            (span, False) for span in self._decode(text) if not taken[span.start : span.end].any()
+        ]
         return sorted(found, key=lambda entry: (entry[0].start, KINDS.index(entry[0].kind)))
 
     def _decode(self, text: str) -> Iterator[Span]:
         for region in cue_regions(text):
             tokens, contenders = Tokens.of(text, *region), []
             for first in range(0, len(tokens.starts), _TOKENS_AT_ONCE):
-                contenders += self.model.contenders(tokens.candidates(first, first + _TOKENS_AT_ONCE))
+                contenders += self.model.contenders(
+                    tokens.candidates(first, first + _TOKENS_AT_ONCE)
+                )
             for start, end, label in self.model.best_entities(contenders):
                 yield Span(KINDS[label - 1], int(tokens.starts[start]), int(tokens.ends[end - 1]))
 
@@ -105,12 +113,16 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 10_000) -> Tagger:
 def _fit(labelled: Iterable[tuple[str, list]]) -> Tagger:
     examples = []
     for text, spans in labelled:
-        labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans if kind in KINDS}
+        labels = {
+            (start, end): KINDS.index(kind) + 1 for kind, start, end in spans if kind in KINDS
+        }
         for region in cue_regions(text):
             tokens = Tokens.of(text, *region)
             starts, ends, _ = candidates = tokens.candidates()
             places = zip(tokens.starts[starts].tolist(), tokens.ends[ends - 1].tolist())
-            entities = [(a, b, labels[at]) for a, b, at in zip(starts, ends, places) if at in labels]
+            entities = [
+                (a, b, labels[at]) for a, b, at in zip(starts, ends, places) if at in labels
+            ]
             examples.append(Example(len(tokens.starts), candidates, entities))
     return Tagger(SemiCrf.blank(1 << FEATURE_BITS, len(KINDS) + 1).fit(examples))
 

@@ -53,7 +53,9 @@ class Encoder:
                 yield rows, *self._encode(part.to_pylist())
             return
         splits = map(pc.ascii_split_whitespace, parts)
-        bounds, words = zip(*((split.offsets, split.values.dictionary_encode()) for split in splits))
+        bounds, words = zip(
+            *((split.offsets, split.values.dictionary_encode()) for split in splits)
+        )
         shared = pa.chunked_array(own.dictionary for own in words).dictionary_encode()
         word_ids, word_offsets = self._encode_words(shared.chunks[-1].dictionary)
         for rows, firsts, own, numbered in zip(slices, bounds, words, shared.chunks, strict=True):
@@ -63,7 +65,7 @@ class Encoder:
             yield rows, word_ids[ranges(starts, lengths)], offsets_of(lengths)[firsts.to_numpy()]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many words go as one text with a divider after each, unless they hold the divider's id."""
+        """Many words go as one text with a divider after each, unless they hold its id too."""
         ids, lengths = [], []
         for rows in text_slices(words, _WORD_BYTES_AT_ONCE):
             some = words[rows].to_numpy(zero_copy_only=False).tolist()

@@ -1,8 +1,9 @@
 """Linking the tool calls of chat logs with their results, with Spark's own functions alone.
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. One that calls tools also has
-``tool_calls``, a JSON array of ``id``, ``name``, ``arguments`` and optionally ``depends_on``, the ids
-of the calls whose results it needs. One that brings a result names its call in ``tool_call_id``.
+``tool_calls``, a JSON array of ``id``, ``name``, ``arguments`` and optionally ``depends_on``, the
+ids of the calls whose results it needs. One that brings a result names its call in
+``tool_call_id``.
 
 No conversation is ever gathered. Turns already order the calls of different messages, so only the
 calls within one message need sorting, and all else is joined by conversation and identifier.
@@ -25,15 +26,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Sorting a conversation by ``turn``, ``message`` and ``step`` puts every call after those that it
     depends on, and its result right after it. Canonical JSON has sorted keys, no white space and no
-    null fields. ``tools`` gives each ``name`` a JSON Schema, ``parameters``; of several, the greatest
-    counts, and a null or unreadable one allows anything.
+    null fields. ``tools`` gives each ``name`` a JSON Schema, ``parameters``; of several, the
+    greatest counts, and a null or unreadable one allows anything.
 
     Nothing is dropped, but equal rows count once. ``problems`` is empty for a sound row:
 
     - A call may have a ``duplicate_id`` (all but the first), an ``unknown_tool``, ``no_result``,
       ``malformed_arguments`` or schema faults such as ``$.days: maximum``. It may have an
-      ``unknown_dependency`` or a ``later_dependency``, or be in or behind a ``dependency_cycle``, in
-      which case it comes last in its message. Absent arguments are ``{}``.
+      ``unknown_dependency`` or a ``later_dependency``, or be in or behind a ``dependency_cycle``,
+      in which case it comes last in its message. Absent arguments are ``{}``.
     - A result is an ``orphan_result`` and stays at its turn if no call has its id. Otherwise it may
       be a ``duplicate_result`` (all but the first) or a ``result_before_call``.
     - A message whose ``tool_calls`` cannot be read keeps them as text, with ``malformed_calls``.
@@ -42,8 +43,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     turns go by ``message``, a hash of the row. Texts of any length are kept whole, other columns
     are ignored, and an empty table gives an empty result.
     """
-    rows = messages.select(_MESSAGE_COLUMNS).withColumn("turn", F.col("turn").cast("long")).distinct()
-    parsed = rows.select(
+    rows = messages.select(_MESSAGE_COLUMNS).withColumn("turn", F.col("turn").cast("long"))
+    parsed = rows.distinct().select(
         "*",
         F.xxhash64(F.to_json(F.struct("*"))).alias("message"),
         F.from_json("tool_calls", _CALLS).alias("calls"),
@@ -53,7 +54,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     results = parsed.where("role = 'tool' OR tool_call_id IS NOT NULL")
     results = results.withColumnRenamed("tool_call_id", "call_id")
     ledger = stage(_ledger(calls, results), "ledger").hint("shuffle_hash")
-    return _texts(parsed).union(_checked_calls(calls, ledger, tools)).union(_linked_results(results, ledger))
+    return _texts(parsed).union(_checked_calls(calls, ledger, tools)).union(
+        _linked_results(results, ledger)
+    )
 
 
 def _ordered_calls(messages: DataFrame) -> DataFrame:
@@ -75,7 +78,9 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
     outcome = F.aggregate("calls", queues(F.slice("calls", 1, 0), F.col("calls")), release)
     own = ["conv_id", "turn", "message", "role"]
     solved = messages.where("calls IS NOT NULL").select(*own, F.inline(F.array(outcome)))
-    calls = solved.select(*own, "sorted", F.posexplode(F.concat("sorted", "waiting")).alias("place", "call"))
+    calls = solved.select(
+        *own, "sorted", F.posexplode(F.concat("sorted", "waiting")).alias("place", "call")
+    )
     return calls.selectExpr(
         *own,
         "place",
@@ -92,7 +97,7 @@ def _position() -> Column:
 
 
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per identifier, with its first call and first result, so that joins cannot multiply."""
+    """One row per identifier, with its first call and result, so that no join multiplies rows."""
     entries = calls.select("conv_id", "call_id", _position().alias("call"), "name").unionByName(
         results.select("conv_id", "call_id", F.struct("turn", "message").alias("result")),
         allowMissingColumns=True,
@@ -106,11 +111,15 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 def _flags(**conditions: Column | str) -> Column:
     """The names of the conditions that hold."""
-    holds = {name: F.expr(test) if isinstance(test, str) else test for name, test in conditions.items()}
+    holds = {
+        name: F.expr(test) if isinstance(test, str) else test for name, test in conditions.items()
+    }
     return F.array_compact(F.array(*(F.when(test, name) for name, test in holds.items())))
 
 
-def _events(rows: DataFrame, kind: str, step: Column, problems: Column, **fields: Column) -> DataFrame:
+def _events(
+    rows: DataFrame, kind: str, step: Column, problems: Column, **fields: Column
+) -> DataFrame:
     canonical = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
     return rows.select(
         "conv_id",
@@ -146,7 +155,9 @@ def _checked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> Dat
         unknown_dependency="first_call IS NULL",
         later_dependency="(first_call.turn, first_call.message) > (turn, message)",
     )
-    faults = needs.join(ledger, ["conv_id", "call_id"], "left").select(*_CALL, F.explode(unmet).alias("fault"))
+    faults = needs.join(ledger, ["conv_id", "call_id"], "left").select(
+        *_CALL, F.explode(unmet).alias("fault")
+    )
     faults = faults.groupBy(_CALL).agg(F.collect_set("fault").alias("unmet"))
 
     named = tools.where("name IS NOT NULL").groupBy("name")
@@ -167,7 +178,9 @@ def _checked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> Dat
         parsed,
         "call",
         2 * F.col("place") + 1,
-        F.concat(problems, *(F.coalesce(more, F.array()) for more in (F.col("unmet"), schema_faults))),
+        F.concat(
+            problems, *(F.coalesce(more, F.array()) for more in (F.col("unmet"), schema_faults))
+        ),
         arguments=F.coalesce("value", F.col("arguments").cast("variant")),
         depends_on=F.sort_array(F.array_distinct("depends_on")),
         name=F.col("name"),
@@ -183,7 +196,9 @@ def _linked_results(results: DataFrame, ledger: DataFrame) -> DataFrame:
         result_before_call="turn < first_call.turn",
     )
     linked = results.join(ledger, ["conv_id", "call_id"], "left").withColumn("problems", problems)
-    moved = {at: F.expr(f"if(first_call IS NULL, {at}, first_call.{at})") for at in ("turn", "message")}
+    moved = {
+        at: F.expr(f"if(first_call IS NULL, {at}, first_call.{at})") for at in ("turn", "message")
+    }
     return _events(
         linked.withColumns(moved),
         "result",

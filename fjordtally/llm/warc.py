@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordtally.sources import folders
+from fjordtally.sources.files import file_bytes, list_files
 
 _PLAIN_MAGIC, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_PLAIN_MAGIC) + b"|" + _GZIP_MAGIC)
@@ -52,8 +52,8 @@ def read_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame
     """The ``.warc`` and ``.warc.gz`` files below each replica's folder, named by relative path."""
 
     def scan(replica: str, folder: str) -> DataFrame:
-        files = folders.read_files(spark, folder, r"\.warc(\.gz)?\z")
-        return files.select(F.lit(replica), "file_path", "file_bytes")
+        files = list_files(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
+        return files.select(F.lit(replica), "relative_path", file_bytes("file_path"))
 
     scans = (scan(replica, folder) for replica, folder in replicas.items())
     return reduce(DataFrame.union, scans).toDF("replica", "archive", "content")

@@ -1,13 +1,8 @@
 """The data folders that hold text tables."""
 
-from pathlib import Path
-
 import pytest
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def corpus_dir(request, sample_dir) -> str:
-    folder = Path(sample_dir).with_name(request.param)
-    if not folder.is_dir():
-        pytest.skip(f"There is no data folder {request.param}.")
-    return str(folder)
+@pytest.fixture(params=["sample", "odd"])
+def corpus_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

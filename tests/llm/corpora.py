@@ -16,7 +16,10 @@ CLASHING_NAMES = (
 
 def words(count, seed):
     chance = random.Random(seed)
-    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9))) for _ in range(count)]
+    return [
+        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
+        for _ in range(count)
+    ]
 
 
 def prose(count, seed):
@@ -26,7 +29,9 @@ def prose(count, seed):
 def edited(text, n_edits, seed):
     """The text with some of its words replaced."""
     parts = text.split(" ")
-    for at, word in zip(random.Random(seed).sample(range(len(parts)), n_edits), words(n_edits, seed)):
+    for at, word in zip(
+        random.Random(seed).sample(range(len(parts)), n_edits), words(n_edits, seed)
+    ):
         parts[at] = word
     return " ".join(parts)
 

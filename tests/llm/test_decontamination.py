@@ -6,7 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from fjordtally.llm.decontamination import Overlap, contamination_report, drop_contaminated, find_leaks
+from fjordtally.llm.decontamination import (
+    Overlap,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from fjordtally.llm.queries import benchmark_contamination
 from tests.llm.corpora import documents, prose, stored_rows, stored_texts, words
 
@@ -28,7 +33,11 @@ def every_leak(texts, items, overlap=Overlap()):
             for shift in range(-len(want), len(have)):
                 span = range(max(shift, 0), min(shift + len(want), len(have)))
                 differs = [have[at] != want[at - shift] for at in span]
-                starts = [at for at in range(len(span) - width + 1) if sum(differs[at : at + width]) <= allowed]
+                starts = [
+                    at
+                    for at in range(len(span) - width + 1)
+                    if sum(differs[at : at + width]) <= allowed
+                ]
                 if starts:
                     stretch = differs[starts[0] : starts[-1] + width]
                     yield doc_id, item_id, span[starts[0]], len(stretch), sum(stretch)
@@ -36,7 +45,9 @@ def every_leak(texts, items, overlap=Overlap()):
 
 def test_stored_corpus_flags_the_documents_that_quote_an_item(spark, corpus_dir):
     items = [" ".join(plain_words(row["text"])) for row in stored_rows(corpus_dir, "benchmark")]
-    texts = {doc_id: " ".join(plain_words(text)) for doc_id, text in stored_texts(corpus_dir).items()}
+    texts = {
+        doc_id: " ".join(plain_words(text)) for doc_id, text in stored_texts(corpus_dir).items()
+    }
     report = benchmark_contamination(spark, corpus_dir)
     found = {row.doc_id: row.contaminated for row in report.collect()}
     assert found == {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
@@ -46,7 +57,10 @@ def test_stored_corpus_flags_the_documents_that_quote_an_item(spark, corpus_dir)
 def test_any_two_substitutions_are_seen_through_but_not_three(spark):
     item = words(13, 1)
     changes = [*combinations(range(13), 2), (0, 1, 2), (0, 6, 12)]
-    texts = [" ".join("x" if at in changed else word for at, word in enumerate(item)) for changed in changes]
+    texts = [
+        " ".join("x" if at in changed else word for at, word in enumerate(item))
+        for changed in changes
+    ]
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))]))
     assert sorted(map(tuple, leaks.collect())) == [(at, 1, 0, 13, 2) for at in range(78)]
 
@@ -75,13 +89,15 @@ def test_odd_rows(spark):
         (None, True, [7], 20),
     ]
     kept = drop_contaminated(frame, items)
-    assert kept.columns == frame.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 5]
+    assert kept.columns == frame.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 5]
 
 
 def test_empty_tables(spark):
     some = [(1, prose(20, 1))]
     assert contamination_report(documents(spark, []), benchmark(spark, some)).collect() == []
-    assert not contamination_report(documents(spark, some), benchmark(spark, [])).first().contaminated
+    report = contamination_report(documents(spark, some), benchmark(spark, []))
+    assert not report.first().contaminated
 
 
 def test_masks_that_could_miss_a_leak_are_refused():

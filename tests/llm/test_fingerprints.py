@@ -26,7 +26,9 @@ def phrases_by_level(text):
             bits = [0, *(((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in pairwise(labels))]
             labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
         assert max(labels) < 6 and all(a != b for a, b in pairwise(labels))
-        cuts = [at for at in range(2, len(runs) - 1) if labels[at - 1] > labels[at] < labels[at + 1]]
+        cuts = [
+            at for at in range(2, len(runs) - 1) if labels[at - 1] > labels[at] < labels[at + 1]
+        ]
         yield [sum(runs[a:b], ()) for a, b in pairwise([0, *cuts, len(runs)])]
 
 
@@ -36,7 +38,8 @@ def test_batches_parse_like_single_texts_and_equal_phrases_get_equal_names(texts
     for row, text in enumerate(texts):
         assert names_by_level(texts, row) == names_by_level([text])
         for names, phrases in zip(names_by_level(texts, row), phrases_by_level(text), strict=True):
-            assert len(set(zip(names, phrases, strict=True))) == len(set(names)) == len(set(phrases))
+            named = set(zip(names, phrases, strict=True))
+            assert len(named) == len(set(names)) == len(set(phrases))
 
 
 @pytest.mark.parametrize("shift", [1, 2, 7, 500])

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fjordtally.llm.fixity import audit, merkle_trees
-from fjordtally.llm.warc import record_ranges, write_archives
+from fjordtally.llm.warc import read_replicas, record_ranges, write_archives
+from tests.builders import write_files
 from tests.llm.corpora import prose
 
 REPLICAS = ["a", "b", "c"]
@@ -16,7 +17,10 @@ REPLICAS = ["a", "b", "c"]
 
 def record(seed):
     body = prose(400, seed).encode()
-    return b"WARC/1.0\r\ncontent-length: %d\r\nWARC-Type: resource\r\n\r\n%b\r\n\r\n" % (len(body), body)
+    return b"WARC/1.0\r\ncontent-length: %d\r\nWARC-Type: resource\r\n\r\n%b\r\n\r\n" % (
+        len(body),
+        body,
+    )
 
 
 def flipped(data, at):
@@ -33,14 +37,20 @@ def findings(report):
 
 
 @settings(max_examples=300, database=None, deadline=None)
-@given(st.lists(st.sampled_from([record(1), gzip.compress(record(2)), record(3)[:90]]) | st.binary()))
+@given(
+    st.lists(st.sampled_from([record(1), gzip.compress(record(2)), record(3)[:90]]) | st.binary())
+)
 def test_ranges_cover_any_bytes_exactly_once(parts):
     content = b"".join(parts)
     assert b"".join(content[start:end] for start, end, _ in record_ranges(content)) == content
 
 
 def test_pages_round_trip_through_archives(spark):
-    pages = [(1, "http://a.example/", "<p>blå\r\n\r\nWARC/1.1\r\n"), (2, None, None), (None, "x\r\n", "")]
+    pages = [
+        (1, "http://a.example/", "<p>blå\r\n\r\nWARC/1.1\r\n"),
+        (2, None, None),
+        (None, "x\r\n", ""),
+    ]
     pages += [(at, f"http://b.example/{at}", prose(at**3, at)) for at in range(3, 50)]
     frame = spark.createDataFrame(pages + pages[:9], "page_id long, url string, html string")
     bodies = []
@@ -63,7 +73,11 @@ def test_each_kind_of_damage_is_located(spark, packed):
         "lost": [records[0]] * 2,
         "torn": [records[0], flipped(records[0], 100), flipped(records[0], 200)],
     }
-    rows = [(replica, name, content) for name, own in copies.items() for replica, content in zip(REPLICAS, own)]
+    rows = [
+        (replica, name, content)
+        for name, own in copies.items()
+        for replica, content in zip(REPLICAS, own)
+    ]
     report = audit(merkle_trees(files(spark, rows)), REPLICAS)
     damage = {
         ("flipped", "b", "corrupt", starts[70]),
@@ -74,21 +88,46 @@ def test_each_kind_of_damage_is_located(spark, packed):
         ("lost", "c", "missing", 0),
         *(("torn", replica, "disputed", 0) for replica in REPLICAS),
     }
-    spared = {(name, replica) for name in copies for replica in REPLICAS} - {row[:2] for row in damage}
+    spared = {(name, replica) for name in copies for replica in REPLICAS} - {
+        row[:2] for row in damage
+    }
     assert findings(report) == damage | {(*copy, "intact", None) for copy in spared}
     lost = report.where("archive = 'lost' AND replica = 'c'").first()
-    assert (lost.length, lost.expected_sha256) == (starts[1], hashlib.sha256(records[0]).hexdigest())
+    assert (lost.length, lost.expected_sha256) == (
+        starts[1],
+        hashlib.sha256(records[0]).hexdigest(),
+    )
 
 
 def test_leaves_below_agreeing_nodes_are_not_compared(spark):
     levels = merkle_trees(files(spark, [(replica, "x", record(1)) for replica in REPLICAS]))
     levels[0] = levels[0].withColumn("digest", levels[0].replica)
-    assert findings(audit(levels, REPLICAS)) == {("x", replica, "intact", None) for replica in REPLICAS}
+    assert findings(audit(levels, REPLICAS)) == {
+        ("x", replica, "intact", None) for replica in REPLICAS
+    }
+
+
+def test_replicas_are_read_from_folders(spark, tmp_path):
+    stored = {"2025/x.warc": record(1), "_y.warc.gz": gzip.compress(record(2)), "notes.txt": b"?"}
+    folders = {replica: write_files(tmp_path / replica, stored) for replica in REPLICAS}
+    write_files(tmp_path / "b", {"2025/x.warc": b""})
+    report = audit(merkle_trees(read_replicas(spark, folders)), REPLICAS)
+    assert report.count() == 6
+    assert findings(report.where("finding != 'intact'")) == {("2025/x.warc", "b", "corrupt", 0)}
 
 
 def test_odd_rows(spark):
-    rows = [("a", "void", None), ("b", "void", b""), ("c", "void", b""), (None, "x", b"?"), ("a", None, b"?")]
-    rows += [(replica, "x", record(1)) for replica in "aabc"] + [("c", "x", record(2)), ("z", "y", b"?")]
+    rows = [
+        ("a", "void", None),
+        ("b", "void", b""),
+        ("c", "void", b""),
+        (None, "x", b"?"),
+        ("a", None, b"?"),
+    ]
+    rows += [(replica, "x", record(1)) for replica in "aabc"] + [
+        ("c", "x", record(2)),
+        ("z", "y", b"?"),
+    ]
     assert findings(audit(merkle_trees(files(spark, rows)), REPLICAS)) == {
         *(("void", replica, "intact", None) for replica in REPLICAS),
         ("x", "a", "intact", None),

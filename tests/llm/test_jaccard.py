@@ -51,7 +51,11 @@ def test_short_texts_over_few_words_with_another_threshold(spark):
 def test_an_id_with_two_texts_has_the_larger_set(spark):
     long, short = prose(60, 1), prose(30, 2)
     rows = [(1, long + " end"), (2, long), (2, short), (3, short + " end")]
-    assert by_id(jaccard_join(documents(spark, rows))) == {1: (57, 1, 1), 2: (56, 1, 1), 3: (27, 3, 0)}
+    assert by_id(jaccard_join(documents(spark, rows))) == {
+        1: (57, 1, 1),
+        2: (56, 1, 1),
+        3: (27, 3, 0),
+    }
 
 
 def test_dropping_keeps_the_first_of_each_group_and_all_columns(spark, either_size):
@@ -106,4 +110,6 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7000, 7000)]
     with workspace(spark) as save:
         roots = component_roots(spark.createDataFrame(links, "a long, b long"), save).collect()
-    assert dict(roots) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 300), 500], 100)
+    assert dict(roots) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(
+        [*range(101, 300), 500], 100
+    )

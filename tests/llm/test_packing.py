@@ -67,8 +67,13 @@ def test_odd_texts_round_trip_through_sequences(spark, vocabulary, either_size):
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     texts = [None, "", " \n", "It's <|endoftext|> é ́ ΟΔΟΣ a b\x1c\x00 🙂", prose(30_000, 1)]
     texts = dict(enumerate(texts + [prose(seed, seed) for seed in range(40)])) | {None: "no id"}
-    rows = [(doc_id, text, [None, "a", "b", "c", "d"][at % 5]) for at, (doc_id, text) in enumerate(texts.items())]
-    frame = pack(documents(spark, rows), Mixture(max_queues=2), 100, tokenizer_path=path, with_ids=True)
+    rows = [
+        (doc_id, text, [None, "a", "b", "c", "d"][at % 5])
+        for at, (doc_id, text) in enumerate(texts.items())
+    ]
+    frame = pack(
+        documents(spark, rows), Mixture(max_queues=2), 100, tokenizer_path=path, with_ids=True
+    )
     pieces, ids = frame.collect(), encoded(texts, path)
     assert_packs_exactly(pieces, ids, 100)
     sequences = {row.sequence_id: row for row in assemble(frame, 100).collect()}

@@ -19,7 +19,23 @@ from fjordtally.llm.queries import personal_data
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, stored_texts
 
-PIECES = ["1", "25", "256", "007", "4111 1111 1111 1111", ".", ".", "-", " ", "+", "(", ")", "@", "a", "é"]
+PIECES = [
+    "1",
+    "25",
+    "256",
+    "007",
+    "4111 1111 1111 1111",
+    ".",
+    ".",
+    "-",
+    " ",
+    "+",
+    "(",
+    ")",
+    "@",
+    "a",
+    "é",
+]
 
 
 @settings(max_examples=1000, database=None, deadline=None)
@@ -41,19 +57,25 @@ def test_decoding_and_marginals_equal_an_enumeration(seed):
     chance = np.random.default_rng(seed)
     spans = [(start, end) for start in range(6) for end in range(start + 1, min(start + 3, 6) + 1)]
     candidates = Candidates(*np.array(spans).T, np.arange(len(spans))[:, None])
-    model = SemiCrf(chance.normal(-1, 2, (len(spans), 2)).astype(np.float32), chance.normal(size=(3, 3)))
+    model = SemiCrf(
+        chance.normal(-1, 2, (len(spans), 2)).astype(np.float32), chance.normal(size=(3, 3))
+    )
     model.transitions[0, 0] = 0
 
     def score(segments):
         labels = [0, *(label for _, _, label in segments), 0]
-        own = sum(model.weights[spans.index((a, b)), label - 1] for a, b, label in segments if label)
+        own = sum(
+            model.weights[spans.index((a, b)), label - 1] for a, b, label in segments if label
+        )
         return own + model.transitions[labels[:-1], labels[1:]].sum()
 
     expected, total = np.zeros((len(spans), 2)), 0
     for segments in labellings(6, 3):
         total += math.exp(score(segments))
         for start, end, label in segments:
-            expected[spans.index((start, end)), label - 1] += bool(label) * math.exp(score(segments))
+            expected[spans.index((start, end)), label - 1] += bool(label) * math.exp(
+                score(segments)
+            )
     best = [segment for segment in max(labellings(6, 3), key=score) if segment[2]]
     assert model.best_entities(model.contenders(candidates)) == best
     longer = Example(9, candidates, [])
@@ -66,17 +88,24 @@ def test_held_out_spans_are_found_with_their_boundaries_and_kinds():
     for text, spans in made_up_examples(1500, seed=99):
         predicted = {span for span, _ in default_tagger().find(text)}
         expected = {*spans, *pattern_spans(text)}
-        right, wanted, found = right + len(predicted & expected), wanted + len(expected), found + len(predicted)
+        right += len(predicted & expected)
+        wanted, found = wanted + len(expected), found + len(predicted)
     assert min(right / wanted, right / found) >= 0.97
 
 
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("Ask Dr. Ingrid Vollan, who is at 12 Birch Road today", ["name:Ingrid Vollan", "address:12 Birch Road"]),
+        (
+            "Ask Dr. Ingrid Vollan, who is at 12 Birch Road today",
+            ["name:Ingrid Vollan", "address:12 Birch Road"],
+        ),
         ("write to ola [at] example [dot] org soon", ["email:ola [at] example [dot] org"]),
         ('set token = "9f3c0a7be41d52c86f0e" first', ["secret:9f3c0a7be41d52c86f0e"]),
-        ("ring (202) 555-0143 or +1 (202) 555-0199 now", ["phone:(202) 555-0143", "phone:+1 (202) 555-0199"]),
+        (
+            "ring (202) 555-0143 or +1 (202) 555-0199 now",
+            ["phone:(202) 555-0143", "phone:+1 (202) 555-0199"],
+        ),
         ("Version 2.0 came on 2021-03-04 and cost $1,200.50 at most. Its name stays.", []),
     ],
 )
@@ -113,7 +142,9 @@ def test_odd_rows_are_tagged_and_redacted(spark):
     assert len(rows) == len(cases) + 2
     for text, redacted, spans in rows:
         assert redacted == cases[text] and bool(spans) == (redacted != text)
-        assert [span[:3] for span in spans if span.by_pattern] == sorted(pattern_spans(text or ""), key=lambda s: s[1])
+        assert [span[:3] for span in spans if span.by_pattern] == sorted(
+            pattern_spans(text or ""), key=lambda s: s[1]
+        )
     assert documents(spark, []).select(tagger.spans("text")).collect() == []
 
 

@@ -7,7 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fjordtally.llm.quality import FEATURE_BITS, Training, fit_classifier, follow_the_leader, hashed_ngrams
+from fjordtally.llm.quality import (
+    FEATURE_BITS,
+    Training,
+    fit_classifier,
+    follow_the_leader,
+    hashed_ngrams,
+)
 from fjordtally.llm.queries import quality_scores
 from tests.llm.corpora import documents, prose, stored_rows
 
@@ -20,9 +26,13 @@ def shouted(seed):
 
 def test_held_out_accuracy(spark, large_sample_dir):
     scored = {row.doc_id: row for row in quality_scores(spark, large_sample_dir).collect()}
-    held_out = [row for row in stored_rows(large_sample_dir, "labels") if scored[row["doc_id"]].held_out]
+    held_out = [
+        row for row in stored_rows(large_sample_dir, "labels") if scored[row["doc_id"]].held_out
+    ]
     for label in (0, 1):
-        right = [scored[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label]
+        right = [
+            scored[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label
+        ]
         assert len(right) > 50 and np.mean(right) >= 0.97
 
 
@@ -37,12 +47,23 @@ def test_every_document_gets_a_score_and_its_fold(spark, corpus_dir):
 def test_odd_rows_and_any_partitioning_give_the_same_scores(spark):
     rows = [(at, prose(30, at) if at % 2 else shouted(at)) for at in range(200)]
     rows += [(200, None), (201, ""), (None, "no id"), (1, rows[1][1])]
-    labels = [(at, at % 2) for at in range(202)] + [(None, 1), (3, None), (5, 7), (7, 1), (9, 0), (999, 1)]
+    labels = [(at, at % 2) for at in range(202)] + [
+        (None, 1),
+        (3, None),
+        (5, 7),
+        (7, 1),
+        (9, 0),
+        (999, 1),
+    ]
     probes = documents(spark, enumerate([None, "", prose(300_000, 1), shouted(-1), prose(30, -1)]))
     scores = []
     for partitions in (1, 5):
-        model = fit_classifier(documents(spark, rows, partitions), spark.createDataFrame(labels, LABEL_SCHEMA))
-        scores.append([score for _, score in sorted(probes.select("doc_id", model.score("text")).collect())])
+        model = fit_classifier(
+            documents(spark, rows, partitions), spark.createDataFrame(labels, LABEL_SCHEMA)
+        )
+        scores.append(
+            [score for _, score in sorted(probes.select("doc_id", model.score("text")).collect())]
+        )
     null, empty, long, bad, good = scores[0]
     assert scores[0] == scores[1]
     assert null == empty and bad < 0.3 < 0.7 < min(good, long)
@@ -67,7 +88,8 @@ def test_updates_follow_the_published_rule():
         chance = 1 / (1 + math.exp(-sum(weights[at] * value for at, value in vector.items())))
         for at, value in vector.items():
             slope = (chance - target) * value
-            z[at] += slope - (math.sqrt(n[at] + slope**2) - math.sqrt(n[at])) / training.alpha * weights[at]
+            sigma = (math.sqrt(n[at] + slope**2) - math.sqrt(n[at])) / training.alpha
+            z[at] += slope - sigma * weights[at]
             n[at] += slope**2
     state = np.zeros((2, len(z)))
     follow_the_leader(state, pa.array(texts), np.array(targets), training)

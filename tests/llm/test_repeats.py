@@ -32,7 +32,9 @@ def test_stored_corpus_matches_brute_force(spark, corpus_dir):
     expected = []
     for doc_id, (runs, kept) in without_repeats(texts).items():
         size = len((texts[doc_id] or "").encode())
-        expected.append((doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        )
     assert sorted(map(tuple, repeated_passages(spark, corpus_dir).collect())) == expected
 
 
@@ -40,7 +42,9 @@ def test_odd_rows_and_passages_that_most_documents_share(spark):
     common, long = prose(30, 1), prose(200_000, 2)
     texts = [None, "", "short", common[:49], common[:50], common[25:75], "ø" * 400, "ø" * 30 + "å"]
     texts += ["a" * 9000, "a" * 50, "ab" * 3000, long, long[5000:90_000] + "!", prose(20, 3) * 2]
-    texts += [f"{prose(seed % 9, seed)} {common} {prose(seed % 7, -seed)}" for seed in range(10, 210)]
+    texts += [
+        f"{prose(seed % 9, seed)} {common} {prose(seed % 7, -seed)}" for seed in range(10, 210)
+    ]
     texts += [edited(prose(200, 4), 3, seed) for seed in range(20)] + [prose(50, 5)] * 100
     rows = list(zip(random.Random(0).sample(range(-(10**15), 10**15), len(texts)), texts))
     found = remove_repeats(documents(spark, [*rows, *rows[::9], (None, common)])).collect()
@@ -60,7 +64,9 @@ def test_short_windows_over_two_letters(spark, length):
 def test_texts_that_share_an_id_are_judged_apart(spark):
     first, other = prose(20, 1), prose(20, 2)
     found = remove_repeats(documents(spark, [(1, first), (2, first), (2, other), (2, other + "!")]))
-    assert sorted(row.kept.decode() for row in found.collect()) == sorted([first, "", other, other + "!"])
+    assert sorted(row.kept.decode() for row in found.collect()) == sorted(
+        [first, "", other, other + "!"]
+    )
 
 
 def test_empty_table(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fjordtally.llm.json_schema import violations
 from fjordtally.llm.tool_calls import link_tool_calls
 
-MESSAGES = "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"
+MESSAGES = "conv_id int, turn int, role string, text string, tool_calls string, tool_call_id string"
 WEATHER = {
     "type": "object",
     "properties": {
@@ -38,7 +38,9 @@ def result(turn, call_id, text="done", conv_id=1):
 def linked(spark, *rows):
     tools = [("weather", json.dumps(WEATHER))] * 2 + [("any", None), (None, "{}")]
     messages = spark.createDataFrame(list(rows), MESSAGES)
-    extra = messages.withColumns({name: F.lit(0) for name in ("message", "calls", "place", "name", "json")})
+    extra = messages.withColumns(
+        {name: F.lit(0) for name in ("message", "calls", "place", "name", "json")}
+    )
     events = link_tool_calls(extra, spark.createDataFrame(tools, "name string, parameters string"))
     return events.orderBy("conv_id", "turn", "message", "step", "problems").collect()
 
@@ -69,7 +71,11 @@ def test_a_conversation_is_ordered_and_canonical(spark):
     events = linked(
         spark,
         (1, 0, "user", 'Is it "warm"?\n', None, None),
-        calling(1, call("b", "a", name="weather", arguments=arguments), call("a", arguments={"z": 1, "y": 2})),
+        calling(
+            1,
+            call("b", "a", name="weather", arguments=arguments),
+            call("a", arguments={"z": 1, "y": 2}),
+        ),
         result(2, "b", '{"temp": 21, "sky": ["clear"]}'),
         result(3, "a"),
     )
@@ -89,14 +95,19 @@ def test_random_graphs_are_sorted_as_plain_rounds_of_kahn_sort_them(spark):
     chance, rows, expected = random.Random(0), [], []
     for conv_id in range(60):
         ids = list("abcdefgh"[: chance.randint(1, 8)])
-        waiting = {own: chance.sample(ids, min(chance.choice([0, 1, 1, 2]), len(ids))) for own in ids}
-        rows.append(calling(0, *(call(own, *needs) for own, needs in waiting.items()), conv_id=conv_id))
+        waiting = {
+            own: chance.sample(ids, min(chance.choice([0, 1, 1, 2]), len(ids))) for own in ids
+        }
+        rows.append(
+            calling(0, *(call(own, *needs) for own, needs in waiting.items()), conv_id=conv_id)
+        )
         while ready := [own for own, needs in waiting.items() if waiting.keys().isdisjoint(needs)]:
             expected += [(conv_id, own, False) for own in ready]
             waiting = {own: needs for own, needs in waiting.items() if own not in ready}
         expected += [(conv_id, own, True) for own in waiting]
     events = linked(spark, *rows)
-    assert [(row.conv_id, row.call_id, "dependency_cycle" in row.problems) for row in events] == expected
+    found = [(row.conv_id, row.call_id, "dependency_cycle" in row.problems) for row in events]
+    assert found == expected
 
 
 def test_every_problem_is_named_and_no_row_is_lost(spark):
@@ -123,7 +134,12 @@ def test_every_problem_is_named_and_no_row_is_lost(spark):
 
 def test_odd_rows(spark):
     long = "word " * 400_000
-    rows = [(None,) * 6, calling(None, {}), (1, 1, "user", "", "[not json", None), result(2, None, long)]
+    rows = [
+        (None,) * 6,
+        calling(None, {}),
+        (1, 1, "user", "", "[not json", None),
+        result(2, None, long),
+    ]
     rows += [(1, 3, "assistant", None, "[]", None), calling(4, call("a")), result(4, "a", None)]
     assert [(json.loads(event.json), event.problems) for event in linked(spark, *rows, *rows)] == [
         ({}, []),
@@ -131,7 +147,16 @@ def test_odd_rows(spark):
         ({"content": "", "role": "user", "tool_calls": "[not json"}, ["malformed_calls"]),
         ({"content": long, "role": "tool"}, ["orphan_result"]),
         ({"role": "assistant"}, []),
-        ({"arguments": {}, "depends_on": [], "name": "any", "role": "assistant", "tool_call_id": "a"}, []),
+        (
+            {
+                "arguments": {},
+                "depends_on": [],
+                "name": "any",
+                "role": "assistant",
+                "tool_call_id": "a",
+            },
+            [],
+        ),
         ({"name": "any", "role": "tool", "tool_call_id": "a"}, []),
     ]
 
