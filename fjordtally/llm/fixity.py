@@ -8,19 +8,22 @@ once and never shuffled.
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fjordtally.llm.warc import record_ranges
+from fjordtally.llm.warc import stream_records
+from fjordtally.sources.folders import locate_in_task
 from fjordtally.sources.tables import stage
 
 # A node of each level covers the offsets that agree in all but so many low bits: single records,
 # then 64 KiB, 2 MiB, 64 MiB and the whole file.
 LEVEL_BITS = (0, 16, 21, 26, 63)
 
+_LEAVES_PER_BATCH = 10_000
 _NODE = ["archive", "offset"]
 _LEAVES = pa.schema(
     {
@@ -37,12 +40,15 @@ _LEAVES = pa.schema(
 def merkle_trees(files: DataFrame) -> list[DataFrame]:
     """The stored levels of the trees of ``files`` (``replica``, ``archive``, ``content``).
 
+    In place of its content, a file of any size may have a ``file_path``, from which it is streamed.
     The leaves come first and the roots last. A node has the ``offset`` at which its range begins
     and a SHA-256 ``digest`` of its children's offsets and digests, in order. A null or empty file
     has one empty leaf, and a row without a replica or archive name is left out. Repeated rows
-    count once; different files under one name make one tree with the records of all.
+    count once; different files under one name make one tree with the records of all. Other columns
+    are ignored.
     """
-    named = files.select("replica", "archive", "content").dropna(subset=["replica", "archive"])
+    source = "content" if "content" in files.columns else "file_path"
+    named = files.select("replica", "archive", source).dropna(subset=["replica", "archive"])
     levels = [stage(named.mapInArrow(_hash_records, from_arrow_schema(_LEAVES)), "leaves")]
     for bits in LEVEL_BITS[1:]:
         children = F.sort_array(F.collect_set(F.struct("offset", "digest")))
@@ -84,20 +90,20 @@ def audit(levels: Sequence[DataFrame], replicas: Sequence[str]) -> DataFrame:
 
 
 def _hash_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for replica, archive, content in zip(*batch.columns):
-            name, data = (replica.as_py(), archive.as_py()), content.as_py() or b""
-            leaves = [
-                (
-                    *name,
-                    start,
-                    end - start,
-                    sound,
-                    hashlib.sha256(memoryview(data)[start:end]).hexdigest(),
-                )
-                for start, end, sound in (record_ranges(data) if data else [(0, 0, False)])
-            ]
-            yield pa.record_batch(list(zip(*leaves)), schema=_LEAVES)
+    files = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+    for leaves in batched(chain.from_iterable(starmap(_leaves, files)), _LEAVES_PER_BATCH):
+        yield pa.record_batch(list(zip(*leaves)), schema=_LEAVES)
+
+
+def _leaves(replica: str, archive: str, source: bytes | str | None) -> Iterator[tuple]:
+    if isinstance(source, str):
+        system, path = locate_in_task(source)
+        opened = system.open_input_file(path)
+    else:
+        opened = pa.BufferReader(source or b"")
+    with opened as stream:
+        for offset, data, sound in stream_records(stream) if stream.size() else [(0, b"", False)]:
+            yield replica, archive, offset, len(data), sound, hashlib.sha256(data).hexdigest()
 
 
 def _range_start(bits: int) -> Column:

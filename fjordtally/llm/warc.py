@@ -4,11 +4,14 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordtally.sources.files import file_bytes, list_files
+from fjordtally.sources.files import list_files
+
+LONGEST_RECORD = 64 << 20
 
 _PLAIN_MAGIC, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_PLAIN_MAGIC) + b"|" + _GZIP_MAGIC)
@@ -49,14 +52,33 @@ def write_archives(pages: DataFrame, n_archives: int, fetched_at: str) -> DataFr
 
 
 def read_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files below each replica's folder, named by relative path."""
+    """``replica``, ``archive`` and ``file_path`` of the .warc and .warc.gz files of folders."""
 
     def scan(replica: str, folder: str) -> DataFrame:
         files = list_files(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
-        return files.select(F.lit(replica), "relative_path", file_bytes("file_path"))
+        return files.select(F.lit(replica), "relative_path", "file_path")
 
     scans = (scan(replica, folder) for replica, folder in replicas.items())
-    return reduce(DataFrame.union, scans).toDF("replica", "archive", "content")
+    return reduce(DataFrame.union, scans).toDF("replica", "archive", "file_path")
+
+
+def stream_records(
+    stream: BinaryIO, window: int = LONGEST_RECORD
+) -> Iterator[tuple[int, memoryview, bool]]:
+    """Offset, bytes and soundness of the :func:`record_ranges` of a file of any size.
+
+    At most two windows are held, so a record that is longer than one may count as unsound.
+    """
+    held, offset, at_end = b"", 0, False
+    while not at_end:
+        more = stream.read(window)
+        held, at_end, done = held + more, not more, 0
+        for start, end, sound in record_ranges(held):
+            if not (sound or at_end or len(held) - start > window):
+                break
+            yield offset + start, memoryview(held)[start:end], sound
+            done = end
+        held, offset = held[done:], offset + done
 
 
 def record_ranges(content: bytes) -> Iterator[tuple[int, int, bool]]:

@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
+import io
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fjordtally.llm.fixity import audit, merkle_trees
-from fjordtally.llm.warc import read_replicas, record_ranges, write_archives
+from fjordtally.llm.warc import read_replicas, record_ranges, stream_records, write_archives
 from tests.builders import write_files
 from tests.llm.corpora import prose
 
@@ -43,6 +44,15 @@ def findings(report):
 def test_ranges_cover_any_bytes_exactly_once(parts):
     content = b"".join(parts)
     assert b"".join(content[start:end] for start, end, _ in record_ranges(content)) == content
+    assert b"".join(data for _, data, _ in stream_records(io.BytesIO(content), 999)) == content
+
+
+@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+def test_streaming_in_windows_finds_the_same_records(packed):
+    content = flipped(b"".join(packed(record(seed)) for seed in range(40)), 25)
+    streamed = stream_records(io.BytesIO(content), window=4000)
+    ranges = [(offset, offset + len(data), sound) for offset, data, sound in streamed]
+    assert ranges == list(record_ranges(content))
 
 
 def test_pages_round_trip_through_archives(spark):
