@@ -12,8 +12,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fjordtally.llm.tables import without
 from fjordtally.operators.lookup import Lookup, join_lookup
 
+_TEXT = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -50,29 +53,28 @@ def find_leaks(
 ) -> DataFrame:
     """One row per verified alignment of a ``benchmark`` item (``item_id``, ``text``) and a text.
 
-    It has ``doc_id``, ``item_id``, and the stretch of the document from the first matching window
-    to the last: ``start_word`` (from 0), ``n_words`` and ``n_substituted``. Words are runs of
-    letters and digits in lower case, so punctuation and layout do not matter. Items with the same
-    words count once, under their smallest id. Null and empty texts match nothing, long ones are
-    searched whole, and repeated rows count once. Rows without an id are reported under a null id.
+    It has ``doc_id``, ``text_hash``, ``item_id``, and the stretch of the text from the first
+    matching window to the last: ``start_word`` (from 0), ``n_words`` and ``n_substituted``. Words
+    are runs of letters and digits in lower case, so punctuation and layout do not matter.
+
+    Every row is judged on its own text, whether its id is null or shared, and repeated rows count
+    once. Null and empty texts match nothing, and long ones are searched whole. Items with the same
+    words count once, under their smallest id. No other columns are read.
     """
-    items = benchmark.groupBy(_word_hashes("text").alias("words")).agg(
-        F.min("item_id").alias("item_id")
-    )
-    items = Lookup(items.withColumn("item", F.xxhash64("words")))
-    item_seeds = _seeds(items.frame, "item", overlap).withColumnRenamed("at", "item_at")
-
-    texts = documents.select("doc_id", "text")
-    seeds = _seeds(texts.select("doc_id", _once(_word_hashes("text"), "words")), "doc_id", overlap)
-    hits = join_lookup(seeds, item_seeds, ["seed"])
-    alignments = hits.select("doc_id", "item", F.expr("at - item_at AS shift")).distinct()
-    per_text = alignments.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "shift")).alias("hits")
+    alike = benchmark.groupBy(_word_hashes("text").alias("words"))
+    items = Lookup(
+        alike.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
     )
+    item_seeds = _seeds(items.frame, ["item"], overlap).withColumnRenamed("at", "item_at")
+
+    texts = documents.select("doc_id", "text", _text_hash())
+    seeds = _seeds(texts.select(*_TEXT, _once(_word_hashes("text"), "words")), _TEXT, overlap)
+    hits = join_lookup(seeds, item_seeds, ["seed"]).withColumn("shift", F.expr("at - item_at"))
+    per_text = hits.groupBy(_TEXT).agg(F.collect_set(F.struct("item", "shift")).alias("hits"))
 
-    suspects = join_lookup(texts, per_text, ["doc_id"])
-    suspects = suspects.select("doc_id", "hits", _once(_word_hashes("text"), "text_words"))
-    aligned = items.join(suspects.select("doc_id", "text_words", F.inline("hits")), ["item"])
+    suspects = join_lookup(texts, per_text, _TEXT)
+    suspects = suspects.select(*_TEXT, "hits", _once(_word_hashes("text"), "text_words"))
+    aligned = items.join(suspects.select(*_TEXT, "text_words", F.inline("hits")), ["item"])
     return _verified(aligned, overlap).distinct()
 
 
@@ -81,13 +83,13 @@ def contamination_report(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the leaked ``item_ids`` and the longest leak.
 
-    Rows with the same id share their verdict. With an empty benchmark all are clean.
+    With an empty benchmark all are clean, and an empty table gives an empty result.
     """
-    leaks = find_leaks(documents, benchmark, overlap).groupBy("doc_id")
+    leaks = find_leaks(documents, benchmark, overlap).groupBy(_TEXT)
     found = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("n_words").alias("most")
     )
-    return join_lookup(documents.select("doc_id"), found, ["doc_id"], "left").select(
+    return join_lookup(documents.select("doc_id", _text_hash()), found, _TEXT, "left").select(
         "doc_id",
         F.col("most").isNotNull().alias("contaminated"),
         F.coalesce("ids", F.array()).alias("item_ids"),
@@ -98,9 +100,13 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The documents without a leak, with all their columns."""
-    leaked = find_leaks(documents, benchmark, overlap).select("doc_id").distinct()
-    return join_lookup(documents, leaked, ["doc_id"], "left_anti")
+    """The rows without a leak, with all their columns."""
+    leaks = find_leaks(documents, benchmark, overlap)
+    return without(documents, leaks, doc_id=F.col("doc_id"), text_hash=_text_hash())
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
 
 
 def _word_hashes(text: str) -> Column:
@@ -113,16 +119,16 @@ def _once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
-def _seeds(rows: DataFrame, owner: str, overlap: Overlap) -> DataFrame:
+def _seeds(rows: DataFrame, owner: list[str], overlap: Overlap) -> DataFrame:
     """The ``seed`` of every mask at every position ``at`` of ``words`` where the mask fits."""
     seeds = []
     for number, mask in enumerate(overlap.masks):
         picked = ", ".join(f"get(words, at + {at})" for at, mark in enumerate(mask) if mark == "1")
         fits = f"mask = {number} AND at + {len(mask)} <= size(words)"
         seeds.append(f"WHEN {fits} THEN xxhash64({number}, {picked})")
-    masked = rows.select(owner, "words", F.explode(F.lit(list(range(len(seeds))))).alias("mask"))
+    masked = rows.select(*owner, "words", F.explode(F.lit(list(range(len(seeds))))).alias("mask"))
     placed = masked.select("*", F.posexplode("words").alias("at", "word"))
-    seeded = placed.select(owner, "at", F.expr(f"CASE {' '.join(seeds)} END AS seed"))
+    seeded = placed.select(*owner, "at", F.expr(f"CASE {' '.join(seeds)} END AS seed"))
     return seeded.where("seed IS NOT NULL")
 
 
@@ -145,7 +151,7 @@ def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
     first = F.array_min("starts")
     n_words = F.array_max("starts") + width - first
     return matched.select(
-        "doc_id",
+        *_TEXT,
         "item_id",
         (first + F.col("shift")).alias("start_word"),
         n_words.alias("n_words"),

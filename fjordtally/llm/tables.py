@@ -1,7 +1,9 @@
-"""The text tables of a data folder."""
+"""Reading the text tables of a data folder, and taking rows out of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fjordtally.operators.lookup import join_lookup
 from fjordtally.session import core_count
 from fjordtally.sources import folders
 from fjordtally.sources.tables import read_table, table_path
@@ -18,3 +20,12 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, cores = load(spark, data_dir, "documents"), core_count(spark)
     n_bytes = folders.count_bytes(spark, table_path(data_dir, "documents"))
     return documents if n_bytes >= cores * _AMPLE_BYTES_PER_CORE else documents.repartition(cores)
+
+
+def without(rows: DataFrame, unwanted: DataFrame, **keys: Column) -> DataFrame:
+    """The rows whose ``keys`` are not in ``unwanted``. Their own columns may have any names."""
+    keyed = rows.select(
+        F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items())
+    )
+    kept = join_lookup(keyed, unwanted.select(*keys), list(keys), "left_anti")
+    return kept.select("row.*")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Extra columns named like the operators' own intermediate and result columns.
 CLASHING_NAMES = (
     "id at key count block queue start end length offset score spans words seed item item_id home "
-    "owner root family n_shingles component_id draw target ids shard hits level node digest"
+    "owner root family n_shingles component_id draw target ids shard hits level node digest "
+    "row text_hash _salt _other_doc_id a.b"
 ).split()
 
 

@@ -62,7 +62,9 @@ def test_any_two_substitutions_are_seen_through_but_not_three(spark):
         for changed in changes
     ]
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))]))
-    assert sorted(map(tuple, leaks.collect())) == [(at, 1, 0, 13, 2) for at in range(78)]
+    assert sorted(map(tuple, leaks.drop("text_hash").collect())) == [
+        (at, 1, 0, 13, 2) for at in range(78)
+    ]
 
 
 def test_random_texts_over_two_words_match_brute_force(spark, either_size):
@@ -70,14 +72,14 @@ def test_random_texts_over_two_words_match_brute_force(spark, either_size):
     texts = {at: " ".join(chance.choices("ab", k=chance.randint(0, 50))) for at in range(40)}
     items = {size: " ".join(chance.choices("ab", k=size)) for size in (3, 7, 9, 11, 13, 20, 30)}
     leaks = find_leaks(documents(spark, texts.items()), benchmark(spark, items.items()))
-    assert sorted(map(tuple, leaks.collect())) == sorted(every_leak(texts, items))
+    assert sorted(map(tuple, leaks.drop("text_hash").collect())) == sorted(every_leak(texts, items))
 
 
 def test_odd_rows(spark):
     item = prose(20, 1)
     restyled = item.upper().replace(" ", ",\n")
     rows = [(1, None), (2, ""), (3, f"{prose(150_000, 2)} {item}"), (4, restyled), (4, restyled)]
-    frame = documents(spark, [*rows, (5, prose(20, 3)), (None, item)])
+    frame = documents(spark, [*rows, (5, prose(20, 3)), (None, item), (None, "clean")])
     items = benchmark(spark, [(8, item), (7, item), (9, None), (10, ""), (None, prose(20, 4))])
     assert sorted(map(tuple, contamination_report(frame, items).collect()), key=str) == [
         (1, False, [], 0),
@@ -86,11 +88,12 @@ def test_odd_rows(spark):
         (4, True, [7], 20),
         (4, True, [7], 20),
         (5, False, [], 0),
+        (None, False, [], 0),
         (None, True, [7], 20),
     ]
     kept = drop_contaminated(frame, items)
     assert kept.columns == frame.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 5]
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 2, 5, None]
 
 
 def test_empty_tables(spark):
