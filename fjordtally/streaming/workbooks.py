@@ -1,6 +1,8 @@
 """A drop folder for report workbooks that loads each distinct one once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,8 @@ from fjordtally.sources.workbooks import (
 from fjordtally.streaming.backfill import ANY_AGE
 from fjordtally.streaming.sink import start_stream
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _NAMES_SHOWN = 10
 _SECONDS_BETWEEN_LOOKS = 300
@@ -53,9 +57,14 @@ def watch_folder(spark: SparkSession, drop_dir: str, release: str = Release.CURR
 
 
 def _refuse_hidden(spark: SparkSession, drop_dir: str) -> None:
-    hidden = list_files(spark, drop_dir).where(is_workbook() & is_hidden())
-    if names := [file.relative_path for file in hidden.orderBy("file_path").take(_NAMES_SHOWN)]:
-        raise DeliveryRefused(f"Rename these hidden workbooks in {drop_dir}: {', '.join(names)}")
+    def some_names(condition: Column) -> str:
+        return ", ".join(file.relative_path for file in listed.where(condition).take(_NAMES_SHOWN))
+
+    listed = list_files(spark, drop_dir).where(is_workbook()).orderBy("file_path")
+    if hidden := some_names(is_hidden()):
+        raise DeliveryRefused(f"Rename these hidden workbooks in {drop_dir}: {hidden}")
+    if empty := some_names(F.col("n_bytes") == 0):
+        log.warning("%s has workbook files without a byte in them: %s", drop_dir, empty)
 
 
 class WorkbookIntake:
