@@ -6,6 +6,8 @@ and all but the last return the columns that they were given. An empty table pas
 stage, and a null text is treated as an empty one but stays null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from fjordtally.llm.pii.tagger import default_tagger
 from fjordtally.llm.queries import QUALITY_THRESHOLD, quality_classifier
 from fjordtally.llm.tables import load, load_documents
 from fjordtally.llm.workspace import release_shuffles
-from fjordtally.sources.tables import stage
+from fjordtally.session import build_session
+from fjordtally.sources.folders import refuse_existing
+from fjordtally.sources.tables import publish_table, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of the documents that overlap an item of the benchmark."""
+    """Drop the rows whose texts overlap an item of the benchmark."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stage(apply(spark, docs, sf_dir), name)
         release_shuffles(spark)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="where to write the packed pieces; never overwritten")
+    options, spark = parser.parse_args(), build_session()
+    refuse_existing(spark, options.output)
+    publish_table(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
