@@ -18,12 +18,20 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjordtally.llm.arrays import changes, ranges, row_numbers, run_offsets, text_chunks
+from fjordtally.llm.arrays import (
+    changes,
+    list_array,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_offsets,
+    text_chunks,
+)
 from fjordtally.llm.components import component_roots
-from fjordtally.llm.occurrences import Occurrences, shared_occurrences
+from fjordtally.llm.occurrences import Occurrences, flattened, shared_occurrences
 from fjordtally.llm.shingles import ShingleSets
 from fjordtally.llm.signatures import (
     LARGEST_SMALL_SET,
@@ -32,6 +40,7 @@ from fjordtally.llm.signatures import (
     SizeCosts,
     signature_keys,
 )
+from fjordtally.llm.tables import without
 from fjordtally.llm.workspace import Save, release_shuffles, workspace
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.session import concurrently
@@ -49,6 +58,8 @@ _PROFILE_SCHEMA = (
     "doc_id long, n_shingles long, digest_high long, digest_low long, least_lists long, "
     "repeated array<long>, crowding double"
 )
+_LISTS_SCHEMA = "doc_id long, family long, weight long, lists array<struct<list long, weight long>>"
+_SUBSET_WEIGHT = 1 << 32
 
 
 def jaccard_join(
@@ -88,8 +99,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Documents without words or without an id link with nothing, so they stay.
     """
-    later = jaccard_join(documents, similarity).where("doc_id != component_id").select("doc_id")
-    return join_lookup(documents, later, ["doc_id"], "left_anti")
+    later = jaccard_join(documents, similarity).where("doc_id != component_id")
+    return without(documents, later, doc_id=F.col("doc_id"))
 
 
 def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +122,7 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
         n_repeated = np.bincount(rows, minlength=len(sizes))
         in_prefix = ranges(sizes - n_repeated, n_repeated) < similarity.list_prefix(sizes)[rows]
         scanned = n_others[np.lexsort((n_others, rows))] * in_prefix
-        bounds = np.searchsorted(rows, np.arange(len(sizes) + 1)).astype(np.int32)
+        bounds = np.searchsorted(rows, np.arange(len(sizes) + 1))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -119,7 +130,7 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
                 "digest_high": high,
                 "digest_low": low,
                 "least_lists": similarity.least_lists(sizes),
-                "repeated": pa.ListArray.from_arrays(bounds, values[hits].view(np.int64)),
+                "repeated": list_array(values[hits].view(np.int64), bounds),
                 "crowding": np.bincount(rows, scanned, len(sizes)) / len(originals),
             }
         )
@@ -135,7 +146,9 @@ def _distinct_sets(profiles: DataFrame, save: Save) -> tuple[DataFrame, DataFram
 
 def _common_shingles(profiles: DataFrame, save: Save) -> np.ndarray:
     """The most often repeated shingles, rarest first. Their number is bounded beforehand."""
-    counts = save(profiles.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count())
+    counts = save(
+        profiles.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
+    )
     magnitude = F.floor(F.log2("count"))
     least, n_taken = 64, 0
     for level, n_shingles in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
@@ -167,28 +180,40 @@ def _shared_keys(
     def extract(batch: pa.RecordBatch) -> Occurrences:
         sets = ShingleSets.of_texts(batch["text"], similarity.words)
         keys, rows = signature_keys(sets, similarity, boundary, order.value)
-        return Occurrences(keys, batch["doc_id"].to_numpy()[rows], np.zeros_like(rows))
+        return Occurrences.of(keys, batch["doc_id"].to_numpy()[rows], keys & SUBSET_BIT)
 
     return shared_occurrences(texts, extract, n_keys)
 
 
-def _evidence() -> list[Column]:
-    """Aggregates of the keys under which a set meets others, as ``_ENOUGH`` needs them."""
-    is_subset = F.col("key").bitwiseAND(SUBSET_BIT) != 0
-    return [F.bool_or(is_subset).alias("by_subset"), F.count("*").alias("n_lists")]
-
+def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct sets that share enough keys with others, and the ``lists`` that they are in."""
+    by_owner = shared.drop("first_place").groupBy("bucket")
+    listed = by_owner.applyInArrow(_weigh_lists, _LISTS_SCHEMA).join(sets, "doc_id")
+    found = listed.where("weight >= least_lists")
+    return found.select("doc_id", "n_shingles", "n_copies", "least_lists", "family", "lists")
 
-_ENOUGH = "by_subset OR n_lists >= least_lists"
 
+def _weigh_lists(bucket: pa.Table) -> pa.Table:
+    """Lists with the same members become one, whose weight is their number.
 
-def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct sets with enough shared ``keys``; the longest list names a set's ``family``."""
-    longest = F.min(F.struct(-F.col("count"), F.coalesce("first_owner", "key").alias("name")))
-    keyed = shared.groupBy(F.col("owner").alias("doc_id")).agg(
-        F.collect_list("key").alias("keys"), longest["name"].alias("family"), *_evidence()
+    A shared subset outweighs any need. The first member of a set's longest list names its family.
+    """
+    columns = flattened(bucket, "company", "count", "owner", "place", "first_owner")
+    order = np.lexsort(columns[:3])
+    company, count, owner, is_subset, leader = (column[order] for column in columns)
+    runs = run_offsets(changes(owner, company))
+    weights, first = row_sums(np.where(is_subset, _SUBSET_WEIGHT, 1), runs), runs[:-1]
+    per_set = run_offsets(changes(owner[first]))
+    longest = first[np.lexsort((leader[first], -count[first], owner[first]))[per_set[:-1]]]
+    lists = pa.StructArray.from_arrays([company[first], weights], ["list", "weight"])
+    return pa.table(
+        {
+            "doc_id": owner[longest],
+            "family": leader[longest],
+            "weight": row_sums(weights, per_set),
+            "lists": list_array(lists, per_set),
+        }
     )
-    found = keyed.join(sets, "doc_id").where(_ENOUGH)
-    return found.select("doc_id", "n_shingles", "n_copies", "least_lists", "family", "keys")
 
 
 def _with_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
@@ -203,11 +228,11 @@ def _with_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
 def _scan_lists(candidates: DataFrame, save: Save) -> DataFrame:
     """Each set with every block, ``other``, in which it may have a partner."""
     own = ["doc_id", "n_copies", "least_lists", "block"]
-    entries = candidates.select(*own, F.explode("keys").alias("key"))
-    lists = save(entries.groupBy("key", F.col("block").alias("other")).count())
-    met = entries.join(lists, "key").where("other != block OR count > 1")
-    counted = met.groupBy(*own, "other").agg(*_evidence())
-    return counted.where(_ENOUGH).select("doc_id", "n_copies", "block", "other")
+    entries = candidates.select(*own, F.inline("lists"))
+    lists = save(entries.groupBy("list", F.col("block").alias("other")).count())
+    met = entries.join(lists, "list").where("other != block OR count > 1")
+    counted = met.groupBy(*own, "other").agg(F.sum("weight").alias("weight"))
+    return counted.where("weight >= least_lists").select("doc_id", "n_copies", "block", "other")
 
 
 def _compare_tiles(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -219,7 +244,9 @@ def _compare_tiles(texts: DataFrame, meetings: DataFrame, similarity: Similarity
         order = np.lexsort((*sets.digests()[::-1], sets.sizes, ids))
         rows = order[run_offsets(changes(ids[order]))[1:] - 1]
         sets, ids = sets.take(rows), ids[rows]
-        copies, block, other = (tile[name].to_numpy()[rows] for name in ("n_copies", "block", "other"))
+        copies, block, other = (
+            tile[name].to_numpy()[rows] for name in ("n_copies", "block", "other")
+        )
         shared = sets.overlaps()
         united = sets.sizes[:, None] + sets.sizes - shared
         links = (100 * shared >= similarity.percent * united) & (other[:, None] == block)

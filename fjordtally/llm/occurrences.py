@@ -1,7 +1,7 @@
-"""Finding the few keys that occur more than once among very many.
+"""Finding the keys that occur more than once among very many.
 
-Texts yield a key for every few bytes, and most keys are unique. They are therefore shuffled in
-arrays, one per hash bucket, and only the shared ones ever become rows.
+Texts yield a key for every few bytes, which is far too many for a row each. Keys are therefore
+shuffled in arrays, one per hash bucket: first by key, and then the shared ones by their text.
 """
 
 import math
@@ -14,22 +14,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fjordtally.llm.arrays import changes, list_array, run_offsets, text_chunks
-from fjordtally.llm.hashing import hash_pairs
+from fjordtally.llm.arrays import (
+    changes,
+    list_array,
+    offsets_of,
+    row_sums,
+    run_offsets,
+    text_chunks,
+)
+from fjordtally.llm.hashing import hash_pairs, mix
 from fjordtally.llm.workspace import shuffle_partitions
 
-# A key is crowded if it occurs this often in all, or that often in what one task sends at once.
+# A task that holds so many occurrences of one key passes one on and scatters the others.
 CROWD = 64
-_LOCAL_CROWD = 8
+NO_PLACE = -1
 
 _SENT_AT_ONCE = 500_000
 _BUCKET_SIZE = 500_000
 _BUCKETS_PER_PARTITION = 4
 
-_BUCKET_SCHEMA = (
-    "bucket long, key array<long>, owner array<long>, place array<long>, crowded array<boolean>"
+_SENT_SCHEMA = (
+    "bucket long, key array<long>, owner array<long>, place array<long>, scattered array<boolean>"
+)
+_SHARED_SCHEMA = (
+    "bucket long, owner array<long>, place array<long>, count array<byte>, company array<long>, "
+    "first_owner array<long>, first_place array<long>"
 )
-_SHARED_SCHEMA = "key long, owner long, place long, count int, first_owner long, first_place long"
 
 
 class Occurrences(NamedTuple):
@@ -38,6 +48,15 @@ class Occurrences(NamedTuple):
     key: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    scattered: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, owner: np.ndarray, place: np.ndarray) -> "Occurrences":
+        return cls(*(part.view(np.int64) for part in (key, owner, place)), np.zeros(len(key), bool))
+
+    @classmethod
+    def joined(cls, parts: Iterable["Occurrences"]) -> "Occurrences":
+        return cls(*map(np.concatenate, zip(*parts)))
 
     def take(self, rows: np.ndarray) -> "Occurrences":
         return Occurrences(*(column[rows] for column in self))
@@ -49,82 +68,102 @@ def shared_occurrences(
     """The distinct occurrences of all keys that have several.
 
     ``extract`` gets batches of ``texts`` and should yield about ``n_expected`` occurrences in all.
-    Beside ``key``, ``owner`` and ``place``, a row has the key's ``count`` and its smallest
-    occurrence as ``first_owner`` and ``first_place``. The occurrences of a crowded key are all
-    returned too, but never meet in one task; their count is ``CROWD`` and they have no first.
+    The result has parallel arrays, and all occurrences of one ``owner`` have the same ``bucket``.
+    Beside its ``place``, an occurrence has its key's ``count`` up to ``CROWD``, a hash of the key's
+    owners as ``company``, and the key's smallest occurrence as ``first_owner`` and ``first_place``.
+
+    The occurrences of a scattered key are all returned too, but they never meet in one task. The
+    key itself stands in for their company and first owner, and their first place is ``NO_PLACE``.
     """
     n_buckets = max(
         math.ceil(n_expected / _BUCKET_SIZE),
         _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession),
     )
-    buckets = texts.mapInArrow(partial(_send, extract, n_buckets), _BUCKET_SCHEMA)
-    return buckets.groupBy("bucket").applyInArrow(_keep_shared, _SHARED_SCHEMA)
 
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if held:
+                rest, scattered = _thin_crowds(Occurrences.joined(held))
+                yield _described(scattered, n_buckets)
+                held = [rest]
+            held.append(Occurrences(*flattened(batch, *Occurrences._fields)))
+        yield _described(Occurrences.joined(held), n_buckets)
+
+    sent = texts.mapInArrow(partial(_send, extract, n_buckets), _SENT_SCHEMA)
+    return sent.groupBy("bucket").applyInArrow(keep_shared, _SHARED_SCHEMA)
 
-def _pooled(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
-    def joined(pool: list[Occurrences]) -> Occurrences:
-        return Occurrences(*(np.concatenate(column).astype(np.int64) for column in zip(*pool)))
 
+def flattened(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Some array columns, each with all its rows end to end."""
+    return [pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False) for name in names]
+
+
+def _send(
+    extract: Callable, n_buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for found in _pooled(map(extract, text_chunks(batches))):
+        rest, scattered = _thin_crowds(found)
+        routes = np.append(rest.key.view(np.uint64), hash_pairs(scattered.key, scattered.owner))
+        yield _dealt(Occurrences.joined([rest, scattered])._asdict(), routes, n_buckets)
+
+
+def _pooled(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
     pool, size = [], 0
     for part in parts:
         pool.append(part)
         size += len(part.key)
         if size >= _SENT_AT_ONCE:
-            yield joined(pool)
+            yield Occurrences.joined(pool)
             pool, size = [], 0
     if size:
-        yield joined(pool)
+        yield Occurrences.joined(pool)
 
 
-def _by_key(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the distinct occurrences in ascending order, and the offsets of their keys."""
+def _dealt(columns: dict[str, np.ndarray], routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """A row of arrays per bucket. Elements keep their order, in which they compress well."""
+    buckets = ((routes >> 8) % n_buckets).astype(np.int64)
+    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    offsets = run_offsets(changes(buckets[order]))
+    arrays = {name: list_array(column[order], offsets) for name, column in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **arrays})
+
+
+def _by_key(found: Occurrences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted rows of the distinct occurrences, their keys' offsets, and which are scattered."""
     order = np.argsort(found.key)
     opens_key = changes(found.key[order])
-    tied = np.flatnonzero(~(opens_key & np.append(opens_key[1:], True)))
-    order[tied] = order[tied][np.lexsort(found.take(order[tied])[::-1])]
+    tied = np.flatnonzero(~(opens_key & np.roll(opens_key, -1)))
+    key, owner, place, _ = found.take(order[tied])
+    within = np.lexsort((place, owner, key))
+    order[tied] = order[tied][within]
     distinct = np.ones(len(order), bool)
-    distinct[tied] = changes(*found.take(order[tied]))
-    return order[distinct], run_offsets(opens_key[distinct])
-
-
-def _send(
-    extract: Callable, n_buckets: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal occurrences to buckets. Of a crowded key, only one goes to the key's own bucket."""
-    for found in _pooled(map(extract, text_chunks(batches))):
-        rows, keys = _by_key(found)
-        crowded = np.zeros(len(found.key), bool)
-        crowded[rows] = np.repeat(np.diff(keys) >= _LOCAL_CROWD, np.diff(keys))
-        scattered = crowded.copy()
-        scattered[rows[keys[:-1]]] = False
-        route = found.key.astype(np.uint64)
-        route[scattered] = hash_pairs(found.key[scattered], found.owner[scattered])
-        bucket = ((route >> 8) % n_buckets).astype(np.int64)
-        # Within a bucket the rows keep their first order, in which owners and places compress well.
-        rows = np.sort(bucket[rows] << 32 | rows) & 0xFFFFFFFF
-        offsets = run_offsets(changes(bucket[rows]))
-        columns = [list_array(column[rows], offsets) for column in (*found, crowded)]
-        names = ["bucket", *found._fields, "crowded"]
-        yield pa.record_batch([bucket[rows[offsets[:-1]]], *columns], names)
-
-
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(bucket[name]).to_numpy()
-
-    found = Occurrences(*map(flat, Occurrences._fields))
-    rows, keys = _by_key(found)
-    sizes, firsts = np.diff(keys), rows[keys[:-1]]
-    counts = np.minimum(sizes, CROWD).astype(np.int32)
-    counts[np.searchsorted(found.key[firsts], found.key[flat("crowded")])] = CROWD
-    shared = counts > 1
-    count = np.repeat(counts[shared], sizes[shared])
-    first = found.take(np.repeat(firsts[shared], sizes[shared]))
-    return pa.table(
-        {
-            **found.take(rows[np.repeat(shared, sizes)])._asdict(),
-            "count": count,
-            "first_owner": pa.array(first.owner, mask=count == CROWD),
-            "first_place": pa.array(first.place, mask=count == CROWD),
-        }
-    )
+    distinct[tied] = changes(key[within], owner[within], place[within])
+    scattered = np.logical_or.reduceat(found.scattered[order], np.flatnonzero(opens_key))
+    return order[distinct], run_offsets(opens_key[distinct]), scattered
+
+
+def _thin_crowds(found: Occurrences) -> tuple[Occurrences, Occurrences]:
+    """Part the distinct occurrences into those that must meet and those that can do without."""
+    rows, keys, scattered = _by_key(found)
+    found.scattered[rows] = spare = np.repeat(scattered | (np.diff(keys) >= CROWD), np.diff(keys))
+    spare[keys[:-1]] = False
+    return found.take(np.sort(rows[~spare])), found.take(rows[spare])
+
+
+def _described(found: Occurrences, n_buckets: int) -> pa.RecordBatch:
+    """The occurrences of shared keys with what is known of each key, dealt by their owners."""
+    rows, keys, scattered = _by_key(found)
+    sizes = np.diff(keys)
+    shared = scattered | (sizes > 1)
+    _, owner, place, _ = found.take(rows[np.repeat(shared, sizes)])
+    sizes, scattered, first = sizes[shared], scattered[shared], found.take(rows[keys[:-1][shared]])
+    company = row_sums(mix(owner), offsets_of(sizes)).view(np.int64)
+    per_key = {
+        "count": np.where(scattered, CROWD, np.minimum(sizes, CROWD)).astype(np.int8),
+        "company": np.where(scattered, first.key, company),
+        "first_owner": np.where(scattered, first.key, first.owner),
+        "first_place": np.where(scattered, NO_PLACE, first.place),
+    }
+    described = {name: np.repeat(column, sizes) for name, column in per_key.items()}
+    return _dealt({"owner": owner, "place": place, **described}, mix(owner), n_buckets)

@@ -37,31 +37,37 @@ from fjordtally.llm.arrays import (
     text_bytes,
     text_chunks,
 )
-from fjordtally.llm.hashing import GOLDEN_GAMMA, mix
-from fjordtally.llm.occurrences import Occurrences, shared_occurrences
+from fjordtally.llm.hashing import GOLDEN_GAMMA, hash_pairs, mix
+from fjordtally.llm.occurrences import CROWD, NO_PLACE, Occurrences, flattened, shared_occurrences
 from fjordtally.llm.suffix_array import suffix_array
-from fjordtally.llm.workspace import Save, release_shuffles, shuffle_partitions, workspace
+from fjordtally.llm.workspace import Save, release_shuffles, workspace
+from fjordtally.session import core_count
 from fjordtally.sources.tables import stage
 
 # A place is a run of windows: its start, then its count in so many bits.
 _COUNT_BITS = 8
-# The first occurrences within so many bytes make one home, and a passage has at most so many windows.
+_MAX_COUNT = (1 << _COUNT_BITS) - 1
+# First occurrences within so many bytes make one home, and a passage has at most so many windows.
 _HOME_BYTES = 1024
 _PASSAGE_WINDOWS = 4096
-# A task gets about this much at a time, and builds a suffix array over about that much.
-_SHARD_BYTES = 4 << 20
-_ARRAY_BYTES = 1 << 15
+# A task searches about this much, and builds each suffix array over about that much.
+_TASK_BYTES = 2 << 20
+_ARRAY_BYTES = 1 << 14
+_SHARDS_PER_TASK = 64
 
+_RUN_SCHEMA = "owner long, runs array<struct<at: long, count: long, home: long, crowded: boolean>>"
 _SPAN_SCHEMA = "id binary, start long, end long"
-_RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = (
+    "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """Remove each byte in a window of ``length`` bytes that a smaller ``doc_id`` also has.
 
-    Returns, for every row, ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start``, ``end``)
-    and the ``kept`` bytes, which may begin or end within a UTF-8 character. Windows are judged on the
-    input and never cross documents.
+    Returns, for every row, ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start``,
+    ``end``) and the ``kept`` bytes, which may begin or end within a UTF-8 character. Windows are
+    judged on the input and never cross documents.
 
     A null text is empty, a long one is searched whole, and repeats within one id stay, so repeated
     rows get the same result. A row without an id is neither changed nor counted as earlier. Only
@@ -74,33 +80,32 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     # Texts that share a doc_id are told apart by their hash.
     own_id = F.concat_ws(":", F.hex("doc_id"), F.hex(F.xxhash64("text"))).cast("binary")
     texts = texts.withColumn("id", own_id)
-    with workspace(documents.sparkSession) as save:
+    with workspace(documents.sparkSession, frees_shuffles=True) as save:
         named = texts.where("doc_id IS NOT NULL").withColumn("owner", F.col("doc_id"))
-        spans = _repeated_spans(named, length, [(length + 1) // 2, length], save)
+        spans = _repeated_spans(named, length, (length + 1) // 2, save)
         marked = stage(_gathered(spans), "repeats")
     release_shuffles(documents.sparkSession)
     return texts.join(marked, "id", "left").drop("id").mapInArrow(_cut_out, _RESULT_SCHEMA)
 
 
-def _repeated_spans(texts: DataFrame, length: int, anchors: list[int], save: Save) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, anchor: int, save: Save) -> DataFrame:
     """Spans (``id``, ``start``, ``end``) that cover exactly the repeated windows of ``texts``.
 
     A text has an ``id``, the ``doc_id`` that ranks it, and a number as ``owner`` of its anchors.
     Texts that share an owner only send more passages than they would need to.
     """
-    passages = save(_passages(texts, length, anchors[0], save))
-    release_shuffles(texts.sparkSession)
+    passages = save(_passages(texts, length, anchor, save))
     distinct = passages.groupBy("text", "home", "crowded").agg(F.min("doc_id").alias("doc_id"))
     distinct = save(distinct.withColumn("id", _passage_id()))
-    if anchors[1:]:
-        crowded = distinct.where("crowded").withColumn("owner", F.xxhash64("id"))
-        found = _repeated_spans(crowded.drop("home", "crowded"), length, anchors[1:], save)
+    if anchor < length:
+        crowded = distinct.where("crowded").select("id", "doc_id", "text")
+        crowded = save(crowded.withColumn("owner", F.monotonically_increasing_id()))
+        found = save(_repeated_spans(crowded, length, length, save))
         found = found.union(_search_homes(distinct.where("NOT crowded"), length))
     else:
         found = _search_homes(distinct, length)
     firsts = distinct.select("id", F.col("doc_id").alias("first_doc"))
     verdicts = save(firsts.join(_gathered(found), "id", "left").withColumnRenamed("id", "passage"))
-    release_shuffles(texts.sparkSession)
 
     # The search speaks for the first document with a passage. In any later one, all of it repeats.
     placed = passages.select(
@@ -131,15 +136,11 @@ def _passages(texts: DataFrame, length: int, anchor: int, save: Save) -> DataFra
     n_anchors = 2 * _total_bytes(texts) // (length - anchor + 2)
     extract = partial(_anchors, length, anchor)
     shared = shared_occurrences(texts.select("owner", "text"), extract, n_anchors)
-    stretch = F.expr(f"shiftright(first_place, {_COUNT_BITS}) div {_HOME_BYTES}")
-    crowded = F.col("first_owner").isNull()
-    home = F.when(crowded, F.col("key")).otherwise(F.xxhash64("first_owner", stretch))
-    routed = shared.select("owner", "place", home.alias("home"), crowded.alias("crowded"))
-    ordered = routed.repartition("owner").sortWithinPartitions("owner", "place")
-    runs = save(ordered.mapInArrow(_join_up, "owner long, at long, count long, home long, crowded boolean"))
-    release_shuffles(texts.sparkSession)
-    passage = F.expr(f"substring(text, int(at) + 1, int(count) + {length - 1})").alias("text")
-    return texts.join(runs.hint("merge"), "owner").select("id", "doc_id", "at", passage, "home", "crowded")
+    by_owner = shared.drop("company").groupBy("bucket")
+    runs = save(by_owner.applyInArrow(lambda own: _join_up(own, anchor == length), _RUN_SCHEMA))
+    cut = texts.join(runs.hint("merge"), "owner").select("id", "doc_id", "text", F.inline("runs"))
+    passage = F.expr(f"substring(text, int(at) + 1, int(count) + {length - 1})")
+    return cut.withColumn("text", passage).drop("count")
 
 
 def _run_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -171,40 +172,53 @@ def _anchors(length: int, anchor: int, batch: pa.RecordBatch) -> Occurrences:
     opens_run[text_edges[text_edges < len(smallest)]] = True
     edges = run_offsets(opens_run)
     # Only repetitive text keeps an anchor for longer than a place can count.
-    most = (1 << _COUNT_BITS) - 1
-    n_parts = -(-np.diff(edges) // most)
-    edges = np.append(np.repeat(edges[:-1], n_parts) + ranges(0, n_parts) * most, edges[-1])
+    n_parts = -(-np.diff(edges) // _MAX_COUNT)
+    edges = np.append(np.repeat(edges[:-1], n_parts) + ranges(0, n_parts) * _MAX_COUNT, edges[-1])
     row = np.searchsorted(offsets, edges[:-1], "right") - 1
     start = edges[:-1] - offsets[row]
     place = start << _COUNT_BITS | np.diff(edges)
-    found = Occurrences(mix(smallest[edges[:-1]]), batch["owner"].to_numpy()[row], place)
+    found = Occurrences.of(mix(smallest[edges[:-1]]), batch["owner"].to_numpy()[row], place)
     return found.take(start < n_windows[row])
 
 
-def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join sorted runs of windows that touch and have the same home."""
-    for batch in batches:
-        owner, place, home, crowded = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        start, count = place >> _COUNT_BITS, place & ((1 << _COUNT_BITS) - 1)
-        gaps = start - offsets_of(count)[:-1]
-        runs = run_offsets(changes(owner, home, crowded, gaps, start // _PASSAGE_WINDOWS))
-        first = runs[:-1]
-        columns = [owner[first], start[first], row_sums(count, runs), home[first], crowded[first]]
-        yield pa.record_batch(columns, ["owner", "at", "count", "home", "crowded"])
+def _join_up(bucket: pa.Table, is_last_level: bool) -> pa.Table:
+    """Each owner's ``runs`` of windows that touch and have the same home.
+
+    A crowded anchor is a home of its own, so all copies of a much-used passage are cut alike.
+    """
+    columns = flattened(bucket, "place", "owner", "count", "first_owner", "first_place")
+    order = np.lexsort(columns[:2])
+    place, owner, n_holders, first_owner, first_place = (column[order] for column in columns)
+    start, count = place >> _COUNT_BITS, place & _MAX_COUNT
+    crowded = first_place == NO_PLACE if is_last_level else n_holders == CROWD
+    stretch = np.where(crowded, first_place, (first_place >> _COUNT_BITS) // _HOME_BYTES)
+    home = hash_pairs(first_owner, stretch).view(np.int64)
+    skipped = start - offsets_of(count)[:-1]
+    runs = run_offsets(changes(owner, home, crowded, skipped, start // _PASSAGE_WINDOWS))
+    first = runs[:-1]
+    fields = [start[first], row_sums(count, runs), home[first], crowded[first]]
+    joined = pa.StructArray.from_arrays(fields, ["at", "count", "home", "crowded"])
+    owners = run_offsets(changes(owner[first]))
+    return pa.table({"owner": owner[first[owners[:-1]]], "runs": list_array(joined, owners)})
 
 
 def _search_homes(passages: DataFrame, length: int) -> DataFrame:
     """Spans over the windows that a passage of a smaller document in the same home also has."""
 
     def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("home")
-        homes = run_offsets(changes(shard["home"].to_numpy()))
+        shard = shard.sort_by([("home", "ascending"), ("doc_id", "ascending")])
+        homes, doc_ids = run_offsets(changes(shard["home"].to_numpy())), shard["doc_id"].to_numpy()
+        # Where all passages are of one document, none has anything to lose.
+        contested, n_passages = doc_ids[homes[:-1]] != doc_ids[homes[1:] - 1], np.diff(homes)
+        shard = shard.filter(np.repeat(contested, n_passages))
+        homes = offsets_of(n_passages[contested])
         sizes = row_sums(pc.binary_length(shard["text"]).to_numpy(), homes)
-        parts = (shard[homes[r.start] : homes[r.stop]] for r in bounded_slices(sizes, _ARRAY_BYTES))
-        return pa.concat_tables(_later_windows(part, length) for part in parts)
+        parts = [shard[homes[r.start] : homes[r.stop]] for r in bounded_slices(sizes, _ARRAY_BYTES)]
+        return pa.concat_tables(_later_windows(part, length) for part in parts or [shard])
 
-    n_shards = _total_bytes(passages) // _SHARD_BYTES + 4 * shuffle_partitions(passages.sparkSession)
-    shards = passages.select("id", "doc_id", "home", "text", F.pmod("home", F.lit(n_shards)).alias("shard"))
+    n_tasks = max(_total_bytes(passages) // _TASK_BYTES, core_count(passages.sparkSession))
+    shard = F.pmod("home", F.lit(_SHARDS_PER_TASK * n_tasks)).alias("shard")
+    shards = passages.select("id", "doc_id", "home", "text", shard).repartition(n_tasks, "shard")
     return shards.groupBy("shard").applyInArrow(search, _SPAN_SCHEMA)
 
 
@@ -220,7 +234,9 @@ def _later_windows(passages: pa.Table, length: int) -> pa.Table:
     runs = run_offsets(changes(later - np.arange(len(later)), row_of[later]))
     rows = row_of[later[runs[:-1]]]
     start = later[runs[:-1]] - offsets[rows]
-    return pa.table({"id": passages["id"].take(rows), "start": start, "end": start + np.diff(runs) + length - 1})
+    return pa.table(
+        {"id": passages["id"].take(rows), "start": start, "end": start + np.diff(runs) + length - 1}
+    )
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +253,9 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_text = np.searchsorted(row, np.arange(len(offsets)))
         stretches = np.diff(np.column_stack((start, end)).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-        removed = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
+        removed = pa.StructArray.from_arrays(
+            [start - offsets[row], end - offsets[row]], ["start", "end"]
+        )
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

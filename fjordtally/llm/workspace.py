@@ -14,11 +14,12 @@ Save = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Save]:
+def workspace(spark: SparkSession, frees_shuffles: bool = False) -> Iterator[Save]:
     """Yield a function that writes a frame to the shared folder and returns it as stored.
 
     The tables are removed after the block, so its result has to be stored elsewhere. Joins between
     stored tables shuffle both sides afresh, which is what lets Spark split their skewed keys.
+    A job with many large steps ``frees_shuffles`` after each, to keep its need for disk low.
     """
     numbers = itertools.count()
     with folders.staging_folder(spark, shared_folder(spark).rstrip("/")) as folder:
@@ -26,6 +27,8 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
         def save(frame: DataFrame) -> DataFrame:
             path = f"{folder}/step-{next(numbers)}"
             frame.write.parquet(path)
+            if frees_shuffles:
+                release_shuffles(spark)
             return read_table(spark, path, frame.schema)
 
         yield save
