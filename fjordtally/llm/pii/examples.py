@@ -44,6 +44,7 @@ _ENTITIES = {
         "<{country}{d2} {d4} {d4} {d4} {d4} {d2}>",
         "<{country}{d2} {d4} {d4} {d3}>",
         "{account} <{country}{d4}{d4}{d4}{d4}{d4}>",
+        "<{country}{d2}{WORD}{d4}{d4}{d4}{d2}>",
         "{account}: <{d3}{d3}{d3}>",
     ),
     "name": (
@@ -75,6 +76,10 @@ _LOOK_ALIKES = (
     "{number}%",
     "{number}",
     "{number} ms",
+    "{number} ms {Word}",
+    "{d4}{d4}{d4}{d4} {Word}",
+    "{word} {key} {Word}",
+    "name {Word}",
     "{number} {Word} {Word}",
     "{number} {word} {street}",
     "{d4}{d4}{d4}{d4}",
@@ -94,6 +99,7 @@ _LOOK_ALIKES = (
     "{calling} {number} {word}",
     "{account} {number}",
 )
+_ENDINGS = (" {word} {filler}", " {word}", ", {word}", ". {Word} {filler}", ".\n{Word}", "!!", ".")
 
 
 class _Fields:
@@ -137,19 +143,21 @@ class _Fields:
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Short texts with their spans; each has one piece of personal data or one look-alike."""
+    """Short texts with their spans; each has one or two pieces of personal data or look-alikes."""
     chance = random.Random(seed)
     fields = _Fields(chance)
     templates = [(kind, template) for kind, forms in _ENTITIES.items() for template in forms] * 2
     templates += [(None, template) for template in _LOOK_ALIKES]
     for _ in range(count):
-        kind, template = chance.choice(templates)
-        before = "{filler} " * chance.randint(0, 4) + chance.choice(["", "", "", "", "\n"])
-        after = chance.choice([" {word}", " {word}", ", {word}", ". {Word}", ".\n{Word}", "!!", ""])
-        text = fields.fill(
-            before + template + after + " {filler}" * chance.randint(0, 3 * bool(after))
-        )
-        if kind not in ("name", "address") and chance.random() < 0.1:
-            text = text.upper()
-        spans = [Span(kind, text.index("<"), text.index(">") - 1)] if kind else []
-        yield text.replace("<", "").replace(">", ""), spans
+        text, spans = "", []
+        for kind, template in chance.choices(templates, k=chance.randint(1, 2)):
+            before = chance.choice("    \n") * bool(text) + "{filler} " * chance.randint(0, 3)
+            part = fields.fill(before + template + chance.choice(_ENDINGS))
+            if kind not in ("name", "address") and chance.random() < 0.1:
+                part = part.upper()
+            if kind:
+                spans.append(
+                    Span(kind, len(text) + part.index("<"), len(text) + part.index(">") - 1)
+                )
+            text += part.replace("<", "").replace(">", "")
+        yield text, spans
