@@ -103,7 +103,7 @@ class LicenceScanner:
         Each text is scanned whole and by itself, so other columns and repeated rows play no role.
         A null or empty text has no matches, and a notice that comes twice is found twice.
         """
-        any_key_word = "|".join(sorted(self._key_words))
+        any_key_word = f"(^|[^a-z0-9])({'|'.join(sorted(self._key_words))})($|[^a-z0-9])"
 
         @F.arrow_udf(from_arrow_type(_MATCHES))
         def licence_matches(texts: pa.Array) -> pa.Array:
