@@ -31,7 +31,7 @@ from fjordtally.llm.arrays import (
     text_chunks,
 )
 from fjordtally.llm.components import component_roots
-from fjordtally.llm.occurrences import Occurrences, flattened, shared_occurrences
+from fjordtally.llm.occurrences import Occurrences, summarise_shared
 from fjordtally.llm.shingles import ShingleSets
 from fjordtally.llm.signatures import (
     LARGEST_SMALL_SET,
@@ -85,8 +85,8 @@ def jaccard_join(
             partial(_common_shingles, profiles, save),
             partial(_plan_keys, profiles, similarity, block_sets),
         )
-        shared = _shared_keys(texts, similarity, boundary, common, n_keys)
-        candidates = save(_candidates(shared, sets))
+        listed = _shared_lists(texts, similarity, boundary, common, n_keys).join(sets, "doc_id")
+        candidates = save(listed.where("weight >= least_lists").drop("weight"))
         release_shuffles(spark)
         meetings = save(_scan_lists(_with_blocks(candidates, block_sets), save))
         linked = save(_compare_tiles(texts, meetings, similarity))
@@ -172,9 +172,10 @@ def _plan_keys(profiles: DataFrame, similarity: Similarity, block_sets: int) ->
     return costs.cheapest_boundary(similarity), int(similarity.list_prefix(n_shingles.sum()))
 
 
-def _shared_keys(
+def _shared_lists(
     texts: DataFrame, similarity: Similarity, boundary: int, common: np.ndarray, n_keys: int
 ) -> DataFrame:
+    """The sets that share keys with others: their ``lists``, total ``weight`` and ``family``."""
     order = texts.sparkSession.sparkContext.broadcast(pd.Index(common))
 
     def extract(batch: pa.RecordBatch) -> Occurrences:
@@ -182,23 +183,15 @@ def _shared_keys(
         keys, rows = signature_keys(sets, similarity, boundary, order.value)
         return Occurrences.of(keys, batch["doc_id"].to_numpy()[rows], keys & SUBSET_BIT)
 
-    return shared_occurrences(texts, extract, n_keys)
+    needed = ["company", "count", "owner", "place", "first_owner"]
+    return summarise_shared(texts, extract, n_keys, needed, _weigh_lists, _LISTS_SCHEMA)
 
 
-def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct sets that share enough keys with others, and the ``lists`` that they are in."""
-    by_owner = shared.drop("first_place").groupBy("bucket")
-    listed = by_owner.applyInArrow(_weigh_lists, _LISTS_SCHEMA).join(sets, "doc_id")
-    found = listed.where("weight >= least_lists")
-    return found.select("doc_id", "n_shingles", "n_copies", "least_lists", "family", "lists")
-
-
-def _weigh_lists(bucket: pa.Table) -> pa.Table:
+def _weigh_lists(*columns: np.ndarray) -> pa.RecordBatch:
     """Lists with the same members become one, whose weight is their number.
 
     A shared subset outweighs any need. The first member of a set's longest list names its family.
     """
-    columns = flattened(bucket, "company", "count", "owner", "place", "first_owner")
     order = np.lexsort(columns[:3])
     company, count, owner, is_subset, leader = (column[order] for column in columns)
     runs = run_offsets(changes(owner, company))
@@ -206,7 +199,7 @@ def _weigh_lists(bucket: pa.Table) -> pa.Table:
     per_set = run_offsets(changes(owner[first]))
     longest = first[np.lexsort((leader[first], -count[first], owner[first]))[per_set[:-1]]]
     lists = pa.StructArray.from_arrays([company[first], weights], ["list", "weight"])
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": owner[longest],
             "family": leader[longest],

@@ -5,7 +5,7 @@ shuffled in arrays, one per hash bucket: first by key, and then the shared ones
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -29,15 +29,13 @@ from fjordtally.llm.workspace import shuffle_partitions
 CROWD = 64
 NO_PLACE = -1
 
-_SENT_AT_ONCE = 500_000
 _BUCKET_SIZE = 500_000
-_BUCKETS_PER_PARTITION = 4
 
 _SENT_SCHEMA = (
-    "bucket long, key array<long>, owner array<long>, place array<long>, scattered array<boolean>"
+    "bucket int, key array<long>, owner array<long>, place array<long>, scattered array<boolean>"
 )
 _SHARED_SCHEMA = (
-    "bucket long, owner array<long>, place array<long>, count array<byte>, company array<long>, "
+    "bucket int, owner array<long>, place array<long>, count array<byte>, company array<long>, "
     "first_owner array<long>, first_place array<long>"
 )
 
@@ -62,58 +60,72 @@ class Occurrences(NamedTuple):
         return Occurrences(*(column[rows] for column in self))
 
 
-def shared_occurrences(
-    texts: DataFrame, extract: Callable[[pa.RecordBatch], Occurrences], n_expected: int
+def summarise_shared(
+    texts: DataFrame,
+    extract: Callable[[pa.RecordBatch], Occurrences],
+    n_expected: int,
+    needed: Sequence[str],
+    summarise: Callable[..., pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
-    """The distinct occurrences of all keys that have several.
+    """Summarise, owner by owner, the distinct occurrences of all keys that have several.
 
     ``extract`` gets batches of ``texts`` and should yield about ``n_expected`` occurrences in all.
-    The result has parallel arrays, and all occurrences of one ``owner`` have the same ``bucket``.
-    Beside its ``place``, an occurrence has its key's ``count`` up to ``CROWD``, a hash of the key's
-    owners as ``company``, and the key's smallest occurrence as ``first_owner`` and ``first_place``.
+    ``summarise`` gets all occurrences of some owners, as the ``needed`` ones of these arrays:
+    ``owner``, ``place``, the key's ``count`` up to ``CROWD``, a hash of the key's owners as
+    ``company``, and the key's smallest occurrence as ``first_owner`` and ``first_place``.
 
-    The occurrences of a scattered key are all returned too, but they never meet in one task. The
-    key itself stands in for their company and first owner, and their first place is ``NO_PLACE``.
+    The occurrences of a scattered key are all there too, but they never meet in one task. The key
+    itself stands in for their company and first owner, and their first place is ``NO_PLACE``.
     """
-    n_buckets = max(
-        math.ceil(n_expected / _BUCKET_SIZE),
-        _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession),
+    n_buckets = max(math.ceil(n_expected / _BUCKET_SIZE), shuffle_partitions(texts.sparkSession))
+
+    def per_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_flattened(batch, needed) for batch in batches]:
+            yield summarise(*map(np.concatenate, zip(*parts)))
+
+    return (
+        texts.mapInArrow(partial(_send, extract, n_buckets), _SENT_SCHEMA)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(partial(_keep_shared, n_buckets), _SHARED_SCHEMA)
+        .select("bucket", *needed)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(per_bucket, schema)
     )
 
-    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            if held:
-                rest, scattered = _thin_crowds(Occurrences.joined(held))
-                yield _described(scattered, n_buckets)
-                held = [rest]
-            held.append(Occurrences(*flattened(batch, *Occurrences._fields)))
-        yield _described(Occurrences.joined(held), n_buckets)
 
-    sent = texts.mapInArrow(partial(_send, extract, n_buckets), _SENT_SCHEMA)
-    return sent.groupBy("bucket").applyInArrow(keep_shared, _SHARED_SCHEMA)
+def _flattened(batch: pa.RecordBatch, names: Sequence[str]) -> list[np.ndarray]:
+    return [pc.list_flatten(batch[name]).to_numpy(zero_copy_only=False) for name in names]
 
 
-def flattened(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """Some array columns, each with all its rows end to end."""
-    return [pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False) for name in names]
+def _keep_shared(n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket outgrows its size only through crowds, which are then let go as they come."""
+    parts = (Occurrences(*_flattened(batch, Occurrences._fields)) for batch in batches)
+    pools = _pooled(parts, 2 * _BUCKET_SIZE)
+    if (held := next(pools, None)) is None:
+        return
+    for more in pools:
+        rest, scattered = _thin_crowds(held)
+        yield _described(scattered, n_buckets)
+        held = Occurrences.joined([rest, more])
+    yield _described(held, n_buckets)
 
 
 def _send(
     extract: Callable, n_buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for found in _pooled(map(extract, text_chunks(batches))):
+    for found in _pooled(map(extract, text_chunks(batches)), _BUCKET_SIZE):
         rest, scattered = _thin_crowds(found)
         routes = np.append(rest.key.view(np.uint64), hash_pairs(scattered.key, scattered.owner))
         yield _dealt(Occurrences.joined([rest, scattered])._asdict(), routes, n_buckets)
 
 
-def _pooled(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
+def _pooled(parts: Iterable[Occurrences], least: int) -> Iterator[Occurrences]:
     pool, size = [], 0
     for part in parts:
         pool.append(part)
         size += len(part.key)
-        if size >= _SENT_AT_ONCE:
+        if size >= least:
             yield Occurrences.joined(pool)
             pool, size = [], 0
     if size:
@@ -126,7 +138,7 @@ def _dealt(columns: dict[str, np.ndarray], routes: np.ndarray, n_buckets: int) -
     order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
     offsets = run_offsets(changes(buckets[order]))
     arrays = {name: list_array(column[order], offsets) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **arrays})
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int32), **arrays})
 
 
 def _by_key(found: Occurrences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

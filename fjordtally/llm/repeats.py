@@ -38,7 +38,7 @@ from fjordtally.llm.arrays import (
     text_chunks,
 )
 from fjordtally.llm.hashing import GOLDEN_GAMMA, hash_pairs, mix
-from fjordtally.llm.occurrences import CROWD, NO_PLACE, Occurrences, flattened, shared_occurrences
+from fjordtally.llm.occurrences import CROWD, NO_PLACE, Occurrences, summarise_shared
 from fjordtally.llm.suffix_array import suffix_array
 from fjordtally.llm.workspace import Save, release_shuffles, workspace
 from fjordtally.session import core_count
@@ -133,12 +133,16 @@ def _total_bytes(texts: DataFrame) -> int:
 
 def _passages(texts: DataFrame, length: int, anchor: int, save: Save) -> DataFrame:
     """The passages that may repeat: their ``text``, its offset ``at``, and their ``home``."""
-    n_anchors = 2 * _total_bytes(texts) // (length - anchor + 2)
-    extract = partial(_anchors, length, anchor)
-    shared = shared_occurrences(texts.select("owner", "text"), extract, n_anchors)
-    by_owner = shared.drop("company").groupBy("bucket")
-    runs = save(by_owner.applyInArrow(lambda own: _join_up(own, anchor == length), _RUN_SCHEMA))
-    cut = texts.join(runs.hint("merge"), "owner").select("id", "doc_id", "text", F.inline("runs"))
+    runs = summarise_shared(
+        texts.select("owner", "text"),
+        partial(_anchors, length, anchor),
+        n_expected=2 * _total_bytes(texts) // (length - anchor + 2),
+        needed=["place", "owner", "count", "first_owner", "first_place"],
+        summarise=partial(_join_up, is_last_level=anchor == length),
+        schema=_RUN_SCHEMA,
+    )
+    routed = texts.join(save(runs).hint("merge"), "owner")
+    cut = routed.select("id", "doc_id", "text", F.inline("runs"))
     passage = F.expr(f"substring(text, int(at) + 1, int(count) + {length - 1})")
     return cut.withColumn("text", passage).drop("count")
 
@@ -181,12 +185,11 @@ def _anchors(length: int, anchor: int, batch: pa.RecordBatch) -> Occurrences:
     return found.take(start < n_windows[row])
 
 
-def _join_up(bucket: pa.Table, is_last_level: bool) -> pa.Table:
+def _join_up(*columns: np.ndarray, is_last_level: bool) -> pa.RecordBatch:
     """Each owner's ``runs`` of windows that touch and have the same home.
 
     A crowded anchor is a home of its own, so all copies of a much-used passage are cut alike.
     """
-    columns = flattened(bucket, "place", "owner", "count", "first_owner", "first_place")
     order = np.lexsort(columns[:2])
     place, owner, n_holders, first_owner, first_place = (column[order] for column in columns)
     start, count = place >> _COUNT_BITS, place & _MAX_COUNT
@@ -199,7 +202,7 @@ def _join_up(bucket: pa.Table, is_last_level: bool) -> pa.Table:
     fields = [start[first], row_sums(count, runs), home[first], crowded[first]]
     joined = pa.StructArray.from_arrays(fields, ["at", "count", "home", "crowded"])
     owners = run_offsets(changes(owner[first]))
-    return pa.table({"owner": owner[first[owners[:-1]]], "runs": list_array(joined, owners)})
+    return pa.record_batch({"owner": owner[first[owners[:-1]]], "runs": list_array(joined, owners)})
 
 
 def _search_homes(passages: DataFrame, length: int) -> DataFrame:

@@ -38,7 +38,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the shuffle files of finished steps before the next large one starts.
 
     Its cleaner waits for a garbage collection, which it otherwise asks for only every half hour.
+    The last query stays reachable until another has run, so an empty one comes first.
     """
+    spark.range(0).collect()
     spark._jvm.System.gc()
 
 
