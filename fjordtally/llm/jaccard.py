@@ -2,14 +2,14 @@
 
 1. Equal sets become one, which the smallest ``doc_id`` stands for.
 2. Small sets enumerate subsets and large ones enter inverted lists (see ``signatures``).
-3. Sets that share their longest list are put into *blocks* of bounded size. Each set scans its
-   lists and counts in how many it meets each block.
-4. For every two blocks, the sets that met the other block often enough are compared exactly, in
-   one *tile*. A tile returns a row per set, with its links counted and joined up, never pairs.
-5. The tiles' partial components are merged.
-
-A group of exact copies costs as much as one text. A group of g different near copies is spread
-over (g / block size) squared tiles, since all of its links are counted.
+3. Sets that share their longest list are a family, cut into blocks of bounded size. Each set scans
+   its lists and counts in how many it meets each family.
+4. For every two blocks, the sets that met the other side often enough are compared exactly (see
+   ``tiles``). That gives a row per set, with its links counted and joined up, and never pairs.
+5. The partial components are merged.
+
+In a large group of near copies, those that provably link with each other are not compared. If
+links need no counting, the same goes for all that are already connected.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,14 +41,12 @@ from fjordtally.llm.signatures import (
     signature_keys,
 )
 from fjordtally.llm.tables import without
+from fjordtally.llm.tiles import BLOCK_SETS, Tiling
 from fjordtally.llm.workspace import Save, release_shuffles, workspace
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.session import concurrently
 from fjordtally.sources.tables import stage
 
-BLOCK_SETS = 256
-# A set takes one of a block's places for every so many shingles.
-_SHINGLES_PER_PLACE = 2048
 # The most shingles that are broadcast as common: 8 MB.
 _MAX_COMMON = 1_000_000
 _PROFILE_CHUNK_BYTES = 4 << 20
@@ -63,12 +61,16 @@ _SUBSET_WEIGHT = 1 << 32
 
 
 def jaccard_join(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other
-    documents at or above the threshold, copies included. Shingles are compared by 63-bit hashes.
+    documents at or above the threshold, copies included; without ``count_links`` it is left out.
+    Shingles are compared by 63-bit hashes. ``block_sets`` bounds a task's work, not the result.
 
     A null or blank text has no shingles and no links; a long one is taken whole. Rows without an
     id are left out. Rows with the same id are one document, with the largest of their sets. Only
@@ -88,10 +90,12 @@ def jaccard_join(
         listed = _shared_lists(texts, similarity, boundary, common, n_keys).join(sets, "doc_id")
         candidates = save(listed.where("weight >= least_lists").drop("weight"))
         release_shuffles(spark)
-        meetings = save(_scan_lists(_with_blocks(candidates, block_sets), save))
-        linked = save(_compare_tiles(texts, meetings, similarity))
+        needed = join_lookup(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
+        tiling = Tiling(save(needed.distinct()), similarity, block_sets, save)
+        linked = tiling.links(candidates, count_links)
         roots = component_roots(linked.select("doc_id", "root"), save)
-        return stage(_per_document(members, save(_per_set(sets, linked, roots))), "jaccard")
+        joined = _per_document(members, save(_per_set(sets, linked, roots)))
+        return stage(joined if count_links else joined.drop("n_links"), "jaccard")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -99,8 +103,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Documents without words or without an id link with nothing, so they stay.
     """
-    later = jaccard_join(documents, similarity).where("doc_id != component_id")
-    return without(documents, later, doc_id=F.col("doc_id"))
+    groups = jaccard_join(documents, similarity, count_links=False)
+    return without(documents, groups.where("doc_id != component_id"), doc_id=F.col("doc_id"))
 
 
 def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,62 +213,6 @@ def _weigh_lists(*columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _with_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
-    """Add ``block``: the family, or a slice of it if it is too large for one."""
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    families = candidates.groupBy("family").agg(F.ceil(places / block_sets).alias("n_slices"))
-    sliced = join_lookup(candidates, families.where("n_slices > 1"), ["family"], "left")
-    own_slice = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_slices", F.lit(1)))
-    return sliced.withColumn("block", F.xxhash64("family", own_slice))
-
-
-def _scan_lists(candidates: DataFrame, save: Save) -> DataFrame:
-    """Each set with every block, ``other``, in which it may have a partner."""
-    own = ["doc_id", "n_copies", "least_lists", "block"]
-    entries = candidates.select(*own, F.inline("lists"))
-    lists = save(entries.groupBy("list", F.col("block").alias("other")).count())
-    met = entries.join(lists, "list").where("other != block OR count > 1")
-    counted = met.groupBy(*own, "other").agg(F.sum("weight").alias("weight"))
-    return counted.where("weight >= least_lists").select("doc_id", "n_copies", "block", "other")
-
-
-def _compare_tiles(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked set: the smallest set that it reaches there, and its links there."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        sets = ShingleSets.of_texts(tile["text"], similarity.words)
-        ids = tile["doc_id"].to_numpy()
-        order = np.lexsort((*sets.digests()[::-1], sets.sizes, ids))
-        rows = order[run_offsets(changes(ids[order]))[1:] - 1]
-        sets, ids = sets.take(rows), ids[rows]
-        copies, block, other = (
-            tile[name].to_numpy()[rows] for name in ("n_copies", "block", "other")
-        )
-        shared = sets.overlaps()
-        united = sets.sizes[:, None] + sets.sizes - shared
-        links = (100 * shared >= similarity.percent * united) & (other[:, None] == block)
-        np.fill_diagonal(links, False)
-        linked = links.any(axis=1)
-        roots, n_links = ids[_first_reachable(links)], links @ copies
-        return pa.table({"doc_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
-
-    needed = join_lookup(texts, meetings.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    placed = needed.distinct().join(meetings, "doc_id")
-    corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = placed.withColumns(corners).groupBy(*corners)
-    return tiles.applyInArrow(compare, "doc_id long, root long, n_links long")
-
-
-def _first_reachable(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric adjacency matrix, the first row of its component."""
-    labels = np.arange(len(links))
-    while True:
-        lowest = np.where(links, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lowest, labels):
-            return labels
-        labels = lowest[lowest]
-
-
 def _per_set(sets: DataFrame, linked: DataFrame, roots: DataFrame) -> DataFrame:
     counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_near"))
     known = sets.join(counts, "doc_id", "left").join(roots.toDF("doc_id", "root"), "doc_id", "left")

@@ -12,6 +12,7 @@ from fjordtally.llm.jaccard import drop_near_duplicates, jaccard_join
 from fjordtally.llm.queries import near_duplicate_components
 from fjordtally.llm.shingles import ShingleSets
 from fjordtally.llm.signatures import SUBSET_BIT, Similarity, SizeCosts, signature_keys
+from fjordtally.llm.tiles import Tiling
 from fjordtally.llm.workspace import workspace
 from tests.llm.brute_force import jaccard_components, shingles
 from tests.llm.corpora import documents, edited, prose, stored_texts, words
@@ -48,6 +49,30 @@ def test_short_texts_over_few_words_with_another_threshold(spark):
     assert by_id(found) == jaccard_components(texts, 2, 80)
 
 
+@pytest.mark.parametrize("count_links, most_edits", [(True, 1), (False, 3)])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(
+    spark, monkeypatch, count_links, most_edits
+):
+    def counted(tiling, meetings):
+        n_meetings.append(meetings.count())
+        return compare(tiling, meetings)
+
+    compare, n_meetings = Tiling._compare, []
+    monkeypatch.setattr(Tiling, "_compare", counted)
+    texts = {at: edited(prose(150, -1), 1 + at % most_edits, at) for at in range(2, 3002)}
+    found = jaccard_join(documents(spark, texts.items()), count_links=count_links, block_sets=16)
+    expected = (2, 2999) if count_links else (2,)
+    assert found.drop("doc_id", "n_shingles").distinct().collect() == [expected]
+    assert n_meetings[0] < 3000 * 3000 / 16 / 10
+
+
+def test_components_without_link_counts_match_brute_force(spark):
+    texts = {at: edited(prose(100, -(at % 3)), 1 + at % 7, at) for at in range(3, 500)}
+    found = jaccard_join(documents(spark, texts.items()), count_links=False, block_sets=8)
+    expected = [(doc_id, *figures[:2]) for doc_id, figures in jaccard_components(texts).items()]
+    assert sorted(found.collect()) == expected
+
+
 def test_an_id_with_two_texts_has_the_larger_set(spark):
     long, short = prose(60, 1), prose(30, 2)
     rows = [(1, long + " end"), (2, long), (2, short), (3, short + " end")]
