@@ -70,6 +70,8 @@ def text_chunks(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    # Workers are reused, and Arrow would otherwise keep each task's peak for as long as they live.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

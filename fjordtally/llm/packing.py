@@ -36,7 +36,7 @@ from fjordtally.operators.lookup import join_lookup
 from fjordtally.operators.ranking import running_total
 from fjordtally.sources.tables import stage
 
-_TOKENISED_BYTES_AT_ONCE = 32 << 20
+_TOKENISED_BYTES_AT_ONCE = 16 << 20
 _CUT_TOKENS_AT_ONCE = 1 << 19
 
 _TOKENISED_SCHEMA = "doc_id long, source string, queue int, ahead long, doc_tokens long, ids binary"
@@ -103,7 +103,7 @@ def pack(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")
     )
     queues = mixture.queues(texts.select("source"))
-    vocabulary = documents.sparkSession.sparkContext.broadcast(definition)
+    vocabulary = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     tokenise = partial(_tokenise, vocabulary, queues, end_id, id_type)
     tokenised = texts.mapInArrow(tokenise, _TOKENISED_SCHEMA)
     # Once stored, the order of the queues is fixed, whichever tasks have to be run again.
@@ -139,7 +139,11 @@ def _tokenise(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids, and the tokens that are ``ahead`` of it in its queue in this task."""
-    encoder, names = Encoder(vocabulary.value), pa.array(queues, pa.string())
+    # A worker keeps a broadcast's value between tasks, and with it the words that it has encoded.
+    kept = vocabulary.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["definition"])
+    encoder, names = kept["encoder"], pa.array(queues, pa.string())
     queued = np.zeros(len(queues) + 1, np.int64)
     for batch in text_chunks(batches, _TOKENISED_BYTES_AT_ONCE):
         for rows, ids, offsets in encoder.encode(batch["text"]):

@@ -15,6 +15,7 @@ from fjordtally.llm.arrays import offsets_of, ranges, text_slices
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _WORD_BYTES_AT_ONCE = 1 << 10
+_MAX_KNOWN_WORDS, _MAX_KNOWN_BYTES = 1_000_000, 32 << 20
 _DIVIDER = "^"
 _PROBE = " One  word's\tend,\nthen 12 (more) words.\r\n\x0b\x0c"
 
@@ -30,7 +31,7 @@ class Encoder:
     """Encodes whole texts without special tokens, padding or truncation.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With such a
-    one, each distinct word of a batch is encoded once, which is several times faster.
+    one, each distinct word is encoded once and then remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -43,6 +44,8 @@ class Encoder:
         whole, by_word = (self._encode(texts)[0] for texts in ([_PROBE], _PROBE.split()))
         self.drops_white_space = np.array_equal(whole, by_word)
         self._divider = self._encode([_DIVIDER])[0]
+        self._known_words = pa.array([_DIVIDER])
+        self._known_ids = self._divider, np.array([len(self._divider)])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Consecutive slices of the texts, each with its ids and their offsets. A null is empty."""
@@ -52,35 +55,41 @@ class Encoder:
             for rows, part in zip(slices, parts):
                 yield rows, *self._encode(part.to_pylist())
             return
-        splits = map(pc.ascii_split_whitespace, parts)
-        bounds, words = zip(
-            *((split.offsets, split.values.dictionary_encode()) for split in splits)
-        )
-        shared = pa.chunked_array(own.dictionary for own in words).dictionary_encode()
-        word_ids, word_offsets = self._encode_words(shared.chunks[-1].dictionary)
-        for rows, firsts, own, numbered in zip(slices, bounds, words, shared.chunks, strict=True):
+        bounds, words = [], []
+        for split in map(pc.ascii_split_whitespace, parts):
+            bounds.append(split.offsets.to_numpy())
+            words.append(split.values.dictionary_encode())
+        dictionaries = [self._known_words, *(own.dictionary for own in words)]
+        shared = pa.chunked_array(dictionaries, pa.string()).dictionary_encode().chunks[1:]
+        pa.default_memory_pool().release_unused()
+        word_ids, word_offsets = self._ids_of(shared[-1].dictionary)
+        for rows, firsts, own, numbered in zip(slices, bounds, words, shared, strict=True):
             used = numbered.indices.to_numpy()[own.indices.to_numpy()]
             starts = word_offsets[used]
             lengths = word_offsets[used + 1] - starts
-            yield rows, word_ids[ranges(starts, lengths)], offsets_of(lengths)[firsts.to_numpy()]
+            yield rows, word_ids[ranges(starts, lengths)], offsets_of(lengths)[firsts]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many words go as one text with a divider after each, unless they hold its id too."""
-        ids, lengths = [], []
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of distinct words that begin with the known ones."""
+        parts = [self._known_ids, *self._encode_words(words[len(self._known_words) :])]
+        ids, lengths = (np.concatenate(part).astype(np.int32, copy=False) for part in zip(*parts))
+        if len(words) <= _MAX_KNOWN_WORDS and words.nbytes <= _MAX_KNOWN_BYTES:
+            self._known_words, self._known_ids = words, (ids, lengths)
+        return ids, offsets_of(lengths)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their number per word. Words go as one text, unless they hold the divider."""
         for rows in text_slices(words, _WORD_BYTES_AT_ONCE):
             some = words[rows].to_numpy(zero_copy_only=False).tolist()
             joined = self._encode([f" {_DIVIDER} ".join([*some, ""])])[0]
             divides = np.isin(joined, self._divider)
             if len(self._divider) == 1 and divides.sum() == len(some):
-                ids.append(joined[~divides])
-                lengths.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+                yield joined[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
             else:
                 one_by_one, offsets = self._encode(some)
-                ids.append(one_by_one)
-                lengths.append(np.diff(offsets))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+                yield one_by_one, np.diff(offsets)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(list(map(len, lists)))
+        return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists)))
