@@ -47,14 +47,29 @@ class Level(NamedTuple):
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text, whatever rows stand beside it. A null text is empty."""
+    """The fingerprint of a whole text, of any length. A null text is empty.
 
-    @F.arrow_udf("string")
-    def parsed_fingerprint(texts: pa.Array) -> pa.Array:
-        parts = (_fingerprints(texts[rows]) for rows in text_slices(texts, _PARSED_BYTES_AT_ONCE))
-        return pa.array([row.tobytes().hex() for part in parts for row in part], pa.string())
+    It depends on nothing but the text, so other columns and repeated rows play no role.
+    """
+    return fingerprints(text)[0]
+
+
+def fingerprints(*texts: Column | str) -> Column:
+    """An array with the fingerprint of each text. Equal texts in nearby rows are parsed once."""
+
+    @F.arrow_udf("array<string>")
+    def parsed_fingerprints(*columns: pa.Array) -> pa.Array:
+        found = []
+        for rows in text_slices(columns[0]):
+            together = pa.concat_arrays([column[rows] for column in columns])
+            distinct = together.fill_null("").dictionary_encode()
+            parts = text_slices(distinct.dictionary, _PARSED_BYTES_AT_ONCE)
+            prints = np.vstack([_fingerprints(distinct.dictionary[part]) for part in parts])
+            by_row = distinct.indices.to_numpy().reshape(len(columns), -1).T
+            found += ([one.tobytes().hex() for one in row] for row in prints[by_row])
+        return pa.array(found, pa.list_(pa.string()))
 
-    return parsed_fingerprint(text)
+    return parsed_fingerprints(*texts)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
