@@ -16,12 +16,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fjordtally.llm.arrays import changes, row_numbers, row_sums, run_offsets, text_bytes, text_slices
+from fjordtally.llm.arrays import (
+    changes,
+    row_numbers,
+    row_sums,
+    run_offsets,
+    text_bytes,
+    text_slices,
+)
 from fjordtally.llm.hashing import GOLDEN_GAMMA, WHITE_SPACE, hash_words, mix
 from fjordtally.llm.workspace import workspace
 
 FEATURE_BITS = 20
 _BIAS = 1 << FEATURE_BITS
+# The accumulators are averaged in so many parts, so that no task holds those of all shards.
+_PARTS = 128
 
 # Words are runs of letters and digits, which all bytes beyond ASCII count as, or runs of symbols.
 _BYTE_CLASSES = bytes(
@@ -179,10 +188,21 @@ def _mean_progress(examples: DataFrame, start: Broadcast, training: Training) ->
 
     def learn(shard: pa.Table) -> pa.Table:
         shard, state = shard.sort_by("draw"), start.value.copy()
-        follow_the_leader(state, shard["text"].combine_chunks(), shard["target"].to_numpy(), training)
-        return pa.table({"shard": shard["shard"][:1], "moved": [(state - start.value).tobytes()]})
+        texts, targets = shard["text"].combine_chunks(), shard["target"].to_numpy()
+        follow_the_leader(state, texts, targets, training)
+        moved = [part.tobytes() for part in np.array_split((state - start.value).ravel(), _PARTS)]
+        return pa.table(
+            {"part": range(_PARTS), "shard": [shard["shard"][0]] * _PARTS, "moved": moved}
+        )
+
+    def average(part: pa.Table) -> pa.Table:
+        moves = text_bytes(part.sort_by("shard")["moved"])[0].view(np.float32).reshape(
+            len(part), -1
+        )
+        return pa.table({"part": part["part"][:1], "moved": [moves.mean(axis=0).tobytes()]})
 
     shards = examples.withColumn("shard", F.pmod("draw", F.lit(training.shards))).groupBy("shard")
-    passes = sorted(shards.applyInArrow(learn, "shard long, moved binary").collect())
-    moves = (np.frombuffer(moved, np.float32).reshape(2, -1) for _, moved in passes)
-    return sum(moves) / max(len(passes), 1)
+    parts = shards.applyInArrow(learn, "part long, shard long, moved binary").groupBy("part")
+    means = sorted(parts.applyInArrow(average, "part long, moved binary").collect())
+    moved = np.frombuffer(b"".join(mean for _, mean in means), np.float32)
+    return moved.reshape(2, -1) if means else np.zeros((2, 1), np.float32)
