@@ -45,7 +45,8 @@ _SHAPES = np.array(
     ],
     np.uint64,
 )
-_SAME_AS_LAST_WORD = 256
+# The shape of a word that equals one of the two before it.
+_REPEATED_WORD = 256
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Training:
     max_examples: int = 20_000
     shards: int = 8
     rounds: int = 3
-    alpha: float = 2.0
+    alpha: float = 8.0
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
@@ -87,12 +88,13 @@ def hashed_ngrams(texts: pa.Array) -> SparseRows:
     data, offsets = text_bytes(texts)
     words = hash_words(data, offsets, _BYTE_CLASSES)
     rows = row_numbers(words.offsets)
-    shapes = mix(
-        np.where(changes(words.hashes, rows), _SHAPES[data[words.starts]], _SAME_AS_LAST_WORD)
-    )
+    shapes = _SHAPES[data[words.starts]]
+    for back in (2, 1):
+        repeats = (words.hashes[back:] == words.hashes[:-back]) & (rows[back:] == rows[:-back])
+        shapes[back:][repeats] = _REPEATED_WORD
     row_bits, opens_text = rows << (FEATURE_BITS + 1), changes(rows)
     cells = [np.arange(len(texts)) << (FEATURE_BITS + 1) | _BIAS]
-    for unigrams in (words.hashes, shapes):
+    for unigrams in (words.hashes, mix(shapes)):
         bigrams = np.where(opens_text, 1, np.roll(unigrams, 1)) * GOLDEN_GAMMA + unigrams
         for ngrams in (unigrams, bigrams):
             cells.append(row_bits | (ngrams >> (64 - FEATURE_BITS)).view(np.int64))
