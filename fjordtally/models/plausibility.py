@@ -16,6 +16,7 @@ from fjordtally.functions.measures import GRAMS_PER_TONNE, KG_PER_TONNE, SECONDS
 from fjordtally.operators.lookup import Lookup
 from fjordtally.operators.ranking import number_rows
 from fjordtally.schema import AIR_POLLUTANTS
+from fjordtally.session import checkpoint
 
 
 class Relation(NamedTuple):
@@ -75,8 +76,10 @@ def rank_implausible(rows: DataFrame, facts: DataFrame) -> DataFrame:
     for name, peers in classes.items():
         own = per_class.select("peers", F.col("norms").alias(name))
         rows = own.join(rows.withColumn("peers", peers), ["peers"], "left")
-    worst = F.array_max(F.array(*map(_judged, range(len(RELATIONS)), RELATIONS)))
-    judged = rows.select("file_id", "row_no", F.inline(F.array(worst)))
+    ratios = F.array(*map(_with_norm, range(len(RELATIONS)), RELATIONS))
+    worst = F.array_max(F.transform(ratios, _judged)).alias("worst")
+    # Stored, since sorting samples its input first and would otherwise score every row twice.
+    judged = checkpoint(rows.select("file_id", "row_no", worst)).select("*", "worst.*")
     has_score = F.col("score").isNotNull()
     scored = judged.select(
         "file_id",
@@ -135,18 +138,25 @@ def _learn_norms(facts: DataFrame) -> DataFrame:
     )
 
 
-def _judged(number: int, relation: Relation) -> Column:
-    """A relation's score in a row, followed by what breaks ties and what explains the score."""
-    norm = F.expr(f"coalesce({relation.peers}[{number}], overall[{number}])")
-    kind, observed = F.expr(relation.kind()), F.expr(relation.observed())
-    offset = F.ln(observed) - norm["centre"]
+def _with_norm(number: int, relation: Relation) -> Column:
+    return F.expr(
+        f"""struct({number} AS number, '{relation.name}' AS relation, {relation.kind()} AS kind,
+                   {relation.observed()} AS observed,
+                   coalesce({relation.peers}[{number}], overall[{number}]) AS norm)"""
+    )
+
+
+def _judged(ratio: Column) -> Column:
+    """A ratio's score, followed by what breaks ties and what explains the score."""
+    norm, kind = ratio["norm"], ratio["kind"]
+    offset = F.ln(ratio["observed"]) - norm["centre"]
     deviation = F.greatest(
         offset / norm["spread_above"], -offset / norm["spread_below"], F.get(norm["rarities"], kind)
     )
     return F.struct(
         F.when(kind == _NEGATIVE, NEGATIVE_SCORE).otherwise(deviation).alias("score"),
-        F.lit(-number).alias("precedence"),
-        F.lit(relation.name).alias("relation"),
-        observed.alias("observed"),
+        (-ratio["number"]).alias("precedence"),
+        ratio["relation"].alias("relation"),
+        ratio["observed"].alias("observed"),
         F.exp(norm["centre"]).alias("usual"),
     )

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordtally.operators.skew import gather_by
 from fjordtally.schema import fact_schema, require_schema
 from fjordtally.session import concurrently
 from fjordtally.sources import folders
@@ -56,11 +55,12 @@ class PeriodTable:
         number, live = self._batches.next_number(), self._manifest()
         columns = [name for name in (*fact_schema().names, "origin") if name in facts.columns]
         own = facts.select(*columns, F.lit(number).alias("batch_no"), period_name().alias("period"))
-        writer = writer_of(clustered(gather_by(own, ["period"]), "period")).partitionBy("period")
+        # Rebalancing gives a small period one task and one file, and splits a large one.
+        writer = writer_of(clustered(own.hint("rebalance", "period"), "period"))
         with folders.publishing(self._spark, self._batches.folder(number)) as draft:
             _, n_quarantined = concurrently(
                 self._spark,
-                lambda: writer.parquet(f"{draft}/facts"),
+                lambda: writer.parquet(f"{draft}/facts", partitionBy="period"),
                 lambda: 0 if quarantine is None else write_table(quarantine, f"{draft}/quarantine"),
             )
             for folder in folders.children(self._spark, f"{draft}/facts", "period=*"):

@@ -87,6 +87,7 @@ def test_measuring_double_counting_shuffles_only_narrow_rows(spark, sample_dir):
 
 def test_rows_are_scored_for_plausibility_where_they_lie(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("fjordtally.models.plausibility.number_rows", lambda ordered, _: ordered)
+    monkeypatch.setattr("fjordtally.models.plausibility.checkpoint", lambda scored: scored)
     assert shuffled_columns(models.implausible_report_rows(spark, sample_dir)) == [6]
 
 

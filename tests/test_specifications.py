@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, duck_records
 QUERIES = named_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
 NEED_A_MUNICIPALITY = {"municipality_extract", "municipality_variables", "municipality_workbook"}
+TAKE_ANY_SCHEMA = {"profile_label_domains"}
 LACKING_COLUMNS = {"version", "sum_ch4", "file_bytes", "line_text", "label_rank"}
 SIZE_DEPENDENT = [
     "consolidate_reports",
@@ -87,7 +88,7 @@ def test_query_copes_with_nulls_and_repeated_rows(runs, data_dirs, name, data):
 
 
 @pytest.mark.parametrize("data", ["lacking"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TAKE_ANY_SCHEMA))
 def test_table_that_lacks_a_column_is_refused(runs, name, data):
     with pytest.raises(SchemaMismatch, match="is missing"):
         runs[name, data].result()
