@@ -52,9 +52,10 @@ _MAX_COMMON = 1_000_000
 _PROFILE_CHUNK_BYTES = 4 << 20
 
 _SET = ["n_shingles", "digest_high", "digest_low"]
+_NEEDS = ["least_lists", "least_if_smaller"]
 _PROFILE_SCHEMA = (
     "doc_id long, n_shingles long, digest_high long, digest_low long, least_lists long, "
-    "repeated array<long>, crowding double"
+    "least_if_smaller long, repeated array<long>, crowding double"
 )
 _LISTS_SCHEMA = "doc_id long, family long, weight long, lists array<struct<list long, weight long>>"
 _SUBSET_WEIGHT = 1 << 32
@@ -88,7 +89,8 @@ def jaccard_join(
             partial(_plan_keys, profiles, similarity, block_sets),
         )
         listed = _shared_lists(texts, similarity, boundary, common, n_keys).join(sets, "doc_id")
-        candidates = save(listed.where("weight >= least_lists").drop("weight"))
+        listed = listed.withColumn("is_loose", F.col("weight") < F.col("least_if_smaller"))
+        candidates = save(listed.where("weight >= least_lists"))
         release_shuffles(spark)
         needed = join_lookup(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
         tiling = Tiling(save(needed.distinct()), similarity, block_sets, save)
@@ -134,6 +136,7 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
                 "digest_high": high,
                 "digest_low": low,
                 "least_lists": similarity.least_lists(sizes),
+                "least_if_smaller": similarity.least_lists_if_smaller(sizes),
                 "repeated": list_array(values[hits].view(np.int64), bounds),
                 "crowding": np.bincount(rows, scanned, len(sizes)) / len(originals),
             }
@@ -142,9 +145,9 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _distinct_sets(profiles: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
     """Each document with its set, and each non-empty set with its first document and copies."""
-    largest = F.max(F.struct(*_SET, "least_lists")).alias("set")
+    largest = F.max(F.struct(*_SET, *_NEEDS)).alias("set")
     members = save(profiles.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
-    sets = members.where("n_shingles > 0").groupBy(*_SET, "least_lists")
+    sets = members.where("n_shingles > 0").groupBy(*_SET, *_NEEDS)
     return members, save(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
 
 

@@ -2,12 +2,14 @@
 
 A *candidate* is a distinct set: ``doc_id``, ``n_shingles``, ``n_copies``, the weighted inverted
 ``lists`` that it is in, the ``least_lists`` that it shares with any partner, and a ``family`` of
-sets that it probably resembles. Families are cut into *blocks*, and two blocks make a *tile*.
+sets that it probably resembles. One that ``is_loose`` has so many shingles of its own that it can
+only link with a smaller set, so two loose ones never link, however much boilerplate they share.
+Families are cut into *blocks*, and two blocks make a *tile*.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.llm.arrays import changes, row_sums, run_offsets
@@ -32,12 +34,12 @@ class Tiling:
         """Rows of ``doc_id``, a ``root`` in its component, and ``n_links`` to be added up."""
         cores = self._cores(candidates, count_links)
         marked = join_lookup(candidates, cores.select("doc_id", "core"), ["doc_id"], "left")
-        sliced = self._sliced(marked.withColumn("family", F.coalesce("core", "family")))
+        family = F.coalesce("core", F.xxhash64("family", "is_loose"))
+        is_loose = F.col("is_loose") & F.isnull("core")
+        sliced = self._sliced(marked.withColumns({"family": family, "is_loose": is_loose}))
         compared = self._compare(self._save(self._scan_lists(sliced)))
 
-        totals = cores.groupBy("core").agg(
-            F.min("doc_id").alias("root"), F.sum("n_copies").alias("n")
-        )
+        totals = cores.groupBy("core").agg(F.expr("min(doc_id) root"), F.expr("sum(n_copies) n"))
         implied = join_lookup(cores, totals, ["core"]).selectExpr("doc_id", "root", "n - n_copies")
         return self._save(compared.union(implied))
 
@@ -71,28 +73,25 @@ class Tiling:
         # A copy that lacks its group's first key has strayed into a lesser family. Its lists vote.
         own = ["doc_id", "n_shingles", "n_copies"]
         members = large.join(candidates, ["family"])
-        entries = members.select(
-            *own, F.struct("n_slices", "family").alias("rank"), F.inline("lists")
-        )
-        votes = join_lookup(
-            entries, entries.groupBy("list").agg(F.max("rank").alias("top")), ["list"]
-        )
-        united = votes.groupBy(own).agg(F.mode("top.family", deterministic=True).alias("family"))
-
-        trials = F.explode(F.expr("IF(slice = 0, sequence(0, n_slices - 1), array(slice))"))
-        placed = self._sliced(self._save(united)).withColumns(
-            {"core": _core_name(), "trial": trials}
-        )
-        tiles = placed.join(self._texts, "doc_id").groupBy("core", "trial")
+        entries = members.selectExpr(*own, "struct(n_slices, family) AS rank", "inline(lists)")
+        tops = entries.groupBy("list").agg(F.max("rank")["family"].alias("top"))
+        votes = join_lookup(entries, tops, ["list"]).groupBy(own)
+        united = self._save(votes.agg(F.mode("top", deterministic=True).alias("family")))
+
+        trial = F.explode(F.expr("IF(slice = 0, sequence(0, n_slices - 1), array(slice))"))
+        placed = self._sliced(united).withColumns({"core": F.xxhash64("family"), "trial": trial})
+        tiles = join_lookup(self._texts, placed, ["doc_id"]).groupBy("core", "trial")
         return self._save(tiles.applyInArrow(find_core, schema))
 
     def _scan_lists(self, sliced: DataFrame) -> DataFrame:
         """Each set with its ``block``, and every ``other`` of a family in enough of its lists."""
         own = ["doc_id", "n_copies", "least_lists", "family", "slice"]
-        entries = sliced.select(*own, "n_slices", "core", F.inline("lists"))
-        lists = entries.groupBy("list", F.col("family").alias("met"), "n_slices").count()
+        entries = sliced.select(*own, "n_slices", "core", "is_loose", F.inline("lists"))
+        lists = entries.groupBy("list", "family", "n_slices", "is_loose").count()
+        lists = lists.withColumnsRenamed({"family": "met", "is_loose": "met_is_loose"})
         scanned = entries.drop("n_slices").join(self._save(lists), "list")
         met = scanned.where("met != family OR count > 1 AND core IS NULL")
+        met = met.where("NOT (is_loose AND met_is_loose)")
         counted = met.groupBy(*own, "met", "n_slices").agg(F.sum("weight").alias("weight"))
         others = "transform(sequence(0, n_slices - 1), slice -> xxhash64(met, slice))"
         return counted.where("weight >= least_lists").selectExpr(
@@ -111,12 +110,8 @@ class Tiling:
             return pa.table({"doc_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
         corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        tiles = meetings.join(self._texts, "doc_id").withColumns(corners).groupBy(*corners)
-        return tiles.applyInArrow(compare, "doc_id long, root long, n_links long")
-
-
-def _core_name() -> Column:
-    return F.xxhash64("family").bitwiseOR(1)
+        tiles = join_lookup(self._texts, meetings, ["doc_id"]).withColumns(corners)
+        return tiles.groupBy(*corners).applyInArrow(compare, "doc_id long, root long, n_links long")
 
 
 def _distinct_sets(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, ShingleSets]:
