@@ -52,10 +52,10 @@ _MAX_COMMON = 1_000_000
 _PROFILE_CHUNK_BYTES = 4 << 20
 
 _SET = ["n_shingles", "digest_high", "digest_low"]
-_NEEDS = ["least_lists", "least_if_smaller"]
+_NEEDS = ["least_lists", "n_unlisted"]
 _PROFILE_SCHEMA = (
     "doc_id long, n_shingles long, digest_high long, digest_low long, least_lists long, "
-    "least_if_smaller long, repeated array<long>, crowding double"
+    "n_unlisted long, repeated array<long>, crowding double"
 )
 _LISTS_SCHEMA = "doc_id long, family long, weight long, lists array<struct<list long, weight long>>"
 _SUBSET_WEIGHT = 1 << 32
@@ -89,7 +89,6 @@ def jaccard_join(
             partial(_plan_keys, profiles, similarity, block_sets),
         )
         listed = _shared_lists(texts, similarity, boundary, common, n_keys).join(sets, "doc_id")
-        listed = listed.withColumn("is_loose", F.col("weight") < F.col("least_if_smaller"))
         candidates = save(listed.where("weight >= least_lists"))
         release_shuffles(spark)
         needed = join_lookup(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
@@ -136,7 +135,7 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
                 "digest_high": high,
                 "digest_low": low,
                 "least_lists": similarity.least_lists(sizes),
-                "least_if_smaller": similarity.least_lists_if_smaller(sizes),
+                "n_unlisted": sizes - similarity.list_prefix(sizes),
                 "repeated": list_array(values[hits].view(np.int64), bounds),
                 "crowding": np.bincount(rows, scanned, len(sizes)) / len(originals),
             }

@@ -51,10 +51,6 @@ class Similarity:
         """The number of inverted lists in which a set meets each of its partners."""
         return self._shared_in_prefix(self.least_overlap(size))
 
-    def least_lists_if_smaller(self, size: np.ndarray) -> np.ndarray:
-        """The lists of its prefix that a set cannot be alone in if a partner is as large as it."""
-        return self.list_prefix(size) - size * (100 - self.percent) // (100 + self.percent)
-
     def _shared_in_prefix(self, size: np.ndarray) -> np.ndarray:
         # Grows with the set, so that a phrase in common does not make two long texts candidates.
         return np.minimum(3 + size // 16, self.least_overlap(size))

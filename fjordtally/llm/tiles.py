@@ -1,15 +1,14 @@
 """Comparing the candidates of a Jaccard join exactly, in tasks of bounded size.
 
-A *candidate* is a distinct set: ``doc_id``, ``n_shingles``, ``n_copies``, the weighted inverted
-``lists`` that it is in, the ``least_lists`` that it shares with any partner, and a ``family`` of
-sets that it probably resembles. One that ``is_loose`` has so many shingles of its own that it can
-only link with a smaller set, so two loose ones never link, however much boilerplate they share.
-Families are cut into *blocks*, and two blocks make a *tile*.
+A *candidate* is a distinct set: ``doc_id``, ``n_copies``, ``n_shingles`` of which ``n_unlisted``
+lie beyond its prefix, the inverted ``lists`` that it shares and their total ``weight``, and a
+``family`` of sets that it probably resembles. Families are cut into *blocks*, and two blocks make a
+*tile*.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordtally.llm.arrays import changes, row_sums, run_offsets
@@ -33,10 +32,13 @@ class Tiling:
     def links(self, candidates: DataFrame, count_links: bool) -> DataFrame:
         """Rows of ``doc_id``, a ``root`` in its component, and ``n_links`` to be added up."""
         cores = self._cores(candidates, count_links)
+        percent = self._similarity.percent
+        leeway = F.expr(f"{100 + percent} * n_unlisted - {percent} * n_shingles")
         marked = join_lookup(candidates, cores.select("doc_id", "core"), ["doc_id"], "left")
-        family = F.coalesce("core", F.xxhash64("family", "is_loose"))
-        is_loose = F.col("is_loose") & F.isnull("core")
-        sliced = self._sliced(marked.withColumns({"family": family, "is_loose": is_loose}))
+        # Sets that share too little to link with one of their own size make families of their own.
+        is_tight = self._may_link("weight", "n_shingles", "leeway")
+        family = F.coalesce("core", F.xxhash64("family", is_tight))
+        sliced = self._sliced(marked.withColumn("leeway", leeway).withColumn("family", family))
         compared = self._compare(self._save(self._scan_lists(sliced)))
 
         totals = cores.groupBy("core").agg(F.expr("min(doc_id) root"), F.expr("sum(n_copies) n"))
@@ -70,34 +72,54 @@ class Tiling:
         large = self._large_families(candidates)
         if not large.n_rows:
             return candidates.select("doc_id", "n_copies", F.col("family").alias("core")).limit(0)
-        # A copy that lacks its group's first key has strayed into a lesser family. Its lists vote.
-        own = ["doc_id", "n_shingles", "n_copies"]
-        members = large.join(candidates, ["family"])
-        entries = members.selectExpr(*own, "struct(n_slices, family) AS rank", "inline(lists)")
-        tops = entries.groupBy("list").agg(F.max("rank")["family"].alias("top"))
-        votes = join_lookup(entries, tops, ["list"]).groupBy(own)
-        united = self._save(votes.agg(F.mode("top", deterministic=True).alias("family")))
-
-        trial = F.explode(F.expr("IF(slice = 0, sequence(0, n_slices - 1), array(slice))"))
-        placed = self._sliced(united).withColumns({"core": F.xxhash64("family"), "trial": trial})
+        united = self._save(_with_strays(candidates, large))
+        # The set with fewest shingles of its own is the likeliest original, so it joins the sample.
+        centrality = F.expr("struct(weight / (n_shingles - n_unlisted), n_copies, doc_id)")
+        centres = united.groupBy("family").agg(F.max(centrality)["doc_id"].alias("centre"))
+        sliced = join_lookup(self._sliced(united), centres, ["family"])
+        sliced = sliced.withColumn("slice", F.expr("IF(doc_id = centre, 0, slice)"))
+        trial = "explode(IF(slice = 0, sequence(0, n_slices - 1), array(slice))) AS trial"
+        placed = sliced.selectExpr("doc_id", "n_copies", "xxhash64(family) AS core", "slice", trial)
         tiles = join_lookup(self._texts, placed, ["doc_id"]).groupBy("core", "trial")
         return self._save(tiles.applyInArrow(find_core, schema))
 
     def _scan_lists(self, sliced: DataFrame) -> DataFrame:
         """Each set with its ``block``, and every ``other`` of a family in enough of its lists."""
-        own = ["doc_id", "n_copies", "least_lists", "family", "slice"]
-        entries = sliced.select(*own, "n_slices", "core", "is_loose", F.inline("lists"))
-        lists = entries.groupBy("list", "family", "n_slices", "is_loose").count()
-        lists = lists.withColumnsRenamed({"family": "met", "is_loose": "met_is_loose"})
-        scanned = entries.drop("n_slices").join(self._save(lists), "list")
+        own = ["doc_id", "n_copies", "n_shingles", "least_lists", "leeway", "family", "slice"]
+        members = sliced.withColumn("list", F.explode("lists.list"))
+        lists = members.groupBy("list", F.col("family").alias("met"), "n_slices").agg(
+            F.min("n_shingles").alias("smallest"),
+            F.max("leeway").alias("laxest"),
+            F.max("weight").alias("heaviest"),
+            F.count("*").alias("count"),
+        )
+        scanned = sliced.select(*own, "core", F.inline("lists")).join(self._save(lists), "list")
         met = scanned.where("met != family OR count > 1 AND core IS NULL")
-        met = met.where("NOT (is_loose AND met_is_loose)")
-        counted = met.groupBy(*own, "met", "n_slices").agg(F.sum("weight").alias("weight"))
+        counted = met.groupBy(*own, "met", "n_slices").agg(
+            F.least(F.sum("weight"), F.max("heaviest")).alias("in_common"),
+            F.min("smallest").alias("smallest"),
+            F.max("laxest").alias("laxest"),
+        )
+        enough = F.expr("in_common >= least_lists") & self._may_link(
+            "in_common", "smallest", "laxest"
+        )
         others = "transform(sequence(0, n_slices - 1), slice -> xxhash64(met, slice))"
-        return counted.where("weight >= least_lists").selectExpr(
+        return counted.where(enough).selectExpr(
             "doc_id", "n_copies", "xxhash64(family, slice) AS block", f"explode({others}) AS other"
         )
 
+    def _may_link(self, in_common: str, other_size: str, other_leeway: str) -> Column:
+        """Whether so many lists in common leave a set any chance of linking with another.
+
+        A link needs ``(100 + percent) * overlap >= percent * (size + other size)``, and whatever
+        the sets share beyond those lists is among the unlisted shingles of the one whose prefix
+        ends first. ``leeway`` gathers a set's own terms of that inequality.
+        """
+        percent = self._similarity.percent
+        own = f"{percent} * {other_size} - leeway"
+        other = f"{percent} * n_shingles - {other_leeway}"
+        return F.expr(f"{100 + percent} * {in_common} >= least({own}, {other})")
+
     def _compare(self, meetings: DataFrame) -> DataFrame:
         """Per tile and linked set: the smallest set that it reaches there, and its links there."""
         similarity = self._similarity
@@ -114,6 +136,19 @@ class Tiling:
         return tiles.groupBy(*corners).applyInArrow(compare, "doc_id long, root long, n_links long")
 
 
+def _with_strays(candidates: DataFrame, large: Lookup) -> DataFrame:
+    """The sets that share a list with a large family, each in the one that most of its lists have.
+
+    A copy that lacks its group's first key has strayed into a lesser family, and so comes back.
+    """
+    members = large.join(candidates, ["family"]).select("family", "n_slices", F.inline("lists"))
+    tops = members.groupBy("list").agg(F.max(F.struct("n_slices", "family"))["family"].alias("top"))
+    own = ["doc_id", "n_shingles", "n_copies", "weight", "n_unlisted"]
+    entries = candidates.select(*own, F.explode("lists.list").alias("list"))
+    votes = join_lookup(entries, tops, ["list"]).groupBy(own)
+    return votes.agg(F.mode("top", deterministic=True).alias("family"))
+
+
 def _distinct_sets(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, ShingleSets]:
     """A tile's rows by ascending id, and their sets. Of several with one id, the largest counts."""
     sets, ids = ShingleSets.of_texts(tile["text"], similarity.words), tile["doc_id"].to_numpy()

@@ -42,6 +42,17 @@ def test_odd_rows_chains_and_groups_larger_than_a_block(spark):
     assert by_id(found) == jaccard_components(dict(rows))
 
 
+def test_texts_within_longer_ones_link_right_up_to_the_threshold(spark):
+    chance, texts = random.Random(2), {}
+    for at in range(0, 900, 3):
+        size = chance.randint(5, 300)
+        whole = words(size + chance.randint(0, size // 2), at)
+        parts = whole[:size], whole, whole[chance.randint(0, size // 2) :]
+        texts |= {at + n: " ".join(part) for n, part in enumerate(parts[: 2 + at % 2])}
+    found = jaccard_join(documents(spark, texts.items(), partitions=1))
+    assert by_id(found) == jaccard_components(texts)
+
+
 def test_short_texts_over_few_words_with_another_threshold(spark):
     chance = random.Random(1)
     texts = {at: " ".join(chance.choices("abcd", k=chance.randint(1, 14))) for at in range(500)}
@@ -49,21 +60,34 @@ def test_short_texts_over_few_words_with_another_threshold(spark):
     assert by_id(found) == jaccard_components(texts, 2, 80)
 
 
-@pytest.mark.parametrize("count_links, most_edits", [(True, 1), (False, 3)])
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(
-    spark, monkeypatch, count_links, most_edits
-):
+@pytest.fixture
+def meeting_counts(monkeypatch):
+    """For each join, how many times it sent a set to a tile."""
+
     def counted(tiling, meetings):
-        n_meetings.append(meetings.count())
+        counts.append(meetings.count())
         return compare(tiling, meetings)
 
-    compare, n_meetings = Tiling._compare, []
+    compare, counts = Tiling._compare, []
     monkeypatch.setattr(Tiling, "_compare", counted)
+    return counts
+
+
+@pytest.mark.parametrize("count_links, most_edits", [(True, 1), (False, 3)])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(
+    spark, meeting_counts, count_links, most_edits
+):
     texts = {at: edited(prose(150, -1), 1 + at % most_edits, at) for at in range(2, 3002)}
     found = jaccard_join(documents(spark, texts.items()), count_links=count_links, block_sets=16)
     expected = (2, 2999) if count_links else (2,)
     assert found.drop("doc_id", "n_shingles").distinct().collect() == [expected]
-    assert n_meetings[0] < 3000 * 3000 / 16 / 10
+    assert meeting_counts[0] < 3000 * 3000 / 16 / 10
+
+
+def test_pages_that_share_much_boilerplate_are_not_compared(spark, meeting_counts):
+    texts = {at: f"{prose(160, 0)} {prose(40, at)}" for at in range(1, 300)}
+    found = jaccard_join(documents(spark, texts.items()), block_sets=16)
+    assert found.where("n_links > 0").count() == 0 and meeting_counts == [0]
 
 
 def test_components_without_link_counts_match_brute_force(spark):
@@ -117,6 +141,8 @@ def test_similar_sets_meet_wherever_the_boundary_is(boundary, percent):
                     assert any(is_subset)
                 else:
                     assert len(is_subset) >= similarity.least_lists(len(one))
+                    unlisted = max(n - similarity.list_prefix(n) for n in (len(one), len(other)))
+                    assert len(is_subset) >= len(one & other) - unlisted
 
 
 def test_boundary_rises_when_inverted_lists_are_long():
