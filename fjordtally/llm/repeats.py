@@ -48,7 +48,7 @@ from fjordtally.sources.tables import stage
 _COUNT_BITS = 8
 _MAX_COUNT = (1 << _COUNT_BITS) - 1
 # First occurrences within so many bytes make one home, and a passage has at most so many windows.
-_HOME_BYTES = 1024
+_HOME_BYTES = 256
 _PASSAGE_WINDOWS = 4096
 # A task searches about this much, and builds each suffix array over about that much.
 _TASK_BYTES = 2 << 20

@@ -45,28 +45,33 @@ def _lyndon_groups(data: np.ndarray) -> tuple[list[int], list[int]]:
 
     current = group_below[size + 1]
     while current:
-        pointed_to = {}
+        pointed_to = []
         for start in members[current]:
             if group[start] == current:
                 before = start - 1
                 while group[before] >= current:
                     before = smaller[before]
                 smaller[start] = before
-                pointed_to[before] = pointed_to.get(before, 0) + 1
-        pointed_to.pop(-1, None)
-        moves = {}
-        for before, times in pointed_to.items():
-            moves.setdefault((times, group[before]), []).append(before)
-        for move in sorted(moves, reverse=True):
-            old, moved = move[1], moves[move]
-            top = limit[old]
-            new = top - len(moved)
-            if new > old:
-                limit[old], limit[new] = new, top
-                group_below[new], group_below[top] = old, new
-                for before in moved:
-                    group[before] = new
-            members[new] = moved
+                pointed_to.append(before)
+        # Members ascend, so equal pointers are neighbours. A suffix moves once for each of them.
+        while pointed_to:
+            moves, again, last = {}, [], -1
+            for before in pointed_to:
+                if before != last:
+                    moves.setdefault(group[before], []).append(before)
+                    last = before
+                elif before >= 0:
+                    again.append(before)
+            for old, moved in moves.items():
+                top = limit[old]
+                new = top - len(moved)
+                if new > old:
+                    limit[old], limit[new] = new, top
+                    group_below[new], group_below[top] = old, new
+                    for before in moved:
+                        group[before] = new
+                members[new] = moved
+            pointed_to = again
         members[current] = None
         current = group_below[current]
     return group, smaller
