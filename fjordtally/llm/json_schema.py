@@ -8,7 +8,7 @@ Both are VARIANT columns. The keywords checked are ``type``, ``enum``, ``const``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NODES = "array<struct<path: string, value: variant, rule: variant>>"
+_NODE = "struct<path: string, value: variant, text: string, rule: variant>"
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -27,11 +27,11 @@ def violations(value: Column, schema: Column) -> Column:
 
 
 def _walk(nodes: Column, faults: Column) -> Column:
-    return F.struct(nodes, faults).cast(f"struct<nodes: {_NODES}, faults: array<string>>")
+    return F.struct(nodes, faults).cast(f"struct<nodes: array<{_NODE}>, faults: array<string>>")
 
 
 def _node(path: Column, value: Column, rule: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), rule.alias("rule"))
+    return F.struct(path, value, F.to_json(value), rule).cast(_NODE)
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
@@ -68,7 +68,7 @@ def _children(node: Column) -> Column:
 
 def _faults(node: Column) -> Column:
     """What is wrong with a value itself, apart from its members and elements."""
-    text, number = F.to_json(node["value"]), F.try_variant_get(node["value"], "$", "double")
+    text, number = node["text"], node["text"].try_cast("double")
     opening = F.left(text, F.lit(1))
     is_number = F.lit("-0123456789").contains(opening)
     types = (

@@ -6,12 +6,14 @@ ids of the calls whose results it needs. One that brings a result names its call
 ``tool_call_id``.
 
 No conversation is ever gathered. Turns already order the calls of different messages, so only the
-calls within one message need sorting, and all else is joined by conversation and identifier.
+calls within one message need sorting. Calls and results are hash-joined by conversation and
+identifier, and plain texts are not shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fjordtally.functions.cells import row_hash
 from fjordtally.llm.json_schema import violations
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.sources.tables import stage
@@ -19,6 +21,8 @@ from fjordtally.sources.tables import stage
 _MESSAGE_COLUMNS = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _CALL = ["conv_id", "message", "place"]
+_IDENTIFIER = ["conv_id", "call_id"]
+_IS_RESULT = "role <=> 'tool' OR tool_call_id IS NOT NULL"
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     null fields. ``tools`` gives each ``name`` a JSON Schema, ``parameters``; of several, the
     greatest counts, and a null or unreadable one allows anything.
 
-    Nothing is dropped, but equal rows count once. ``problems`` is empty for a sound row:
+    Nothing is dropped, and equal rows get equal results. ``problems`` is empty for a sound row:
 
     - A call may have a ``duplicate_id`` (all but the first), an ``unknown_tool``, ``no_result``,
       ``malformed_arguments`` or schema faults such as ``$.days: maximum``. It may have an
@@ -44,19 +48,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     are ignored, and an empty table gives an empty result.
     """
     rows = messages.select(_MESSAGE_COLUMNS).withColumn("turn", F.col("turn").cast("long"))
-    parsed = rows.distinct().select(
-        "*",
-        F.xxhash64(F.to_json(F.struct("*"))).alias("message"),
-        F.from_json("tool_calls", _CALLS).alias("calls"),
-    )
-    parsed = stage(parsed, "messages")
-    calls = stage(_ordered_calls(parsed), "calls")
-    results = parsed.where("role = 'tool' OR tool_call_id IS NOT NULL")
-    results = results.withColumnRenamed("tool_call_id", "call_id")
-    ledger = stage(_ledger(calls, results), "ledger").hint("shuffle_hash")
-    return _texts(parsed).union(_checked_calls(calls, ledger, tools)).union(
-        _linked_results(results, ledger)
+    parsed = rows.withColumns(
+        {"message": row_hash(_MESSAGE_COLUMNS), "calls": F.from_json("tool_calls", _CALLS)}
     )
+    calls = _ordered_calls(parsed)
+    results = parsed.where(_IS_RESULT).withColumnRenamed("tool_call_id", "call_id")
+    outline = stage(calls.drop("arguments"), "calls")
+    ledger = stage(_ledger(outline, results), "ledger").hint("shuffle_hash")
+    linked = calls.join(ledger, _IDENTIFIER, "left")
+    linked = join_lookup(linked, _unmet_dependencies(outline, ledger), _CALL, "left")
+    answers = _checked_results(results.join(ledger, _IDENTIFIER, "left"))
+    return _texts(parsed).union(_checked_calls(linked, tools)).union(answers)
 
 
 def _ordered_calls(messages: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 
     outcome = F.aggregate("calls", queues(F.slice("calls", 1, 0), F.col("calls")), release)
     own = ["conv_id", "turn", "message", "role"]
-    solved = messages.where("calls IS NOT NULL").select(*own, F.inline(F.array(outcome)))
+    solved = messages.where("tool_calls IS NOT NULL").select(*own, F.inline(F.array(outcome)))
     calls = solved.select(
         *own, "sorted", F.posexplode(F.concat("sorted", "waiting")).alias("place", "call")
     )
@@ -135,9 +137,8 @@ def _events(
 
 def _texts(messages: DataFrame) -> DataFrame:
     unread = F.when(F.col("calls").isNull(), F.col("tool_calls"))
-    is_result = F.expr("role <=> 'tool' OR tool_call_id IS NOT NULL")
     only_calls = F.expr("text IS NULL AND (array_size(calls) > 0) <=> true")
-    texts = messages.where(~is_result & ~only_calls | unread.isNotNull())
+    texts = messages.where(~F.expr(_IS_RESULT) & ~only_calls | unread.isNotNull())
     return _events(
         texts.withColumn("call_id", F.lit(None).cast("string")),
         "text",
@@ -149,23 +150,22 @@ def _texts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _checked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> DataFrame:
+def _unmet_dependencies(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The calls that need one which is never made or comes later, each with what is ``unmet``."""
     needs = calls.select(*_CALL, "turn", F.explode("depends_on").alias("call_id"))
     unmet = _flags(
         unknown_dependency="first_call IS NULL",
         later_dependency="(first_call.turn, first_call.message) > (turn, message)",
     )
-    faults = needs.join(ledger, ["conv_id", "call_id"], "left").select(
-        *_CALL, F.explode(unmet).alias("fault")
-    )
-    faults = faults.groupBy(_CALL).agg(F.collect_set("fault").alias("unmet"))
+    faults = needs.join(ledger, _IDENTIFIER, "left").withColumn("fault", F.explode(unmet))
+    return faults.groupBy(_CALL).agg(F.collect_set("fault").alias("unmet"))
 
+
+def _checked_calls(linked: DataFrame, tools: DataFrame) -> DataFrame:
     named = tools.where("name IS NOT NULL").groupBy("name")
     catalogue = named.agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
-    linked = calls.join(ledger, ["conv_id", "call_id"], "left")
-    linked = join_lookup(join_lookup(linked, faults, _CALL, "left"), catalogue, ["name"], "left")
-    parsed = linked.withColumn("value", F.try_parse_json(F.coalesce("arguments", F.lit("{}"))))
-
+    value = F.try_parse_json(F.coalesce("arguments", F.lit("{}")))
+    parsed = join_lookup(linked, catalogue, ["name"], "left").withColumn("value", value)
     problems = _flags(
         duplicate_id=F.col("first_call") != _position(),
         unknown_tool="parameters IS NULL",
@@ -189,18 +189,17 @@ def _checked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> Dat
     )
 
 
-def _linked_results(results: DataFrame, ledger: DataFrame) -> DataFrame:
+def _checked_results(linked: DataFrame) -> DataFrame:
     problems = _flags(
         orphan_result="first_call IS NULL",
         duplicate_result="first_call IS NOT NULL AND first_result != (turn, message)",
         result_before_call="turn < first_call.turn",
     )
-    linked = results.join(ledger, ["conv_id", "call_id"], "left").withColumn("problems", problems)
     moved = {
         at: F.expr(f"if(first_call IS NULL, {at}, first_call.{at})") for at in ("turn", "message")
     }
     return _events(
-        linked.withColumns(moved),
+        linked.withColumn("problems", problems).withColumns(moved),
         "result",
         F.coalesce(2 * F.col("first_call.place") + 2, F.lit(0)),
         F.col("problems"),

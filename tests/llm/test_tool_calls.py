@@ -141,7 +141,9 @@ def test_odd_rows(spark):
         result(2, None, long),
     ]
     rows += [(1, 3, "assistant", None, "[]", None), calling(4, call("a")), result(4, "a", None)]
-    assert [(json.loads(event.json), event.problems) for event in linked(spark, *rows, *rows)] == [
+    events = linked(spark, *rows, *rows)
+    assert events[::2] == events[1::2]
+    assert [(json.loads(event.json), event.problems) for event in events[::2]] == [
         ({}, []),
         ({"arguments": {}, "role": "assistant"}, ["no_result", "unknown_tool"]),
         ({"content": "", "role": "user", "tool_calls": "[not json"}, ["malformed_calls"]),
