@@ -100,11 +100,9 @@ class Tiling:
             F.min("smallest").alias("smallest"),
             F.max("laxest").alias("laxest"),
         )
-        enough = F.expr("in_common >= least_lists") & self._may_link(
-            "in_common", "smallest", "laxest"
-        )
+        possible = counted.where(self._may_link("in_common", "smallest", "laxest"))
         others = "transform(sequence(0, n_slices - 1), slice -> xxhash64(met, slice))"
-        return counted.where(enough).selectExpr(
+        return possible.where("in_common >= least_lists").selectExpr(
             "doc_id", "n_copies", "xxhash64(family, slice) AS block", f"explode({others}) AS other"
         )
 
