@@ -20,7 +20,9 @@ def jaccard_components(texts, width=5, percent=75):
     for doc_id, own in sets.items():
         shared = Counter(other for shingle in own for other in holders[shingle] if other != doc_id)
         links[doc_id] = [
-            other for other, n in shared.items() if 100 * n >= percent * len(own | sets[other])
+            other
+            for other, n in shared.items()
+            if 100 * n >= percent * (len(own) + len(sets[other]) - n)
         ]
     roots = {}
     for root in sorted(sets):
