@@ -67,6 +67,7 @@ def summarise_shared(
     needed: Sequence[str],
     summarise: Callable[..., pa.RecordBatch],
     schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Summarise, owner by owner, the distinct occurrences of all keys that have several.
 
@@ -77,21 +78,30 @@ def summarise_shared(
 
     The occurrences of a scattered key are all there too, but they never meet in one task. The key
     itself stands in for their company and first owner, and their first place is ``NO_PLACE``.
+
+    Each bucket has a task, unless ``n_tasks`` share them and take one after another. A shuffle has
+    a block for every pair of tasks, so with thousands of buckets fewer tasks are much cheaper.
     """
-    n_buckets = max(math.ceil(n_expected / _BUCKET_SIZE), shuffle_partitions(texts.sparkSession))
+    least = n_tasks or shuffle_partitions(texts.sparkSession)
+    n_buckets = max(math.ceil(n_expected / _BUCKET_SIZE), least)
+    n_tasks = n_tasks or n_buckets
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _keep_shared(n_buckets, batches)
 
-    def per_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [_flattened(batch, needed) for batch in batches]:
             yield summarise(*map(np.concatenate, zip(*parts)))
 
-    return (
-        texts.mapInArrow(partial(_send, extract, n_buckets), _SENT_SCHEMA)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(partial(_keep_shared, n_buckets), _SHARED_SCHEMA)
-        .select("bucket", *needed)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(per_bucket, schema)
-    )
+    def per_bucket(rows: DataFrame, work: Callable, result: str) -> DataFrame:
+        dealt = rows.repartitionById(n_tasks, "bucket")
+        if n_tasks == n_buckets:
+            return dealt.mapInArrow(work, result)
+        return dealt.groupBy("bucket").applyInArrow(work, result)
+
+    sent = texts.mapInArrow(partial(_send, extract, n_buckets), _SENT_SCHEMA)
+    shared = per_bucket(sent, keep_shared, _SHARED_SCHEMA)
+    return per_bucket(shared.select("bucket", *needed), summarised, schema)
 
 
 def _flattened(batch: pa.RecordBatch, names: Sequence[str]) -> list[np.ndarray]:

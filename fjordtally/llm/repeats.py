@@ -6,8 +6,9 @@ windows are first dealt to *homes* in such a way that equal ones always have the
 1. A window's *anchor* is the smallest hash of any half of it. A window whose anchor occurs nowhere
    else is unique, and most are.
 2. All windows with one anchor go to the place where that anchor first occurs. Neighbouring windows
-   that go to the same place travel as one *passage*, and equal passages as one.
-3. A suffix array over the passages of a few homes brings equal windows side by side, and all but
+   that go to the same place travel as one *passage*. Wherever equal passages meet, those of later
+   documents repeat as a whole, and the rest go on as one.
+3. A suffix array over the passages of each home brings equal windows side by side, and all but
    those of the smallest ``doc_id`` are marked.
 
 An anchor that very many texts share would overload its home. The distinct passages around such
@@ -21,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fjordtally.llm.arrays import (
     binary_array,
@@ -50,13 +52,29 @@ _MAX_COUNT = (1 << _COUNT_BITS) - 1
 # First occurrences within so many bytes make one home, and a passage has at most so many windows.
 _HOME_BYTES = 256
 _PASSAGE_WINDOWS = 4096
-# A task searches about this much, and builds each suffix array over about that much.
-_TASK_BYTES = 2 << 20
-_ARRAY_BYTES = 1 << 14
-_SHARDS_PER_TASK = 64
-
-_RUN_SCHEMA = "owner long, runs array<struct<at: long, count: long, home: long, crowded: boolean>>"
-_SPAN_SCHEMA = "id binary, start long, end long"
+# A task pairs up about so many anchors, a bucket at a time.
+_TASK_ANCHORS = 4_000_000
+# A task holds about so many bytes of passages, and builds suffix arrays over so many at once.
+_TASK_BYTES = 8 << 20
+_SEARCH_BYTES = 1 << 19
+# Work arrays for so many bytes stay in the processor's cache.
+_CACHED_BYTES = 1 << 15
+# Passages around a crowded anchor get a home only at the next level. All real homes are odd.
+_NO_HOME = 0
+
+# Texts that share a doc_id are told apart by their hash.
+_TEXT_KEY = ["doc_id", "text_hash"]
+
+_RUN_SCHEMA = "owner long, runs array<struct<at: long, count: long, home: long>>"
+# A piece of a text is either a passage with all its ``starts``, or a span that is known to repeat.
+_PIECE_FIELDS = pa.schema(
+    {
+        **dict.fromkeys([*_TEXT_KEY, "start", "end", "home"], pa.int64()),
+        "text": pa.binary(),
+        "starts": pa.list_(pa.int64()),
+    }
+)
+_PIECE_SCHEMA = from_arrow_schema(_PIECE_FIELDS)
 _RESULT_SCHEMA = (
     "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
@@ -77,74 +95,55 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError("A window needs at least one byte.")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
-    # Texts that share a doc_id are told apart by their hash.
-    own_id = F.concat_ws(":", F.hex("doc_id"), F.hex(F.xxhash64("text"))).cast("binary")
-    texts = texts.withColumn("id", own_id)
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     with workspace(documents.sparkSession, frees_shuffles=True) as save:
-        named = texts.where("doc_id IS NOT NULL").withColumn("owner", F.col("doc_id"))
-        spans = _repeated_spans(named, length, (length + 1) // 2, save)
+        named = texts.where("doc_id IS NOT NULL")
+        whole = named.selectExpr("*", "doc_id AS owner", "array(0L) AS starts")
+        spans = _repeated_spans(whole, length, (length + 1) // 2, save)
         marked = stage(_gathered(spans), "repeats")
     release_shuffles(documents.sparkSession)
-    return texts.join(marked, "id", "left").drop("id").mapInArrow(_cut_out, _RESULT_SCHEMA)
+    return texts.join(marked, _TEXT_KEY, "left").mapInArrow(_cut_out, _RESULT_SCHEMA)
 
 
 def _repeated_spans(texts: DataFrame, length: int, anchor: int, save: Save) -> DataFrame:
-    """Spans (``id``, ``start``, ``end``) that cover exactly the repeated windows of ``texts``.
+    """Spans (``start``, ``end``) of documents that cover exactly the repeated windows of ``texts``.
 
-    A text has an ``id``, the ``doc_id`` that ranks it, and a number as ``owner`` of its anchors.
-    Texts that share an owner only send more passages than they would need to.
+    A text has the key of its document, its ``starts`` there, and a number as ``owner`` of its
+    anchors. Texts that share an owner only send more passages than they would need to.
     """
-    passages = save(_passages(texts, length, anchor, save))
-    distinct = passages.groupBy("text", "home", "crowded").agg(F.min("doc_id").alias("doc_id"))
-    distinct = save(distinct.withColumn("id", _passage_id()))
-    if anchor < length:
-        crowded = distinct.where("crowded").select("id", "doc_id", "text")
-        crowded = save(crowded.withColumn("owner", F.monotonically_increasing_id()))
-        found = save(_repeated_spans(crowded, length, length, save))
-        found = found.union(_search_homes(distinct.where("NOT crowded"), length))
-    else:
-        found = _search_homes(distinct, length)
-    firsts = distinct.select("id", F.col("doc_id").alias("first_doc"))
-    verdicts = save(firsts.join(_gathered(found), "id", "left").withColumnRenamed("id", "passage"))
-
-    # The search speaks for the first document with a passage. In any later one, all of it repeats.
-    placed = passages.select(
-        "id", "doc_id", "at", _passage_id().alias("passage"), F.octet_length("text").alias("size")
-    )
-    whole = F.expr("array(named_struct('start', 0L, 'end', bigint(size)))")
-    spans = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("spans"))
-    within = placed.join(verdicts, "passage").select("id", "at", F.inline(spans))
-    return within.selectExpr("id", "at + start AS start", "at + end AS end")
-
-
-def _passage_id() -> Column:
-    named = F.concat(F.concat_ws(":", "home", "crowded", F.lit("")).cast("binary"), "text")
-    return F.unhex(F.left(F.sha2(named, 256), F.lit(32)))
+    routed = texts.join(save(_shared_runs(texts, length, anchor)).hint("merge"), "owner")
+    cut = save(routed.mapInArrow(partial(_cut_passages, length), _PIECE_SCHEMA))
+    searched = _search_homes(cut.where("text IS NOT NULL"), length)
+    searched = save(searched.withColumn("owner", F.monotonically_increasing_id()))
+    pieces = cut.union(searched.drop("owner"))
+    spans = pieces.where("start IS NOT NULL").select(*_TEXT_KEY, "start", "end")
+    crowded = searched.where("text IS NOT NULL").select(*_TEXT_KEY, "text", "owner", "starts")
+    if anchor == length or crowded.isEmpty():
+        return spans
+    return spans.union(_repeated_spans(crowded, length, length, save))
 
 
 def _gathered(spans: DataFrame) -> DataFrame:
     """The spans of each text as an array, which the text's length bounds."""
-    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy(_TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _passages(texts: DataFrame, length: int, anchor: int, save: Save) -> DataFrame:
-    """The passages that may repeat: their ``text``, its offset ``at``, and their ``home``."""
-    runs = summarise_shared(
+def _shared_runs(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Each owner's ``runs`` of windows that may repeat: offset ``at``, ``count`` and ``home``."""
+    n_anchors = 2 * _total_bytes(texts) // (length - anchor + 2)
+    return summarise_shared(
         texts.select("owner", "text"),
         partial(_anchors, length, anchor),
-        n_expected=2 * _total_bytes(texts) // (length - anchor + 2),
+        n_expected=n_anchors,
         needed=["place", "owner", "count", "first_owner", "first_place"],
         summarise=partial(_join_up, is_last_level=anchor == length),
         schema=_RUN_SCHEMA,
+        n_tasks=max(n_anchors // _TASK_ANCHORS, core_count(texts.sparkSession)),
     )
-    routed = texts.join(save(runs).hint("merge"), "owner")
-    cut = routed.select("id", "doc_id", "text", F.inline("runs"))
-    passage = F.expr(f"substring(text, int(at) + 1, int(count) + {length - 1})")
-    return cut.withColumn("text", passage).drop("count")
 
 
 def _run_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -166,10 +165,19 @@ def _run_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _window_anchors(data: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The smallest hash of any ``anchor`` bytes within each window."""
+    smallest = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    for at in range(0, len(smallest), _CACHED_BYTES):
+        hashes = _run_hashes(data[at : at + _CACHED_BYTES + length - 1], anchor)
+        smallest[at : at + _CACHED_BYTES] = _run_minima(hashes, length - anchor + 1)
+    return smallest
+
+
 def _anchors(length: int, anchor: int, batch: pa.RecordBatch) -> Occurrences:
     """One occurrence for each run of neighbouring windows with the same anchor."""
     data, offsets = text_bytes(batch["text"])
-    smallest = _run_minima(_run_hashes(data, anchor), length - anchor + 1)
+    smallest = _window_anchors(data, length, anchor)
     n_windows = np.maximum(np.diff(offsets) - length + 1, 0)
     text_edges = np.concatenate((offsets, offsets[:-1] + n_windows))
     opens_run = changes(smallest)
@@ -188,46 +196,145 @@ def _anchors(length: int, anchor: int, batch: pa.RecordBatch) -> Occurrences:
 def _join_up(*columns: np.ndarray, is_last_level: bool) -> pa.RecordBatch:
     """Each owner's ``runs`` of windows that touch and have the same home.
 
-    A crowded anchor is a home of its own, so all copies of a much-used passage are cut alike.
+    A crowded anchor has runs of its own, so all copies of a much-used passage are cut alike.
     """
     order = np.lexsort(columns[:2])
     place, owner, n_holders, first_owner, first_place = (column[order] for column in columns)
     start, count = place >> _COUNT_BITS, place & _MAX_COUNT
     crowded = first_place == NO_PLACE if is_last_level else n_holders == CROWD
     stretch = np.where(crowded, first_place, (first_place >> _COUNT_BITS) // _HOME_BYTES)
-    home = hash_pairs(first_owner, stretch).view(np.int64)
+    home = hash_pairs(first_owner, stretch).view(np.int64) | 1
     skipped = start - offsets_of(count)[:-1]
     runs = run_offsets(changes(owner, home, crowded, skipped, start // _PASSAGE_WINDOWS))
     first = runs[:-1]
-    fields = [start[first], row_sums(count, runs), home[first], crowded[first]]
-    joined = pa.StructArray.from_arrays(fields, ["at", "count", "home", "crowded"])
+    if not is_last_level:
+        home[crowded] = _NO_HOME
+    fields = [start[first], row_sums(count, runs), home[first]]
+    joined = pa.StructArray.from_arrays(fields, ["at", "count", "home"])
     owners = run_offsets(changes(owner[first]))
     return pa.record_batch({"owner": owner[first[owners[:-1]]], "runs": list_array(joined, owners)})
 
 
-def _search_homes(passages: DataFrame, length: int) -> DataFrame:
-    """Spans over the windows that a passage of a smaller document in the same home also has."""
-
-    def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("home", "ascending"), ("doc_id", "ascending")])
-        homes, doc_ids = run_offsets(changes(shard["home"].to_numpy())), shard["doc_id"].to_numpy()
-        # Where all passages are of one document, none has anything to lose.
-        contested, n_passages = doc_ids[homes[:-1]] != doc_ids[homes[1:] - 1], np.diff(homes)
-        shard = shard.filter(np.repeat(contested, n_passages))
-        homes = offsets_of(n_passages[contested])
-        sizes = row_sums(pc.binary_length(shard["text"]).to_numpy(), homes)
-        parts = [shard[homes[r.start] : homes[r.stop]] for r in bounded_slices(sizes, _ARRAY_BYTES)]
-        return pa.concat_tables(_later_windows(part, length) for part in parts or [shard])
+def _pieces(source: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """Pieces of the same texts as the ``rows`` of ``source``. Columns not given are null."""
+    blank = {field.name: pa.nulls(len(rows), field.type) for field in _PIECE_FIELDS}
+    keys = {name: source[name].take(rows) for name in _TEXT_KEY}
+    return pa.record_batch(blank | keys | columns, schema=_PIECE_FIELDS)
+
+
+def _starts(passages: pa.RecordBatch, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``starts`` of the given rows end to end, and their offsets."""
+    starts = passages["starts"].take(rows)
+    return pc.list_flatten(starts).to_numpy(), offsets_of(pc.list_value_length(starts).to_numpy())
+
+
+def _spans(
+    passages: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, size: np.ndarray
+) -> pa.RecordBatch:
+    """Merged spans over ``size`` bytes from ``at`` on, wherever the ``rows`` lie in their text."""
+    start, offsets = _starts(passages, rows)
+    which = row_numbers(offsets)
+    start, keys = start + at[which], [passages[name].to_numpy()[rows[which]] for name in _TEXT_KEY]
+    order = np.lexsort([start, *keys])
+    start, which, opens_text = start[order], which[order], changes(*(key[order] for key in keys))
+    # No text has 2**32 bytes, so none reaches into the next.
+    shift = np.cumsum(opens_text) << 32
+    reach = np.maximum.accumulate(start + size[which] + shift) - shift
+    runs = run_offsets(opens_text | (start > np.roll(reach, 1)))
+    first, last = runs[:-1], runs[1:] - 1
+    return _pieces(passages, rows[which[first]], start=start[first], end=reach[last])
+
+
+def _part_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Each passage once for the first document that has it, and spans over it in all later ones."""
+    doc_id, text_hash, home = (passages[name].to_numpy() for name in [*_TEXT_KEY, "home"])
+    wording = pc.dictionary_encode(passages["text"]).indices.to_numpy()
+    earliest = np.full(len(wording), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, wording, doc_id)
+    is_copy = doc_id > earliest[wording]
+    copies, firsts = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
+    size = pc.binary_length(passages["text"]).to_numpy()
+    repeated = _spans(passages, copies, np.zeros_like(copies), size[copies])
+
+    firsts = firsts[np.lexsort([column[firsts] for column in (text_hash, home, wording)])]
+    alike = run_offsets(changes(text_hash[firsts], home[firsts], wording[firsts]))
+    start, offsets = _starts(passages, firsts)
+    places = np.sort(row_numbers(offsets[alike]) << 32 | start)
+    places = places[changes(places)]
+    starts = list_array(places & 0xFFFFFFFF, run_offsets(changes(places >> 32)))
+    rows = firsts[alike[:-1]]
+    text = passages["text"].take(rows)
+    return _pieces(passages, rows, home=home[rows], text=text, starts=starts), repeated
+
+
+def _cut_passages(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut out the ``runs`` of each text. Copies that meet here are settled without a shuffle."""
+    for batch in text_chunks(batches, 4 * _TASK_BYTES):
+        data, offsets = text_bytes(batch["text"])
+        runs = pc.list_flatten(batch["runs"])
+        at, count, home = (runs.field(name).to_numpy() for name in ("at", "count", "home"))
+        row = row_numbers(offsets_of(pc.list_value_length(batch["runs"]).to_numpy()))
+        # A run of another text with the same owner may pass the end of this one.
+        size = np.minimum(count + length - 1, np.diff(offsets)[row] - at)
+        fitting = np.flatnonzero(size >= length)
+        weight = size + 8 * pc.list_value_length(batch["starts"]).to_numpy()[row]
+        for part in bounded_slices(weight[fitting], _TASK_BYTES):
+            chosen = fitting[part]
+            rows = row[chosen]
+            start, per_run = _starts(batch, rows)
+            starts = list_array(start + np.repeat(at[chosen], np.diff(per_run)), per_run)
+            text = _excerpts(data, offsets[rows] + at[chosen], size[chosen])
+            passages = _pieces(batch, rows, home=home[chosen], text=text, starts=starts)
+            yield from _part_copies(passages)
+
+
+def _excerpts(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    parts = [data[ranges(start[part], size[part])] for part in bounded_slices(size, _CACHED_BYTES)]
+    return binary_array(np.concatenate(parts), offsets_of(size))
 
-    n_tasks = max(_total_bytes(passages) // _TASK_BYTES, core_count(passages.sparkSession))
-    shard = F.pmod("home", F.lit(_SHARDS_PER_TASK * n_tasks)).alias("shard")
-    shards = passages.select("id", "doc_id", "home", "text", shard).repartition(n_tasks, "shard")
-    return shards.groupBy("shard").applyInArrow(search, _SPAN_SCHEMA)
 
+def _search_homes(passages: DataFrame, length: int) -> DataFrame:
+    """Spans over the windows that a passage of a smaller document in the same home also has.
 
-def _later_windows(passages: pa.Table, length: int) -> pa.Table:
+    Passages without a home only meet their copies, and the first of each is returned as well.
+    """
+    n_tasks = max(_total_bytes(passages) // _TASK_BYTES, core_count(passages.sparkSession))
+    route = F.when(F.col("home") == _NO_HOME, F.xxhash64("text")).otherwise(F.col("home"))
+    return passages.repartition(n_tasks, route).mapInArrow(partial(_search, length), _PIECE_SCHEMA)
+
+
+def _search(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A much-used passage arrives from every task, so its copies are let go as they come."""
+    held = []
+    for firsts, repeated in map(_part_copies, batches):
+        held.append(firsts)
+        yield repeated
+    if not held:
+        return
+    passages, repeated = _part_copies(pa.concat_batches(held))
+    yield repeated
+    is_crowded = passages["home"].to_numpy() == _NO_HOME
+    yield passages.filter(is_crowded)
+    for homes in _contested_homes(passages.filter(~is_crowded)):
+        yield _later_windows(homes, length)
+
+
+def _contested_homes(passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Batches of homes of like size. Where all passages are of one document, none can lose."""
+    passages = passages.sort_by([("home", "ascending"), ("doc_id", "ascending")])
+    homes = run_offsets(changes(passages["home"].to_numpy()))
+    sizes = row_sums(pc.binary_length(passages["text"]).to_numpy(), homes)
+    doc_ids, by_size = passages["doc_id"].to_numpy(), np.argsort(-sizes)
+    contested = by_size[doc_ids[homes[by_size]] != doc_ids[homes[by_size + 1] - 1]]
+    for part in bounded_slices(sizes[contested], _SEARCH_BYTES):
+        chosen = contested[part]
+        yield passages.take(ranges(homes[chosen], homes[chosen + 1] - homes[chosen]))
+
+
+def _later_windows(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, offsets = text_bytes(passages["text"])
-    suffixes, row_of = suffix_array(data), row_numbers(offsets)
+    homes = offsets[run_offsets(changes(passages["home"].to_numpy()))]
+    suffixes, row_of = suffix_array(data, homes), row_numbers(offsets)
     windows = suffixes[suffixes + length <= offsets[row_of[suffixes] + 1]]
     content = sliding_window_view(np.pad(data, (0, length)), length)[windows]
     equal = run_offsets(changes(content.view(f"V{length}").ravel()))
@@ -236,10 +343,7 @@ def _later_windows(passages: pa.Table, length: int) -> pa.Table:
     later = np.sort(windows[doc_ids > earliest])
     runs = run_offsets(changes(later - np.arange(len(later)), row_of[later]))
     rows = row_of[later[runs[:-1]]]
-    start = later[runs[:-1]] - offsets[rows]
-    return pa.table(
-        {"id": passages["id"].take(rows), "start": start, "end": start + np.diff(runs) + length - 1}
-    )
+    return _spans(passages, rows, later[runs[:-1]] - offsets[rows], np.diff(runs) + length - 1)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

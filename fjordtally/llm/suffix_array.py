@@ -1,77 +1,116 @@
-"""Suffix arrays in linear time and without recursion, by Baier's grouping method (2016).
+"""Suffix arrays without recursion, by Baier's grouping method (2016), for many texts at once.
 
 The first phase sorts the suffixes into groups that share their longest Lyndon prefix. The second
 reads the order within each group off the suffixes that are already placed.
+
+The groups of one text have to be taken in turn, but texts are independent. Each step therefore
+takes the next group of every text in a few array operations, among them one sort. That is fastest
+for many short texts of like length.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
+from fjordtally.llm.arrays import changes, ranges, run_offsets
+
+
+def suffix_array(data: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
+    """The starts of all suffixes of a byte array, in lexicographic order.
+
+    With ``offsets``, the bytes are several texts end to end, and each is sorted on its own.
+    """
+    # A zero, smaller than any byte, stands before and after each text.
+    borders = [0, len(data)] if offsets is None else offsets
+    symbols = np.insert(data.astype(np.int64) + 1, borders, 0)
+    is_border = symbols == 0
+    slot, order = np.zeros_like(symbols), np.zeros_like(symbols)
+    for step in reversed(list(_lyndon_groups(symbols))):
+        placed = step.members[np.argsort(step.tier << 32 | slot[step.rest], kind="stable")]
+        slot[placed], order[step.slots] = step.slots, placed
+    return (order - np.cumsum(is_border))[~is_border]
+
+
+class _Finished(NamedTuple):
+    """The ``members`` of one group of each text, and the ``slots`` that they will fill.
+
+    A member is its Lyndon prefix once or more, and then a smaller suffix that starts at ``rest``.
+    Its ``tier`` ascends with its group and with the number of those repeats.
+    """
+
+    members: np.ndarray
+    slots: np.ndarray
+    tier: np.ndarray
+    rest: np.ndarray
+
+
+class _Groups:
+    """Suffixes in ordered groups, at first by their keys. A group is named by its first slot."""
+
+    def __init__(self, keys: np.ndarray):
+        size = len(keys)
+        self.of = np.empty(size, np.int64)
+        # By group, side by side in memory: the slot after it, the group below, and its list.
+        self.limit, self.below, self.list_start, self.list_size = np.zeros((size + 1, 4), int).T
+        # A list keeps members that have moved on. There are no more moves than suffixes.
+        self.lists, self.n_listed = np.empty(2 * size, np.int64), 0
+        bits = size.bit_length()
+        ordered = np.sort(keys << bits | np.arange(size))
+        edges = run_offsets(changes(ordered >> bits))
+        self._form(ordered & ((1 << bits) - 1), edges, edges[1:])
+
+    def _form(self, members: np.ndarray, edges: np.ndarray, limits: np.ndarray) -> None:
+        sizes = edges[1:] - edges[:-1]
+        new = limits - sizes
+        self.of[members], self.limit[new], self.below[limits] = new.repeat(sizes), limits, new
+        self.list_start[new], self.list_size[new] = self.n_listed + edges[:-1], sizes
+        self.lists[self.n_listed : self.n_listed + len(members)] = members
+        self.n_listed += len(members)
+
+    def members(self, groups: np.ndarray) -> np.ndarray:
+        """The suffixes of the groups, each group's by ascending start."""
+        sizes = self.list_size[groups]
+        listed = self.lists[ranges(self.list_start[groups], sizes)]
+        return listed[self.of[listed] == groups.repeat(sizes)]
+
+    def lift(self, suffixes: np.ndarray, heights: np.ndarray) -> None:
+        """Move suffixes to new groups at the top of their old ones, one for each height."""
+        keys = self.of[suffixes] << 32 | heights
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        edges = run_offsets(changes(keys))
+        old = keys[edges[:-1]] >> 32
+        splits = run_offsets(changes(old))
+        old, moved = old[splits[:-1]], edges[splits]
+        shift = self.limit[old] - moved[1:]
+        lowered = shift + moved[:-1]
+        remains = lowered > old
+        self.limit[old], self.below[lowered[remains]] = lowered, old[remains]
+        self._form(suffixes[order], edges, shift.repeat(splits[1:] - splits[:-1]) + edges[1:])
+
+
+def _lyndon_groups(symbols: np.ndarray) -> Iterator[_Finished]:
+    """Finish the groups of all texts, each text's from the greatest down.
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of a byte array, in lexicographic order."""
-    group, smaller = _lyndon_groups(data)
-    size = len(data)
-    # A group is named by its first slot. The empty suffix is the smallest and seeds the rest.
-    order, free_slot = [size] * (size + 1), list(range(size + 1))
-    for suffix in order:
-        start = suffix - 1
-        while own := group[start]:
-            group[start] = 0
-            order[free_slot[own]] = start
-            free_slot[own] += 1
-            start = smaller[start]
-    return np.array(order[1:], np.int64)
-
-
-def _lyndon_groups(data: np.ndarray) -> tuple[list[int], list[int]]:
-    """For each suffix, the first slot of its group (from 1) and its previous smaller suffix.
-
-    Groups begin as the suffixes with one first byte, and are finished from the greatest down. A
-    finished group's prefix extends that of each suffix its members point back to, so those move to
-    a new group at the top of their old one: the more members point to them, the higher.
+    Groups begin as a text's suffixes with one first byte. A finished group's prefix extends that of
+    each suffix its members point back to, so those move to a new group at the top of their old one:
+    the more members point to them, the higher.
     """
-    size = len(data)
-    counts = np.bincount(data, minlength=256)
-    firsts = np.cumsum(counts) - counts + 1
-    by_byte = np.argsort(data, kind="stable").tolist()
-    # Index -1 stands for "before the text" and is in group 0, below all others.
-    group, smaller = [*firsts[data].tolist(), 0], [-1] * size
-    # By first slot: the slot after the group, and its members, among them some that have moved on.
-    limit, members = [0] * (size + 2), [None] * (size + 2)
-    group_below = [0] * (size + 2)
-    for first, count in zip(firsts[counts > 0].tolist(), counts[counts > 0].tolist()):
-        limit[first], group_below[first + count] = first + count, first
-        members[first] = by_byte[first - 1 : first + count - 1]
-
-    current = group_below[size + 1]
-    while current:
-        pointed_to = []
-        for start in members[current]:
-            if group[start] == current:
-                before = start - 1
-                while group[before] >= current:
-                    before = smaller[before]
-                smaller[start] = before
-                pointed_to.append(before)
-        # Members ascend, so equal pointers are neighbours. A suffix moves once for each of them.
-        while pointed_to:
-            moves, again, last = {}, [], -1
-            for before in pointed_to:
-                if before != last:
-                    moves.setdefault(group[before], []).append(before)
-                    last = before
-                elif before >= 0:
-                    again.append(before)
-            for old, moved in moves.items():
-                top = limit[old]
-                new = top - len(moved)
-                if new > old:
-                    limit[old], limit[new] = new, top
-                    group_below[new], group_below[top] = old, new
-                    for before in moved:
-                        group[before] = new
-                members[new] = moved
-            pointed_to = again
-        members[current] = None
-        current = group_below[current]
-    return group, smaller
+    is_border = symbols == 0
+    groups = _Groups(np.cumsum(is_border) << 9 | symbols)
+    # The unfinished suffixes are linked in the order of their starts.
+    previous, following = np.arange(len(symbols)) - 1, np.arange(len(symbols)) + 1
+    current = groups.below[np.flatnonzero(is_border)[1:]]
+    while len(current := current[~is_border[current]]):
+        members, sizes = groups.members(current), groups.limit[current] - current
+        own, before = current.repeat(sizes), previous[members]
+        # Members that follow one another point back to the same smaller suffix.
+        chains = run_offsets(groups.of[before] != own)
+        counts = chains[1:] - chains[:-1]
+        smaller, rest = before[chains[:-1]], following[members[chains[1:] - 1]]
+        previous[rest], following[smaller] = smaller, rest
+        tier = own + chains[1:].repeat(counts) - np.arange(len(members))
+        yield _Finished(members, ranges(current, sizes), tier, rest.repeat(counts))
+        groups.lift(smaller, counts)
+        current = groups.below[current]

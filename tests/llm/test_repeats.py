@@ -8,9 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fjordtally.llm import occurrences, workspace
+from fjordtally.llm.arrays import offsets_of
 from fjordtally.llm.queries import repeated_passages
 from fjordtally.llm.repeats import remove_repeats
 from fjordtally.llm.suffix_array import suffix_array
+from fjordtally.sources.tables import read_table
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, edited, prose, stored_texts
 
@@ -27,6 +30,18 @@ def test_suffix_array_sorts_the_suffixes(unit, times):
     assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
+@settings(max_examples=100, database=None, deadline=None)
+@given(st.lists(st.binary(max_size=20) | st.text("ab", max_size=60).map(str.encode), max_size=12))
+def test_suffix_array_sorts_several_texts_each_on_its_own(texts):
+    offsets = offsets_of([len(text) for text in texts])
+    expected = [
+        offset + start
+        for offset, text in zip(offsets, texts)
+        for _, start in sorted((text[start:], start) for start in range(len(text)))
+    ]
+    assert suffix_array(np.frombuffer(b"".join(texts), np.uint8), offsets).tolist() == expected
+
+
 def test_stored_corpus_matches_brute_force(spark, corpus_dir):
     texts = stored_texts(corpus_dir)
     expected = []
@@ -69,5 +84,41 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     )
 
 
+def test_short_texts_lose_nothing_to_longer_ones_with_their_id(spark):
+    long = prose(20, 1)
+    found = remove_repeats(documents(spark, [(1, long), (1, "short"), (2, long), (2, "short")]))
+    kept = sorted((row.doc_id, row.kept.decode()) for row in found.collect())
+    assert kept == sorted([(1, long), (1, "short"), (2, ""), (2, "short")])
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The rows and files of each intermediate table. Every task that has rows writes one file."""
+    steps = []
+
+    def measured(*arguments):
+        table = read_table(*arguments)
+        steps.append((table.count(), len(table.inputFiles())))
+        return table
+
+    monkeypatch.setattr(workspace, "read_table", measured)
+    return steps
+
+
+def test_many_buckets_of_anchors_share_few_tasks(spark, monkeypatch, stored_steps):
+    monkeypatch.setattr(occurrences, "_BUCKET_SIZE", 100)
+    texts = {at: edited(prose(60, at % 20), 2, 100 + at) for at in range(100)}
+    found = remove_repeats(documents(spark, texts.items())).collect()
+    assert {row.doc_id: outcome(row) for row in found} == without_repeats(texts)
+    assert max(n_files for _, n_files in stored_steps) <= spark.sparkContext.defaultParallelism
+
+
+def test_repetitive_text_does_not_cost_a_row_per_window(spark, stored_steps):
+    texts = {at: prose(9, at) + f" {prose(1, at % 3)}" * (4000 - 100 * at) for at in range(9)}
+    found = remove_repeats(documents(spark, texts.items())).collect()
+    assert {row.doc_id: outcome(row) for row in found} == without_repeats(texts)
+    assert sum(n_rows for n_rows, _ in stored_steps) < sum(map(len, texts.values())) / 100
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
