@@ -3,22 +3,26 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fjordtally.functions.cells import cell_keys, newest
 from fjordtally.functions.measures import total
+from fjordtally.functions.periods import month_of
 from fjordtally.operators.groups import with_group_aggregates
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.lookup import join_lookup
 from fjordtally.operators.validation import accepted, check_rows, rejected
 from fjordtally.schema import FACT_CELL, GENERATED_AT, Release, fact_schema
+from fjordtally.session import with_settings
 from fjordtally.sources.periods import PERIOD, PeriodLoad, PeriodTable, period_name
 from fjordtally.sources.tables import stage
 
 log = logging.getLogger(__name__)
 
 _CANDIDATE_OUTCOMES = ("inserted", "replaced", "ignored")
+# A partitioned write sorts its rows unless a task may keep more files open than it needs, here two.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
@@ -42,27 +46,43 @@ def upsert_reports(
     new, replaces all the cell's stored rows if it is strictly newer than each, and is otherwise
     ignored. ``origin`` tells which rows of ``facts`` are which; invalid rows go to the quarantine.
     """
-    checked = stage(check_rows(rows, domains, release), "checked-rows")
-    incoming = accepted(checked)
-    delivered = incoming.agg(F.collect_set(period_name())).first()[0]
+    valid, invalid, delivered = _stage_by_verdict(check_rows(rows, domains, release))
     is_taken, outcomes = F.col("origin") != "ignored", Observation()
-    candidates = _candidates(table.read(periods=delivered), incoming).observe(
+    candidates = _candidates(table.read(periods=delivered), accepted(valid)).observe(
         outcomes,
-        F.concat_ws(" ", F.collect_set(F.when(is_taken, period_name()))).alias("changed"),
+        _period_names(among=is_taken).alias("changed"),
         *(F.count_if(F.col("origin") == kind).alias(f"n_{kind}") for kind in _CANDIDATE_OUTCOMES),
     )
-    candidates, counts = stage(candidates, "candidates"), dict(outcomes.get)
+    taken, counts = stage(candidates.where(is_taken), "candidates"), dict(outcomes.get)
 
     stored = table.read(periods=counts.pop("changed").split())
-    replaced = candidates.where("origin = 'replaced'").select(*FACT_CELL)
+    replaced = taken.where("origin = 'replaced'").select(*FACT_CELL)
     kept = join_lookup(stored, replaced, FACT_CELL, "left_anti")
     merged = kept.selectExpr(*fact_schema().names, "'stored' AS origin")
-    load = _publish(table, merged.unionByName(candidates.where(is_taken)), checked)
+    load = _publish(table, merged.unionByName(taken), invalid)
     log.info("%d cells inserted, %d replaced, %d ignored", *counts.values())
     origin = f"IF(batch_no = {load.batch_no}, origin, 'stored') AS origin"
     return Upsert(table.read().selectExpr(*fact_schema().names, origin), *load, **counts)
 
 
+def _stage_by_verdict(checked: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """From one pass: the valid and the invalid rows, stored apart, and the valid ones' periods."""
+    is_valid, seen = F.col("_valid"), Observation()
+    marked = (
+        with_settings(checked, _UNSORTED_WRITE)
+        .withColumns({"_valid": F.col("faults") == 0, "month": month_of()})
+        .observe(seen, _period_names(among=is_valid).alias("periods"))
+    )
+    staged = stage(marked.drop("month"), "checked-rows", partition_by="_valid")
+    valid, invalid = (staged.where(verdict).drop("_valid") for verdict in (is_valid, ~is_valid))
+    return valid, invalid, seen.get["periods"].split()
+
+
+def _period_names(among: Column) -> Column:
+    """Aggregate to the names of some rows' periods, with spaces between them."""
+    return F.concat_ws(" ", F.collect_set(F.when(among, period_name())))
+
+
 def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each incoming cell's newest row with its ``origin``. Of stored rows, no measure is read."""
     times = stored.selectExpr(*FACT_CELL, f"{GENERATED_AT} AS stored_at", "true AS is_stored")

@@ -117,8 +117,11 @@ def publish_table(frame: DataFrame, output: str) -> DataFrame:
     return read_table(frame.sparkSession, output, frame.schema)
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Save a large intermediate result in columnar form, so later steps read only their columns."""
+def stage(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Save a large intermediate result in columnar form, so later steps read only their columns.
+
+    Steps that filter on the column ``partition_by`` also read only their rows.
+    """
     path = folders.work_path(frame.sparkSession, purpose)
-    writer_of(frame).parquet(path)
+    writer_of(frame).parquet(path, partitionBy=partition_by)
     return read_table(frame.sparkSession, path, frame.schema)

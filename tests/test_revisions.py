@@ -1,7 +1,9 @@
 """Keeping a consolidated table current: upserts, republished periods and repeatable loads."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +12,7 @@ from fjordtally.jobs.revisions import latest_runs, republish_version, upsert_rep
 from fjordtally.jobs.vintages import Vintages
 from fjordtally.schema import ELECTRIC_MEASURES, Release
 from fjordtally.sources.periods import PeriodTable
+from fjordtally.sources.tables import stage
 from tests.builders import (
     EARLIER,
     LATER,
@@ -23,7 +26,7 @@ from tests.builders import (
     table,
 )
 from tests.comparison import assert_same_rows, records
-from tests.test_plans import steps
+from tests.test_plans import plan_of, steps
 
 
 def run(year: int | None, at, kwh: float) -> dict:
@@ -65,6 +68,42 @@ def test_upsert_rewrites_only_the_periods_that_it_changes(spark, domains, output
     assert len(list(Path(output).glob("*/facts/*/*.parquet"))) == 4
 
 
+def test_upsert_reads_back_only_the_rows_that_a_step_needs(spark, domains, output, monkeypatch):
+    periods = PeriodTable(spark, output)
+    periods.overwrite_periods(facts(spark, fact(), fact(month=9)))
+    spied, staging = Mock(wraps=periods), Mock(wraps=stage)
+    monkeypatch.setattr("fjordtally.jobs.revisions.stage", staging)
+    rows = [report(), report(year_month="2023-08"), report(year_month="2023-09", phase="unlisted")]
+    merge = upsert_reports(spied, reports(spark, *rows), domains)
+    assert (merge.n_inserted, merge.n_ignored, merge.n_quarantined) == (1, 1, 1)
+
+    checked, candidates = (call.args[0] for call in staging.call_args_list)
+    assert "CollectMetrics" in steps(checked), "the periods should need no scan of their own"
+    assert sorted(spied.read.call_args_list[0].kwargs["periods"]) == ["2023_7", "2023_8"]
+    assert candidates.select("origin").collect() == [("inserted",)]
+    quarantine = spied.overwrite_periods.call_args.kwargs["quarantine"]
+    assert re.search(r"PartitionFilters: \[.*NOT _valid", plan_of(quarantine))
+
+
+def test_upsert_takes_odd_periods_copies_and_no_valid_rows(spark, domains, output, either_size):
+    periods, later = PeriodTable(spark, output), {"timestamp_utc_generated": LATER}
+    periods.overwrite_periods(facts(spark, fact(month=-7), fact(year=None, month=None), fact()))
+    valid = [report(year_month="2023-7", **later), report(year=None, year_month=None, **later)]
+    invalid = [report(year_month="2023-Q3"), report(phase="", **later)]
+
+    def upsert(rows: list[dict]) -> tuple[int, ...]:
+        merge = upsert_reports(periods, table(spark, "report_rows", rows), domains)
+        return merge.n_inserted, merge.n_replaced, merge.n_quarantined, merge.facts.count()
+
+    assert upsert([]) == (0, 0, 0, 3)
+    assert upsert(invalid) == (0, 0, 2, 3)
+    assert upsert(2 * (valid + invalid)) == (0, 2, 4, 3)
+    assert dict(periods.read().select("month", "batch_no").collect()) == {-7: 3, None: 3, 7: 0}
+    set_aside = table(spark, "report_rows", 2 * invalid)
+    assert periods.quarantine(1).columns == [*set_aside.columns, "failed_columns"]
+    assert_same_rows(records(periods.quarantine(3).drop("failed_columns")), records(set_aside))
+
+
 def test_table_is_read_in_one_scan_after_many_loads(spark, output):
     periods = PeriodTable(spark, output)
     for year in range(50):
