Build the emission_vintages history with one shuffle

Symptom: The query shuffled 269 MB for 0.04 GB of input.
Evidence: Whole rows were shuffled by cell and day (127 MB) and again by cell (129 MB), and the first step removed under 2% of them.
Fix: Shuffle and sort by cell once, for both the day's best row and the comparison of days. Hot cells are still reduced before the shuffle; finding them takes one more scan of the cell columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 564 s, shuffle 2.60 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.81 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 1885 -> 1961 s, shuffle 14.82 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.83 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 671 -> 109 MB; with hot keys, at 1 GB of input CPU 634 -> 636 s, shuffle 2.61 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.81 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 319 -> 176 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fjordtally.functions.cells import PRECEDENCE, cell_keys, newest
 from fjordtally.operators.labels import LabelDomains
 from fjordtally.operators.lookup import join_lookup
+from fjordtally.operators.skew import HotKeys
 from fjordtally.operators.validation import check_rows, rejected
 from fjordtally.schema import REPORT_CELL, Release
 from fjordtally.sources import folders
@@ -41,8 +42,9 @@ class Vintages:
         checked = check_rows(rows, domains, release)
         arrivals = files.select("file_id", _utc_day("received_at").alias("known_on"))
         known = join_lookup(checked.where("faults = 0").drop("faults"), arrivals, ["file_id"])
+        history = _history(known, HotKeys(rows, REPORT_CELL))
         with folders.publishing(self._spark, self._path) as draft:
-            write_parts(draft, history=_history(known), quarantine=rejected(checked))
+            write_parts(draft, history=history, quarantine=rejected(checked))
 
     def history(self) -> DataFrame:
         return read_table(self._spark, f"{self._path}/history")
@@ -89,14 +91,24 @@ def _utc_day(time: str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def _history(known: DataFrame) -> DataFrame:
-    """Rows are reduced to one per cell and day first, so the calendar bounds each cell's window."""
+def _best_of_each_day(known: DataFrame) -> DataFrame:
     figures = [name for name in known.columns if name not in (*REPORT_CELL, "known_on")]
-    daily = known.groupBy(*cell_keys(REPORT_CELL), "known_on").agg(newest(*figures).alias("row"))
+    return known.groupBy(*cell_keys(REPORT_CELL), "known_on").agg(newest(*figures).alias("row"))
+
+
+def _history(known: DataFrame, hot_cells: HotKeys) -> DataFrame:
+    """One shuffle by cell serves both to choose each day's row and to compare the days.
+
+    A hot cell is reduced to a row per day beforehand, so the calendar bounds what one task gets.
+    """
+    if hot_cells:
+        hot = _best_of_each_day(known.where(hot_cells.is_hot()))
+        ordinary = known.where(~hot_cells.is_hot())
+        known = ordinary.unionByName(hot.select(*REPORT_CELL, "row.*", "known_on"))
+    daily = _best_of_each_day(known.repartition(*REPORT_CELL))
     in_order = Window.partitionBy("cell_hash", *REPORT_CELL).orderBy("known_on")
     rank = F.struct(*(f"row.{name}" for name in PRECEDENCE))
     marked = daily.withColumn("takes_over", rank == F.max(rank).over(in_order))
-    later = in_order.orderBy(F.desc("known_on")).rowsBetween(Window.unboundedPreceding, -1)
-    next_change = F.min(F.when(F.col("takes_over"), F.col("known_on"))).over(later)
+    next_change = F.expr("lead(IF(takes_over, known_on, NULL)) IGNORE NULLS").over(in_order)
     replaced_on = F.when(F.col("takes_over"), next_change).otherwise(F.col("known_on"))
     return marked.select(*REPORT_CELL, "row.*", "known_on", replaced_on.alias("replaced_on"))

@@ -20,6 +20,7 @@ LACKING_COLUMNS = {"version", "sum_ch4", "file_bytes", "line_text", "label_rank"
 SIZE_DEPENDENT = [
     "consolidate_reports",
     "double_counted_emissions",
+    "emission_vintages",
     "export_request_outcomes",
     "extend_label_domains",
     "extracts_by_municipality",
