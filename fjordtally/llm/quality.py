@@ -26,6 +26,7 @@ from fjordtally.llm.arrays import (
 )
 from fjordtally.llm.hashing import GOLDEN_GAMMA, WHITE_SPACE, hash_words, mix
 from fjordtally.llm.workspace import workspace
+from fjordtally.session import checkpoint
 
 FEATURE_BITS = 20
 _BIAS = 1 << FEATURE_BITS
@@ -147,12 +148,11 @@ def fit_classifier(
     state = np.zeros((2, _BIAS + 1), np.float32)
     with workspace(documents.sparkSession) as save:
         chosen = save(_choose_examples(documents, labels, label, training.max_examples))
-        matched = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        examples = save(matched.groupBy("draw", "target").agg(F.max("text").alias("text")))
-        for _ in range(training.rounds):
-            start = context.broadcast(state)
-            state = state + _mean_progress(examples, start, training)
-            start.destroy()
+        shards = checkpoint(_deal_examples(documents, chosen, training.shards))
+    for _ in range(training.rounds):
+        start = context.broadcast(state)
+        state = state + _mean_progress(shards, start, training)
+        start.destroy()
     return TextClassifier(context.broadcast(training.weights(*state)))
 
 
@@ -160,10 +160,21 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, label: str, most:
     known = labels.select("doc_id", F.col(label).cast("double").alias("target"))
     targets = known.where("target IN (0, 1)").groupBy("doc_id")
     targets = targets.agg(((F.min("target") + F.max("target")) / 2).alias("target"))
-    present = targets.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = documents.groupBy("doc_id").agg((F.count("*") > 1).alias("is_repeated"))
+    present = targets.join(ids, "doc_id")
     return present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(most)
 
 
+def _deal_examples(documents: DataFrame, chosen: DataFrame, n_shards: int) -> DataFrame:
+    """One text for each chosen id, with every ``shard`` in a partition of its own."""
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Copies are reduced where they lie, so that no shard gets all those of one id.
+    if not chosen.where("is_repeated").isEmpty():
+        examples = examples.groupBy("draw", "target").agg(F.max("text").alias("text"))
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
+    return examples.select(shard, "draw", "target", "text").repartitionById(n_shards, "shard")
+
+
 def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for rows in text_slices(texts):
         features, values, offsets = hashed_ngrams(texts[rows])
@@ -185,8 +196,12 @@ def follow_the_leader(
         all_n[features] = grown
 
 
-def _mean_progress(examples: DataFrame, start: Broadcast, training: Training) -> np.ndarray:
-    """How far one pass moves the accumulators, on average over the shards."""
+def _mean_progress(shards: DataFrame, start: Broadcast, training: Training) -> np.ndarray:
+    """How far one pass moves the accumulators, on average over the shards, one to a partition."""
+
+    def learn_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if examples := list(batches):
+            yield from learn(pa.Table.from_batches(examples)).to_batches()
 
     def learn(shard: pa.Table) -> pa.Table:
         shard, state = shard.sort_by("draw"), start.value.copy()
@@ -203,8 +218,7 @@ def _mean_progress(examples: DataFrame, start: Broadcast, training: Training) ->
         )
         return pa.table({"part": part["part"][:1], "moved": [moves.mean(axis=0).tobytes()]})
 
-    shards = examples.withColumn("shard", F.pmod("draw", F.lit(training.shards))).groupBy("shard")
-    parts = shards.applyInArrow(learn, "part long, shard long, moved binary").groupBy("part")
+    parts = shards.mapInArrow(learn_partition, "part long, shard int, moved binary").groupBy("part")
     means = sorted(parts.applyInArrow(average, "part long, moved binary").collect())
     moved = np.frombuffer(b"".join(mean for _, mean in means), np.float32)
     return moved.reshape(2, -1) if means else np.zeros((2, 1), np.float32)

@@ -1,11 +1,13 @@
 """The text classifier: held-out accuracy, its update rule, and odd rows."""
 
 import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fjordtally.llm.quality import (
     FEATURE_BITS,
@@ -16,6 +18,7 @@ from fjordtally.llm.quality import (
 )
 from fjordtally.llm.queries import quality_scores
 from tests.llm.corpora import documents, prose, stored_rows
+from tests.test_plans import plan_of
 
 LABEL_SCHEMA = "doc_id long, quality int"
 
@@ -69,6 +72,43 @@ def test_odd_rows_and_any_partitioning_give_the_same_scores(spark):
     assert null == empty and bad < 0.3 < 0.7 < min(good, long)
 
 
+def test_texts_are_shuffled_once_for_all_passes(spark, monkeypatch):
+    corpus, plans = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"), []
+
+    def noting_plan(action):
+        def noted(frame):
+            plans.append(plan_of(frame))
+            return action(frame)
+
+        return noted
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(type(corpus), name, noting_plan(getattr(type(corpus), name)))
+    fit_classifier(corpus, spark.createDataFrame([(1, 0), (2, 1)], LABEL_SCHEMA))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("repeats", [[], [(0, None), (1, ""), (2, ""), (3, None)]])
+def test_weights_are_those_of_shards_learnt_one_by_one(spark, repeats):
+    texts, training = [None, "", *(prose(30, at) for at in range(8))], Training(rounds=2)
+    labels = spark.createDataFrame([(at, at % 2) for at in range(11)] + [(None, 1)], LABEL_SCHEMA)
+    shards = {}
+    for draw, at in sorted(spark.range(len(texts)).select(F.xxhash64("id"), "id").collect()):
+        shards.setdefault(draw % training.shards, []).append(at)
+    assert 1 < len(shards) < training.shards, "an empty shard should not count in the mean"
+
+    state = np.zeros((2, 2**FEATURE_BITS + 1), np.float32)
+    for _ in range(training.rounds):
+        learnt = np.repeat([state], len(shards), axis=0)
+        for own, (_, ids) in zip(learnt, sorted(shards.items())):
+            follow_the_leader(own, pa.array(texts).take(ids), np.array(ids) % 2.0, training)
+        state = state + (learnt - state).mean(axis=0)
+
+    corpus = documents(spark, [*enumerate(texts), (None, "no id"), (None, "no id"), *repeats])
+    model = fit_classifier(corpus, labels, training=training)
+    assert np.array_equal(model.weights.value, training.weights(*state))
+
+
 def test_without_examples_every_score_is_a_half(spark):
     model = fit_classifier(documents(spark, []), spark.createDataFrame([], LABEL_SCHEMA))
     assert documents(spark, [(1, "text")]).select(model.score("text")).first()[0] == 0.5
